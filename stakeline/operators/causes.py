@@ -34,30 +34,34 @@ MOVER_COLUMNS = ["mover_key", "mover_stake", "mover_country"]
 FORM_BY_PREFIX = {PERSON_PREFIX: "person", SERIAL_PREFIX: "serial_number", NAME_PREFIX: "name_only"}
 
 
-def trace_foreign_owners(
-    profile: DataFrame, holders: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Each company-year's largest foreign holder, and who that was a year earlier.
+def largest_foreign_holders(profile: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Each company-year's largest foreign holder, with the company's ``prior_total`` of shares.
+
+    Given ``changes``, only their group tops are kept. ``profile`` is read more than once.
+    """
+    owners = profile.where("has_foreign_holder")
+    if changes is not None:
+        tops = changes.select("group_top", "income_year").distinct().toDF(*COMPANY_YEAR)
+        owners = owners.join(tops, COMPANY_YEAR)
+    prior_totals = _a_year_on(profile).withColumnRenamed("total_shares", "prior_total")
+    return (
+        owners.withColumn("owner_is_person", F.col("owner_key").startswith(PERSON_PREFIX))
+        .select(*COMPANY_YEAR, *OWNER_COLUMNS)
+        .join(prior_totals.select(*COMPANY_YEAR, "prior_total"), COMPANY_YEAR, "left")
+    )
+
+
+def trace_owners(owners: DataFrame, holders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add who each of the :func:`largest_foreign_holders` was a year earlier.
 
     ``prior_*`` describe the holder with the same key. ``mover_*`` describe the domestic person
     with the same first name and the nearest stake within the tolerance, who is taken to have moved
     abroad. Every holder is compared with one owner only, so both searches are a single linear
-    pass however many holders a company has. ``profile`` is read more than once.
+    pass however many holders a company has. ``owners`` is read more than once.
     """
-    year_after = (F.col("income_year") + 1).alias("income_year")
-    owners = (
-        profile.where("has_foreign_holder")
-        .withColumn("owner_is_person", F.col("owner_key").startswith(PERSON_PREFIX))
-        .select(*COMPANY_YEAR, *OWNER_COLUMNS)
+    earlier_holders = lookup(_a_year_on(holders), owners, COMPANY_YEAR, "inner").withColumn(
+        "stake", share_of("shares", "prior_total")
     )
-    earlier_totals = profile.select("company_id", year_after, "total_shares")
-    earlier_holders = lookup(
-        holders.withColumn("income_year", year_after),
-        owners.join(earlier_totals, COMPANY_YEAR),
-        COMPANY_YEAR,
-        "inner",
-    ).withColumn("stake", share_of("shares", "total_shares"))
-
     gap = F.abs(F.col("stake") - F.col("owner_stake"))
     is_same_holder = F.col("holder_key") == F.col("owner_key")
     may_have_moved = (gap <= settings.emigrant_tolerance) & _is_same_person(settings)
@@ -85,6 +89,10 @@ def trace_foreign_owners(
     )
 
 
+def _a_year_on(panel: DataFrame) -> DataFrame:
+    return panel.withColumn("income_year", F.col("income_year") + 1)
+
+
 def _is_same_person(settings: Settings) -> Column:
     """An emigrant may be given a serial number, and then has no birth year to compare."""
     same_age = birth_year_of("holder_key", settings) == birth_year_of("owner_key", settings)

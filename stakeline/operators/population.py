@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import total
@@ -18,60 +18,54 @@ COUNT_COLUMNS = ["companies", "employer_companies", "owners", "employer_owners"]
 SKETCH_PRECISION = 14
 
 
-def holder_universe(
-    holders: DataFrame, directory: DataFrame, public: DataFrame, settings: Settings = DEFAULTS
+def in_universe(
+    rows: DataFrame, directory: DataFrame, public: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The holders of every located, unlisted company, with its head office and employer flag."""
-    eligible = (
-        directory.where(F.isnotnull("municipality"))
-        .join(public, "company_id", "left_anti")
-        .select(
-            "company_id",
-            "municipality",
-            F.coalesce("has_employees", F.lit(False)).alias("has_employees"),
-        )
-    )
-    in_years = holders.where(F.col("income_year").isin(*settings.income_years))
-    return lookup(in_years, eligible, "company_id", "inner").select(
-        "income_year",
-        "company_id",
-        "holder_key",
+    """The reported years' rows of located, unlisted companies, with head office and employer flag.
+
+    Public companies go first: they are few, but have a large part of all holders.
+    """
+    offices = directory.where(F.isnotnull("municipality"))
+    in_years = rows.where(F.col("income_year").isin(*settings.income_years))
+    private = lookup(in_years, public, "company_id", "left_anti")
+    return lookup(private, offices, "company_id", "inner").select(
+        *rows.columns,
         "municipality",
         county_of("municipality").alias("county"),
-        "has_employees",
+        F.coalesce("has_employees", F.lit(False)).alias("has_employees"),
     )
 
 
-def population_counts(universe: DataFrame, zones: DataFrame) -> DataFrame:
-    """Exact numbers of companies and owners per year and municipality, county-zone and county."""
-    zoned = universe.join(zones.select("municipality", "tax_zone"), "municipality", "left")
-    zoned = zoned.fillna({"tax_zone": FULL_RATE_ZONE})
+def population_counts(companies: DataFrame, holders: DataFrame, zones: DataFrame) -> DataFrame:
+    """Exact numbers of companies and owners per year and municipality, county-zone and county.
+
+    ``companies`` and ``holders`` are the company-years and the holders :func:`in_universe`.
+    """
     level = (
         F.when(F.isnotnull("municipality"), "municipality")
         .when(F.isnotnull("tax_zone"), "county_zone")
         .otherwise("county")
     )
-    counts = stack(
-        _count_members(zoned, "company_id", "companies"),
-        _count_members(zoned, "holder_key", "owners"),
+    company_counts = _by_region(companies, zones).agg(
+        F.count("*").alias("companies"), F.count_if("has_employees").alias("employer_companies")
+    )
+    # An owner is first reduced to one row per region. That shuffle spreads even the capital's rows.
+    owners = _by_region(holders.dropna(subset="holder_key"), zones, "holder_key").agg(
+        F.lit(1).alias("owners"), F.max(F.col("has_employees").cast("int")).alias("employer_owners")
     )
     return (
-        counts.groupBy(REGION_COLUMNS)
+        stack(company_counts, owners)
+        .groupBy(REGION_COLUMNS)
         .agg(*[total(name).alias(name) for name in COUNT_COLUMNS])
         .select("income_year", level.alias("region_level"), *REGION_COLUMNS[1:], *COUNT_COLUMNS)
     )
 
 
-def _count_members(zoned: DataFrame, member: str, name: str) -> DataFrame:
-    """One row per member and region. Shuffling by member spreads even the capital's rows."""
-    county = [member, "income_year", "county"]
+def _by_region(rows: DataFrame, zones: DataFrame, *within: str) -> GroupedData:
+    zoned = rows.join(zones.select("municipality", "tax_zone"), "municipality", "left")
+    county = [*within, "income_year", "county"]
     levels = [county, [*county, "tax_zone"], [*county, "tax_zone", "municipality"]]
-    return (
-        zoned.where(F.isnotnull(member))
-        .groupingSets(levels, member, *REGION_COLUMNS)
-        .agg(F.max(F.col("has_employees").cast("int")).alias(f"employer_{name}"))
-        .select(*REGION_COLUMNS, F.lit(1).alias(name), f"employer_{name}")
-    )
+    return zoned.fillna({"tax_zone": FULL_RATE_ZONE}).groupingSets(levels, *within, *REGION_COLUMNS)
 
 
 def population_pivot(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakeline.operators import basic, causes, direct, holders, holdings, refined
 from stakeline.plans.register_tables import RegisterTables
@@ -118,14 +119,19 @@ class ControlTables(RegisterTables):
         """Each company-year's largest foreign holder, traced back a year."""
         self.keep("merged_holders", "public_companies")
         self.keep("refined_nodes")
-        return causes.trace_foreign_owners(self.refined_nodes, self.merged_holders, self.settings)
+        owners = materialize(causes.largest_foreign_holders(self.refined_nodes), "owners")
+        return causes.trace_owners(owners, self.merged_holders, self.settings)
 
     @table
     def explained_changes(self) -> DataFrame:
-        """The changes of control with their owners and causes."""
+        """The changes of control with their owners and causes. Only those owners are traced."""
         self.keep("merged_holders", "public_companies")
-        self.keep("foreign_owners", "control_changes")
-        return causes.explain_changes(self.control_changes, self.foreign_owners)
+        self.keep("refined_nodes", "control_changes")
+        owners = causes.largest_foreign_holders(self.refined_nodes, self.control_changes)
+        years_before = [year - 1 for year in self.settings.income_years]
+        earlier_holders = self.merged_holders.where(F.col("income_year").isin(years_before))
+        traced = causes.trace_owners(materialize(owners, "owners"), earlier_holders, self.settings)
+        return causes.explain_changes(self.control_changes, traced)
 
     @table
     def control_change_causes(self) -> DataFrame:

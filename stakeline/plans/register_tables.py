@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stakeline.operators import aid, entities, establishments, geography, holdings, labels
 from stakeline.plans.tables import Tables, table
 from stakeline.settings import DEFAULTS, Settings
+from stakeline.sources.readers import spread
 from stakeline.sources.registers import Registers
 
 
@@ -64,7 +65,7 @@ class RegisterTables(Tables):
     @table
     def holdings(self) -> DataFrame:
         """The shareholder register, cleaned."""
-        return holdings.clean_holdings(self.registers.holdings())
+        return holdings.clean_holdings(spread(self.registers.holdings(), "company_id", "holder_id"))
 
     @table
     def flagged_holdings(self) -> DataFrame:

@@ -15,6 +15,7 @@ from stakeline.operators import (
     regions,
     summaries,
 )
+from stakeline.operators.joins import COMPANY_YEAR
 from stakeline.operators.selection import Selection
 from stakeline.plans.control_tables import ControlTables
 from stakeline.plans.tables import table
@@ -39,7 +40,7 @@ class Study(ControlTables):
     @table
     def events(self) -> DataFrame:
         """The publishable record of each passage into foreign control."""
-        self.keep("control_change_causes", "company_directory", "aid_by_recipient")
+        self.keep("explained_changes", "company_directory", "aid_by_recipient")
         return events.event_records(
             causes.passages(self.control_change_causes),
             self.company_directory,
@@ -53,6 +54,7 @@ class Study(ControlTables):
         """The companies with an event, taken from the report if it exists already."""
         if self.is_kept("events"):
             return self.events.select("company_id")
+        self.keep("explained_changes")
         return causes.passages(self.explained_changes).select("company_id")
 
     @table
@@ -91,14 +93,15 @@ class Study(ControlTables):
     def holder_universe(self) -> DataFrame:
         """The holders of all located, unlisted companies."""
         self.keep("merged_holders", "public_companies", "company_directory")
-        return population.holder_universe(
-            self.merged_holders, self.company_directory, self.public_companies, self.settings
-        )
+        holders = self.merged_holders.select("income_year", "company_id", "holder_key")
+        return self._in_universe(holders)
 
     @table
     def population_counts(self) -> DataFrame:
         """Companies and owners per year and region."""
-        return population.population_counts(self.holder_universe, self.tax_zones)
+        holders = self.holder_universe
+        companies = self._in_universe(self.merged_holders.select(COMPANY_YEAR).distinct())
+        return population.population_counts(companies, holders, self.tax_zones)
 
     @table
     def population_pivot(self) -> DataFrame:
@@ -191,6 +194,10 @@ class Study(ControlTables):
             self.settings,
         )
 
+    def _in_universe(self, rows: DataFrame) -> DataFrame:
+        directory, public = self.company_directory, self.public_companies
+        return population.in_universe(rows, directory, public, self.settings)
+
     def _keep_dashboard_tables(self) -> None:
         self.keep(
             "events_with_jobs", "population_counts", "base_employment", "municipality_dimension"

@@ -13,6 +13,9 @@ RECOMMENDED_CONF = {
     # Lookups on hot keys are balanced by adaptive execution; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A study runs some hundred distinct stages; the default cache would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never expire a key, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,17 @@ class Settings:
         if not self.income_years or not self.recent_dates:
             raise ValueError("income_years and recent_dates must not be empty")
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> Settings:
+        """Settings from parsed JSON, with lists for tuples and ISO text for dates."""
+
+        def convert(name: str, value: Any) -> Any:
+            if isinstance(value, list):
+                return tuple(convert(name, item) for item in value)
+            return date.fromisoformat(value) if name.endswith(("_date", "_dates")) else value
+
+        return cls(**{name: convert(name, value) for name, value in fields.items()})
+
     @property
     def foreign_forms(self) -> tuple[str, str]:
         """Legal forms that make a holder foreign whatever its address."""

@@ -82,6 +82,12 @@ def read_establishments_json(
     return _stack(spark, snapshots, schemas.ESTABLISHMENTS_NOW)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal the rows of a scan out by these columns if its files would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *columns) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def _read_csv(
     spark: SparkSession, path: str, schema: str, names: FieldNames, **options: str | bool
 ) -> DataFrame:

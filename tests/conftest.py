@@ -9,7 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stakeline import build_session
+from stakeline import Study, build_session
+from tests import small_country
+from tests.made_up import write_registers
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -33,3 +35,15 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample registers at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def country_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An input folder with the registers of the small, made-up country."""
+    return write_registers(tmp_path_factory.mktemp("country"), **small_country.TABLES)
+
+
+@pytest.fixture(scope="session")
+def country(spark: SparkSession, country_dir: str) -> Study:
+    """A study of that country."""
+    return Study.open(spark, country_dir)
