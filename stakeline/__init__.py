@@ -2,7 +2,7 @@
 
 from stakeline.operators.selection import Search, Selection
 from stakeline.plans.jobs import Run
-from stakeline.plans.rebuild import rebuild
+from stakeline.plans.rebuild import load_finished_jobs, rebuild
 from stakeline.plans.study import Study
 from stakeline.session import build_session
 from stakeline.settings import Settings
@@ -18,5 +18,6 @@ __all__ = [
     "Study",
     "TableStore",
     "build_session",
+    "load_finished_jobs",
     "rebuild",
 ]

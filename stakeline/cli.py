@@ -17,7 +17,7 @@ from stakeline.operators.causes import EVENT_CAUSES
 from stakeline.operators.selection import Search
 from stakeline.plans import incremental, jobs
 from stakeline.plans.jobs import Run
-from stakeline.plans.rebuild import JOBS, rebuild
+from stakeline.plans.rebuild import JOBS, load_finished_jobs, rebuild
 from stakeline.plans.study import Study
 from stakeline.queries import (
     basic_model,
@@ -144,7 +144,9 @@ def _export(args: argparse.Namespace) -> None:
     """Export all events, or a selection, as CSV for a spreadsheet."""
     region = tuple(args.region) if args.region else None
     search = Search(args.year, args.cause, args.employers_only, region, args.text)
-    jobs.export_events_csv(_open_run(args), search, args.name)
+    run = _open_run(args)
+    load_finished_jobs(run)
+    jobs.export_events_csv(run, search, args.name)
 
 
 def _stream(args: argparse.Namespace) -> None:

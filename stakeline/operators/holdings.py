@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.numbers import total
 from stakeline.functions.parsing import parse_number
 from stakeline.functions.text import clean_code, empty_as_null, first_name, name_key, null_as_empty
-from stakeline.operators.joins import lookup
+from stakeline.operators.joins import lookup, stack
 from stakeline.settings import DEFAULTS, Settings
 
 # Holder types. The prefix is the home country's code.
@@ -21,6 +22,10 @@ PERSON_PREFIX = "P|"
 SERIAL_PREFIX = "L|"
 NAME_PREFIX = "F|"
 
+# The largest table of legal forms that is sent to every executor, and a row's cost beyond its text.
+MAX_BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 48
+
 
 def clean_holdings(raw: DataFrame, *extra_columns: str) -> DataFrame:
     """Typed register rows. None is dropped: a share count that cannot be read becomes null."""
@@ -52,9 +57,20 @@ def foreign_flags(settings: Settings = DEFAULTS) -> dict[str, Column]:
 def flag_foreign(holdings: DataFrame, forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``holder_form`` and the :func:`foreign_flags` to cleaned holdings.
 
-    Where only the flags matter, ``forms`` may be cut down to the foreign forms.
+    The forms are measured, and broadcast if they are small. Otherwise only the holdings whose id is
+    as long as some organisation's are shuffled. That spares most rows, and with them the hottest
+    keys: birth years, serial numbers and missing ids. Where only the flags matter, ``forms`` may be
+    cut down to the foreign ones. It is read more than once.
     """
-    with_form = lookup(holdings, holder_forms(forms), "holder_id", scatter_by="company_id")
+    known, id_length = holder_forms(forms), F.length("holder_id")
+    row_bytes = F.octet_length(F.concat_ws("", *known.columns)) + ROW_OVERHEAD_BYTES
+    size, shortest, longest = known.agg(total(row_bytes), F.min(id_length), F.max(id_length)).first()
+    if size <= MAX_BROADCAST_BYTES:
+        with_form = holdings.join(F.broadcast(known), "holder_id", "left")
+    else:
+        may_match = id_length.between(shortest, longest).eqNullSafe(True)
+        matched = lookup(holdings.where(may_match), known, "holder_id")
+        with_form = stack(matched, holdings.where(~may_match))
     return with_form.select(*holdings.columns, "holder_form").withColumns(foreign_flags(settings))
 
 

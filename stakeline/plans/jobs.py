@@ -16,7 +16,7 @@ from stakeline.operators.selection import EVERYTHING, Search
 from stakeline.plans.study import Study
 from stakeline.plans.tables import side_by_side
 from stakeline.sources import spreadsheet
-from stakeline.sources.scratch import materialize, scratch_path
+from stakeline.sources.scratch import scratch_path
 from stakeline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -49,9 +49,9 @@ class Run:
         """A run with the default settings. Without an output folder, its output is temporary."""
         return cls(Study.open(spark, data_dir), output_dir or scratch_path(spark, "output"))
 
-    def has(self, name: str) -> bool:
-        """Whether the store holds a finished copy of a table of the study."""
-        return self.store.has(stored_name(name))
+    def version(self, name: str) -> str | None:
+        """The version of the stored copy of a table of the study, if there is a finished one."""
+        return self.store.version(stored_name(name))
 
     def save(self, *names: str) -> None:
         """Store tables that do not depend on each other; the study reads them from there."""
@@ -170,8 +170,7 @@ def employment_history(run: Run) -> DataFrame:
 def export_events_csv(run: Run, search: Search = EVERYTHING, name: str = "events") -> DataFrame:
     """Export the events that a search finds to export/<name>, and return the records."""
     study = run.study
-    found = study.event_details.where(search.condition())
+    found = study.find_events(search)
     lines = spreadsheet.event_lines(found, labels.causes(study.code_labels), study.settings)
-    lines = materialize(lines, "event_lines")
     spreadsheet.write_event_lines(lines, run.store, f"export/{name}", study.settings)
     return lines

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from stakeline.operators import events
 from stakeline.plans import jobs
-from stakeline.sources.files import Folder
+from stakeline.sources.progress import Progress
 
 log = logging.getLogger(__name__)
 
@@ -24,45 +24,45 @@ JOBS = (
     jobs.employment_history,
 )
 
-RUNS_FOLDER = "_runs"
-INPUTS_FILE = "inputs.txt"
-
 
 def rebuild(run: jobs.Run, resume: bool = True) -> DataFrame:
     """Run all jobs in order and return one row of control totals over the stored report.
 
-    A job counts as finished once its marker exists, which is written after all its output. If the
-    latest run in the folder had the same input files and settings, its finished jobs are skipped.
-    Otherwise, or without ``resume``, everything is rebuilt. A job that fails stops the run.
+    With ``resume``, the work starts at the first job that is not finished; see
+    :func:`load_finished_jobs`. A job that fails stops the run and leaves earlier output as it is.
     """
-    study = run.study
-    inputs = f"{study.registers.fingerprint()}\n{study.settings!r}\n"
-    progress = open_progress(run.store.folder, inputs, resume)
-    for job in JOBS:
-        marker = f"{job.__name__}.done"
-        if progress.has(marker):
-            log.info("%s is already finished", job.__name__)
-            run.load(*json.loads(progress.read_text(marker)))
-        else:
-            log.info("running %s", job.__name__)
-            saved_before = len(run.saved)
-            job(run)
-            progress.create_text(marker, json.dumps(run.saved[saved_before:]))
+    study, progress = run.study, Progress(run.store.folder)
+    inputs = _describe_inputs(run)
+    finished = load_finished_jobs(run) if resume else {}
+    for job in JOBS[len(finished) :]:
+        log.info("running %s", job.__name__)
+        saved_before = len(run.saved)
+        job(run)
+        finished[job.__name__] = {name: run.version(name) for name in run.saved[saved_before:]}
+        progress.record(inputs=inputs, finished=finished)
     return events.with_job_totals(
         study.report_totals, study.employment_history, study.base_employment, study.settings
     )
 
 
-def open_progress(output: Folder, inputs: str, resume: bool) -> Folder:
-    """The marker folder of the latest run if it can be resumed with these inputs, else a new one.
+def load_finished_jobs(run: jobs.Run) -> dict[str, dict[str, str]]:
+    """Let the run's study read what a rebuild has stored; return its tables' versions by job.
 
-    Only the latest run can be: any later one may have replaced the tables of an earlier one.
+    A job is finished if all jobs before it are, if it was recorded after writing all its output
+    from these very input files and settings, and if none of its tables has been touched since.
     """
-    runs = Folder(output.spark, output.child(RUNS_FOLDER))
-    latest = max((int(name) for name in runs.names() if name.isdigit()), default=0)
-    progress = Folder(output.spark, runs.child(str(latest)))
-    if resume and progress.has(INPUTS_FILE) and progress.read_text(INPUTS_FILE) == inputs:
-        return progress
-    progress = Folder(output.spark, runs.child(str(latest + 1)))
-    progress.create_text(INPUTS_FILE, inputs)
-    return progress
+    recorded = Progress(run.store.folder).read()
+    finished = {}
+    if "inputs" in recorded and recorded["inputs"] == _describe_inputs(run):
+        for job in JOBS:
+            versions = recorded["finished"].get(job.__name__)
+            if not versions or versions != {name: run.version(name) for name in versions}:
+                break
+            log.info("%s is already finished", job.__name__)
+            run.load(*versions)
+            finished[job.__name__] = versions
+    return finished
+
+
+def _describe_inputs(run: jobs.Run) -> str:
+    return f"{run.study.registers.fingerprint()} {run.study.settings!r}"

@@ -70,6 +70,7 @@ class RegisterTables(Tables):
     @table
     def flagged_holdings(self) -> DataFrame:
         """The holdings with each holder's legal form and foreign flags."""
+        self.keep("legal_forms")
         return holdings.flag_foreign(self.holdings, self.legal_forms, self.settings)
 
     @table

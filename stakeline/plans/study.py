@@ -11,12 +11,13 @@ from stakeline.operators import (
     employment,
     events,
     geography,
+    labels,
     population,
     regions,
     summaries,
 )
 from stakeline.operators.joins import COMPANY_YEAR
-from stakeline.operators.selection import Selection
+from stakeline.operators.selection import EVERYTHING, Search, Selection
 from stakeline.plans.control_tables import ControlTables
 from stakeline.plans.tables import table
 from stakeline.settings import DEFAULTS, Settings
@@ -40,7 +41,7 @@ class Study(ControlTables):
     @table
     def events(self) -> DataFrame:
         """The publishable record of each passage into foreign control."""
-        self.keep("explained_changes", "company_directory", "aid_by_recipient")
+        self.keep("control_change_causes", "company_directory", "aid_by_recipient")
         return events.event_records(
             causes.passages(self.control_change_causes),
             self.company_directory,
@@ -54,8 +55,8 @@ class Study(ControlTables):
         """The companies with an event, taken from the report if it exists already."""
         if self.is_kept("events"):
             return self.events.select("company_id")
-        self.keep("explained_changes")
-        return causes.passages(self.explained_changes).select("company_id")
+        self.keep("control_change_causes")
+        return causes.passages(self.control_change_causes).select("company_id")
 
     @table
     def event_jobs_by_location(self) -> DataFrame:
@@ -99,6 +100,7 @@ class Study(ControlTables):
     @table
     def population_counts(self) -> DataFrame:
         """Companies and owners per year and region."""
+        self.keep("merged_holders", "company_directory", "tax_zones")
         holders = self.holder_universe
         companies = self._in_universe(self.merged_holders.select(COMPANY_YEAR).distinct())
         return population.population_counts(companies, holders, self.tax_zones)
@@ -194,6 +196,17 @@ class Study(ControlTables):
             self.settings,
         )
 
+    def find_events(self, search: Search = EVERYTHING) -> DataFrame:
+        """The event details that a search finds."""
+        self.keep("event_details")
+        return self.event_details.where(search.condition())
+
+    def country_breakdown(self, search: Search = EVERYTHING, top: int = 10) -> DataFrame:
+        """The largest owner countries among the events that a search finds."""
+        found = self.events_with_jobs if search == EVERYTHING else self.find_events(search)
+        countries = labels.countries(self.code_labels)
+        return summaries.country_breakdown(found, countries, top, self.settings)
+
     def _in_universe(self, rows: DataFrame) -> DataFrame:
         directory, public = self.company_directory, self.public_companies
         return population.in_universe(rows, directory, public, self.settings)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.operators import labels, region_classes, regions, selection, summaries
+from stakeline.operators import region_classes, regions, selection
 from stakeline.operators.joins import stack
 from stakeline.operators.regions import REGION
 from stakeline.operators.selection import SELECTION_COLUMNS, Search, all_selections
@@ -87,8 +87,7 @@ def national_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten largest owner countries by companies, owners, jobs and aid."""
-    study = Study.open(spark, data_dir)
-    return summaries.country_breakdown(study.events_with_jobs, labels.countries(study.code_labels))
+    return Study.open(spark, data_dir).country_breakdown()
 
 
 def year_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def employment_history(
 ) -> DataFrame:
     """Add yearly employment to the report, whose events are published first if there are none."""
     run = Run.open(spark, data_dir, output_dir)
-    if not run.has("events"):
+    if not run.version("events"):
         run.save("events")
     return jobs.employment_history(run)
 

@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     # Lookups on hot keys are balanced by adaptive execution; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one key compress well, so their partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A study runs some hundred distinct stages; the default cache would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

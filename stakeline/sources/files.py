@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +32,9 @@ class Folder:
         entries = self._fs.listStatus(self._locate(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def file_versions(self, name: str) -> Iterator[tuple[str, int, int]]:
-        """Path, size and modification time of every file at or below an entry."""
-        files = self._fs.listFiles(self._locate(name), True)
-        while files.hasNext():
-            file = files.next()
-            yield file.getPath().toString(), file.getLen(), file.getModificationTime()
+    def size(self, name: str) -> int:
+        """The bytes in all files at or below an entry."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

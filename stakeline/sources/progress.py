@@ -1,0 +1,28 @@
+"""How far the work on an output folder has come."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from stakeline.sources.files import Folder
+
+
+class Progress:
+    """A JSON record of the folder's state. Every update is a new file that appears whole."""
+
+    def __init__(self, output: Folder) -> None:
+        self._records = Folder(output.spark, output.child("_progress"))
+
+    def read(self) -> dict[str, Any]:
+        """The latest record, which is empty for a new folder."""
+        latest = self._latest_number()
+        return json.loads(self._records.read_text(f"{latest}.json")) if latest else {}
+
+    def record(self, **state: Any) -> None:
+        """Make this the latest record."""
+        self._records.create_text(f"{self._latest_number() + 1}.json", json.dumps(state, indent=1))
+
+    def _latest_number(self) -> int:
+        stems = [name.removesuffix(".json") for name in self._records.names()]
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)

@@ -41,7 +41,8 @@ def read_holdings_csv(
 ) -> DataFrame:
     """Yearly shareholder files, each stamped with the income year it was delivered for.
 
-    Pass ``line_breaks=False`` if no name spans lines: Spark can then split each file.
+    Empty text is null, except in the company id, which keys every later table. Pass
+    ``line_breaks=False`` if no name spans lines: Spark can then split each file.
     """
     years = [
         _read_csv(
@@ -49,7 +50,7 @@ def read_holdings_csv(
         ).select(F.lit(year).alias("income_year"), "*")
         for year, path in deliveries.items()
     ]
-    return _stack(spark, years, schemas.HOLDINGS)
+    return _stack(spark, years, schemas.HOLDINGS).fillna("", "company_id")
 
 
 def read_establishment_dump(spark: SparkSession, path: str, names: FieldNames = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Mapping
 from datetime import date
@@ -94,11 +93,14 @@ class Registers:
     def fingerprint(self) -> str:
         """A digest that changes when any input file is added, removed or rewritten."""
         inputs = {*DELIVERIES, *(f"{table}.parquet" for table in RAW_TABLES)}
-        digest = hashlib.sha256(repr(self.field_names).encode())
-        for name in self.folder.names():
-            if name in inputs:
-                digest.update(repr(sorted(self.folder.file_versions(name))).encode())
-        return digest.hexdigest()
+        paths = [self.folder.child(name) for name in self.folder.names() if name in inputs]
+        if not paths:
+            raise FileNotFoundError(f"no registers in {self.folder.path}")
+        # Only the listing is used; Spark does not open a file whose content is not selected.
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        names = F.lit(repr(self.field_names))
+        digest = F.bit_xor(F.xxhash64(names, "path", "length", "modificationTime"))
+        return files.agg(F.hex(digest)).first()[0]
 
     def _delivery(self, name: str) -> tuple[str, readers.FieldNames]:
         return self.folder.child(name), self.field_names.get(name)

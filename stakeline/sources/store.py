@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,15 @@ class TableStore:
         """Whether a table stored ``by_year`` has that year."""
         return self.folder.has(f"{name}/income_year={year:d}")
 
+    def version(self, name: str) -> str | None:
+        """Text that changes when the table is replaced or loses files; none if it is unfinished."""
+        if not self.has(name):
+            return None
+        return f"{self._description(name)['write_id']}-{self.folder.size(name)}"
+
     def read(self, name: str) -> DataFrame:
         """The table, under the schema it was written with."""
-        if not self.has(name):
-            raise FileNotFoundError(f"no finished table at {self.path(name)}")
-        description = json.loads(self.folder.read_text(f"{name}/{DESCRIPTION_FILE}"))
+        description = self._description(name)
         schema = StructType.fromJson(description["schema"])
         reader = self.spark.read.format(description["format"]).schema(schema)
         return reader.option("mode", "FAILFAST").load(self.path(name)).select(schema.names)
@@ -67,6 +72,15 @@ class TableStore:
             self._describe(name, table, "parquet")
         return self.read(name)
 
+    def _description(self, name: str) -> dict:
+        if not self.has(name):
+            raise FileNotFoundError(f"no finished table at {self.path(name)}")
+        return json.loads(self.folder.read_text(f"{name}/{DESCRIPTION_FILE}"))
+
     def _describe(self, name: str, table: DataFrame, file_format: str) -> None:
-        description = {"format": file_format, "schema": table.schema.jsonValue()}
+        description = {
+            "format": file_format,
+            "schema": table.schema.jsonValue(),
+            "write_id": uuid.uuid4().hex,
+        }
         self.folder.create_text(f"{name}/{DESCRIPTION_FILE}", json.dumps(description))

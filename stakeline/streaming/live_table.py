@@ -14,6 +14,7 @@ from stakeline.sources.schemas import RAW_TABLES
 
 CHANGES = "changes"
 SNAPSHOTS = "snapshots"
+WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def arriving(
@@ -85,8 +86,8 @@ class LiveTable:
             self._write(SNAPSHOTS, batch, self.read())
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        stamped = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        stamped.write.mode("overwrite").parquet(self._path(kind, batch))
+        writer = rows.withColumn("_batch", F.lit(batch).cast("bigint")).write.mode("overwrite")
+        writer.option(WRITES_SUCCESS_FILE, True).parquet(self._path(kind, batch))
 
     def _finished_batches(self, kind: str, after: int = -1) -> list[int]:
         batches = sorted(int(name) for name in self.folder.names(kind) if name.isdigit())

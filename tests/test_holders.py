@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from stakeline.operators import basic, causes, holders, holdings
 from stakeline.sources.schemas import HOLDINGS
 from tests.made_up import frame, holding
-from tests.small_country import ALFA, BETA, KARI, KARI_ABROAD, KARI_SERIAL, NAMELESS, OLA
+from tests.small_country import ALFA, BETA, GAMMA, KARI, KARI_ABROAD, KARI_SERIAL, NAMELESS, OLA
 from tests.support import assert_same_rows, by_key, rows_of, session_conf
 
 
@@ -36,6 +36,15 @@ def test_types_and_keys(spark):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+@pytest.mark.parametrize("odd_ids", [[], [("1970", "UTLA")]])
+def test_forms_too_large_to_broadcast_give_the_same_result(spark, monkeypatch, odd_ids):
+    rows = [holding(2024, "A", holder, 1) for holder in (KARI, ALFA, GAMMA, GAMMA, NAMELESS)]
+    forms = [(GAMMA[0], "UTLA"), *odd_ids]
+    broadcast = rows_of(classified(spark, rows, forms))
+    monkeypatch.setattr(holdings, "MAX_BROADCAST_BYTES", 0)
+    assert rows_of(classified(spark, rows, forms)) == broadcast
+
+
 def test_a_holder_with_domestic_and_foreign_rows_is_foreign(spark):
     rows = classified(spark, [holding(2024, "A", KARI, 30), holding(2024, "A", KARI_ABROAD, 40)])
     columns = ["holder_type", "country", "shares"]

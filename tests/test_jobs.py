@@ -4,13 +4,14 @@ import csv
 import io
 import json
 import logging
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from stakeline import Registers, Run, Search, Study, TableStore, cli, rebuild
+from stakeline import Registers, Run, Search, Settings, Study, TableStore, cli, rebuild
 from stakeline.plans import incremental, jobs
-from stakeline.plans.rebuild import open_progress
+from stakeline.plans.rebuild import load_finished_jobs
 from stakeline.sources.schemas import HOLDINGS
 from tests import small_country
 from tests.made_up import frame, holding, write_registers
@@ -42,6 +43,12 @@ def rebuilt(spark, country_dir, tmp_path_factory):
     return output
 
 
+@pytest.fixture
+def copied(rebuilt, tmp_path):
+    """A finished output folder that a test may change."""
+    return shutil.copytree(rebuilt, tmp_path / "output")
+
+
 def test_report_has_all_sections_with_nulls_and_plain_letters(rebuilt):
     sections = {path.name for path in (rebuilt / "report").iterdir()}
     assert sections == set(jobs.REPORT_SECTIONS) - {"company_documents"}
@@ -72,13 +79,13 @@ def test_a_repeated_run_rewrites_nothing(spark, country_dir, rebuilt):
     assert file_times(rebuilt) == before
 
 
-def test_history_takes_its_cohort_from_the_report_and_leaves_the_rest(spark, rebuilt, tmp_path):
-    history = rebuilt / "report/employment_history"
-    before, events = json_lines(history), file_times(rebuilt / "report/events")
+def test_history_takes_its_cohort_from_the_report_and_leaves_the_rest(spark, copied, tmp_path):
+    history = copied / "report/employment_history"
+    before, events = json_lines(history), file_times(copied / "report/events")
     without_holdings = write_registers(tmp_path, **{**small_country.TABLES, "holdings": []})
-    jobs.employment_history(Run.open(spark, without_holdings, str(rebuilt)))
+    jobs.employment_history(Run.open(spark, without_holdings, str(copied)))
     assert sorted(json_lines(history), key=str) == sorted(before, key=str)
-    assert file_times(rebuilt / "report/events") == events
+    assert file_times(copied / "report/events") == events
 
 
 def test_a_stopped_run_resumes_at_its_unfinished_job(
@@ -109,12 +116,37 @@ def test_a_stopped_run_resumes_at_its_unfinished_job(
     assert file_times(tmp_path / "basic_control_result") == finished
 
 
-def test_only_the_latest_run_with_the_same_inputs_is_resumed(spark, tmp_path):
-    output = TableStore(spark, str(tmp_path)).folder
-    open_progress(output, "first inputs", resume=True).create_text("job.done")
-    assert open_progress(output, "first inputs", resume=True).has("job.done")
-    assert not open_progress(output, "other inputs", resume=True).has("job.done")
-    assert not open_progress(output, "first inputs", resume=True).has("job.done")
+def test_jobs_are_not_finished_after_other_settings_or_damage(spark, country_dir, copied):
+    def finished_jobs(**settings):
+        study = Study.open(spark, country_dir, Settings(**settings))
+        return len(load_finished_jobs(Run(study, str(copied))))
+
+    assert finished_jobs() == 8
+    assert finished_jobs(max_chain_depth=3) == 0
+    next(iter(file_times(copied / "typed_awards"))).write_bytes(b"")
+    assert finished_jobs() == 5
+    jobs.build_tax_zones(Run.open(spark, country_dir, str(copied)))
+    assert finished_jobs() == 0
+
+
+def test_a_stopped_delivery_blocks_the_store_until_it_is_repeated(
+    spark, country_dir, copied, monkeypatch
+):
+    registers, store = Registers(spark, country_dir), TableStore(spark, str(copied))
+    delivery = registers.holdings().where("income_year = 2025")
+    before, write_year = rows_of(incremental.stored_control(store)), TableStore.write_year
+
+    def write_half(self, name, table, year):
+        write_year(self, name, table.limit(5), year)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(TableStore, "write_year", write_half)
+        incremental.add_income_year(store, 2025, delivery, registers)
+    with pytest.raises(RuntimeError, match="2025 was stopped"):
+        incremental.add_income_year(store, 2026, delivery, registers)
+    incremental.add_income_year(store, 2025, delivery, registers)
+    assert rows_of(incremental.stored_control(store)) == before
 
 
 def test_an_unreadable_export_leaves_the_stored_awards(spark, rebuilt, tmp_path):
@@ -146,7 +178,7 @@ def test_adding_and_correcting_years_equals_a_rebuild(spark, country_dir, rebuil
         assert_same_rows(store.read(name).collect(), complete.read(name).collect())
 
 
-def test_every_exported_file_opens_in_a_spreadsheet(spark, country: Study, tmp_path):
+def test_every_exported_file_opens_in_a_spreadsheet(spark, country, tmp_path):
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         lines = jobs.export_events_csv(Run(country, str(tmp_path)))
     files = sorted((tmp_path / "export/events").glob("part-*"))

@@ -29,7 +29,8 @@ def hot_rows(spark):
 
 
 def largest_task_share(rows):
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload")).collect()
+    needs_all_columns = F.max(F.hash(*rows.columns))
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), needs_all_columns).collect()
     sizes = [task[1] for task in tasks]
     return max(sizes) / sum(sizes)
 
@@ -45,8 +46,6 @@ def test_a_plain_join_to_an_aggregate_leaves_the_hot_key_in_one_task(spark, hot_
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_splits_the_hot_key(spark, hot_rows, how):
     joined = lookup(hot_rows, aggregated_table(spark), "key", how)
-    if how == "left":
-        joined = joined.where(F.col("count").eqNullSafe(5) | F.isnull("count"))
     assert largest_task_share(joined) < 0.06
     assert joined.count() == ROWS
 
