@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import round_half_up, share_of
 from stakeline.functions.text import first_name
 from stakeline.operators.establishments import employer_counts
+from stakeline.operators.holders import ownership_profile
 from stakeline.operators.holdings import (
     FOREIGN,
     NAME_PREFIX,
@@ -19,6 +20,7 @@ from stakeline.operators.holdings import (
 from stakeline.operators.joins import COMPANY_YEAR, lookup
 from stakeline.operators.ranking import top_rows
 from stakeline.settings import DEFAULTS, Settings
+from stakeline.sources.scratch import materialize
 
 SALE = "sale"
 MOVE = "move"
@@ -34,32 +36,24 @@ MOVER_COLUMNS = ["mover_key", "mover_stake", "mover_country"]
 FORM_BY_PREFIX = {PERSON_PREFIX: "person", SERIAL_PREFIX: "serial_number", NAME_PREFIX: "name_only"}
 
 
-def largest_foreign_holders(profile: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-    """Each company-year's largest foreign holder, with the company's ``prior_total`` of shares.
+def at_changed_tops(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The holdings or holders of the changes' group tops, in the year of change and before it."""
+    year = F.col("income_year")
+    tops = changes.select("group_top", F.explode(F.array(year, year - 1))).toDF(*COMPANY_YEAR)
+    return lookup(rows, tops.distinct(), COMPANY_YEAR, "left_semi")
 
-    Given ``changes``, only their group tops are kept. ``profile`` is read more than once.
-    """
-    owners = profile.where("has_foreign_holder")
-    if changes is not None:
-        tops = changes.select("group_top", "income_year").distinct().toDF(*COMPANY_YEAR)
-        owners = owners.join(tops, COMPANY_YEAR)
-    prior_totals = _a_year_on(profile).withColumnRenamed("total_shares", "prior_total")
-    return (
-        owners.withColumn("owner_is_person", F.col("owner_key").startswith(PERSON_PREFIX))
-        .select(*COMPANY_YEAR, *OWNER_COLUMNS)
-        .join(prior_totals.select(*COMPANY_YEAR, "prior_total"), COMPANY_YEAR, "left")
-    )
 
-
-def trace_owners(owners: DataFrame, holders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add who each of the :func:`largest_foreign_holders` was a year earlier.
+def trace_foreign_owners(holders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each company-year's largest foreign holder, and who that was a year earlier.
 
     ``prior_*`` describe the holder with the same key. ``mover_*`` describe the domestic person
     with the same first name and the nearest stake within the tolerance, who is taken to have moved
     abroad. Every holder is compared with one owner only, so both searches are a single linear
-    pass however many holders a company has. ``owners`` is read more than once.
+    pass however many holders a company has. ``holders`` is read more than once.
     """
-    earlier_holders = lookup(_a_year_on(holders), owners, COMPANY_YEAR, "inner").withColumn(
+    owners = materialize(_largest_foreign_holders(holders), "foreign_owners")
+    a_year_on = holders.withColumn("income_year", F.col("income_year") + 1)
+    earlier_holders = lookup(a_year_on, owners, COMPANY_YEAR, "inner").withColumn(
         "stake", share_of("shares", "prior_total")
     )
     gap = F.abs(F.col("stake") - F.col("owner_stake"))
@@ -89,8 +83,15 @@ def trace_owners(owners: DataFrame, holders: DataFrame, settings: Settings = DEF
     )
 
 
-def _a_year_on(panel: DataFrame) -> DataFrame:
-    return panel.withColumn("income_year", F.col("income_year") + 1)
+def _largest_foreign_holders(holders: DataFrame) -> DataFrame:
+    year_before = Window.partitionBy("company_id").orderBy("income_year").rangeBetween(-1, -1)
+    return (
+        ownership_profile(holders)
+        .withColumn("prior_total", F.first("total_shares").over(year_before))
+        .where(F.isnotnull("owner_type"))
+        .withColumn("owner_is_person", F.col("owner_key").startswith(PERSON_PREFIX))
+        .select(*COMPANY_YEAR, *OWNER_COLUMNS, "prior_total")
+    )
 
 
 def _is_same_person(settings: Settings) -> Column:

@@ -8,10 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import share_of, total_if
-from stakeline.operators.holdings import CORPORATE, FOREIGN, PERSON
+from stakeline.operators.holdings import CORPORATE, FOREIGN, OTHER, PERSON
 from stakeline.operators.joins import COMPANY_YEAR, lookup
 from stakeline.operators.ranking import MAX_ROWS_PER_WINDOW, rank_and_total
 
+# A holder whose rows differ in type gets the first of them in this order.
+TYPE_PRECEDENCE = (FOREIGN, CORPORATE, OTHER, PERSON)
+BLOCKS = {"foreign_block": FOREIGN, "person_block": PERSON, "corporate_block": CORPORATE}
+
+# All that control depends on. The other columns of a holder only describe it.
+CONTROL_COLUMNS = ["income_year", "company_id", "holder_key", "holder_type", "shares"]
+# What a profile says of a holder, as far as the holders have these columns, and its name there.
+PROFILE_FIELDS = {
+    "holder_key": "key",
+    "holder_type": "type",
+    "holder_name": "name",
+    "country": "country",
+}
+
 
 def merge_strict(classified: DataFrame) -> DataFrame:
     """One row per company, year and strict key."""
@@ -24,9 +38,15 @@ def merge_stable(classified: DataFrame) -> DataFrame:
 
 
 def _merge(classified: DataFrame, key: str, country: Column) -> DataFrame:
-    """Extremes make the result independent of row order; the smallest type is 'foreign'."""
+    """Extremes make the result independent of row order.
+
+    The type is merged as a number. A reader that wants neither names nor codes is then left with
+    numeric aggregates, which Spark hashes instead of sorting.
+    """
+    types = F.lit(list(TYPE_PRECEDENCE))
+    first_type = F.min(F.array_position(types, F.col("holder_type"))).cast("int")
     return classified.groupBy(*COMPANY_YEAR, F.col(key).alias("holder_key")).agg(
-        F.min("holder_type").alias("holder_type"),
+        F.element_at(types, first_type).alias("holder_type"),
         F.min("holder_name").alias("holder_name"),
         country.alias("country"),
         F.min("holder_form").alias("holder_form"),
@@ -55,47 +75,37 @@ def with_stake(holders: DataFrame) -> DataFrame:
 def ownership_profile(holders: DataFrame) -> DataFrame:
     """One row per company-year, from a single aggregation that combines before it shuffles.
 
-    ``top_*`` describe the largest holder and ``owner_*`` the largest foreign one, if
-    ``has_foreign_holder``. The blocks pool the holders of a type. Shares are added up first and
-    divided once, so that exactly half stays exactly 0.5.
+    ``top_*`` describe the largest holder and ``owner_*`` the largest foreign one, if any. The
+    blocks pool the holders of a type. Shares are added up first and divided once, so that exactly
+    half stays exactly 0.5.
     """
     shares, holder_type = F.col("shares"), F.col("holder_type")
+    fields = {column: name for column, name in PROFILE_FIELDS.items() if column in holders.columns}
     # Structs compare field by field, so the smallest is the holder that rank_holders puts first.
     contender = F.struct(
         shares.isNull().alias("lacks_shares"),
         (-shares).alias("minus_shares"),
         F.isnull("holder_key").alias("lacks_key"),
-        "holder_key",
-        "holder_type",
-        "holder_name",
-        "country",
+        *fields,
     )
-    blocks = {"foreign_block": FOREIGN, "person_block": PERSON, "corporate_block": CORPORATE}
     pooled = holders.groupBy(COMPANY_YEAR).agg(
         F.sum(shares).alias("total_shares"),
         F.min(contender).alias("top"),
         F.min(F.when(holder_type == FOREIGN, contender)).alias("owner"),
-        *[total_if(holder_type == kind, "shares").alias(name) for name, kind in blocks.items()],
+        *[total_if(holder_type == kind, "shares").alias(name) for name, kind in BLOCKS.items()],
     )
 
     def describe(role: str) -> list[Column]:
-        holder = F.col(role)
-        return [
-            holder.holder_key.alias(f"{role}_key"),
-            holder.holder_name.alias(f"{role}_name"),
-            holder.country.alias(f"{role}_country"),
-            share_of(-holder.minus_shares, "total_shares").alias(f"{role}_stake"),
-        ]
+        stake = share_of(-F.col(f"{role}.minus_shares"), "total_shares").alias(f"{role}_stake")
+        return [*(F.col(f"{role}.{c}").alias(f"{role}_{name}") for c, name in fields.items()), stake]
 
     return pooled.select(
         "income_year",
         "company_id",
         "total_shares",
         *describe("top"),
-        F.col("top.holder_type").alias("top_type"),
         *describe("owner"),
-        F.isnotnull("owner").alias("has_foreign_holder"),
-        *[F.coalesce(share_of(name, "total_shares"), F.lit(0.0)).alias(name) for name in blocks],
+        *[F.coalesce(share_of(name, "total_shares"), F.lit(0.0)).alias(name) for name in BLOCKS],
     )
 
 

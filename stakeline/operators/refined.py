@@ -52,7 +52,7 @@ NODE_COLUMNS = [
 def control_nodes(
     profile: DataFrame, public: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add ``node_kind``: who controls each company directly. 'walk' means a domestic parent."""
+    """Who controls each company directly, as ``node_kind``. 'walk' means a domestic parent."""
     half = settings.control_threshold
     majority_type = F.when(F.col("top_stake") > half, F.col("top_type"))
     node_kind = F.coalesce(
@@ -62,7 +62,7 @@ def control_nodes(
         F.lit("dispersed"),
     )
     with_listing = profile.join(public, "company_id", "left")
-    return with_listing.withColumn("node_kind", node_kind).drop("has_public_form")
+    return with_listing.withColumn("node_kind", node_kind).select(NODE_COLUMNS)
 
 
 def control_chain(nodes: DataFrame, public: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

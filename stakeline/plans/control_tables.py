@@ -37,15 +37,11 @@ class ControlTables(RegisterTables):
         """That share beside the one a year earlier."""
         return direct.foreign_shift(self.direct_foreign_share, self.settings)
 
-    @table
-    def strict_profile(self) -> DataFrame:
-        """Top holders and blocks per company-year, by strict identity."""
-        return holders.ownership_profile(holders.merge_strict(self.model_holdings))
-
     @table
     def basic_nodes(self) -> DataFrame:
-        """The strict profile with each company's direct status."""
-        return basic.direct_status(self.strict_profile, self.public_companies, self.settings)
+        """Top holders, blocks and direct status per company-year, by strict identity."""
+        profile = holders.ownership_profile(holders.merge_strict(self.model_holdings))
+        return basic.direct_status(profile, self.public_companies, self.settings)
 
     @table
     def basic_control_chain(self) -> DataFrame:
@@ -71,10 +67,10 @@ class ControlTables(RegisterTables):
 
     @table
     def merged_holders(self) -> DataFrame:
-        """Holders by stable identity. The models need no ranks, but can read a ranked table."""
+        """Holders by stable identity, without the names and ranks that control does not need."""
         if self.is_kept("stable_holders"):
-            return self.use("merged_holders", self.stable_holders)
-        return holders.merge_stable(self.model_holdings)
+            return self.use("merged_holders", self.stable_holders.select(holders.CONTROL_COLUMNS))
+        return holders.merge_stable(self.model_holdings).select(holders.CONTROL_COLUMNS)
 
     @table
     def strict_holders(self) -> DataFrame:
@@ -90,7 +86,7 @@ class ControlTables(RegisterTables):
 
     @table
     def refined_nodes(self) -> DataFrame:
-        """The stable profile with each company's kind of direct control."""
+        """Top holder, blocks and kind of direct control per company-year, by stable identity."""
         profile = holders.ownership_profile(self.merged_holders)
         return refined.control_nodes(profile, self.public_companies, self.settings)
 
@@ -110,30 +106,37 @@ class ControlTables(RegisterTables):
         """The changes that the refined model would find with strict identities."""
         self.keep("public_companies")
         public = self.public_companies
-        nodes = refined.control_nodes(self.strict_profile, public, self.settings)
+        merged = holders.merge_strict(self.model_holdings).select(holders.CONTROL_COLUMNS)
+        nodes = refined.control_nodes(holders.ownership_profile(merged), public, self.settings)
         chain = refined.control_chain(materialize(nodes, "strict_nodes"), public, self.settings)
         return refined.control_changes(chain, self.settings)
 
     @table
     def foreign_owners(self) -> DataFrame:
         """Each company-year's largest foreign holder, traced back a year."""
-        self.keep("merged_holders", "public_companies")
-        self.keep("refined_nodes")
-        owners = materialize(causes.largest_foreign_holders(self.refined_nodes), "owners")
-        return causes.trace_owners(owners, self.merged_holders, self.settings)
+        named = materialize(holders.merge_stable(self.model_holdings), "named_holders")
+        return causes.trace_foreign_owners(named, self.settings)
 
     @table
-    def explained_changes(self) -> DataFrame:
-        """The changes of control with their owners and causes. Only those owners are traced."""
-        self.keep("merged_holders", "public_companies")
-        self.keep("refined_nodes", "control_changes")
-        owners = causes.largest_foreign_holders(self.refined_nodes, self.control_changes)
-        years_before = [year - 1 for year in self.settings.income_years]
-        earlier_holders = self.merged_holders.where(F.col("income_year").isin(years_before))
-        traced = causes.trace_owners(materialize(owners, "owners"), earlier_holders, self.settings)
-        return causes.explain_changes(self.control_changes, traced)
+    def control_change_causes(self) -> DataFrame:
+        """All changes of control with their owners, causes and employment."""
+        self.keep("control_changes")
+        return self._explain(self.control_changes)
 
     @table
-    def control_change_causes(self) -> DataFrame:
-        """The explained changes with each company's employment."""
-        return causes.with_employment(self.explained_changes, self.company_employment)
+    def foreign_changes(self) -> DataFrame:
+        """Only those into foreign control. No listed top, with its many holders, is among them."""
+        into_foreign = F.col("curr_kind") == holdings.FOREIGN
+        if self.is_kept("control_change_causes"):
+            return self.use("foreign_changes", self.control_change_causes.where(into_foreign))
+        self.keep("control_changes")
+        return self._explain(self.control_changes.where(into_foreign))
+
+    def _explain(self, changes: DataFrame) -> DataFrame:
+        if self.is_kept("stable_holders"):
+            named = causes.at_changed_tops(self.stable_holders, changes)
+        else:
+            named = holders.merge_stable(causes.at_changed_tops(self.model_holdings, changes))
+        owners = causes.trace_foreign_owners(materialize(named, "named_holders"), self.settings)
+        explained = causes.explain_changes(changes, owners)
+        return causes.with_employment(explained, self.company_employment)

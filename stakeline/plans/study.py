@@ -41,9 +41,9 @@ class Study(ControlTables):
     @table
     def events(self) -> DataFrame:
         """The publishable record of each passage into foreign control."""
-        self.keep("control_change_causes", "company_directory", "aid_by_recipient")
+        self.keep("foreign_changes", "company_directory", "aid_by_recipient")
         return events.event_records(
-            causes.passages(self.control_change_causes),
+            causes.passages(self.foreign_changes),
             self.company_directory,
             self.aid_by_recipient,
             self.counties,
@@ -55,8 +55,8 @@ class Study(ControlTables):
         """The companies with an event, taken from the report if it exists already."""
         if self.is_kept("events"):
             return self.events.select("company_id")
-        self.keep("control_change_causes")
-        return causes.passages(self.control_change_causes).select("company_id")
+        self.keep("foreign_changes")
+        return causes.passages(self.foreign_changes).select("company_id")
 
     @table
     def event_jobs_by_location(self) -> DataFrame:
@@ -212,6 +212,6 @@ class Study(ControlTables):
         return population.in_universe(rows, directory, public, self.settings)
 
     def _keep_dashboard_tables(self) -> None:
-        self.keep(
-            "events_with_jobs", "population_counts", "base_employment", "municipality_dimension"
-        )
+        # Both the events and the populations start from the merged holders.
+        self.keep("merged_holders", "base_employment", "municipality_dimension")
+        self.keep("events_with_jobs", "population_counts")

@@ -12,7 +12,7 @@ from stakeline.plans.study import Study
 
 def refined_control_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which holder or block of holders controls each company directly, per year."""
-    return Study.open(spark, data_dir).refined_nodes.select(refined.NODE_COLUMNS)
+    return Study.open(spark, data_dir).refined_nodes
 
 
 def refined_control_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,26 +73,26 @@ def control_change_causes(
 
 def cause_by_locus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the companies that passed into foreign control, by year, cause and place."""
-    return causes.cause_by_locus(Study.open(spark, data_dir).explained_changes)
+    return causes.cause_by_locus(Study.open(spark, data_dir).foreign_changes)
 
 
 def cause_by_owner_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count those companies, their jobs and groups, by year, cause and kind of owner."""
-    return causes.cause_by_owner_kind(Study.open(spark, data_dir).control_change_causes)
+    return causes.cause_by_owner_kind(Study.open(spark, data_dir).foreign_changes)
 
 
 def controlling_owner_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events by how their controlling owner is registered."""
     study = Study.open(spark, data_dir)
-    passed = causes.passages(study.explained_changes)
+    passed = causes.passages(study.foreign_changes)
     return causes.controlling_owner_forms(passed, study.decisive_forms)
 
 
 def top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twelve largest employers that turned foreign because an owner emigrated."""
-    return causes.top_moves(Study.open(spark, data_dir).control_change_causes)
+    return causes.top_moves(Study.open(spark, data_dir).foreign_changes)
 
 
 def top_move_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the countries to which emigrating owners took the most companies."""
-    return causes.top_move_destinations(Study.open(spark, data_dir).control_change_causes)
+    return causes.top_move_destinations(Study.open(spark, data_dir).foreign_changes)

@@ -57,7 +57,8 @@ class Registers:
         if not self.folder.has(HOLDINGS_CSV):
             return self.parquet("holdings")
         years = {int(year): path for year, path in self._parts(HOLDINGS_CSV).items()}
-        return readers.read_holdings_csv(self.spark, years, self.field_names.get(HOLDINGS_CSV))
+        rows = readers.read_holdings_csv(self.spark, years, self.field_names.get(HOLDINGS_CSV))
+        return readers.spread(rows, "company_id", "holder_id")
 
     def establishments_on(self, day: date) -> DataFrame:
         """The archived establishment snapshot of one date."""

@@ -137,7 +137,7 @@ def test_labels_hide_persons_and_can_hide_emigrants_with_serial_numbers(country)
 
 
 def test_owner_forms(country):
-    passages = causes.passages(country.explained_changes)
+    passages = causes.passages(country.foreign_changes)
     forms = causes.controlling_owner_forms(passages, country.legal_forms)
     assert rows_of(forms) == [
         (2024, "UTLA", 1, 1, 1),

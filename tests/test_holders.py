@@ -124,8 +124,7 @@ def test_emigrant_is_the_namesake_with_the_nearest_stake(spark):
     rows += [holding(2024, company, owner, 300) for company, owner in after.items()]
     rows += [holding(2024, company, OLA, 700) for company in after]
     merged = holders.merge_stable(classified(spark, rows))
-    owners = causes.largest_foreign_holders(holders.ownership_profile(merged))
-    traced = by_key(causes.trace_owners(owners, merged), "company_id")
+    traced = by_key(causes.trace_foreign_owners(merged), "company_id")
     assert {company: (row.mover_key, row.prior_type) for company, row in traced.items()} == {
         "serial": ("P|KARI|1950", None),
         "birth year": ("P|KARI|1970", "no_person"),
