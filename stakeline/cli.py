@@ -117,6 +117,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="store the whole result as answers/<name> in this folder")
     options.add_argument("--rows", type=int, default=40, help="how many rows to print")
 
+    options = command("locate", _locate, stores=False)
+    options.add_argument("name", help="as in: report/events")
+    options.add_argument("--output", required=True, help="folder for tables and report")
+
     command("list", _list, stores=False)
     return parser
 
@@ -165,6 +169,14 @@ def _query(args: argparse.Namespace) -> None:
     result.show(args.rows, truncate=False)
 
 
+def _locate(args: argparse.Namespace) -> None:
+    """Print the folders that hold the current files of a stored table, export or model."""
+    store = TableStore(_session(), args.output)
+    if not store.version(args.name):
+        raise SystemExit(f"{args.output} holds no finished {args.name}")
+    print(*store.paths(args.name), sep="\n")
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made questions."""
     for name, query in sorted(QUERIES.items()):
@@ -184,7 +196,7 @@ def _open_run(args: argparse.Namespace) -> Run:
 
 
 def _live_table(run: Run, name: str, inbox: str) -> LiveTable:
-    study, path = run.study, run.store.path(f"live/{name}")
+    study, path = run.study, run.store.folder.child(f"live/{name}")
     rows = arriving(study.spark, inbox, STREAM_INPUTS[name])
     if name == "aid_totals":
         return tables.aid_totals(rows, labels.schemes(study.code_labels), path)

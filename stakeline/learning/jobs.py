@@ -22,7 +22,7 @@ def takeover_risk_model(run: Run) -> DataFrame:
     cases = materialize(cases.where(year.between(test_year - 1, test_year)), "risk_cases")
 
     model = takeover_risk.fit_risk_model(cases.where(year == test_year - 1))
-    model.write().overwrite().save(run.store.path("models/takeover_risk"))
+    run.store.publish("models/takeover_risk", model.save)
 
     scored = takeover_risk.score_cases(model, cases.where(year == test_year))
     columns = ["company_id", "became_foreign", "prior_foreign_block", "risk"]
@@ -43,5 +43,5 @@ def learned_person_linkage(run: Run) -> DataFrame:
     holdings = clean_holdings(run.study.registers.holdings(), "postal_place")
     linkage = person_linkage.link_persons(holdings, settings=run.study.settings)
     if linkage.model:
-        linkage.model.write().overwrite().save(run.store.path("models/person_linkage"))
+        run.store.publish("models/person_linkage", linkage.model.save)
     return run.store.write("personal_holdings", linkage.holdings, by_year=True)

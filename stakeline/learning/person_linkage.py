@@ -98,7 +98,7 @@ def link_persons(
 
 
 def fit_link_model(pairs: DataFrame) -> PipelineModel:
-    """Learn the share of decoys among pairs with given features, from counts of the few patterns."""
+    """Learn the share of decoys among pairs with given features, from counts of their patterns."""
     patterns = pairs.groupBy(*FEATURES, F.col("is_decoy").cast("double").alias("label")).count()
     tree = DecisionTreeRegressor(
         weightCol="count",
@@ -203,7 +203,7 @@ def _candidates(tenures: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _with_decoys(aliases: DataFrame, alias_count: int) -> DataFrame:
-    """Each named alias as ``draw`` 0, and again with the first names of its neighbours in a lottery.
+    """Each named alias as ``draw`` 0, and again with first names drawn from other aliases.
 
     Drawing from the aliases themselves gives common first names their true share of the decoys.
     """

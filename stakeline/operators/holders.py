@@ -96,8 +96,9 @@ def ownership_profile(holders: DataFrame) -> DataFrame:
     )
 
     def describe(role: str) -> list[Column]:
-        stake = share_of(-F.col(f"{role}.minus_shares"), "total_shares").alias(f"{role}_stake")
-        return [*(F.col(f"{role}.{c}").alias(f"{role}_{name}") for c, name in fields.items()), stake]
+        facts = {name: F.col(role)[column] for column, name in fields.items()}
+        facts["stake"] = share_of(-F.col(role).minus_shares, "total_shares")
+        return [fact.alias(f"{role}_{name}") for name, fact in facts.items()]
 
     return pooled.select(
         "income_year",

@@ -64,7 +64,8 @@ def flag_foreign(holdings: DataFrame, forms: DataFrame, settings: Settings = DEF
     """
     known, id_length = holder_forms(forms), F.length("holder_id")
     row_bytes = F.octet_length(F.concat_ws("", *known.columns)) + ROW_OVERHEAD_BYTES
-    size, shortest, longest = known.agg(total(row_bytes), F.min(id_length), F.max(id_length)).first()
+    measured = known.agg(total(row_bytes), F.min(id_length), F.max(id_length))
+    size, shortest, longest = measured.first()
     if size <= MAX_BROADCAST_BYTES:
         with_form = holdings.join(F.broadcast(known), "holder_id", "left")
     else:

@@ -73,7 +73,7 @@ class Run:
             stored = self.store.write(stored_name(name), table, "json")
         else:
             stored = self.store.write(name, table, by_year="income_year" in table.columns)
-        log.info("stored %s", self.store.path(stored_name(name)))
+        log.info("stored %s", stored_name(name))
         return self.study.use(name, stored)
 
     def _audit(self, name: str, report: DataFrame) -> DataFrame:
@@ -142,8 +142,6 @@ def control_change_causes(run: Run) -> DataFrame:
 
 def load_aid_awards(run: Run) -> DataFrame:
     """Store the typed payroll-tax awards; report the stored awards per scheme."""
-    # Typing comes first, so that an export that cannot be read leaves the stored awards alone.
-    run.study.keep("typed_awards")
     run.save("typed_awards")
     run.audit(awards_per_scheme=aid.awards_per_scheme(run.study.typed_awards))
     return run.study.typed_awards
@@ -174,5 +172,7 @@ def export_events_csv(run: Run, search: Search = EVERYTHING, name: str = "events
     study = run.study
     found = study.find_events(search)
     lines = spreadsheet.event_lines(found, labels.causes(study.code_labels), study.settings)
-    spreadsheet.write_event_lines(lines, run.store, f"export/{name}", study.settings)
+    save = partial(spreadsheet.write_event_lines, lines, settings=study.settings)
+    path = run.store.publish(f"export/{name}", save)
+    log.info("exported to %s", path)
     return lines

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.sql import DataFrame
 
 from stakeline.operators import events
 from stakeline.plans import jobs
-from stakeline.sources.progress import Progress
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +29,7 @@ def rebuild(run: jobs.Run, resume: bool = True) -> DataFrame:
     With ``resume``, the work starts at the first job that is not finished; see
     :func:`load_finished_jobs`. A job that fails stops the run and leaves earlier output as it is.
     """
-    study, progress = run.study, Progress(run.store.folder)
+    study = run.study
     inputs = _describe_inputs(run)
     finished = load_finished_jobs(run) if resume else {}
     for job in JOBS[len(finished) :]:
@@ -39,7 +37,7 @@ def rebuild(run: jobs.Run, resume: bool = True) -> DataFrame:
         saved_before = len(run.saved)
         job(run)
         finished[job.__name__] = {name: run.version(name) for name in run.saved[saved_before:]}
-        progress.record(inputs=inputs, finished=finished)
+        run.store.progress.update(inputs=inputs, finished=finished)
     return events.with_job_totals(
         study.report_totals, study.employment_history, study.base_employment, study.settings
     )
@@ -51,7 +49,7 @@ def load_finished_jobs(run: jobs.Run) -> dict[str, dict[str, str]]:
     A job is finished if all jobs before it are, if it was recorded after writing all its output
     from these very input files and settings, and if none of its tables has been touched since.
     """
-    recorded = Progress(run.store.folder).read()
+    recorded = run.store.progress.read()
     finished = {}
     if "inputs" in recorded and recorded["inputs"] == _describe_inputs(run):
         for job in JOBS:

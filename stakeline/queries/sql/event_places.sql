@@ -1,5 +1,8 @@
 WITH zoned AS (
-    SELECT e.*, municipality_name, IF(municipality = '', '', COALESCE(d.tax_zone, 'I/Ia')) AS tax_zone
+    SELECT
+        e.*,
+        municipality_name,
+        IF(municipality = '', '', COALESCE(d.tax_zone, 'I/Ia')) AS tax_zone
     FROM build_report_events e
     LEFT JOIN municipality_dimension d USING (municipality)
 )

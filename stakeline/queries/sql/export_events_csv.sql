@@ -29,7 +29,10 @@ SELECT
     income_year,
     company_id,
     array_to_string([
-        IF(regexp_matches(cell, '[;"\n]'), '"' || replace(cell, '"', '""') || '"', COALESCE(cell, ''))
+        CASE
+            WHEN regexp_matches(cell, '[;"\n]') THEN '"' || replace(cell, '"', '""') || '"'
+            ELSE COALESCE(cell, '')
+        END
         FOR cell IN cells
     ], ';') AS csv_line
 FROM celled

@@ -3,7 +3,9 @@ SELECT
     *,
     COALESCE(
         CASE WHEN is_public THEN 'listed' END,
-        MAP {'no_corp': 'walk', 'foreign': 'foreign', 'no_person': 'synthetic_person'}[majority_type],
+        MAP {'no_corp': 'walk', 'foreign': 'foreign', 'no_person': 'synthetic_person'}[
+            majority_type
+        ],
         ['foreign', 'synthetic_person', 'jv_corporates', 'dispersed'][list_position(
             [foreign_block > 0.5, person_block > 0.5, corporate_block > 0.5, TRUE], TRUE
         )]

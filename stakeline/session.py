@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
+# Settings that must be made before the session starts.
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Lookups on hot keys are balanced by adaptive execution; see operators.joins.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The rows of one key compress well, so their partition looks less skewed than it is.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A study runs some hundred distinct stages; the default cache would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has made its own choice.
+PREFERRED_CONF = {
+    # The rows of one key compress well, so their partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The streams never expire a key, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,9 +27,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; ``conf`` overrides them."""
-    settings = SparkConf().setAppName("stakeline")
-    if master:
-        settings.setMaster(master)
-    settings.setAll(list({**RECOMMENDED_CONF, **(conf or {})}.items()))
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+    """Start a session with the settings above; ``conf`` adds to them or overrides them."""
+    builder = SparkSession.builder.appName("stakeline").config(map={**STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in PREFERRED_CONF.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -46,15 +46,18 @@ class Folder:
 
     def create_text(self, name: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all."""
-        target = self._locate(name)
-        draft = self._path_type(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, target):
-            raise OSError(f"could not create {self.child(name)}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use."""
+        if self.has(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakeline.functions.parsing import is_finite
 from stakeline.functions.text import null_as_empty
 from stakeline.settings import DEFAULTS, Settings
-from stakeline.sources.store import TableStore
+from stakeline.sources.files import Folder
 
 SEPARATOR = ";"
 LINE_END = "\r\n"
@@ -75,10 +75,8 @@ def event_lines(
     return named.select("income_year", "company_id", line.alias("csv_line"))
 
 
-def write_event_lines(
-    lines: DataFrame, store: TableStore, name: str, settings: Settings = DEFAULTS
-) -> None:
-    """Replace an export with sorted UTF-8 files that each start with a mark and a header.
+def write_event_lines(lines: DataFrame, path: str, settings: Settings = DEFAULTS) -> None:
+    """Write a new folder of sorted UTF-8 files that each start with a mark and a header.
 
     Spark's CSV writer would also quote carriage returns and rewrite line feeds inside cells, so
     the finished records are written as text. An empty export is a file with only the header.
@@ -90,5 +88,8 @@ def write_event_lines(
         starts_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION == 0
         prefix = F.when(starts_file, header + LINE_END).otherwise("")
         records = lines.orderBy("income_year", "company_id").select(F.concat(prefix, "csv_line"))
-    writer = records.toDF("record").write.mode("overwrite").option("maxRecordsPerFile", 0)
-    writer.text(store.path(name), lineSep=LINE_END)
+    records.toDF("record").write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+    written = Folder(lines.sparkSession, path)
+    for name in written.names():
+        if name.endswith(".txt"):
+            written.rename(name, f"{name.removesuffix('.txt')}.csv")

@@ -1,86 +1,119 @@
-"""The output folder of the jobs: one subfolder of ordinary Parquet or JSON files per table."""
+"""The output folder of the jobs: named tables of ordinary Parquet or JSON files.
+
+Every write goes to a new folder below the table's own. When it has finished, the table's
+``_current`` record is pointed at it. Readers therefore see the old table or the new one, never a
+part, and a job that fails changes nothing. Nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
-import json
 import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakeline.sources.files import Folder
+from stakeline.sources.records import Record
 
-# Written after a table's data. It declares format and schema, so that JSON and empty tables read
-# back without inference, and a table without it was never finished.
-DESCRIPTION_FILE = "_table.json"
+# Names of parts: the only one of a table in one piece, and the start of a year's.
+WHOLE = "whole"
+YEAR_PREFIX = "income_year="
 
 
 class TableStore:
-    """Named tables below one folder. Writing a table replaces that table and nothing else."""
+    """Named tables below one folder, and a record of how far the jobs have come."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-
-    def path(self, name: str) -> str:
-        """Where the table's files lie."""
-        if not all(part.isidentifier() for part in name.split("/")):
-            raise ValueError(f"not a table name: {name!r}")
-        return self.folder.child(name)
-
-    def has(self, name: str) -> bool:
-        """Whether the table has been written to the end."""
-        return self.folder.has(f"{name}/{DESCRIPTION_FILE}")
-
-    def has_year(self, name: str, year: int) -> bool:
-        """Whether a table stored ``by_year`` has that year."""
-        return self.folder.has(f"{name}/income_year={year:d}")
-
-    def version(self, name: str) -> str | None:
-        """Text that changes when the table is replaced or loses files; none if it is unfinished."""
-        if not self.has(name):
-            return None
-        return f"{self._description(name)['write_id']}-{self.folder.size(name)}"
-
-    def read(self, name: str) -> DataFrame:
-        """The table, under the schema it was written with."""
-        description = self._description(name)
-        schema = StructType.fromJson(description["schema"])
-        reader = self.spark.read.format(description["format"]).schema(schema)
-        return reader.option("mode", "FAILFAST").load(self.path(name)).select(schema.names)
+        self.progress = Record(self.folder, "_progress")
 
     def write(
         self, name: str, table: DataFrame, file_format: str = "parquet", by_year: bool = False
     ) -> DataFrame:
         """Replace the table and return the stored copy. JSON keeps its nulls explicit."""
-        writer = table.write.format(file_format).mode("overwrite")
-        if by_year:
-            writer = writer.partitionBy("income_year")
-        writer.save(self.path(name), ignoreNullFields=False, partitionOverwriteMode="static")
-        self._describe(name, table, file_format)
+        folder = self._write_files(name, table, file_format, by_year)
+        parts = self._years_in(folder) if by_year else {WHOLE: folder}
+        self._point_at(name, parts, table, file_format)
         return self.read(name)
 
     def write_year(self, name: str, table: DataFrame, year: int) -> DataFrame:
-        """Replace one year of a table stored ``by_year`` and return the whole stored table.
-
-        The year's folder is addressed directly, so a year that has become empty is emptied too.
-        """
-        rows = table.where(F.col("income_year") == year).drop("income_year")
-        rows.write.mode("overwrite").parquet(f"{self.path(name)}/income_year={year:d}")
-        if not self.has(name):
-            self._describe(name, table, "parquet")
+        """Replace or empty one year of a table stored ``by_year``, and return the whole table."""
+        rows = table.where(F.col("income_year") == year)
+        folder = self._write_files(name, rows, "parquet", by_year=True)
+        parts = self.parts(name)
+        parts.pop(f"{YEAR_PREFIX}{year}", None)
+        self._point_at(name, parts | self._years_in(folder), table, "parquet")
         return self.read(name)
 
-    def _description(self, name: str) -> dict:
-        if not self.has(name):
-            raise FileNotFoundError(f"no finished table at {self.path(name)}")
-        return json.loads(self.folder.read_text(f"{name}/{DESCRIPTION_FILE}"))
-
-    def _describe(self, name: str, table: DataFrame, file_format: str) -> None:
-        description = {
-            "format": file_format,
-            "schema": table.schema.jsonValue(),
-            "write_id": uuid.uuid4().hex,
-        }
-        self.folder.create_text(f"{name}/{DESCRIPTION_FILE}", json.dumps(description))
+    def write_part(self, name: str, rows: DataFrame, part: str) -> None:
+        """Add a named part to a Parquet table, in place of any earlier part of that name."""
+        folder = self._write_files(name, rows, "parquet", by_year=False)
+        self._point_at(name, self.parts(name) | {part: folder}, rows, "parquet")
+
+    def publish(self, name: str, save: Callable[[str], None]) -> str:
+        """Replace a model or an export with what ``save`` puts at a path, and return that path."""
+        folder = self._new_folder(name)
+        save(self.folder.child(folder))
+        self._current(name).update(parts={WHOLE: folder})
+        return self.folder.child(folder)
+
+    def read(self, name: str) -> DataFrame:
+        """The table, under the schema it was written with."""
+        current = self._current(name).read()
+        if not current:
+            raise FileNotFoundError(f"no finished table at {self.folder.child(name)}")
+        schema = StructType.fromJson(current["schema"])
+        reader = self.spark.read.format(current["format"]).schema(schema).option("mode", "FAILFAST")
+        paths = sorted(map(self.folder.child, current["parts"].values()))
+        if not any(part.startswith(YEAR_PREFIX) for part in current["parts"]):
+            return reader.load(paths)
+        writes = groupby(paths, key=lambda path: path.rpartition("/")[0])
+        scans = [reader.load(list(years), basePath=base) for base, years in writes]
+        return reduce(lambda a, b: a.unionByName(b), scans).select(schema.names)
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder, relative to the store, of each part that is current."""
+        return self._current(name).read().get("parts", {})
+
+    def has_year(self, name: str, year: int) -> bool:
+        """Whether a table stored ``by_year`` has rows of that year."""
+        return f"{YEAR_PREFIX}{year}" in self.parts(name)
+
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold the current files. All others beside them may be deleted."""
+        return [self.folder.child(folder) for folder in self.parts(name).values()]
+
+    def version(self, name: str) -> str | None:
+        """Text that changes when the table is replaced or loses files; none without a table."""
+        updates = self._current(name).updates()
+        size = sum(map(self.folder.size, filter(self.folder.has, self.parts(name).values())))
+        return f"{updates}-{size}" if updates else None
+
+    def _write_files(self, name: str, rows: DataFrame, file_format: str, by_year: bool) -> str:
+        folder = self._new_folder(name)
+        writer = rows.write.partitionBy("income_year") if by_year else rows.write
+        writer.save(self.folder.child(folder), file_format, ignoreNullFields=False)
+        return folder
+
+    def _years_in(self, folder: str) -> dict[str, str]:
+        years = [part for part in self.folder.names(folder) if part.startswith(YEAR_PREFIX)]
+        return {part: f"{folder}/{part}" for part in years}
+
+    def _point_at(
+        self, name: str, parts: dict[str, str], rows: DataFrame, file_format: str
+    ) -> None:
+        self._current(name).update(parts=parts, format=file_format, schema=rows.schema.jsonValue())
+
+    def _current(self, name: str) -> Record:
+        return Record(self.folder, f"{name}/_current")
+
+    def _new_folder(self, name: str) -> str:
+        if not all(word.isidentifier() for word in name.split("/")):
+            raise ValueError(f"not a table name: {name!r}")
+        return f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakeline.operators.joins import stack
-from stakeline.sources.files import Folder
 from stakeline.sources.schemas import RAW_TABLES
+from stakeline.sources.store import TableStore
 
-CHANGES = "changes"
-SNAPSHOTS = "snapshots"
-WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+ROWS = "rows"
+# Merged rows yield to any batch, including a repeat of the one that they were merged after.
+BEFORE_ALL_BATCHES = -1
 
 
 def arriving(
@@ -27,13 +26,21 @@ def arriving(
     return reader.parquet(folder)
 
 
+def read_live_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the :class:`LiveTable` in a folder, as of its latest finished batch."""
+    versions = TableStore(spark, path).read(ROWS)
+    key = [field.name for field in versions.schema if field.metadata.get("key")]
+    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_batch")))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_batch")
+
+
 class LiveTable:
     """The result of a streaming aggregation, upserted by ``key`` into a folder.
 
-    A batch writes only the keys it changed, to a folder named after the batch, and a key's rows
-    from its latest batch are the current ones. A batch that is run again after a stop rewrites the
-    same folder from the same checkpointed state, so nothing is lost or counted twice. Every
-    ``snapshot_every`` batches the table is written whole, and reads start from there.
+    A batch stores only the keys it changed, and a key's rows from its latest batch are the current
+    ones. A batch that is run again after a stop replaces its own part, from the same checkpointed
+    state, so nothing is lost or counted twice. Every ``merge_every`` batches the parts are merged
+    into one, so that reading stays cheap.
 
     ``finish`` turns the changed aggregates into the stored rows. It may give a key several rows.
     """
@@ -44,21 +51,21 @@ class LiveTable:
         key: Sequence[str],
         path: str,
         finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-        snapshot_every: int = 50,
+        merge_every: int = 50,
     ) -> None:
         self.spark = aggregates.sparkSession
         self.aggregates = aggregates
         self.key = list(key)
-        self.folder = Folder(self.spark, path)
+        self.path = path
         self.finish = finish
-        self.snapshot_every = snapshot_every
+        self.merge_every = merge_every
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as ``processingTime='5 minutes'``."""
         writer = self.aggregates.writeStream.outputMode("update").foreachBatch(self._upsert)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=self.folder.child("_checkpoint"))
+        return writer.start(checkpointLocation=f"{self.path}/_checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, stop, and return the table."""
@@ -66,33 +73,17 @@ class LiveTable:
         return self.read()
 
     def read(self) -> DataFrame:
-        """The current rows, as of the latest batch that was written to the end."""
-        snapshots = self._finished_batches(SNAPSHOTS)[-1:]
-        changes = self._finished_batches(CHANGES, after=max(snapshots, default=-1))
-        versions = [
-            self.spark.read.parquet(*[self._path(kind, batch) for batch in batches])
-            for kind, batches in ((SNAPSHOTS, snapshots), (CHANGES, changes))
-            if batches
-        ]
-        if not versions:
-            return self.finish(self.spark.createDataFrame([], self.aggregates.schema))
-        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_batch")))
-        return stack(*versions).withColumn("_age", age).where("_age = 1").drop("_age", "_batch")
+        """The current rows; none before the first batch."""
+        if TableStore(self.spark, self.path).parts(ROWS):
+            return read_live_table(self.spark, self.path)
+        return self.finish(self.spark.createDataFrame([], self.aggregates.schema))
 
     def _upsert(self, changed: DataFrame, batch: int) -> None:
-        self._write(CHANGES, batch, self.finish(changed))
-        is_due = (batch + 1) % self.snapshot_every == 0
-        if is_due and not self._finished_batches(SNAPSHOTS, after=batch - 1):
-            self._write(SNAPSHOTS, batch, self.read())
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        writer = rows.withColumn("_batch", F.lit(batch).cast("bigint")).write.mode("overwrite")
-        writer.option(WRITES_SUCCESS_FILE, True).parquet(self._path(kind, batch))
-
-    def _finished_batches(self, kind: str, after: int = -1) -> list[int]:
-        batches = sorted(int(name) for name in self.folder.names(kind) if name.isdigit())
-        recent = [batch for batch in batches if batch > after]
-        return [batch for batch in recent if self.folder.has(f"{kind}/{batch}/_SUCCESS")]
-
-    def _path(self, kind: str, batch: int) -> str:
-        return self.folder.child(f"{kind}/{batch}")
+        store = TableStore(self.spark, self.path)
+        store.write_part(ROWS, self._stamp(self.finish(changed), batch), f"batch {batch}")
+        if (batch + 1) % self.merge_every == 0:
+            store.write(ROWS, self._stamp(self.read(), BEFORE_ALL_BATCHES))
+
+    def _stamp(self, rows: DataFrame, batch: int) -> DataFrame:
+        columns = [F.col(n).alias(n, metadata={"key": n in self.key}) for n in rows.columns]
+        return rows.select(*columns, F.lit(batch).cast("bigint").alias("_batch"))

@@ -99,7 +99,7 @@ def test_components_of_chains_hubs_and_loners(spark):
     chance = random.Random(3)
     ties = [(2024, f"c{n:04}", f"c{n + 1:04}") for n in range(300)]
     ties += [(2024, "hub", f"leaf{n}") for n in range(300)] * 2
-    ties += [(2025, f"c{chance.randrange(400):04}", f"c{chance.randrange(400):04}") for _ in ties[:220]]
+    ties += [(2025, *(f"c{n:04}" for n in chance.choices(range(400), k=2))) for _ in range(220)]
     ties += [(2024, "alone", "alone"), (2025, "hub", "hub")]
     table = frame(spark, "income_year int, node string, other string", ties)
     components = networks.connected_components(table, ["income_year"])

@@ -112,8 +112,8 @@ def test_tiers_at_their_limits(spark):
     ]
     profile = holders.ownership_profile(holders.merge_strict(classified(spark, rows)))
     public = frame(spark, "company_id string, has_public_form boolean", [])
-    tiers = [tier for _, tier in rows_of(basic.direct_status(profile, public), "company_id", "tier")]
-    assert tiers == ["gt_90", "ge_2_3", "ge_2_3", "gt_1_3", "le_1_3"]
+    tiers = rows_of(basic.direct_status(profile, public), "company_id", "tier")
+    assert [tier for _, tier in tiers] == ["gt_90", "ge_2_3", "ge_2_3", "gt_1_3", "le_1_3"]
 
 
 def test_emigrant_is_the_namesake_with_the_nearest_stake(spark):

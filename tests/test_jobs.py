@@ -5,6 +5,7 @@ import io
 import json
 import logging
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,9 +26,16 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
 
 
-def json_lines(folder):
-    files = sorted(folder.glob("part-*"))
-    return [json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()]
+def current_files(table):
+    """A table's files, found without the library, as another program would."""
+    latest = max((table / "_current").glob("*.json"), key=lambda path: int(path.stem))
+    (folder,) = json.loads(latest.read_text())["parts"].values()
+    return sorted((table / Path(folder).name).glob("part-*"))
+
+
+def json_lines(table):
+    texts = [file.read_text("utf-8") for file in current_files(table)]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def jobs_run(caplog):
@@ -181,7 +189,7 @@ def test_adding_and_correcting_years_equals_a_rebuild(spark, country_dir, rebuil
 def test_every_exported_file_opens_in_a_spreadsheet(spark, country, tmp_path):
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         lines = jobs.export_events_csv(Run(country, str(tmp_path)))
-    files = sorted((tmp_path / "export/events").glob("part-*"))
+    files = current_files(tmp_path / "export/events")
     assert len(files) > 1
     records = []
     for file in files:
@@ -200,7 +208,8 @@ def test_every_exported_file_opens_in_a_spreadsheet(spark, country, tmp_path):
 
 def test_an_empty_selection_is_exported_as_a_header(country, tmp_path):
     jobs.export_events_csv(Run(country, str(tmp_path)), Search(text="no such firm"), "nothing")
-    (file,) = (tmp_path / "export/nothing").glob("part-*")
+    (file,) = current_files(tmp_path / "export/nothing")
+    assert file.suffix == ".csv"
     assert file.read_bytes().endswith(b";depth\r\n")
 
 

@@ -1,10 +1,8 @@
 """The fitted models, judged on outcomes they have not seen. All persons are made up."""
 
-import json
 import random
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -17,19 +15,17 @@ from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
-def risk_run(spark, data_root, tmp_path_factory):
-    output = tmp_path_factory.mktemp("risk")
-    run = Run.open(spark, str(data_root / "sf0.1"), str(output))
-    return run, jobs.takeover_risk_model(run), output
+def risk_run(spark, data_root):
+    run = Run.open(spark, str(data_root / "sf0.1"))
+    return run, jobs.takeover_risk_model(run)
 
 
 def test_risk_ranks_next_years_takeovers_better_than_the_foreign_stake(risk_run, data_root):
-    _, scored, output = risk_run
+    run, scored = risk_run
     _, cases = run_sql(data_root / "sf0.1", sql.statement("takeover_cases"))
     assert_same_rows(scored.drop("risk").collect(), [case[1:] for case in cases if case[0] == 2025])
 
-    (file,) = (output / "audit/takeover_risk_quality").glob("part-*")
-    quality = json.loads(file.read_text())
+    quality = run.store.read("audit/takeover_risk_quality").first()
     baseline = takeover_risk.area_under_roc(scored, "prior_foreign_block")
     assert quality["area_under_roc"] > max(0.6, baseline)
     trained_on = [case[2] for case in cases if case[0] == 2024]
@@ -37,8 +33,8 @@ def test_risk_ranks_next_years_takeovers_better_than_the_foreign_stake(risk_run,
 
 
 def test_the_stored_model_scores_alike(risk_run):
-    run, scored, _ = risk_run
-    study, model = run.study, PipelineModel.load(run.store.path("models/takeover_risk"))
+    run, scored = risk_run
+    study, model = run.study, PipelineModel.load(*run.store.paths("models/takeover_risk"))
     cases = takeover_risk.risk_cases(
         study.refined_control_chain, study.refined_nodes, study.entity_snapshot
     )
@@ -79,7 +75,8 @@ def lives(seed, persons):
             first = f"GIVEN{int(300 * chance.random() ** 2)}"
             born, maiden = str(chance.randrange(1940, 2000)), f"FAMILY{chance.randrange(5000)}"
         surname, holder_id, place, country = maiden, born, f"{chance.randrange(3000)} TOWN", "NO"
-        firms = ["LISTED"] * (chance.random() < 0.4) + [str(chance.randrange(persons)) for _ in "ab"]
+        firms = ["LISTED"] if chance.random() < 0.4 else []
+        firms += [str(chance.randrange(persons)) for _ in range(2)]
         shares = {firm: chance.choice([10, 100, chance.randrange(1000)]) for firm in firms}
         for year in (2023, 2024, 2025):
             fate = chance.random() if year > 2023 and country == "NO" else 1
@@ -121,7 +118,5 @@ def test_linkage_keeps_every_personal_holding_and_no_firm(spark, tmp_path):
     person, nameless = ("1970", " kari  LIE", "no"), ("1970", None, None)
     others = [("012345678", "FIRM AS", "NO"), ("0000000041", "NOMINEE LTD", "GB"), (None,) * 3]
     rows = [holding(2024, "A", holder, "n/a") for holder in (person, person, nameless, *others)]
-    output = tmp_path / "output"
-    learned.learned_person_linkage(spark, write_registers(tmp_path, holdings=rows), str(output))
-    stored = pq.read_table(output / "personal_holdings")
-    assert sorted(Counter(stored["person_id"].to_pylist()).values()) == [1, 2]
+    linked = learned.learned_person_linkage(spark, write_registers(tmp_path, holdings=rows))
+    assert sorted(Counter(rows_of(linked, "person_id")).values()) == [1, 2]

@@ -16,7 +16,8 @@ from stakeline.sources import readers, schemas, scratch
 from tests.made_up import frame, write_registers, write_rows
 from tests.support import rows_of
 
-AWKWARD_TEXTS = ['Å "sa"; så', " padded ", "two\nlines", "back\\slash\\", '"', "Мир", "#1", "x" * 9000]
+AWKWARD_TEXTS = ['Å "sa"; så', " padded ", "two\nlines", "back\\slash\\", '"', "Мир", "#1"]
+AWKWARD_TEXTS.append("long " * 2000)
 
 
 def write_csv(path, header, rows, encoding="utf-8", **dialect):
@@ -37,7 +38,7 @@ def columns(schema):
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_holdings_keep_their_text_and_get_the_year_of_their_file(spark, tmp_path, encoding, line_end):
+def test_holdings_keep_their_text_and_get_their_files_year(spark, tmp_path, encoding, line_end):
     rows = [("007", None, "0170", name, None, " se", "1e3") for name in AWKWARD_TEXTS]
     for name in ("holders_2024.csv", "2025/part.csv"):
         path = tmp_path / "holdings.csv" / name
@@ -62,7 +63,8 @@ def test_columns_in_another_order_are_refused_rather_than_misread(spark, tmp_pat
 
 
 def test_utf16_export_with_everything_quoted(spark, tmp_path):
-    rows = [(n, "012", "", "7", "1.2.2026", "", "1,5", text) for n, text in enumerate(AWKWARD_TEXTS)]
+    fields = "012", "", "7", "1.2.2026", "", "1,5"
+    rows = [(award_id, *fields, remark) for award_id, remark in enumerate(AWKWARD_TEXTS)]
     header = columns(schemas.AID_AWARDS)
     path = tmp_path / "aid_awards.csv"
     write_csv(path, header, rows, "utf-16", delimiter=";", quoting=csv.QUOTE_ALL)
@@ -135,6 +137,24 @@ def test_store_replaces_a_table_or_one_year_of_it(spark, tmp_path):
     assert store.write("empty", panel(), by_year=True).columns == ["income_year", "company_id"]
 
 
+def test_a_failed_write_leaves_the_table_and_no_write_deletes_anything(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = store.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        store.write("numbers", spark.range(9).where("assert_true(id < 8, 'stopped') IS NULL"))
+    assert store.read("numbers").count() == 3
+    assert store.write("numbers", spark.range(5)).count() == 5
+    assert first.count() == 3
+
+
+def test_a_record_finds_its_latest_update(spark, tmp_path):
+    record = TableStore(spark, str(tmp_path)).progress
+    assert record.read() == {}
+    for number in range(1, 20):
+        record.update(number=number)
+        assert (record.updates(), record.read()) == (number, {"number": number})
+
+
 def test_store_does_not_read_an_unfinished_table(spark, tmp_path):
     write_rows(tmp_path / "half" / "part.parquet", "listed_companies", [("A",)])
     with pytest.raises(FileNotFoundError):
@@ -144,7 +164,7 @@ def test_store_does_not_read_an_unfinished_table(spark, tmp_path):
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/", "a/*"])
 def test_store_never_writes_outside_a_table_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not a table name"):
-        TableStore(spark, str(tmp_path)).path(name)
+        TableStore(spark, str(tmp_path)).write(name, spark.range(1))
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):

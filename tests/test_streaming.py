@@ -63,7 +63,7 @@ def test_late_awards_update_their_month(inbox, schemes, path):
 def test_a_batch_that_was_stopped_counts_once(inbox, schemes, path, monkeypatch, written):
     awards, deliver = inbox("aid_awards")
     table = tables.aid_totals(awards, schemes, path)
-    table.snapshot_every = 2
+    table.merge_every = 2
     deliver(award(1, "A", "1"), award(2, "B", "5"))
     table.catch_up()
     upsert = LiveTable._upsert
@@ -77,6 +77,7 @@ def test_a_batch_that_was_stopped_counts_once(inbox, schemes, path, monkeypatch,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(LiveTable, "_upsert", stop)
         table.catch_up()
+    assert rows_of(table.catch_up(), "company_id", "aid") == [("A", 3), ("B", 5)]
     deliver(award(4, "A", "4"))
     assert rows_of(table.catch_up(), "company_id", "awards", "aid") == [("A", 3, 7), ("B", 1, 5)]
 
