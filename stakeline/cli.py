@@ -15,7 +15,7 @@ from stakeline.learning import jobs as learning_jobs
 from stakeline.operators import labels
 from stakeline.operators.causes import EVENT_CAUSES
 from stakeline.operators.selection import Search
-from stakeline.plans import incremental, jobs
+from stakeline.plans import follow_ups, incremental, jobs
 from stakeline.plans.jobs import Run
 from stakeline.plans.rebuild import JOBS, load_finished_jobs, rebuild
 from stakeline.plans.study import Study
@@ -43,15 +43,13 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__
 }
-SINGLE_JOBS = {
-    job.__name__: job
-    for job in (
-        *JOBS,
-        jobs.load_holdings,
-        learning_jobs.takeover_risk_model,
-        learning_jobs.learned_person_linkage,
-    )
-}
+FOLLOW_UPS = (
+    follow_ups.audit_models,
+    follow_ups.publish_dashboard,
+    learning_jobs.takeover_risk_model,
+    learning_jobs.learned_person_linkage,
+)
+SINGLE_JOBS = {job.__name__: job for job in (*JOBS, jobs.load_holdings, *FOLLOW_UPS)}
 # The raw table whose files each live table reads.
 STREAM_INPUTS = {
     "aid_totals": "aid_awards",
@@ -132,7 +130,10 @@ def _rebuild(args: argparse.Namespace) -> None:
 
 def _job(args: argparse.Namespace) -> None:
     """Run one job."""
-    SINGLE_JOBS[args.name](_open_run(args))
+    run, job = _open_run(args), SINGLE_JOBS[args.name]
+    if job in FOLLOW_UPS:
+        load_finished_jobs(run)
+    job(run)
 
 
 def _add_year(args: argparse.Namespace) -> None:
@@ -161,7 +162,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Answer one ready-made question."""
+    """Answer one ready-made question, under the default settings."""
     spark = _session()
     result = QUERIES[args.name](spark, args.input)
     if args.output:

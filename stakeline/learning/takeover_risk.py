@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.holdings import FOREIGN
-from stakeline.operators.joins import COMPANY_YEAR, lookup
+from stakeline.operators.joins import COMPANY_YEAR, GROUP_YEAR, lookup
 from stakeline.sources.scratch import materialize
 
 FEATURES = ["node_kind", "top_kind", "own_foothold", "top_foothold", "log_links", "industry"]
-GROUP_YEAR = ["group_top", "income_year"]
 
 # The penalty equals a normal prior on each coefficient with this standard deviation. It holds
 # small industries near the average and fades as the data grow.

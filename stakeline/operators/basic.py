@@ -13,7 +13,7 @@ from stakeline.functions.text import name_key
 from stakeline.operators.chains import attach_group_top
 from stakeline.operators.establishments import employer_counts
 from stakeline.operators.holdings import CORPORATE, FOREIGN, OTHER, PERSON
-from stakeline.operators.joins import lookup, with_previous_year
+from stakeline.operators.joins import GROUP_YEAR, lookup, with_previous_year
 from stakeline.operators.ranking import top_rows
 from stakeline.settings import DEFAULTS, Settings
 
@@ -84,6 +84,7 @@ def control_chain(nodes: DataFrame, public: DataFrame, settings: Settings = DEFA
     inherited = ["top_name", "top_country", "top_stake", "foreign_block"]
     climbed = attach_group_top(
         nodes,
+        public,
         has_parent=status == HAS_PARENT,
         own_columns=["direct_status", "tier", "top_stake"],
         top_columns=["direct_status", *inherited],
@@ -96,8 +97,7 @@ def control_chain(nodes: DataFrame, public: DataFrame, settings: Settings = DEFA
         F.lit("domestic"),
     )
     return (
-        lookup(climbed, public.withColumnRenamed("company_id", "group_top"), "group_top")
-        .withColumn("top_status", F.coalesce("top.direct_status", outside))
+        climbed.withColumn("top_status", F.coalesce("top.direct_status", outside))
         .withColumn("ultimate", ultimate)
         .select(
             *CHAIN_COLUMNS,
@@ -134,7 +134,7 @@ def control_result(chain: DataFrame, links: DataFrame, employment: DataFrame) ->
     """The chain with the foreign owner of each group top and each company's own employment."""
     owner = ["owner_name", "owner_country", "owner_stake", "linked_id", "linked_country"]
     return (
-        _with_owner_of_top(chain, links)
+        lookup(chain, links.withColumnRenamed("company_id", "group_top"), GROUP_YEAR)
         .join(employment, "company_id", "left")
         .select(*chain.columns, *owner, *EMPLOYMENT_COLUMNS)
     )
@@ -214,10 +214,5 @@ def top_takeovers(changed: DataFrame, count: int = 20) -> DataFrame:
     return top_rows(taken_over, order, count)
 
 
-def _with_owner_of_top(chain: DataFrame, links: DataFrame) -> DataFrame:
-    by_top = links.withColumnRenamed("company_id", "group_top")
-    return lookup(chain, by_top, ["group_top", "income_year"])
-
-
 def _recode(column: str, codes: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(F.col(column) == old, new) for old, new in codes.items()])

@@ -17,7 +17,7 @@ from stakeline.operators.holdings import (
     SERIAL_PREFIX,
     birth_year_of,
 )
-from stakeline.operators.joins import COMPANY_YEAR, lookup
+from stakeline.operators.joins import COMPANY_YEAR, GROUP_YEAR, lookup
 from stakeline.operators.ranking import top_rows
 from stakeline.settings import DEFAULTS, Settings
 from stakeline.sources.scratch import materialize
@@ -125,7 +125,7 @@ def explain_changes(changes: DataFrame, owners: DataFrame) -> DataFrame:
         .otherwise("stake_change")
     )
     by_top = owners.withColumnRenamed("company_id", "group_top")
-    return lookup(changes, by_top, ["group_top", "income_year"]).select(
+    return lookup(changes, by_top, GROUP_YEAR).select(
         *changes.columns,
         *OWNER_COLUMNS,
         *PRIOR_COLUMNS,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.operators.joins import COMPANY_YEAR, lookup
+from stakeline.operators.joins import COMPANY_YEAR, GROUP_YEAR, lookup, stack
 from stakeline.sources.scratch import materialize
 
 # Joins between two cuts of the lineage. Three make paths four times as long.
@@ -21,6 +21,7 @@ JOINS_PER_PASS = 3
 
 def attach_group_top(
     nodes: DataFrame,
+    public: DataFrame,
     has_parent: Column,
     own_columns: Sequence[str],
     top_columns: Sequence[str],
@@ -28,17 +29,17 @@ def attach_group_top(
 ) -> DataFrame:
     """Each node's ``group_top`` and ``depth``, following ``top_key`` where it ``has_parent``.
 
-    The node keeps its ``own_columns``. The top's ``top_columns`` come as the struct ``top``, which
-    is null for a top that is no node itself. ``nodes`` is read more than once.
+    The node keeps its ``own_columns``, and the top's ``top_columns`` come as the struct ``top``.
+    That is null for a top without holdings, of which only ``has_public_form`` may be known. Nodes
+    without a parent are their own top and enter no join. ``nodes`` is read more than once.
     """
     own = [*COMPANY_YEAR, *own_columns]
     as_top = [F.col("company_id").alias("group_top"), F.struct(*top_columns).alias("top")]
-    links = nodes.where(has_parent).select(*own, F.col("top_key").alias("parent_id"))
-    subsidiaries = lookup(
-        climb(links, max_depth), nodes.select("income_year", *as_top), ["group_top", "income_year"]
-    )
     independent = nodes.where(~has_parent).select(*own, *as_top, F.lit(0).alias("depth"))
-    return independent.unionByName(subsidiaries)
+    links = nodes.where(has_parent).select(*own, F.col("top_key").alias("parent_id"))
+    owned = lookup(climb(links, max_depth), nodes.select("income_year", *as_top), GROUP_YEAR)
+    owned = lookup(owned, public.withColumnRenamed("company_id", "group_top"), "group_top")
+    return stack(independent, owned)
 
 
 def climb(links: DataFrame, max_depth: int) -> DataFrame:

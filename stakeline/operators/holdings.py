@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakeline.functions.numbers import total
 from stakeline.functions.parsing import parse_number
 from stakeline.functions.text import clean_code, empty_as_null, first_name, name_key, null_as_empty
-from stakeline.operators.joins import lookup, stack
+from stakeline.operators.joins import lookup, salted_lookup, stack
 from stakeline.settings import DEFAULTS, Settings
 
 # Holder types. The prefix is the home country's code.
@@ -40,29 +40,16 @@ def clean_holdings(raw: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
-def holder_forms(forms: DataFrame) -> DataFrame:
-    """Legal forms under the column names they have on a holding."""
-    return forms.select(
-        F.col("company_id").alias("holder_id"), F.col("legal_form").alias("holder_form")
-    )
-
-
-def foreign_flags(settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """The two ways of being foreign, neither of them null: by address and by legal form."""
-    abroad = ~F.col("country").isin(*settings.home_countries)
-    foreign_form = F.col("holder_form").isin(*settings.foreign_forms)
-    return {"by_country": abroad.eqNullSafe(True), "by_form": foreign_form.eqNullSafe(True)}
-
-
 def flag_foreign(holdings: DataFrame, forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``holder_form`` and the :func:`foreign_flags` to cleaned holdings.
+    """Add the holder's legal form, and whether it is foreign ``by_country`` and ``by_form``.
 
     The forms are measured, and broadcast if they are small. Otherwise only the holdings whose id is
     as long as some organisation's are shuffled. That spares most rows, and with them the hottest
     keys: birth years, serial numbers and missing ids. Where only the flags matter, ``forms`` may be
     cut down to the foreign ones. It is read more than once.
     """
-    known, id_length = holder_forms(forms), F.length("holder_id")
+    known = forms.select("company_id", "legal_form").toDF("holder_id", "holder_form")
+    id_length = F.length("holder_id")
     row_bytes = F.octet_length(F.concat_ws("", *known.columns)) + ROW_OVERHEAD_BYTES
     measured = known.agg(total(row_bytes), F.min(id_length), F.max(id_length))
     size, shortest, longest = measured.first()
@@ -70,9 +57,15 @@ def flag_foreign(holdings: DataFrame, forms: DataFrame, settings: Settings = DEF
         with_form = holdings.join(F.broadcast(known), "holder_id", "left")
     else:
         may_match = id_length.between(shortest, longest).eqNullSafe(True)
-        matched = lookup(holdings.where(may_match), known, "holder_id")
+        join = salted_lookup if holdings.isStreaming else lookup
+        matched = join(holdings.where(may_match), known, "holder_id")
         with_form = stack(matched, holdings.where(~may_match))
-    return with_form.select(*holdings.columns, "holder_form").withColumns(foreign_flags(settings))
+    return with_form.select(
+        *holdings.columns,
+        "holder_form",
+        F.col("country").isin(*settings.home_countries).eqNullSafe(False).alias("by_country"),
+        F.col("holder_form").isin(*settings.foreign_forms).eqNullSafe(True).alias("by_form"),
+    )
 
 
 def classify_holdings(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from stakeline.functions.numbers import total
 
 # The company comes first, because Spark's sorts are fastest when the first key is selective.
 COMPANY_YEAR = ["company_id", "income_year"]
+GROUP_YEAR = ["group_top", "income_year"]
 
 
 def lookup(
@@ -21,7 +22,7 @@ def lookup(
     how: str = "left",
     scatter_by: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, however hot a key is among the rows.
+    """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
     Spark broadcasts the table if its size allows. Beyond that, adaptive execution splits every
     oversized partition of the rows over many tasks, but only if both sides come straight from a
@@ -39,6 +40,18 @@ def lookup(
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, salts: int = 64) -> DataFrame:
+    """A left :func:`lookup` for stateful streams, whose joins adaptive execution does not balance.
+
+    A key's rows are dealt out over ``salts`` tasks, and the table is copied once for each.
+    """
+    salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark would judge the copies by the size of the original, and might broadcast them.
+    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [on, "_salt"], "left")
+    return joined.drop("_salt")
+
+
 def with_previous_year(panel: DataFrame, columns: Sequence[str], years: Iterable[int]) -> DataFrame:
     """The company-years in ``years`` that also have a row exactly one year earlier.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stakeline.functions.numbers import total
 from stakeline.operators.chains import attach_group_top, explain_cut_chains
 from stakeline.operators.holdings import CORPORATE, FOREIGN, PERSON
-from stakeline.operators.joins import lookup, stack, with_previous_year
+from stakeline.operators.joins import stack, with_previous_year
 from stakeline.settings import DEFAULTS, Settings
 
 WALK = "walk"
@@ -69,13 +69,14 @@ def control_chain(nodes: DataFrame, public: DataFrame, settings: Settings = DEFA
     """Every company's group top and the kind of control there. A cut chain stays 'walk'."""
     climbed = attach_group_top(
         nodes,
+        public,
         has_parent=F.col("node_kind") == WALK,
         own_columns=["top_key"],
         top_columns=["node_kind", "top_key"],
         max_depth=settings.max_chain_depth,
     )
     outside = F.when(F.col("has_public_form"), LISTED).otherwise("external_not_in_register")
-    return lookup(climbed, public.withColumnRenamed("company_id", "group_top"), "group_top").select(
+    return climbed.select(
         "income_year",
         "company_id",
         "group_top",

@@ -93,14 +93,15 @@ def per_selection(
     rows: DataFrame, selections: Sequence[Selection], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every row once per selection, with the selection's filters and its ``years``."""
+    filters = dict.fromkeys((s.income_year, s.cause, s.employers_only) for s in selections)
     described = [
         {
-            "year_filter": str(choice.income_year or ALL),
-            "cause_filter": choice.cause or ALL,
-            "employers_only": choice.employers_only,
-            "years": [choice.income_year] if choice.income_year else settings.income_years,
+            "year_filter": str(year or ALL),
+            "cause_filter": cause or ALL,
+            "employers_only": employers_only,
+            "years": [year] if year else settings.income_years,
         }
-        for choice in dict.fromkeys(selections)
+        for year, cause, employers_only in filters
     ]
     return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), SELECTIONS_TYPE)))
 

@@ -111,6 +111,13 @@ class ControlTables(RegisterTables):
         chain = refined.control_chain(materialize(nodes, "strict_nodes"), public, self.settings)
         return refined.control_changes(chain, self.settings)
 
+    @table
+    def holder_key_comparison(self) -> DataFrame:
+        """Passages into foreign control under the stable and under the strict identity."""
+        self.keep("control_changes", "strict_key_changes")
+        variants = {"first_name_dob": self.control_changes, "old_key": self.strict_key_changes}
+        return refined.compare_variants(variants)
+
     @table
     def foreign_owners(self) -> DataFrame:
         """Each company-year's largest foreign holder, traced back a year."""

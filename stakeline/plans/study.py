@@ -90,6 +90,12 @@ class Study(ControlTables):
             self.counties,
         )
 
+    @table
+    def report_regions(self) -> DataFrame:
+        """The counties, tax zones and municipalities of the report, with their names."""
+        self.keep("municipality_dimension")
+        return regions.list_regions(self.municipality_dimension, self.counties)
+
     @table
     def holder_universe(self) -> DataFrame:
         """The holders of all located, unlisted companies."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.operators import region_classes, regions, selection
+from stakeline.operators import region_classes, selection
 from stakeline.operators.joins import stack
 from stakeline.operators.regions import REGION
 from stakeline.operators.selection import SELECTION_COLUMNS, Search, all_selections
@@ -27,9 +27,7 @@ SORT_ORDERS = (("jobs_2026", True), ("change_pct", False), ("company_name", Fals
 
 def report_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the counties, tax zones and municipalities that the report covers, with their names."""
-    study = Study.open(spark, data_dir)
-    study.keep("municipality_dimension")
-    return regions.list_regions(study.municipality_dimension, study.counties)
+    return Study.open(spark, data_dir).report_regions
 
 
 def region_numerators(spark: SparkSession, data_dir: str) -> DataFrame:

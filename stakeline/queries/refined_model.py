@@ -42,11 +42,7 @@ def control_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_holder_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the passages into foreign control under each of the two holder identities."""
-    study = Study.open(spark, data_dir)
-    study.keep("control_changes", "strict_key_changes")
-    return refined.compare_variants(
-        {"first_name_dob": study.control_changes, "old_key": study.strict_key_changes}
-    )
+    return Study.open(spark, data_dir).holder_key_comparison
 
 
 def top_foreign_holder(spark: SparkSession, data_dir: str) -> DataFrame:

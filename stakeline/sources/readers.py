@@ -22,15 +22,18 @@ from stakeline.sources import schemas
 FieldNames = Mapping[str, str] | None
 
 
-def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
-    """One or more Parquet files or folders as one table.
+def read_parquet(
+    spark: SparkSession, schema: str, *paths: str, names: FieldNames = None
+) -> DataFrame:
+    """One or more Parquet files or folders as one table. A column may be a folder partition.
 
     Spark would read a declared column that the files lack as null, so that is checked first.
     """
     declared = StructType.fromDDL(schema)
+    delivered = _rename_fields(declared, names or {})
     for path in paths:
-        _require_columns(declared.names, spark.read.parquet(path).columns, path)
-    return spark.read.schema(declared).parquet(*paths)
+        _require_columns(delivered.names, spark.read.parquet(path).columns, path)
+    return _under_our_names(spark.read.schema(delivered).parquet(*paths), declared, names)
 
 
 def read_holdings_csv(
@@ -113,11 +116,14 @@ def _read_json_arrays(spark: SparkSession, path: str, schema: str, names: FieldN
     declared = StructType.fromDDL(schema)
     delivered = _rename_fields(declared, names or {})
     objects = spark.read.schema(delivered).json(path, multiLine=True, mode="FAILFAST")
-    return objects.select(
-        [
-            objects[source].cast(field.dataType).alias(field.name)
-            for source, field in zip(delivered.names, declared, strict=True)
-        ]
+    return _under_our_names(objects, declared, names)
+
+
+def _under_our_names(rows: DataFrame, declared: StructType, names: FieldNames) -> DataFrame:
+    if not names:
+        return rows
+    return rows.select(
+        [rows[names.get(f.name, f.name)].cast(f.dataType).alias(f.name) for f in declared]
     )
 
 

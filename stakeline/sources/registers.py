@@ -33,8 +33,8 @@ class Registers:
     ``establishments_now.json/<date>``  gzip JSON arrays of establishments
 
     Each is a file or a folder of files, and the year or date may be any part of its name.
-    ``field_names`` gives, per delivery, the names that its files use where they differ from ours;
-    see ``schemas.NORWEGIAN_FIELD_NAMES``.
+    ``field_names`` gives, per delivery or Parquet table, the names that its files use where they
+    differ from ours; see ``schemas.NORWEGIAN_FIELD_NAMES``.
     """
 
     def __init__(
@@ -49,8 +49,8 @@ class Registers:
 
     def parquet(self, table: str) -> DataFrame:
         """Any raw table from its Parquet file or folder."""
-        path = self.folder.child(f"{table}.parquet")
-        return readers.read_parquet(self.spark, RAW_TABLES[table], path)
+        path, names = self._delivery(f"{table}.parquet")
+        return readers.read_parquet(self.spark, RAW_TABLES[table], path, names=names)
 
     def holdings(self) -> DataFrame:
         """The shareholder register of all years."""

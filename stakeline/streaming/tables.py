@@ -15,9 +15,6 @@ from stakeline.settings import DEFAULTS, Settings
 from stakeline.sources.scratch import materialize
 from stakeline.streaming.live_table import LiveTable
 
-# Over how many tasks the filings of one holder are spread when their legal form is looked up.
-HOLDER_SALTS = 32
-
 
 def aid_totals(awards: DataFrame, schemes: DataFrame, path: str) -> LiveTable:
     """Payroll-tax aid per recipient, scheme and month. Unreadable values count as unknown."""
@@ -50,7 +47,7 @@ def parent_changes(
     a change but never removes the last one, so the changes of the new timeline always replace the
     stored ones.
     """
-    foreign_forms = materialize(_foreign_only(forms, settings), "foreign_forms")
+    foreign_forms = _foreign_only(forms, settings)
     sighting = F.struct("snapshot_date", "company_id")
     timelines = (
         snapshots.where(F.isnotnull("company_id"))
@@ -82,25 +79,11 @@ def _changes_along(timelines: DataFrame) -> DataFrame:
 
 
 def foreign_shares(
-    filings: DataFrame,
-    forms: DataFrame,
-    path: str,
-    settings: Settings = DEFAULTS,
-    salts: int = HOLDER_SALTS,
+    filings: DataFrame, forms: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> LiveTable:
-    """The foreign-held share of every company-year.
-
-    Adaptive execution does not balance the joins of a stateful stream, so this one is salted: the
-    foreign organisations, a small part of the register, are copied once per salt.
-    """
-    salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    copies = holdings.holder_forms(_foreign_only(forms, settings)).withColumn("salt", salt)
-    flagged = (
-        holdings.clean_holdings(filings)
-        .withColumn("salt", F.pmod(F.hash("company_id", "holder_name", "shares"), F.lit(salts)))
-        .join(materialize(copies, "salted_forms"), ["holder_id", "salt"], "left")
-        .withColumns(holdings.foreign_flags(settings))
-    )
+    """The foreign-held share of every company-year, with the number of rows behind it."""
+    cleaned = holdings.clean_holdings(filings)
+    flagged = holdings.flag_foreign(cleaned, _foreign_only(forms, settings), settings)
     key = ["income_year", "company_id"]
     share = share_of("foreign_shares", "total_shares")
     sums = flagged.groupBy(key).agg(
@@ -115,4 +98,6 @@ def foreign_shares(
 
 
 def _foreign_only(forms: DataFrame, settings: Settings) -> DataFrame:
-    return forms.where(F.col("legal_form").isin(*settings.foreign_forms))
+    """Computed once, so that no batch has to read the business registers."""
+    foreign = forms.where(F.col("legal_form").isin(*settings.foreign_forms))
+    return materialize(foreign, "foreign_forms")

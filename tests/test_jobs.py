@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from stakeline import Registers, Run, Search, Settings, Study, TableStore, cli, rebuild
 from stakeline.plans import incremental, jobs
 from stakeline.plans.rebuild import load_finished_jobs
+from stakeline.queries import sql
 from stakeline.sources.schemas import HOLDINGS
 from tests import small_country
 from tests.made_up import frame, holding, write_registers
 from tests.small_country import OLA, company
-from tests.support import assert_same_rows, rows_of, session_conf
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_conf
 
 TOTALS = (11, 200, 1, 30, 2, 130, 1000, 39, 30.0, 130.0)
 
@@ -221,6 +222,22 @@ def test_command_line_runs_a_job_with_settings(spark, country_dir, tmp_path):
     assert json_lines(tmp_path / "out/audit/snapshot_counts")[0]["establishments"] == 3
 
 
+def test_follow_up_jobs_store_audits_and_dashboard_views(spark, country_dir, copied, capsys):
+    for job in ("audit_models", "publish_dashboard"):
+        cli.main(["job", job, "--input", country_dir, "--output", str(copied)])
+    store = TableStore(spark, str(copied))
+    kinds = ("audit", "dashboard")
+    stored = [f"{kind}/{name}" for kind in kinds for name in store.folder.names(kind)]
+    stated = [name for name in stored if Path(name).name in sql.DEFINITIONS]
+    assert len(stated) == 24
+    for name in stated:
+        assert_matches_sql(store.read(name), country_dir, sql.statement(Path(name).name))
+
+    cli.main(["locate", "dashboard/events", "--output", str(copied)])
+    (file, *_) = current_files(copied / "dashboard/events")
+    assert capsys.readouterr().out == f"{file.parent}\n"
+
+
 def test_command_line_lists_and_answers_questions(spark, country_dir, capsys):
     cli.main(["list"])
     assert "cause_by_locus" in capsys.readouterr().out

@@ -7,7 +7,7 @@ from stakeline.cli import QUERIES
 from stakeline.queries import sql
 from tests import unruly_country
 from tests.made_up import write_registers
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, run_sql
 
 FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -31,6 +31,46 @@ def test_query_matches_its_sql(spark, study, name, monkeypatch):
     assert not [operator for operator in FORBIDDEN_IN_PLANS if operator in plan]
 
 
+@pytest.mark.parametrize(
+    ("table", "name"),
+    [
+        ("holdings", "cleaned_holdings"),
+        ("establishment_dump", "typed_dump"),
+        ("current_entities", "flat_entities"),
+        ("employment_snapshots", "employment_snapshots"),
+    ],
+)
+def test_typed_register_matches_its_sql(study, table, name):
+    assert_matches_sql(getattr(study, table), study.registers.folder.path, sql.statement(name))
+
+
+def test_owner_estimates_are_within_five_percent(spark, study):
+    data_dir = study.registers.folder.path
+    exact_counts = """
+        SELECT COALESCE(income_year::VARCHAR, 'all'), COALESCE(county, 'all'),
+            count(*), count(DISTINCT holder_key)
+        FROM holder_universe GROUP BY CUBE (income_year, county)"""
+    _, exact = run_sql(data_dir, sql.with_definitions(exact_counts))
+    estimates = rows_of(QUERIES["approx_owner_population"](spark, data_dir))
+    assert estimates == [(*row[:3], pytest.approx(row[3], rel=0.05)) for row in sorted(exact)]
+
+
+def test_stake_quantiles_lie_near_their_positions(spark, study):
+    data_dir = study.registers.folder.path
+    sorted_stakes = """
+        SELECT income_year, holder_type, list(stake ORDER BY stake)
+        FROM stable_holders WHERE stake > 0 GROUP BY ALL"""
+    _, groups = run_sql(data_dir, sql.with_definitions(sorted_stakes))
+    stakes_of = {group[:2]: group[2] for group in groups}
+    quantiles = rows_of(QUERIES["approx_stake_quantiles"](spark, data_dir))
+    assert len(quantiles) == 6 * len(groups)
+    for year, holder_type, point, holders, stake in quantiles:
+        stakes = stakes_of[year, holder_type]
+        misses = [abs(n - holders * point / 100) for n, s in enumerate(stakes, 1) if s == stake]
+        assert holders == len(stakes)
+        assert min(misses) <= 0.002 * holders + 1
+
+
 def test_only_estimates_models_and_networks_go_without_sql():
     assert set(QUERIES) - set(sql.DEFINITIONS) == {
         "approx_owner_population",

@@ -115,6 +115,14 @@ def test_parquet_files_are_read_as_one_table_and_must_have_every_column(spark, t
         readers.read_parquet(spark, schemas.COMPARISON_PANEL, *paths)
 
 
+def test_parquet_with_other_names_and_the_year_in_its_folders(spark, tmp_path):
+    folder = tmp_path / "comparison_panel.parquet" / "income_year=2024"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"org": ["007"], "share_foreign": [0.5]}), folder / "part.parquet")
+    registers = Registers(spark, str(tmp_path), {"comparison_panel.parquet": {"company_id": "org"}})
+    assert rows_of(registers.parquet("comparison_panel")) == [("007", 2024, 0.5)]
+
+
 def test_fingerprint_follows_the_inputs_only(spark, tmp_path):
     registers = Registers(spark, write_registers(tmp_path))
     before = registers.fingerprint()

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stakeline.operators import holdings
 from stakeline.streaming import tables
 from stakeline.streaming.live_table import LiveTable, arriving
 from tests.made_up import archived, award, frame, holding, write_rows
@@ -109,7 +110,9 @@ def test_a_late_snapshot_revises_the_stored_changes(inbox, forms, path):
     ]
 
 
-def test_a_late_filing_can_make_a_majority(inbox, forms, path):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "salted"])
+def test_a_late_filing_can_make_a_majority(inbox, forms, path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(holdings, "MAX_BROADCAST_BYTES", broadcast_bytes)
     filings, deliver = inbox("holdings")
     table = tables.foreign_shares(filings, forms, path)
     deliver(holding(2023, "A", OLA, 50), holding(2023, "A", ALFA, 25), holding(2025, "A", OLA, "?"))
