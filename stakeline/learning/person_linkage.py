@@ -233,7 +233,7 @@ def _per_clue(tenures: DataFrame, completes: Column, hands_over: Column) -> Data
 
 
 def _describe(candidates: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The features of each candidate pair. Two birth years rule a pair out."""
+    """The features of each pair. Two birth years rule it out, as do two homes in the same year."""
     origins = aliases.select(F.col("alias_id").alias("origin_id"), F.struct("*").alias("origin"))
     frequencies = aliases.groupBy("first_name").agg(_magnitude().alias("name_frequency"))
     origin = F.col("origin")
@@ -245,7 +245,9 @@ def _describe(candidates: DataFrame, aliases: DataFrame) -> DataFrame:
         return F.when(same, 1.0).when(~same, -1.0).otherwise(0.0)
 
     keeps_a_name = F.arrays_overlap(F.split("surname", "[ -]"), F.split(origin.surname, "[ -]"))
-    return pairs.where(agreement("birth_year") >= 0).select(
+    coexist = (F.col("first_year") <= origin.last_year) & (origin.first_year <= F.col("last_year"))
+    are_namesakes = (agreement("birth_year") < 0) | (coexist & (agreement("residence") < 0))
+    return pairs.where(~are_namesakes).select(
         "alias_id",
         "origin_id",
         (F.col("draw") > 0).alias("is_decoy"),

@@ -18,7 +18,7 @@ tops AS (
     FROM group_tops g
     LEFT JOIN basic_control_status s ON s.income_year = g.income_year AND s.company_id = g.group_top
     LEFT JOIN public_companies p ON p.company_id = g.group_top
-    WHERE key_variant = 'old_key' AND g.company_id NOT IN (SELECT company_id FROM public_companies)
+    WHERE key_variant = 'basic' AND g.company_id NOT IN (SELECT company_id FROM public_companies)
 )
 SELECT tops.*, IF(top_status = 'dispersed' AND depth = 0, 'dispersed_skip', ultimate) AS ultimate
 FROM tops

@@ -114,6 +114,18 @@ def test_linkage_reunites_changed_persons_and_keeps_namesakes_apart(spark, tmp_p
     assert right / pairs_within(look[0] for look in looks) > 0.9
 
 
+def test_a_newcomer_is_not_a_namesake_who_still_lives_elsewhere(spark, tmp_path):
+    kari = ("1970", "KARI LIE", "NO")
+    rows = [
+        holding(2023, "SOLD", kari, 1, postal_place="1 NORTH"),
+        holding(2023, "KEPT", kari, 1, postal_place="1 NORTH"),
+        holding(2024, "KEPT", kari, 1, postal_place="1 NORTH"),
+        holding(2024, "BOUGHT", kari, 1, postal_place="2 SOUTH"),
+    ]
+    linked = learned.learned_person_linkage(spark, write_registers(tmp_path, holdings=rows))
+    assert sorted(Counter(rows_of(linked, "person_id")).values()) == [1, 3]
+
+
 def test_linkage_keeps_every_personal_holding_and_no_firm(spark, tmp_path):
     person, nameless = ("1970", " kari  LIE", "no"), ("1970", None, None)
     others = [("012345678", "FIRM AS", "NO"), ("0000000041", "NOMINEE LTD", "GB"), (None,) * 3]

@@ -92,7 +92,9 @@ def _shareholder_tables(chance: random.Random) -> dict[str, list]:
         holder_id = pick([None, " ", "1970", f" 1970{NBSP}", "1965", "77", *[pick(COMPANIES)] * 5])
         return [holder_id, pick(NAMES), pick(COUNTRIES), pick(SHARES)]
 
-    rows = []
+    # A negative holding gives both a domestic parent and the foreign block more than half.
+    overdrawn = {small_country.TRUST_ONE: 2, small_country.ALFA: 1, small_country.OLA: -2}
+    rows = [holding(2024, "overdrawn", *held) for held in overdrawn.items()]
     for company in COMPANIES[20:]:
         stakes = [stake() for _ in range(pick([1, 1, 2, 3, 6]))]
         for year in range(2022, 2027):
