@@ -26,7 +26,7 @@ def grade_labels(labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 8000, penalty: float = 0.003
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 8000, penalty: float = 0.0005
 ) -> OrdinalModel:
     """Fit the model to ``ratings``, which give a ``doc_id`` a whole-number ``grade``.
 
