@@ -3,15 +3,19 @@
 _LOWERED_TEXT = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
+_ONE_ROW_PER_WORD = (
+    "len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS start"
+)
+_NEXT_N_WORDS = "ORDER BY start ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING"
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, 1) + 1)]
-    ) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER onward AS shingle
+    FROM (SELECT doc_id, {_ONE_ROW_PER_WORD} FROM worded)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY start = 1 OR start + 3 <= size
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (
@@ -38,11 +42,14 @@ WITH docs AS (
     SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n
     FROM benchmark WHERE n > 0
 ), item_windows AS (
-    SELECT item, unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS run FROM items
+    SELECT item, string_agg(word, ' ') OVER (PARTITION BY item {_NEXT_N_WORDS}) AS run
+    FROM (SELECT item, n, {_ONE_ROW_PER_WORD} FROM items)
+    QUALIFY start + n - 1 <= size
 ), doc_windows AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS run
-    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM items)) AS n FROM docs)
+    SELECT doc_id, n, start, string_agg(word, ' ') OVER (PARTITION BY doc_id, n {_NEXT_N_WORDS}) AS run
+    FROM (SELECT doc_id, {_ONE_ROW_PER_WORD} FROM docs)
+    JOIN (SELECT DISTINCT n FROM items) ON n <= size
+    QUALIFY start + n - 1 <= size
 ), hits AS (
     SELECT doc_id, item, unnest(range(start, start + n)) AS word
     FROM doc_windows JOIN item_windows USING (run)
@@ -54,20 +61,22 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
 
-REPETITION_VERDICTS = r"""
+REPETITION_VERDICTS = rf"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), grams AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS gram
-    FROM (SELECT doc_id, words, unnest([3, 5, 6, 7, 8, 9, 10]) AS n FROM docs)
+    SELECT doc_id, n, start, string_agg(word, ' ') OVER (PARTITION BY doc_id, n {_NEXT_N_WORDS}) AS gram
+    FROM (SELECT doc_id, {_ONE_ROW_PER_WORD} FROM docs)
+    JOIN (SELECT unnest([3, 5, 6, 7, 8, 9, 10]) AS n) ON n <= size
+    QUALIFY start + n - 1 <= size
 ), repeated AS (
     SELECT * FROM grams
     WINDOW alike AS (PARTITION BY doc_id, gram)
     QUALIFY count(*) OVER alike > 1 AND (n = 3 OR start > min(start) OVER alike)
 ), inside AS (
-    SELECT DISTINCT doc_id, n, unnest(range(start, start + n)), length(unnest(gram)) AS chars
+    SELECT DISTINCT doc_id, n, unnest(range(start, start + n)),
+        length(unnest(string_split(gram, ' '))) AS chars
     FROM repeated
 ), coverage AS (
     SELECT doc_id, count(*) FILTER (n = 3) AS repeat_words,
