@@ -6,10 +6,16 @@ SELECT
         WHEN majority_type = 'foreign' THEN 'foreign_single'
         WHEN foreign_block > 0.5 THEN 'foreign_sum'
         WHEN majority_type = 'no_corp' THEN 'no_corp_parent'
-        ELSE COALESCE(majority_type || '_top', 'dispersed')
+        WHEN majority_type = 'no_person' THEN 'no_person_top'
+        WHEN majority_type = 'no_other' THEN 'no_other_top'
+        ELSE 'dispersed'
     END AS direct_status,
-    ['gt_90', 'ge_2_3', 'gt_50', 'gt_1_3', 'le_1_3'][list_position(
-        [top_stake > 0.9, top_stake >= 2 / 3, top_stake > 0.5, top_stake > 1 / 3, TRUE], TRUE
-    )] AS tier
+    CASE
+        WHEN top_stake > 0.9 THEN 'gt_90'
+        WHEN top_stake >= 2 / 3 THEN 'ge_2_3'
+        WHEN top_stake > 0.5 THEN 'gt_50'
+        WHEN top_stake > 1 / 3 THEN 'gt_1_3'
+        ELSE 'le_1_3'
+    END AS tier
 FROM company_profiles
 WHERE key_variant = 'old_key'

@@ -12,15 +12,12 @@ SELECT
     was.group_top AS prev_group_top,
     group_top,
     depth,
-    ['sold_here', 'inherited_from_above', 'sold_at_top', 'threshold_drift'][list_position(
-        [
-            own_top_key IS DISTINCT FROM was.own_top_key,
-            group_top <> was.group_top,
-            group_top_key IS DISTINCT FROM was.group_top_key,
-            TRUE
-        ],
-        TRUE
-    )] AS locus
+    CASE
+        WHEN own_top_key IS DISTINCT FROM was.own_top_key THEN 'sold_here'
+        WHEN group_top <> was.group_top THEN 'inherited_from_above'
+        WHEN group_top_key IS DISTINCT FROM was.group_top_key THEN 'sold_at_top'
+        ELSE 'threshold_drift'
+    END AS locus
 FROM refined_tops
 JOIN year_before USING (key_variant, income_year, company_id)
 WHERE income_year IN (2024, 2025) AND top_kind <> was.top_kind

@@ -1,13 +1,14 @@
 -- The refined model's kind of direct control, under both holder keys.
 SELECT
     *,
-    COALESCE(
-        CASE WHEN is_public THEN 'listed' END,
-        MAP {'no_corp': 'walk', 'foreign': 'foreign', 'no_person': 'synthetic_person'}[
-            majority_type
-        ],
-        ['foreign', 'synthetic_person', 'jv_corporates', 'dispersed'][list_position(
-            [foreign_block > 0.5, person_block > 0.5, corporate_block > 0.5, TRUE], TRUE
-        )]
-    ) AS node_kind
+    CASE
+        WHEN is_public THEN 'listed'
+        WHEN majority_type = 'no_corp' THEN 'walk'
+        WHEN majority_type = 'foreign' THEN 'foreign'
+        WHEN majority_type = 'no_person' THEN 'synthetic_person'
+        WHEN foreign_block > 0.5 THEN 'foreign'
+        WHEN person_block > 0.5 THEN 'synthetic_person'
+        WHEN corporate_block > 0.5 THEN 'jv_corporates'
+        ELSE 'dispersed'
+    END AS node_kind
 FROM company_profiles
