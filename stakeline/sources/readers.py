@@ -45,12 +45,13 @@ def read_holdings_csv(
     """Yearly shareholder files, each stamped with the income year it was delivered for.
 
     Empty text is null, except in the company id, which keys every later table. Pass
-    ``line_breaks=False`` if no name spans lines: Spark can then split each file.
+    ``line_breaks=False`` if no name spans lines: Spark can then split each file, and fails on a
+    row that does span lines.
     """
     years = [
-        _read_csv(
-            spark, path, schemas.HOLDINGS_DELIVERY, names, sep=";", multiLine=line_breaks
-        ).select(F.lit(year).alias("income_year"), "*")
+        _read_csv(spark, path, schemas.HOLDINGS_DELIVERY, names, line_breaks, sep=";").select(
+            F.lit(year).alias("income_year"), "*"
+        )
         for year, path in deliveries.items()
     ]
     return _stack(spark, years, schemas.HOLDINGS).fillna("", "company_id")
@@ -58,14 +59,12 @@ def read_holdings_csv(
 
 def read_establishment_dump(spark: SparkSession, path: str, names: FieldNames = None) -> DataFrame:
     """The comma-separated, usually gzipped establishment dump, all fields as text."""
-    return _read_csv(spark, path, schemas.ESTABLISHMENT_DUMP, names, multiLine=True)
+    return _read_csv(spark, path, schemas.ESTABLISHMENT_DUMP, names)
 
 
 def read_aid_export(spark: SparkSession, path: str, names: FieldNames = None) -> DataFrame:
     """The state-aid register's UTF-16 export, whose remarks hold quotes and line breaks."""
-    return _read_csv(
-        spark, path, schemas.AID_AWARDS, names, sep=";", encoding="UTF-16", multiLine=True
-    )
+    return _read_csv(spark, path, schemas.AID_AWARDS, names, sep=";", encoding="UTF-16")
 
 
 def read_entities_json(spark: SparkSession, path: str, names: FieldNames = None) -> DataFrame:
@@ -93,12 +92,21 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _read_csv(
-    spark: SparkSession, path: str, schema: str, names: FieldNames, **options: str | bool
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    names: FieldNames,
+    line_breaks: bool = True,
+    **options: str,
 ) -> DataFrame:
     """Without ``names`` the header must match the schema. With them, it may hold anything else."""
+    # A parser that prunes columns does not notice when a row has too few.
     reader = spark.read.options(
-        header=True, enforceSchema=False, escape='"', mode="FAILFAST", **options
+        header=True, enforceSchema=False, escape='"', mode="FAILFAST", columnPruning=False, **options
     )
+    if line_breaks:
+        line_end = _line_end(spark, path, options.get("encoding", "UTF-8"))
+        reader = reader.options(multiLine=True, lineSep=line_end)
     if not names:
         return reader.schema(schema).csv(path)
     text = reader.csv(path)
@@ -112,6 +120,13 @@ def _read_csv(
     return text.select([located(field) for field in StructType.fromDDL(schema)])
 
 
+def _line_end(spark: SparkSession, path: str, encoding: str) -> str:
+    """How a delivery's header ends. Left to find that out, Spark would also rewrite it in quotes."""
+    unsplit = {"sep": "\x01", "quote": "", "lineSep": "\n", "multiLine": True}
+    header = spark.read.csv(path, "line string", encoding=encoding, **unsplit).first()
+    return "\r\n" if header and (header.line or "").endswith("\r") else "\n"
+
+
 def _read_json_arrays(spark: SparkSession, path: str, schema: str, names: FieldNames) -> DataFrame:
     declared = StructType.fromDDL(schema)
     delivered = _rename_fields(declared, names or {})

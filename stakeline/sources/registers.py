@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ class Registers:
 
     Each is a file or a folder of files, and the year or date may be any part of its name.
     ``field_names`` gives, per delivery or Parquet table, the names that its files use where they
-    differ from ours; see ``schemas.NORWEGIAN_FIELD_NAMES``.
+    differ from ours; see ``schemas.NORWEGIAN_FIELD_NAMES``. ``single_line_holdings`` promises that
+    no row of the shareholder files spans lines, so that many tasks can share one file.
     """
 
     def __init__(
@@ -42,10 +44,19 @@ class Registers:
         spark: SparkSession,
         folder: str,
         field_names: Mapping[str, Mapping[str, str]] | None = None,
+        single_line_holdings: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.field_names = field_names or {}
+        self.single_line_holdings = single_line_holdings
+        self._replaced_years: tuple[Sequence[int], DataFrame] | None = None
+
+    def with_holdings_of(self, years: Sequence[int], rows: DataFrame) -> Registers:
+        """The same registers, with these raw rows in place of the folder's for those years."""
+        registers = copy(self)
+        registers._replaced_years = years, rows
+        return registers
 
     def parquet(self, table: str) -> DataFrame:
         """Any raw table from its Parquet file or folder."""
@@ -54,10 +65,20 @@ class Registers:
 
     def holdings(self) -> DataFrame:
         """The shareholder register of all years."""
-        if not self.folder.has(HOLDINGS_CSV):
-            return self.parquet("holdings")
-        years = {int(year): path for year, path in self._parts(HOLDINGS_CSV).items()}
-        rows = readers.read_holdings_csv(self.spark, years, self.field_names.get(HOLDINGS_CSV))
+        if self.folder.has(HOLDINGS_CSV):
+            parts = self._parts(HOLDINGS_CSV)
+            rows = self.holdings_from({int(year): path for year, path in parts.items()})
+        else:
+            rows = self.parquet("holdings")
+        if not self._replaced_years:
+            return rows
+        years, replacement = self._replaced_years
+        return rows.where(~F.col("income_year").isin(*years)).unionByName(replacement)
+
+    def holdings_from(self, paths: Mapping[int, str]) -> DataFrame:
+        """Shareholder files that lie anywhere, by year, read as the folder's own would be."""
+        names = self.field_names.get(HOLDINGS_CSV)
+        rows = readers.read_holdings_csv(self.spark, paths, names, not self.single_line_holdings)
         return readers.spread(rows, "company_id", "holder_id")
 
     def establishments_on(self, day: date) -> DataFrame:
