@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,25 +42,34 @@ def clean_holdings(raw: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
-def flag_foreign(holdings: DataFrame, forms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def flag_foreign(
+    holdings: DataFrame,
+    forms: DataFrame,
+    settings: Settings = DEFAULTS,
+    hot_holders: Collection[str] = (),
+) -> DataFrame:
     """Add the holder's legal form, and whether it is foreign ``by_country`` and ``by_form``.
 
     The forms are measured, and broadcast if they are small. Otherwise only the holdings whose id is
     as long as some organisation's are shuffled. That spares most rows, and with them the hottest
     keys: birth years, serial numbers and missing ids. Where only the flags matter, ``forms`` may be
     cut down to the foreign ones. It is read more than once.
+
+    A stream goes through one left join at either size, so it can resume after the forms have grown.
+    Its ``hot_holders`` are salted if that join shuffles.
     """
     known = forms.select("company_id", "legal_form").toDF("holder_id", "holder_form")
     id_length = F.length("holder_id")
     row_bytes = F.octet_length(F.concat_ws("", *known.columns)) + ROW_OVERHEAD_BYTES
     measured = known.agg(total(row_bytes), F.min(id_length), F.max(id_length))
     size, shortest, longest = measured.first()
+    may_match = id_length.between(shortest, longest).eqNullSafe(True)
     if size <= MAX_BROADCAST_BYTES:
         with_form = holdings.join(F.broadcast(known), "holder_id", "left")
+    elif holdings.isStreaming:
+        with_form = salted_lookup(holdings, known, "holder_id", may_match, hot_holders)
     else:
-        may_match = id_length.between(shortest, longest).eqNullSafe(True)
-        join = salted_lookup if holdings.isStreaming else lookup
-        matched = join(holdings.where(may_match), known, "holder_id")
+        matched = lookup(holdings.where(may_match), known, "holder_id")
         with_form = stack(matched, holdings.where(~may_match))
     return with_form.select(
         *holdings.columns,
@@ -69,7 +80,19 @@ def flag_foreign(holdings: DataFrame, forms: DataFrame, settings: Settings = DEF
 
 
 def classify_holdings(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the holder's type and two identity keys.
+    """Add the holder's type and both of its :func:`identity_keys`."""
+    id_length = F.length("holder_id")
+    holder_type = (
+        F.when(F.col("by_country") | F.col("by_form"), FOREIGN)
+        .when(id_length == settings.organisation_id_length, CORPORATE)
+        .when(id_length == settings.birth_year_length, PERSON)
+        .otherwise(OTHER)
+    )
+    return flagged.withColumns({"holder_type": holder_type, **identity_keys(settings)})
+
+
+def identity_keys(settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """The ``strict_key`` and the ``stable_key`` of a cleaned holding.
 
     The register knows persons only by name and birth year. The strict key uses the whole name;
     the stable key uses the first name, so that a new surname does not look like a new owner.
@@ -82,12 +105,6 @@ def classify_holdings(flagged: DataFrame, settings: Settings = DEFAULTS) -> Data
         return F.concat(F.lit(PERSON_PREFIX), name, F.lit("|"), holder_id)
 
     spelling = name_key("holder_name")
-    holder_type = (
-        F.when(F.col("by_country") | F.col("by_form"), FOREIGN)
-        .when(is_organisation, CORPORATE)
-        .when(is_person, PERSON)
-        .otherwise(OTHER)
-    )
     strict_key = (
         F.when(is_organisation, holder_id)
         .when(is_person, person_key(F.col("holder_name")))
@@ -99,9 +116,7 @@ def classify_holdings(flagged: DataFrame, settings: Settings = DEFAULTS) -> Data
         .when(holder_id.isNotNull(), F.concat(F.lit(SERIAL_PREFIX), holder_id))
         .otherwise(F.concat(F.lit(NAME_PREFIX), spelling))
     )
-    return flagged.withColumns(
-        {"holder_type": holder_type, "strict_key": strict_key, "stable_key": stable_key}
-    )
+    return {"strict_key": strict_key, "stable_key": stable_key}
 
 
 def birth_year_of(person_key: Column | str, settings: Settings = DEFAULTS) -> Column:

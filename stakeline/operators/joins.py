@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import total
@@ -40,18 +40,34 @@ def lookup(
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, salts: int = 64) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    may_match: Column,
+    hot_keys: Collection[str],
+    salts: int = 64,
+) -> DataFrame:
     """A left :func:`lookup` for stateful streams, whose joins adaptive execution does not balance.
 
-    A key's rows are dealt out over ``salts`` tasks, and the table is copied once for each.
+    ``rows`` is scanned once. Those that cannot match are scattered over all tasks. Those with one
+    of the ``hot_keys`` are dealt out over ``salts`` tasks, and only these keys' entries are copied.
     """
-    salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    # Spark would judge the copies by the size of the original, and might broadcast them.
-    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [on, "_salt"], "left")
+    is_hot, lot = F.col(on).isin(*hot_keys), F.hash(*rows.columns)
+    salt = F.when(~may_match, lot).when(is_hot, F.pmod(lot, F.lit(salts))).otherwise(0)
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    entries = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    # Spark would judge the table by the size of its compressed files, and might broadcast it.
+    joined = rows.withColumn("_salt", salt).join(entries.hint("merge"), [on, "_salt"], "left")
     return joined.drop("_salt")
 
 
+def hot_keys(rows: DataFrame, column: str, min_share: float = 0.001) -> list[str]:
+    """The values, at most 1 / ``min_share`` of them, that have that share of the rows or more."""
+    counts = rows.groupBy(column).count().where(F.col("count") >= rows.count() * min_share)
+    return sorted(key for key, _ in counts.dropna().collect())
+
+
 def with_previous_year(panel: DataFrame, columns: Sequence[str], years: Iterable[int]) -> DataFrame:
     """The company-years in ``years`` that also have a row exactly one year earlier.
 

@@ -6,6 +6,8 @@ being late. Every aggregate ignores order, so arrival order and batch boundaries
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,11 +81,19 @@ def _changes_along(timelines: DataFrame) -> DataFrame:
 
 
 def foreign_shares(
-    filings: DataFrame, forms: DataFrame, path: str, settings: Settings = DEFAULTS
+    filings: DataFrame,
+    forms: DataFrame,
+    path: str,
+    settings: Settings = DEFAULTS,
+    hot_holders: Collection[str] = (),
 ) -> LiveTable:
-    """The foreign-held share of every company-year, with the number of rows behind it."""
+    """The foreign-held share of every company-year, with the number of rows behind it.
+
+    ``hot_holders`` are the ids expected in very many filings; see ``joins.hot_keys``. They only
+    balance the work, and like the forms they may change from one start to the next.
+    """
     cleaned = holdings.clean_holdings(filings)
-    flagged = holdings.flag_foreign(cleaned, _foreign_only(forms, settings), settings)
+    flagged = holdings.flag_foreign(cleaned, _foreign_only(forms, settings), settings, hot_holders)
     key = ["income_year", "company_id"]
     share = share_of("foreign_shares", "total_shares")
     sums = flagged.groupBy(key).agg(
