@@ -8,7 +8,7 @@ part, and a job that fails changes nothing. Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime, timezone
 from functools import reduce
 from itertools import groupby
@@ -26,12 +26,13 @@ YEAR_PREFIX = "income_year="
 
 
 class TableStore:
-    """Named tables below one folder, and a record of how far the jobs have come."""
+    """Named tables below one folder, with records of the finished jobs and delivered years."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.progress = Record(self.folder, "_progress")
+        self.deliveries = Record(self.folder, "_deliveries")
 
     def write(
         self, name: str, table: DataFrame, file_format: str = "parquet", by_year: bool = False
@@ -51,10 +52,13 @@ class TableStore:
         self._point_at(name, parts | self._years_in(folder), table, "parquet")
         return self.read(name)
 
-    def write_part(self, name: str, rows: DataFrame, part: str) -> None:
-        """Add a named part to a Parquet table, in place of any earlier part of that name."""
+    def write_part(
+        self, name: str, rows: DataFrame, part: str, replacing: Collection[str] = ()
+    ) -> None:
+        """Add a part to a Parquet table, in place of any of that name or named in ``replacing``."""
         folder = self._write_files(name, rows, "parquet", by_year=False)
-        self._point_at(name, self.parts(name) | {part: folder}, rows, "parquet")
+        others = {other: at for other, at in self.parts(name).items() if other not in replacing}
+        self._point_at(name, others | {part: folder}, rows, "parquet")
 
     def publish(self, name: str, save: Callable[[str], None]) -> str:
         """Replace a model or an export with what ``save`` puts at a path, and return that path."""
@@ -63,15 +67,15 @@ class TableStore:
         self._current(name).update(parts={WHOLE: folder})
         return self.folder.child(folder)
 
-    def read(self, name: str) -> DataFrame:
-        """The table, under the schema it was written with."""
+    def read(self, name: str, parts: Collection[str] = ()) -> DataFrame:
+        """The table, or some ``parts`` of it, under the schema it was written with."""
         current = self._current(name).read()
         if not current:
             raise FileNotFoundError(f"no finished table at {self.folder.child(name)}")
-        schema = StructType.fromJson(current["schema"])
+        schema, folders = StructType.fromJson(current["schema"]), current["parts"]
         reader = self.spark.read.format(current["format"]).schema(schema).option("mode", "FAILFAST")
-        paths = sorted(map(self.folder.child, current["parts"].values()))
-        if not any(part.startswith(YEAR_PREFIX) for part in current["parts"]):
+        paths = sorted(self.folder.child(folders[part]) for part in parts or folders)
+        if not any(part.startswith(YEAR_PREFIX) for part in folders):
             return reader.load(paths)
         writes = groupby(paths, key=lambda path: path.rpartition("/")[0])
         scans = [reader.load(list(years), basePath=base) for base, years in writes]
@@ -86,7 +90,7 @@ class TableStore:
         return f"{YEAR_PREFIX}{year}" in self.parts(name)
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold the current files. All others beside them may be deleted."""
+        """The folders with the current files. Keep ``_current`` too; earlier writes may go."""
         return [self.folder.child(folder) for folder in self.parts(name).values()]
 
     def version(self, name: str) -> str | None:

@@ -12,8 +12,8 @@ from stakeline.sources.schemas import RAW_TABLES
 from stakeline.sources.store import TableStore
 
 ROWS = "rows"
-# Merged rows yield to any batch, including a repeat of the one that they were merged after.
-BEFORE_ALL_BATCHES = -1
+# A part is rewritten only once it is at most this many times as large as all smaller ones together.
+MERGE_RATIO = 2
 
 
 def arriving(
@@ -28,10 +28,13 @@ def arriving(
 
 def read_live_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the :class:`LiveTable` in a folder, as of its latest finished batch."""
-    versions = TableStore(spark, path).read(ROWS)
+    return _latest(TableStore(spark, path).read(ROWS)).drop("_batch")
+
+
+def _latest(versions: DataFrame) -> DataFrame:
     key = [field.name for field in versions.schema if field.metadata.get("key")]
     age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_batch")))
-    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_batch")
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 class LiveTable:
@@ -39,8 +42,8 @@ class LiveTable:
 
     A batch stores only the keys it changed, and a key's rows from its latest batch are the current
     ones. A batch that is run again after a stop replaces its own part, from the same checkpointed
-    state, so nothing is lost or counted twice. Every ``merge_every`` batches the parts are merged
-    into one, so that reading stays cheap.
+    state, so nothing is lost or counted twice. Every ``merge_every`` batches the small parts are
+    merged, so that reading stays cheap while a row is rewritten only a logarithmic number of times.
 
     ``finish`` turns the changed aggregates into the stored rows. It may give a key several rows.
     """
@@ -82,7 +85,16 @@ class LiveTable:
         store = TableStore(self.spark, self.path)
         store.write_part(ROWS, self._stamp(self.finish(changed), batch), f"batch {batch}")
         if (batch + 1) % self.merge_every == 0:
-            store.write(ROWS, self._stamp(self.read(), BEFORE_ALL_BATCHES))
+            self._merge_small_parts(store, except_part=f"batch {batch}")
+
+    def _merge_small_parts(self, store: TableStore, except_part: str) -> None:
+        """The running batch is left out, since it may yet be repeated."""
+        sizes = {part: store.folder.size(folder) for part, folder in store.parts(ROWS).items()}
+        small = sorted(sizes.keys() - {except_part}, key=sizes.get)
+        while len(small) > 1 and sizes[small[-1]] > MERGE_RATIO * sum(map(sizes.get, small[:-1])):
+            small.pop()
+        if len(small) > 1:
+            store.write_part(ROWS, _latest(store.read(ROWS, small)), small[-1], replacing=small)
 
     def _stamp(self, rows: DataFrame, batch: int) -> DataFrame:
         columns = [F.col(n).alias(n, metadata={"key": n in self.key}) for n in rows.columns]

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stakeline import TableStore
 from stakeline.operators import holdings
 from stakeline.streaming import tables
 from stakeline.streaming.live_table import LiveTable, arriving
@@ -122,3 +123,32 @@ def test_a_late_filing_can_make_a_majority(inbox, forms, path, monkeypatch, broa
         (2023, "A", 3, 0, 100.0, 50.0, 0.5, True),
         (2025, "A", 1, 1, 0.0, 0.0, None, False),
     ]
+
+
+def test_one_checkpoint_resumes_as_the_forms_outgrow_a_broadcast_and_shrink(
+    inbox, forms, path, monkeypatch
+):
+    filings, deliver = inbox("holdings")
+    totals = []
+    for broadcast_bytes, hot_holders in ((2**20, []), (0, []), (0, [BRANCH[0]]), (2**20, [])):
+        monkeypatch.setattr(holdings, "MAX_BROADCAST_BYTES", broadcast_bytes)
+        deliver(holding(2024, "A", OLA, 4), *[holding(2024, "A", BRANCH, n) for n in (1, 2, 3)])
+        table = tables.foreign_shares(filings, forms, path, hot_holders=hot_holders)
+        totals += rows_of(table.catch_up(), "holding_rows", "total_shares", "foreign_shares")
+    assert totals == [(4, 10, 6), (8, 20, 12), (12, 30, 18), (16, 40, 24)]
+
+
+def test_small_batches_are_merged_without_rewriting_the_large_one(inbox, schemes, path, spark):
+    awards, deliver = inbox("aid_awards", files_per_batch=1)
+    table, store = tables.aid_totals(awards, schemes, path), TableStore(spark, path)
+    table.merge_every = 2
+    deliver(*[award(n, str(n), "1") for n in range(20_000)])
+    table.catch_up()
+    large = store.parts("rows")
+    for amount in ("2", "4", "8"):
+        deliver(award(1, "7", amount))
+    rows = table.catch_up()
+    assert (
+        rows.count(), rows_of(rows.where("aid > 1"), "company_id", "aid")
+    ) == (20_000, [("7", 15)])
+    assert len(store.parts("rows")) == 3 and large.items() <= store.parts("rows").items()
