@@ -7,7 +7,7 @@ columns and rows, and gives Spark a measured size on which to base each broadcas
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from functools import lru_cache
 
@@ -16,18 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from stakeline.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "STAKELINE_LOCAL_CHECKPOINT_DIR"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names. Only a local session may go without one."""
+    """The shared folder the session names.
+
+    Only a local session may go without one. It then uses the folder in the environment variable
+    ``STAKELINE_LOCAL_CHECKPOINT_DIR``, or else Spark's warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stakeline-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

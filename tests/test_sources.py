@@ -14,10 +14,10 @@ import pytest
 from stakeline import Registers, TableStore
 from stakeline.sources import readers, schemas, scratch
 from tests.made_up import frame, write_registers, write_rows
-from tests.support import rows_of
+from tests.support import rows_of, session_conf
 
 AWKWARD_TEXTS = ['Å "sa"; så', " padded ", "two\nlines", "back\\slash\\", '"', "Мир", "#1"]
-AWKWARD_TEXTS.append("long " * 2000)
+AWKWARD_TEXTS += ["long " * 2000, "A\r\nB", "ends in a break\r\n"]
 
 
 def write_csv(path, header, rows, encoding="utf-8", **dialect):
@@ -48,6 +48,21 @@ def test_holdings_keep_their_text_and_get_their_files_year(spark, tmp_path, enco
     assert rows_of(read) == [(year, *row) for year in (2024, 2025) for row in sorted(rows)]
 
 
+def test_single_line_holdings_are_split_and_a_broken_row_fails(spark, tmp_path):
+    header, path = columns(schemas.HOLDINGS_DELIVERY), tmp_path / "holdings.csv" / "2024.csv"
+    rows = [(f"{n:09}", None, "1970", 'A "B"; C', None, "NO", "1") for n in range(2000)]
+    write_csv(path, header, rows, delimiter=";")
+    registers = Registers(spark, str(tmp_path), single_line_holdings=True)
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        read = registers.holdings()
+        assert read.rdd.getNumPartitions() > 50
+        assert rows_of(read) == [(2024, *row) for row in rows]
+
+    write_csv(path, header, [*rows, ("007", None, "1970", "A\nB", None, "NO", "1")], delimiter=";")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        registers.holdings().select("company_id").collect()
+
+
 def test_a_year_delivered_twice_is_refused(spark, tmp_path):
     for name in ("2024.csv", "2024_corrected.csv"):
         write_csv(tmp_path / "holdings.csv" / name, ["company_id"], [])
@@ -188,3 +203,12 @@ def test_a_cluster_must_name_a_checkpoint_folder():
     assert scratch.checkpoint_root(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_may_go_without_one(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "warehouse"})
+    monkeypatch.setenv(scratch.LOCAL_FOLDER_VARIABLE, "chosen")
+    assert scratch.checkpoint_root(session) == "chosen"
+    monkeypatch.delenv(scratch.LOCAL_FOLDER_VARIABLE)
+    assert scratch.checkpoint_root(session) == "warehouse"
