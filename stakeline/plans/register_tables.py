@@ -146,6 +146,5 @@ class RegisterTables(Tables):
 
     @table
     def aid_by_recipient(self) -> DataFrame:
-        """Each recipient's latest aid, from the loaded awards if there are any yet."""
-        awards = self.typed_awards if self.is_kept("typed_awards") else self.registers.aid_awards()
-        return aid.aid_by_recipient(awards, self.settings)
+        """Each recipient's latest aid. The typed awards would lack a scheme that has no label."""
+        return aid.aid_by_recipient(self.registers.aid_awards(), self.settings)
