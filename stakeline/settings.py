@@ -73,6 +73,11 @@ class Settings:
         """Legal forms that make a holder foreign whatever its address."""
         return self.branch_form, self.foreign_entity_form
 
+    @property
+    def compared_years(self) -> tuple[int, ...]:
+        """The income years and the year before each: all that a change depends on."""
+        return tuple(sorted({*self.income_years, *(year - 1 for year in self.income_years)}))
+
     @property
     def current_date(self) -> date:
         """The date of the current establishment register."""
