@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stakeline.learning import jobs as learning_jobs
 from stakeline.operators import labels
 from stakeline.operators.causes import EVENT_CAUSES
+from stakeline.operators.holdings import clean_holdings
+from stakeline.operators.joins import hot_keys
 from stakeline.operators.selection import Search
 from stakeline.plans import follow_ups, incremental, jobs
 from stakeline.plans.jobs import Run
-from stakeline.plans.rebuild import JOBS, load_finished_jobs, rebuild
+from stakeline.plans.rebuild import JOBS, load_finished_jobs, rebuild, revise_report
 from stakeline.plans.study import Study
 from stakeline.queries import (
     basic_model,
@@ -30,8 +32,7 @@ from stakeline.queries import (
 )
 from stakeline.session import build_session
 from stakeline.settings import DEFAULTS, Settings
-from stakeline.sources import readers
-from stakeline.sources.registers import HOLDINGS_CSV, Registers
+from stakeline.sources.registers import Registers
 from stakeline.sources.schemas import NORWEGIAN_FIELD_NAMES
 from stakeline.sources.store import TableStore
 from stakeline.streaming import tables
@@ -84,6 +85,11 @@ def build_parser() -> argparse.ArgumentParser:
                 action="store_true",
                 help="CSV and JSON deliveries have the Norwegian registers' own field names",
             )
+            options.add_argument(
+                "--single-line-holdings",
+                action="store_true",
+                help="no shareholder row spans lines, so that many tasks can share one CSV file",
+            )
         return options
 
     options = command("rebuild", _rebuild)
@@ -92,9 +98,9 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("job", _job)
     options.add_argument("name", choices=SINGLE_JOBS)
 
-    options = command("add-year", _add_year)
-    options.add_argument("year", type=int)
-    options.add_argument("delivery", help="that year's shareholder CSV file or folder")
+    for options in (command("add-year", _add_year), command("revise", _revise)):
+        options.add_argument("year", type=int)
+        options.add_argument("delivery", help="that year's shareholder CSV file or folder")
 
     options = command("export", _export)
     options.add_argument("--name", default="events", help="the folder to write below export/")
@@ -140,11 +146,17 @@ def _add_year(args: argparse.Namespace) -> None:
     """Add or correct one shareholder year in the stored refined model."""
     run = _open_run(args)
     study = run.study
-    names = study.registers.field_names.get(HOLDINGS_CSV)
-    delivery = readers.read_holdings_csv(study.spark, {args.year: args.delivery}, names)
+    delivery = study.registers.holdings_from({args.year: args.delivery})
     incremental.add_income_year(run.store, args.year, delivery, study.registers, study.settings)
 
 
+def _revise(args: argparse.Namespace) -> None:
+    """Carry a shareholder year through to the report, and count the events that it changes."""
+    run = _open_run(args)
+    delivery = run.study.registers.holdings_from({args.year: args.delivery})
+    revise_report(run, args.year, delivery).groupBy("income_year", "revision").count().show()
+
+
 def _export(args: argparse.Namespace) -> None:
     """Export all events, or a selection, as CSV for a spreadsheet."""
     region = tuple(args.region) if args.region else None
@@ -193,7 +205,8 @@ def _open_run(args: argparse.Namespace) -> Run:
     if args.settings:
         settings = Settings.from_json(json.loads(args.settings.read_text(encoding="utf-8")))
     names = NORWEGIAN_FIELD_NAMES if args.norwegian_names else None
-    return Run(Study(Registers(_session(), args.input, names), settings), args.output)
+    inputs = Registers(_session(), args.input, names, args.single_line_holdings)
+    return Run(Study(inputs, settings), args.output)
 
 
 def _live_table(run: Run, name: str, inbox: str) -> LiveTable:
@@ -204,5 +217,7 @@ def _live_table(run: Run, name: str, inbox: str) -> LiveTable:
     if name == "parent_changes":
         return tables.parent_changes(rows, study.legal_forms, path, study.settings)
     if name == "foreign_shares":
-        return tables.foreign_shares(rows, study.legal_forms, path, study.settings)
+        arrived = study.spark.read.schema(rows.schema).parquet(inbox)
+        hot_holders = hot_keys(clean_holdings(arrived), "holder_id")
+        return tables.foreign_shares(rows, study.legal_forms, path, study.settings, hot_holders)
     return tables.latest_establishments(rows, path)

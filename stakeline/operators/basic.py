@@ -81,7 +81,8 @@ def direct_status(
 def control_chain(nodes: DataFrame, public: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unlisted company's group top and class of ultimate control, with the top's holders."""
     status = F.col("direct_status")
-    inherited = ["top_name", "top_country", "top_stake", "foreign_block"]
+    described = ("top_name", "top_country", "top_stake", "foreign_block")
+    inherited = [name for name in described if name in nodes.columns]
     climbed = attach_group_top(
         nodes,
         public,

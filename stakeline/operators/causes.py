@@ -36,11 +36,11 @@ MOVER_COLUMNS = ["mover_key", "mover_stake", "mover_country"]
 FORM_BY_PREFIX = {PERSON_PREFIX: "person", SERIAL_PREFIX: "serial_number", NAME_PREFIX: "name_only"}
 
 
-def at_changed_tops(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The holdings or holders of the changes' group tops, in the year of change and before it."""
+def with_year_before(rows: DataFrame, wanted: DataFrame, company: str) -> DataFrame:
+    """The holdings or holders of each ``wanted`` row's ``company``, in its year and before it."""
     year = F.col("income_year")
-    tops = changes.select("group_top", F.explode(F.array(year, year - 1))).toDF(*COMPANY_YEAR)
-    return lookup(rows, tops.distinct(), COMPANY_YEAR, "left_semi")
+    years = wanted.select(company, F.explode(F.array(year, year - 1))).toDF(*COMPANY_YEAR)
+    return lookup(rows, years.distinct(), COMPANY_YEAR, "left_semi")
 
 
 def trace_foreign_owners(holders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,13 +10,31 @@ from stakeline.functions.text import county_of, empty_as_null, initials, null_as
 from stakeline.operators import labels
 from stakeline.operators.geography import with_published_zone
 from stakeline.operators.holdings import birth_year_of
-from stakeline.operators.joins import lookup, stack
+from stakeline.operators.joins import COMPANY_YEAR, lookup, stack
 from stakeline.settings import DEFAULTS, Settings
 
 # The report's words for an unknown owner or country, and for "born".
 UNKNOWN = "Ukjent"
 BORN = " f. "
 
+EVENT_COLUMNS = [
+    "income_year",
+    "company_id",
+    "company_name",
+    "cause",
+    "municipality",
+    "county",
+    "has_employees",
+    "employees",
+    "aid",
+    "owner_label",
+    "owner_is_person",
+    "owner_country",
+    "stake_pct",
+    "group_top",
+    "group_name",
+    "depth",
+]
 PLACE_COLUMNS = [
     "municipality_name",
     "county_name",
@@ -51,14 +69,10 @@ def owner_labels(owners: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def event_records(
-    passages: DataFrame,
-    directory: DataFrame,
-    aid: DataFrame,
-    counties: DataFrame,
-    settings: Settings = DEFAULTS,
+def bare_events(
+    passages: DataFrame, directory: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The publishable record of each passage. It has no holder key, and no null text.
+    """What the registers of companies say of each passage. It has no holder key and no null text.
 
     Companies that the registers lack stay in, unnamed and unlocated.
     """
@@ -68,9 +82,6 @@ def event_records(
         .withColumnRenamed("has_employees", "had_employees")
         .drop("employees")
         .join(directory, "company_id", "left")
-        .join(aid, "company_id", "left")
-        .withColumn("county", county_of("municipality"))
-        .join(counties, "county", "left")
     )
     return described.select(
         "income_year",
@@ -78,10 +89,8 @@ def event_records(
         null_as_empty(title_case("company_name")).alias("company_name"),
         "cause",
         null_as_empty("municipality").alias("municipality"),
-        F.when(F.isnotnull("county_name"), F.col("county")).otherwise("").alias("county"),
         F.coalesce("has_employees", "had_employees", F.lit(False)).alias("has_employees"),
         "employees",
-        whole_units("aid").alias("aid"),
         owner_label(settings.mask_movers, settings).alias("owner_label"),
         "owner_is_person",
         null_as_empty("owner_country").alias("owner_country"),
@@ -92,6 +101,41 @@ def event_records(
     )
 
 
+def event_records(bare: DataFrame, aid: DataFrame, counties: DataFrame) -> DataFrame:
+    """The published record of each event: the bare one, its county if known, and its aid."""
+    return (
+        bare.join(aid, "company_id", "left")
+        .withColumns({"aid": whole_units("aid"), "county": county_of("municipality")})
+        .join(counties, "county", "left")
+        .withColumn("county", F.when(F.isnotnull("county_name"), F.col("county")).otherwise(""))
+        .select(EVENT_COLUMNS)
+    )
+
+
+def revisions(first: DataFrame, second: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What became of each event between two editions, of which the ``second`` has its jobs."""
+    jobs = f"jobs_{settings.horizon_year}"
+    record = F.struct(EVENT_COLUMNS)
+    editions = first.select(*COMPANY_YEAR, record.alias("old")).join(
+        second.select(*COMPANY_YEAR, record.alias("new"), jobs), COMPANY_YEAR, "full"
+    )
+    revision = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "withdrawn")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("altered")
+    )
+    shown = ("cause", "owner_label", "stake_pct")
+    return editions.select(
+        "income_year",
+        "company_id",
+        revision.alias("revision"),
+        *[F.col(f"old.{name}").alias(f"old_{name}") for name in shown],
+        *[f"new.{name}" for name in shown],
+        jobs,
+    )
+
+
 def job_columns(settings: Settings = DEFAULTS) -> list[str]:
     """The columns that :func:`with_jobs` adds."""
     yearly = [f"jobs_{year}" for year in settings.report_years]
@@ -126,6 +170,15 @@ def with_country_name(rows: DataFrame, countries: DataFrame) -> DataFrame:
     return rows.join(countries, "owner_country", "left").withColumn("country_name", name)
 
 
+def with_place_names(events: DataFrame, places: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Add the names that a search looks at: the head office's municipality and the country."""
+    return (
+        with_country_name(events, labels.countries(code_labels))
+        .join(places.select("municipality", "municipality_name"), "municipality", "left")
+        .fillna("", "municipality_name")
+    )
+
+
 def with_places(
     events: DataFrame, history: DataFrame, dimension: DataFrame, code_labels: DataFrame
 ) -> DataFrame:
@@ -137,11 +190,10 @@ def with_places(
     )
     other_zones = F.array_remove(F.coalesce("zones", F.array()), F.col("tax_zone"))
     return (
-        with_country_name(_with_head_zone(events, dimension), labels.countries(code_labels))
-        .join(dimension.select("municipality", "municipality_name"), "municipality", "left")
+        with_place_names(_with_head_zone(events, dimension), dimension, code_labels)
         .join(labels.counties(code_labels), "county", "left")
         .join(labels.zone_rates(code_labels), "tax_zone", "left")
-        .fillna("", ["municipality_name", "county_name", "zone_rate"])
+        .fillna("", ["county_name", "zone_rate"])
         .join(staffed_zones, "company_id", "left")
         .withColumn("other_zones", other_zones)
         .select(*events.columns, *PLACE_COLUMNS)

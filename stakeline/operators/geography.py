@@ -65,12 +65,8 @@ def published_zone(zone: Column) -> Column:
     )
 
 
-def municipality_dimension(
-    workplaces: DataFrame,
-    aid: DataFrame,
-    entities: DataFrame,
-    zones: DataFrame,
-    counties: DataFrame,
+def municipality_totals(
+    workplaces: DataFrame, aid: DataFrame, entities: DataFrame, counties: DataFrame
 ) -> DataFrame:
     """The report's municipalities: those in a known county that have employers or aid recipients.
 
@@ -92,17 +88,24 @@ def municipality_dimension(
         .agg(F.min("municipality_name").alias("name"), *sums)
         .where(F.isnotnull("jobs") | F.isnotnull("awards"))
     )
-    return (
-        in_known_county(totals, counties)
-        .join(zones.select("municipality", "tax_zone"), "municipality", "left")
-        .select(
-            "municipality",
-            "county",
-            F.coalesce(title_case("name"), "municipality").alias("municipality_name"),
-            published_zone(F.col("tax_zone")).alias("tax_zone"),
-            "jobs",
-            whole_units("aid").alias("aid"),
-        )
+    return in_known_county(totals, counties).select(
+        "municipality",
+        "county",
+        F.coalesce(title_case("name"), "municipality").alias("municipality_name"),
+        "jobs",
+        whole_units("aid").alias("aid"),
+    )
+
+
+def municipality_dimension(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """The :func:`municipality_totals` with each municipality's published zone."""
+    return totals.join(zones.select("municipality", "tax_zone"), "municipality", "left").select(
+        "municipality",
+        "county",
+        "municipality_name",
+        published_zone(F.col("tax_zone")).alias("tax_zone"),
+        "jobs",
+        "aid",
     )
 
 

@@ -54,10 +54,18 @@ def _merge(classified: DataFrame, key: str, country: Column) -> DataFrame:
     )
 
 
-def rank_holders(holders: DataFrame, max_rows_per_window: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
-    """Add each holder's stake, and its rank by most shares and then by key, nulls last."""
+def rank_holders(
+    holders: DataFrame,
+    max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
+    holdings: DataFrame | None = None,
+) -> DataFrame:
+    """Add each holder's stake, and its rank by most shares and then by key, nulls last.
+
+    Given the ``holdings`` behind the holders, crowded companies are found without merging twice.
+    """
     order = [F.desc_nulls_last("shares"), F.asc_nulls_last("holder_key")]
-    return rank_and_total(holders, COMPANY_YEAR, order, "shares", max_rows_per_window).select(
+    ranked = rank_and_total(holders, COMPANY_YEAR, order, "shares", max_rows_per_window, holdings)
+    return ranked.select(
         "income_year",
         *[name for name in holders.columns if name != "income_year"],
         share_of("shares", "group_total").alias("stake"),

@@ -18,28 +18,31 @@ COUNT_COLUMNS = ["companies", "employer_companies", "owners", "employer_owners"]
 SKETCH_PRECISION = 14
 
 
-def in_universe(
-    rows: DataFrame, directory: DataFrame, public: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The reported years' rows of located, unlisted companies, with head office and employer flag.
-
-    Public companies go first: they are few, but have a large part of all holders.
-    """
-    offices = directory.where(F.isnotnull("municipality"))
-    in_years = rows.where(F.col("income_year").isin(*settings.income_years))
-    private = lookup(in_years, public, "company_id", "left_anti")
-    return lookup(private, offices, "company_id", "inner").select(
-        *rows.columns,
+def eligible_companies(directory: DataFrame, public: DataFrame) -> DataFrame:
+    """The located, unlisted companies, with head office and employer flag."""
+    located = directory.where(F.isnotnull("municipality"))
+    return located.join(public, "company_id", "left_anti").select(
+        "company_id",
         "municipality",
         county_of("municipality").alias("county"),
         F.coalesce("has_employees", F.lit(False)).alias("has_employees"),
     )
 
 
-def population_counts(companies: DataFrame, holders: DataFrame, zones: DataFrame) -> DataFrame:
+def in_universe(rows: DataFrame, eligible: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reported years' rows of the :func:`eligible_companies`, with what is known of those."""
+    in_years = rows.where(F.col("income_year").isin(*settings.income_years))
+    described = lookup(in_years, eligible, "company_id", "inner")
+    return described.select(*rows.columns, *eligible.drop("company_id").columns)
+
+
+def population_counts(
+    companies: DataFrame, holders: DataFrame, zones: DataFrame | None
+) -> DataFrame:
     """Exact numbers of companies and owners per year and municipality, county-zone and county.
 
-    ``companies`` and ``holders`` are the company-years and the holders :func:`in_universe`.
+    ``companies`` and ``holders`` are the company-years and the holders :func:`in_universe`; a
+    holder may have several rows. Without ``zones``, only the counties are counted.
     """
     level = (
         F.when(F.isnotnull("municipality"), "municipality")
@@ -61,7 +64,10 @@ def population_counts(companies: DataFrame, holders: DataFrame, zones: DataFrame
     )
 
 
-def _by_region(rows: DataFrame, zones: DataFrame, *within: str) -> GroupedData:
+def _by_region(rows: DataFrame, zones: DataFrame | None, *within: str) -> GroupedData:
+    if zones is None:
+        finer = dict.fromkeys(("tax_zone", "municipality"), F.lit(None).cast("string"))
+        return rows.withColumns(finer).groupBy(*within, *REGION_COLUMNS)
     zoned = rows.join(zones.select("municipality", "tax_zone"), "municipality", "left")
     county = [*within, "income_year", "county"]
     levels = [county, [*county, "tax_zone"], [*county, "tax_zone", "municipality"]]

@@ -29,13 +29,15 @@ def rank_and_total(
     order: Sequence[Column],
     weight: str,
     max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's ``rank`` in its group and the group's summed weight as ``group_total``.
 
     Ordinary groups use a window. Crowded ones are cut into sorted slices that are ranked side by
-    side. ``order`` must have no ties, and ``rows`` is read more than once.
+    side. ``order`` must have no ties, and ``rows`` may be read more than once. ``sized_by`` is a
+    table that is cheaper to count, and has at least as many rows in each group.
     """
-    sizes = rows.groupBy(*group).count()
+    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
     crowded = materialize(sizes.where(F.col("count") > max_rows_per_window), "crowded_groups")
     if crowded.isEmpty():
         return _rank_in_windows(rows, group, order, weight)

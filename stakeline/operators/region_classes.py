@@ -44,24 +44,47 @@ def diverging_classes(metrics: DataFrame, column: str = "relative_value") -> Dat
     return scaled.withColumn("map_class", edges_below)
 
 
-def rank_regions(
+def with_ranks(
     metrics: DataFrame, column: str = "relative_value", list_length: int = 8, min_events: int = 3
 ) -> DataFrame:
-    """Rank the regions that have a value, highest first.
+    """Add ``region_rank``, highest value first, and the ``list_name`` under which a region shows.
 
     Counties and zones are listed in full. Municipalities need ``min_events``, since ratios of
-    small numbers are noise, and only the 'top' and the 'bottom' of their ranking is listed.
+    small numbers are noise, and only the 'top' and the 'bottom' of their ranking is listed. A
+    region with too few events or without a value has neither rank nor list.
     """
     is_municipality = F.col("region_level") == "municipality"
-    peers = Window.partitionBy(PEER_COLUMNS)
+    is_ranked = F.isnotnull(column) & (~is_municipality | (F.col("events") >= min_events))
+    peers = Window.partitionBy(*PEER_COLUMNS, is_ranked)
     rank = F.row_number().over(peers.orderBy(F.desc(column), "region_code"))
     list_name = (
         F.when(~is_municipality, "all")
         .when(rank <= list_length, "top")
         .when(rank > F.count("*").over(peers) - list_length, "bottom")
     )
-    return (
-        metrics.where(F.isnotnull(column) & (~is_municipality | (F.col("events") >= min_events)))
-        .withColumns({"region_rank": rank, "list_name": list_name})
-        .where(F.isnotnull("list_name"))
+    return metrics.withColumns(
+        {"region_rank": F.when(is_ranked, rank), "list_name": F.when(is_ranked, list_name)}
+    )
+
+
+def rank_regions(metrics: DataFrame) -> DataFrame:
+    """The regions that show in a list, :func:`with_ranks`."""
+    return with_ranks(metrics).where(F.isnotnull("list_name"))
+
+
+def map_table(metrics: DataFrame) -> DataFrame:
+    """Every metric with its class and rank. Growth has diverging classes, the others quintiles."""
+    # One shuffle by the peers serves all the windows.
+    diverging = diverging_classes(metrics.repartition(*PEER_COLUMNS))
+    both = quintile_classes(diverging.withColumnRenamed("map_class", "diverging_class"))
+    is_growth = F.col("metric") == "growth"
+    return with_ranks(both).select(
+        *metrics.drop("events").columns,
+        "events",
+        F.when(
+            is_growth, F.col("diverging_class")
+        ).otherwise(F.col("map_class")).alias("map_class"),
+        F.when(is_growth, F.col("extent")).alias("extent"),
+        "region_rank",
+        "list_name",
     )

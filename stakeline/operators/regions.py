@@ -5,7 +5,7 @@ Companies, owners and aid count where the head office is; jobs count where the w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,33 +25,67 @@ from stakeline.settings import DEFAULTS, Settings
 
 REGION = ["region_level", "region_code"]
 CELL = [*SELECTION_COLUMNS, *REGION]
+NATIONAL = "national"
+# All that decides in which cells an event counts.
+EVENT_KIND = ["municipality", "income_year", "cause", "is_employer"]
 DENOMINATORS = ["all_companies", "all_owners", "base_before", "base_after", "all_aid"]
 
 
 def list_regions(dimension: DataFrame, counties: DataFrame) -> DataFrame:
-    """Every region with its name: the known counties, the report's municipalities, their zones."""
-    columns = [*REGION, "region_name"]
-    return stack(
-        counties.select(F.lit("county"), "county", "county_name").toDF(*columns),
-        dimension.select(F.lit("zone"), "tax_zone", "tax_zone").toDF(*columns).distinct(),
-        dimension.select(F.lit("municipality"), "municipality", "municipality_name").toDF(*columns),
-    )
+    """Every region with its name: the known counties, the report's municipalities, their zones.
+
+    From municipalities without zones, only the counties are listed.
+    """
+    levels = [counties.select(F.lit("county"), "county", "county_name")]
+    if "tax_zone" in dimension.columns:
+        levels.append(dimension.select(F.lit("zone"), "tax_zone", "tax_zone").distinct())
+        levels.append(dimension.select(F.lit("municipality"), "municipality", "municipality_name"))
+    return stack(*[level.toDF(*REGION, "region_name") for level in levels])
+
+
+def assign_regions(rows: DataFrame, dimension: DataFrame | None, counties: DataFrame) -> DataFrame:
+    """Each row once per level, in its municipality's region. Outside known counties it has none.
+
+    Without a ``dimension`` to take zones from, that level is left out.
+    """
+    located = in_known_county(rows, counties)
+    return _per_level(located if dimension is None else with_published_zone(located, dimension))
 
 
-def assign_regions(rows: DataFrame, dimension: DataFrame, counties: DataFrame) -> DataFrame:
-    """Each row once per level, in its municipality's region. Outside known counties it has none."""
-    return _per_level(with_published_zone(in_known_county(rows, counties), dimension))
+def with_nation(regional: DataFrame, national: DataFrame) -> DataFrame:
+    """Rows that lie in regions, followed by other rows as those of the region 'national', 'all'."""
+    nation = {"region_level": F.lit(NATIONAL), "region_code": F.lit(ALL)}
+    return stack(regional, national.withColumns(nation))
 
 
-def head_office_facts(events: DataFrame, cell: Sequence[str]) -> list[DataFrame]:
-    """Rows that add up, per cell, to its events, its distinct owners and aid once per company."""
+def head_office_facts(
+    events: DataFrame,
+    cell: Sequence[str],
+    in_cells: Callable[[DataFrame], DataFrame],
+    kind: Sequence[str] = tuple(EVENT_KIND),
+) -> list[DataFrame]:
+    """Rows that add up, per cell, to its events, its distinct owners and aid once per company.
+
+    ``in_cells`` copies a row into every cell that its ``kind`` columns put it in. That can be
+    dozens, so the events are first condensed: by owner, and by the set of kinds that a recipient
+    has.
+    """
+    owner = ["owner_label", "owner_country"]
     owners = (
-        events.groupBy(*cell, "owner_label", "owner_country")
-        .agg(F.count("*").alias("events"))
+        in_cells(events.groupBy(*kind, *owner).agg(F.count("*").alias("events")))
+        .groupBy(*cell, *owner)
+        .agg(F.sum("events").alias("events"))
         .select(*cell, "events", F.lit(1).alias("owners"))
     )
-    recipients = events.where(F.isnotnull("aid")).select(*cell, "company_id", "aid").distinct()
-    return [owners, recipients.drop("company_id")]
+    recipients = (
+        events.where(F.isnotnull("aid"))
+        .groupBy("company_id", "aid")
+        .agg(F.sort_array(F.collect_set(F.struct(*kind))).alias("kinds"))
+        .groupBy("kinds")
+        .agg(F.sum("aid").alias("aid"))
+        .select("*", F.inline("kinds"))
+    )
+    return [owners, in_cells(recipients).select(*cell, "kinds", "aid").distinct().drop("kinds")]
 
 
 def numerators(
@@ -64,11 +98,11 @@ def numerators(
 ) -> DataFrame:
     """Events, owners, aid and jobs for every selection and region, 0 where there are none."""
     year = F.col("report_year")
-    filters = ["income_year", "cause", "is_employer"]
     jobs = (
-        events.select("company_id", *filters)
+        events.select("company_id", *EVENT_KIND)
+        .drop("municipality")
         .join(history, "company_id")
-        .groupBy(*filters, "municipality")
+        .groupBy(EVENT_KIND)
         .agg(
             total_if(year == F.col("income_year"), "employees").alias("jobs_before"),
             total_if(year == settings.horizon_year, "employees").alias("jobs_after"),
@@ -80,7 +114,7 @@ def numerators(
 
     return sum_onto_grid(
         _grid(dimension, counties, selections, settings),
-        *head_office_facts(in_cells(events), CELL),
+        *head_office_facts(events, CELL, in_cells),
         in_cells(jobs).select(*CELL, "jobs_before", "jobs_after"),
     )
 
@@ -112,7 +146,7 @@ def denominators(
         count = F.when(F.col("employers_only"), F.col(f"employer_{name}")).otherwise(F.col(name))
         return F.when(F.array_contains("years", F.col("income_year")), count).alias(f"all_{name}")
 
-    places = dimension.select(*LEVEL_COLUMNS.values(), "aid")
+    places = dimension.drop("municipality_name", "jobs")
     jobs_and_aid = _per_level(stack(places, base.join(places.drop("aid"), "municipality")))
     jobs = F.col("employees")
     return sum_onto_grid(
@@ -165,7 +199,8 @@ def metric_rows(cells: DataFrame, keep: Sequence[str], selected_years: Column |
 
 
 def _per_level(rows: DataFrame) -> DataFrame:
-    codes = F.map_from_arrays(F.lit(list(LEVEL_COLUMNS)), F.array(*LEVEL_COLUMNS.values()))
+    levels = {level: column for level, column in LEVEL_COLUMNS.items() if column in rows.columns}
+    codes = F.map_from_arrays(F.lit(list(levels)), F.array(*levels.values()))
     return rows.select("*", F.explode(codes).alias(*REGION))
 
 

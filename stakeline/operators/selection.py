@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.causes import EVENT_CAUSES
-from stakeline.operators.ranking import top_rows
+from stakeline.operators.ranking import MAX_ROWS_PER_WINDOW, rank_and_total, top_rows
 from stakeline.settings import DEFAULTS, Settings
 
 ALL = "all"
@@ -117,9 +118,9 @@ def selected(
     )
 
 
-def search_events(details: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """One row per search and event it finds, with ``search_no`` from 1, in a single pass."""
-    hits = [F.when(search.condition(), number) for number, search in enumerate(searches, start=1)]
+def search_events(details: DataFrame, searches: Sequence[Search], first_no: int = 1) -> DataFrame:
+    """One row per search and event it finds, with its ``search_no``, in a single pass."""
+    hits = [F.when(search.condition(), number) for number, search in enumerate(searches, first_no)]
     numbered = details.select(F.explode(F.array(*hits)).alias("search_no"), "*")
     return numbered.where(F.isnotnull("search_no"))
 
@@ -130,11 +131,61 @@ def first_pages(
     """The first pages of the events in the order of any column, nulls last, with the row count."""
     leading = F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
     order = [leading, F.asc("income_year"), F.asc("company_id")]
-    later_pages = F.ceil((F.col("row_no") - FIRST_PAGE_ROWS) / NEXT_PAGE_ROWS)
     return top_rows(events, order, FIRST_PAGE_ROWS + (pages - 1) * NEXT_PAGE_ROWS).select(
         F.lit(column).alias("sort_order"),
         "row_no",
-        (later_pages + 1).cast("int").alias("page_no"),
+        _page_of(F.col("row_no")),
         events.agg(F.count("*")).scalar().alias("total_rows"),
         *events.columns,
     )
+
+
+def table_columns(settings: Settings = DEFAULTS) -> list[str]:
+    """The columns of the event table, by any of which a reader may sort it."""
+    jobs = [f"jobs_{year}" for year in settings.report_years]
+    leading = ["income_year", "cause_label", "company_name", "municipality_name", "tax_zone"]
+    owner = ["owner_label", "owner_country", "stake_pct", "group_name"]
+    return [*leading, *jobs, "change_pct", "aid", *owner]
+
+
+def browse(
+    events: DataFrame,
+    searches: Sequence[Search],
+    orders: Sequence[tuple[str, bool]],
+    columns: Sequence[str],
+    max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
+) -> DataFrame:
+    """All pages of what each search finds, numbered from 0, in each order, as (column, descending).
+
+    Nulls come last in both directions. One ranking serves all orders: there is a sort key for each
+    type and direction, of which a row fills only that of its own order.
+    """
+    found = search_events(events, searches, first_no=0).select("search_no", "company_id", *columns)
+    choices = [
+        F.struct(F.lit(column).alias("sort_column"), F.lit(descending).alias("descending"))
+        for column, descending in orders
+    ]
+    values, directions = defaultdict(list), {}
+    for column, descending in orders:
+        key = f"_{found.schema[column].dataType.typeName()}_{descending}"
+        is_own = (F.col("sort_column") == column) & (F.col("descending") == descending)
+        values[key].append(F.when(is_own, F.col(column)))
+        directions[key] = F.desc_nulls_last(key) if descending else F.asc_nulls_last(key)
+    keys = {key: F.coalesce(*candidates) for key, candidates in values.items()}
+    listed = found.select("*", F.inline(F.array(choices))).withColumns({**keys, "_one": F.lit(1)})
+
+    listing = ["search_no", "sort_column", "descending"]
+    order = [*directions.values(), F.asc("income_year"), F.asc("company_id")]
+    return rank_and_total(listed, listing, order, "_one", max_rows_per_window).select(
+        *listing,
+        F.col("rank").cast("int").alias("row_no"),
+        _page_of(F.col("rank")),
+        F.col("group_total").alias("total_rows"),
+        "company_id",
+        *columns,
+    )
+
+
+def _page_of(row_no: Column) -> Column:
+    later_pages = F.ceil((row_no - FIRST_PAGE_ROWS) / NEXT_PAGE_ROWS)
+    return (later_pages + 1).cast("int").alias("page_no")

@@ -5,7 +5,8 @@ Unlike the regional metrics, these take each company's jobs whole, wherever they
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -14,9 +15,17 @@ from pyspark.sql import functions as F
 from stakeline.functions.numbers import percent_change, total, total_if
 from stakeline.operators.causes import ALREADY_FOREIGN, EVENT_CAUSES, MOVE, SALE
 from stakeline.operators.events import with_country_name
-from stakeline.operators.joins import stack, sum_onto_grid
-from stakeline.operators.regions import DENOMINATORS, head_office_facts, metric_rows
-from stakeline.operators.selection import ALL, SELECTION_COLUMNS, Selection, per_selection, selected
+from stakeline.operators.joins import sum_onto_grid
+from stakeline.operators.regions import (
+    CELL,
+    DENOMINATORS,
+    EVENT_KIND,
+    REGION,
+    head_office_facts,
+    metric_rows,
+    with_nation,
+)
+from stakeline.operators.selection import SELECTION_COLUMNS, Selection, per_selection, selected
 from stakeline.settings import DEFAULTS, Settings
 
 SHARE_COLUMNS = {
@@ -39,15 +48,15 @@ def national_kpis(
     Events count even if unlocated, while the denominators cover the known counties.
     """
     cell = SELECTION_COLUMNS
-    chosen = selected(events, selections, settings)
+    in_cells = partial(selected, selections=selections, settings=settings)
     one_row = events.sparkSession.range(1, numPartitions=1)
-    movers = chosen.where(F.col("cause") == MOVE).select(*cell, "owner_label").distinct()
+    movers = in_cells(events.where(F.col("cause") == MOVE)).select(*cell, "owner_label").distinct()
     growth = percent_change("jobs_before", "jobs_after")
     national_growth = percent_change("base_before", "base_after")
     return sum_onto_grid(
         per_selection(one_row, selections, settings).select(cell),
-        *head_office_facts(chosen, cell),
-        _company_jobs(chosen, cell, settings),
+        *head_office_facts(events, cell, in_cells),
+        _company_jobs(events, cell, in_cells, settings),
         movers.select(*cell, F.lit(1).alias("movers")),
         bases.where(F.col("region_level") == "county").select(*cell, *DENOMINATORS),
     ).select(
@@ -69,25 +78,39 @@ def national_kpis(
 
 
 def country_breakdown(
-    events: DataFrame, countries: DataFrame, top: int = 10, settings: Settings = DEFAULTS
+    events: DataFrame,
+    countries: DataFrame,
+    top: int = 10,
+    settings: Settings = DEFAULTS,
+    cell: Sequence[str] = (),
+    in_cells: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The largest owner countries by each of four metrics, with their shares and causes.
 
-    Shares are of all the given events. The windows see one aggregated row per country.
+    There is one ranking of all events, or one for each ``cell`` into which ``in_cells`` copies them
+    once they are condensed by owner. Shares are of all events of a cell. The windows see one
+    aggregated row per country.
     """
     metrics = list(SHARE_COLUMNS)
-    levels = [["owner_country"], ["owner_country", "cause"]]
-    measured = events.groupingSets(levels, "owner_country", "cause").agg(
+    by_owner = events.groupBy(*EVENT_KIND, "owner_country", "owner_label").agg(
         F.count("*").alias("companies"),
-        F.count_distinct("owner_label").alias("owners"),
         total(f"jobs_{settings.horizon_year}").alias("jobs"),
         total("aid").alias("aid"),
     )
+    country = [*cell, "owner_country"]
+    measured = (
+        in_cells(by_owner)
+        .groupingSets([country, [*country, "cause"]], *country, "cause")
+        .agg(
+            F.count_distinct("owner_label").alias("owners"),
+            *[F.sum(name).alias(name) for name in ("companies", "jobs", "aid")],
+        )
+    )
     values = F.map_from_arrays(F.lit(metrics), F.array(*metrics).cast("array<double>"))
     any_cause = F.isnull("cause")
     per_country = (
         measured.select("*", F.explode(values).alias("metric", "value"))
-        .groupBy("metric", "owner_country")
+        .groupBy("metric", *country)
         .agg(
             total_if(any_cause, "value").alias("metric_value"),
             *[total_if(any_cause, name).alias(name) for name in metrics],
@@ -97,7 +120,7 @@ def country_breakdown(
             ],
         )
     )
-    peers = Window.partitionBy("metric")
+    peers = Window.partitionBy(*cell, "metric")
     rank = F.row_number().over(peers.orderBy(F.desc("metric_value"), "owner_country"))
     shares = [
         F.coalesce(F.try_divide(name, F.sum(name).over(peers)), name).alias(share)
@@ -106,6 +129,7 @@ def country_breakdown(
     return (
         with_country_name(per_country, countries)
         .select(
+            *cell,
             "metric",
             rank.alias("country_rank"),
             "owner_country",
@@ -128,41 +152,34 @@ def year_and_cause_selections(
 
 def year_cause_matrix(
     events: DataFrame,
-    located_events: DataFrame,
     bases: DataFrame,
-    selections: Sequence[Selection],
-    level: str = "county",
+    in_cells: Callable[[DataFrame], DataFrame],
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The five metrics per year and cause, for each region of a level and for the area 'all'.
+    """The five metrics per year and cause, for the nation and for each region of ``bases``.
 
-    ``located_events`` are the events in their head offices' regions, and ``bases`` the
-    denominators of the :func:`year_and_cause_selections`.
+    These are the denominators of some :func:`year_and_cause_selections`, and ``in_cells`` copies
+    rows into the same selections and into their head offices' regions and the nation.
     """
-    cell = ["area", "year_filter", "cause_filter"]
-
-    def by_area(national: DataFrame, regional: DataFrame) -> DataFrame:
-        at_level = regional.where(F.col("region_level") == level)
-        return stack(
-            national.withColumn("area", F.lit(ALL)),
-            at_level.withColumn("area", F.col("region_code")),
-        )
-
-    chosen = selected(by_area(events, located_events), selections, settings)
-    area_bases = by_area(bases.where(F.col("region_level") == "county"), bases)
+    bases = with_nation(bases, bases.where(F.col("region_level") == "county"))
     cells = sum_onto_grid(
-        area_bases.select(cell),
-        *head_office_facts(chosen, cell),
-        _company_jobs(chosen, cell, settings),
-        area_bases.select(*cell, *DENOMINATORS),
+        bases.select(CELL),
+        *head_office_facts(events, CELL, in_cells),
+        _company_jobs(events, CELL, in_cells, settings),
+        bases.select(*CELL, *DENOMINATORS),
     ).withColumns({"income_year": F.col("year_filter").cast("int"), "cause": F.col("cause_filter")})
-    return metric_rows(cells, ["area", "income_year", "cause"], selected_years=1)
+    return metric_rows(cells, [*REGION, "employers_only", "income_year", "cause"], selected_years=1)
 
 
-def _company_jobs(events: DataFrame, cell: Sequence[str], settings: Settings) -> DataFrame:
-    return events.select(
-        *cell,
-        F.col("is_employer").cast("int").alias("employer_events"),
-        "jobs_before",
-        F.col(f"jobs_{settings.horizon_year}").alias("jobs_after"),
+def _company_jobs(
+    events: DataFrame,
+    cell: Sequence[str],
+    in_cells: Callable[[DataFrame], DataFrame],
+    settings: Settings,
+) -> DataFrame:
+    by_kind = events.groupBy(EVENT_KIND).agg(
+        F.count_if("is_employer").alias("employer_events"),
+        F.sum("jobs_before").alias("jobs_before"),
+        F.sum(f"jobs_{settings.horizon_year}").alias("jobs_after"),
     )
+    return in_cells(by_kind).select(*cell, "employer_events", "jobs_before", "jobs_after")

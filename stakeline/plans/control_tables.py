@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.operators import basic, causes, direct, holders, holdings, refined
+from stakeline.operators import accounts, basic, causes, direct, holders, holdings, refined
 from stakeline.plans.register_tables import RegisterTables
 from stakeline.plans.tables import table
 from stakeline.sources.scratch import materialize
@@ -18,14 +18,12 @@ class ControlTables(RegisterTables):
     def model_holdings(self) -> DataFrame:
         """Classified holdings for the models, which ask for no holder's form but a foreign one.
 
-        Unless a job has stored the flagged holdings, the largest table is thus joined to a small
+        Unless a job has stored the classified holdings, the largest table is thus joined to a small
         part of the business register rather than to all of it.
         """
-        if self.is_kept("flagged_holdings") or self.is_kept("classified_holdings"):
+        if self.is_kept("classified_holdings"):
             return self.classified_holdings
-        self.keep("decisive_forms")
-        flagged = holdings.flag_foreign(self.holdings, self.decisive_forms, self.settings)
-        return holdings.classify_holdings(flagged, self.settings)
+        return self._classify(self.holdings)
 
     @table
     def direct_foreign_share(self) -> DataFrame:
@@ -49,6 +47,21 @@ class ControlTables(RegisterTables):
         self.keep("basic_nodes", "public_companies")
         return basic.control_chain(self.basic_nodes, self.public_companies, self.settings)
 
+    @table
+    def basic_statuses(self) -> DataFrame:
+        """The basic nodes without names and countries, which spares the register a sort."""
+        if self.is_kept("basic_nodes"):
+            return self.use("basic_statuses", self.basic_nodes)
+        profile = holders.ownership_profile(self._nameless_strict_holders())
+        return basic.direct_status(profile, self.public_companies, self.settings)
+
+    @table
+    def basic_classes(self) -> DataFrame:
+        """The basic chain's group tops and classes alone, from those."""
+        self.keep("basic_statuses", "public_companies")
+        chain = basic.control_chain(self.basic_statuses, self.public_companies, self.settings)
+        return chain.select(basic.CHAIN_COLUMNS)
+
     @table
     def foreign_owner_links(self) -> DataFrame:
         """The directory entry of each directly controlling foreign owner."""
@@ -75,14 +88,12 @@ class ControlTables(RegisterTables):
     @table
     def strict_holders(self) -> DataFrame:
         """Ranked holders by strict identity, with stakes and legal forms."""
-        merged = holders.merge_strict(self.classified_holdings)
-        return holders.rank_holders(materialize(merged, "unranked_holders"))
+        return self._rank(holders.merge_strict(self.classified_holdings))
 
     @table
     def stable_holders(self) -> DataFrame:
         """Ranked holders by stable identity, with stakes and legal forms."""
-        merged = holders.merge_stable(self.classified_holdings)
-        return holders.rank_holders(materialize(merged, "unranked_holders"))
+        return self._rank(holders.merge_stable(self.classified_holdings))
 
     @table
     def refined_nodes(self) -> DataFrame:
@@ -96,19 +107,22 @@ class ControlTables(RegisterTables):
         self.keep("refined_nodes", "public_companies")
         return refined.control_chain(self.refined_nodes, self.public_companies, self.settings)
 
+    @table
+    def compared_chain(self) -> DataFrame:
+        """That chain in the years that are compared. Unless it is stored, no other year is read."""
+        if self.is_kept("refined_control_chain") or self.is_kept("refined_nodes"):
+            return self._in_compared_years(self.refined_control_chain)
+        return self._compared_chain_of(self.merged_holders)
+
     @table
     def control_changes(self) -> DataFrame:
-        """Year-to-year changes of that kind, with their place in the chain."""
-        return refined.control_changes(self.refined_control_chain, self.settings)
+        """Year-to-year changes in the kind of ultimate control, with their place in the chain."""
+        return refined.control_changes(self.compared_chain, self.settings)
 
     @table
     def strict_key_changes(self) -> DataFrame:
         """The changes that the refined model would find with strict identities."""
-        self.keep("public_companies")
-        public = self.public_companies
-        merged = holders.merge_strict(self.model_holdings).select(holders.CONTROL_COLUMNS)
-        nodes = refined.control_nodes(holders.ownership_profile(merged), public, self.settings)
-        chain = refined.control_chain(materialize(nodes, "strict_nodes"), public, self.settings)
+        chain = self._compared_chain_of(self._nameless_strict_holders())
         return refined.control_changes(chain, self.settings)
 
     @table
@@ -121,29 +135,74 @@ class ControlTables(RegisterTables):
     @table
     def foreign_owners(self) -> DataFrame:
         """Each company-year's largest foreign holder, traced back a year."""
-        named = materialize(holders.merge_stable(self.model_holdings), "named_holders")
-        return causes.trace_foreign_owners(named, self.settings)
+        rows = self.model_holdings
+        held_from_abroad = rows.where(F.col("holder_type") == holdings.FOREIGN)
+        named = holders.merge_stable(causes.with_year_before(rows, held_from_abroad, "company_id"))
+        return causes.trace_foreign_owners(materialize(named, "named_holders"), self.settings)
 
     @table
     def control_change_causes(self) -> DataFrame:
         """All changes of control with their owners, causes and employment."""
         self.keep("control_changes")
-        return self._explain(self.control_changes)
+        return causes.with_employment(self._explain(self.control_changes), self.company_employment)
 
     @table
     def foreign_changes(self) -> DataFrame:
-        """Only those into foreign control. No listed top, with its many holders, is among them."""
+        """The explained changes into foreign control, which no crowded listed top is among."""
         into_foreign = F.col("curr_kind") == holdings.FOREIGN
         if self.is_kept("control_change_causes"):
-            return self.use("foreign_changes", self.control_change_causes.where(into_foreign))
+            stored = self.control_change_causes.drop("has_employees", "employees")
+            return self.use("foreign_changes", stored.where(into_foreign))
         self.keep("control_changes")
         return self._explain(self.control_changes.where(into_foreign))
 
-    def _explain(self, changes: DataFrame) -> DataFrame:
+    @table
+    def staffed_foreign_changes(self) -> DataFrame:
+        """Those changes with each company's employment."""
+        return causes.with_employment(self.foreign_changes, self.company_employment)
+
+    @table
+    def foreign_control_accounts(self) -> DataFrame:
+        """Each owner country's stock of controlled companies, reconciled from year to year."""
+        self.keep("compared_chain")
+        chain = self.compared_chain
+        tops = chain.where((F.col("top_kind") == holdings.FOREIGN) & (F.col("depth") == 0))
+        profile = holders.ownership_profile(self._named_holders_of(tops))
+        return accounts.control_accounts(chain, profile, self.company_employment, self.settings)
+
+    def _classify(self, rows: DataFrame) -> DataFrame:
+        self.keep("decisive_forms")
+        flagged = holdings.flag_foreign(rows, self.decisive_forms, self.settings)
+        return holdings.classify_holdings(flagged, self.settings)
+
+    def _in_compared_years(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("income_year").isin(*self.settings.compared_years))
+
+    def _nameless_strict_holders(self) -> DataFrame:
+        return holders.merge_strict(self.model_holdings).select(holders.CONTROL_COLUMNS)
+
+    def _rank(self, merged: DataFrame) -> DataFrame:
+        rows = self.classified_holdings if self.is_kept("classified_holdings") else self.holdings
+        return holders.rank_holders(merged, holdings=rows)
+
+    def _compared_chain_of(self, merged: DataFrame) -> DataFrame:
+        profile = holders.ownership_profile(self._in_compared_years(merged))
+        nodes = refined.control_nodes(profile, self.public_companies, self.settings)
+        nodes = materialize(nodes, "compared_nodes")
+        return refined.control_chain(nodes, self.public_companies, self.settings)
+
+    def _named_holders_of(self, members: DataFrame) -> DataFrame:
+        """The holders of these rows' group tops, in their year and the one before."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return causes.with_year_before(self._in_compared_years(rows), members, "group_top")
+
         if self.is_kept("stable_holders"):
-            named = causes.at_changed_tops(self.stable_holders, changes)
-        else:
-            named = holders.merge_stable(causes.at_changed_tops(self.model_holdings, changes))
-        owners = causes.trace_foreign_owners(materialize(named, "named_holders"), self.settings)
-        explained = causes.explain_changes(changes, owners)
-        return causes.with_employment(explained, self.company_employment)
+            return narrowed(self.stable_holders)
+        if self.is_kept("classified_holdings"):
+            return holders.merge_stable(narrowed(self.classified_holdings))
+        return holders.merge_stable(self._classify(narrowed(self.holdings)))
+
+    def _explain(self, changes: DataFrame) -> DataFrame:
+        named = materialize(self._named_holders_of(changes), "named_holders")
+        return causes.explain_changes(changes, causes.trace_foreign_owners(named, self.settings))

@@ -4,22 +4,33 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stakeline.operators import basic, causes, direct, entities, establishments, region_classes
 from stakeline.operators.selection import all_selections
+from stakeline.plans import jobs
 from stakeline.plans.jobs import Run
 from stakeline.plans.tables import side_by_side
 
+# The stored tables that the dashboard is made from.
+DASHBOARD_SOURCES = (
+    "events",
+    "counties",
+    "municipality_dimension",
+    "population_counts",
+    "employment_history",
+    "base_employment",
+)
+
 
 def audit_models(run: Run) -> None:
     """Store the distributions, reconciliations and largest cases that check the three models."""
     study, settings = run.study, run.study.settings
     study.keep("company_employment", "reparented_establishments", "direct_foreign_share")
-    study.keep("basic_nodes", "basic_control_result", "foreign_changes")
+    study.keep("basic_nodes", "basic_control_result", "staffed_foreign_changes")
     study.keep("basic_control_transitions")
     shares, moves = study.direct_foreign_share, study.reparented_establishments
-    transitions, changes = study.basic_control_transitions, study.foreign_changes
+    transitions, changes = study.basic_control_transitions, study.staffed_foreign_changes
     panel = study.registers.parquet("comparison_panel")
     crossings = study.registers.parquet("threshold_crossings")
     run.audit(
@@ -43,22 +54,26 @@ def audit_models(run: Run) -> None:
     )
 
 
-def publish_dashboard(run: Run) -> None:
-    """Store what a dashboard shows as JSON Lines below dashboard/."""
+def publish_dashboard(run: Run) -> DataFrame:
+    """Store what a dashboard shows, for all selections, as JSON Lines below dashboard/.
+
+    Everything is taken from the stored report, which is published first if there is none. Returns
+    the map table.
+    """
+    if not all(map(run.version, DASHBOARD_SOURCES)):
+        jobs.build_report_events(run)
+        jobs.employment_history(run)
+    run.load(*DASHBOARD_SOURCES)
     study = run.study
     selections = all_selections(study.settings)
-    write = partial(run.store.write, file_format="json")
-    metrics = write("dashboard/metrics", study.region_metrics(selections))
-    is_growth = F.col("metric") == "growth"
     views = {
+        "map": region_classes.map_table(study.region_metrics(selections)),
         "regions": study.report_regions,
-        "quintile_classes": region_classes.quintile_classes(metrics.where(~is_growth)),
-        "growth_classes": region_classes.diverging_classes(metrics.where(is_growth)),
-        "region_ranks": region_classes.rank_regions(metrics),
         "national_kpis": study.national_kpis(selections),
-        "country_breakdown": study.country_breakdown(),
-        "year_cause_matrix": study.year_cause_matrix(),
+        "country_breakdown_by_region": study.country_breakdown_by_region(selections),
+        "year_cause_matrix_by_region": study.year_cause_matrix_by_region(),
         "events": study.event_details,
     }
+    write = partial(run.store.write, file_format="json")
     writes = [partial(write, f"dashboard/{name}", view) for name, view in views.items()]
-    side_by_side(study.spark, *writes)
+    return side_by_side(study.spark, *writes)[0]

@@ -33,22 +33,40 @@ REPORT_SECTIONS = (
     "snapshot_dates",
     "company_documents",
 )
+# The raw rows of the shareholder years that were added or corrected after the input was laid down.
+DELIVERED_HOLDINGS = "delivered_holdings"
 LOGGED_AUDIT_ROWS = 20
 
 
 class Run:
-    """A study and the store that its jobs write to."""
+    """A study and the store that its jobs write to.
+
+    Shareholder years that were delivered to the store take the place of the input's.
+    """
 
     def __init__(self, study: Study, output_dir: str) -> None:
         self.study = study
         self.store = TableStore(study.spark, output_dir)
         self.saved: list[str] = []
+        self.deliveries = 0
+        self.take_up_deliveries()
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Run:
         """A run with the default settings. Without an output folder, its output is temporary."""
         return cls(Study.open(spark, data_dir), output_dir or scratch_path(spark, "output"))
 
+    def take_up_deliveries(self) -> None:
+        """Begin the study anew if years were delivered that it does not know of."""
+        if self.store.deliveries.updates() == self.deliveries:
+            return
+        self.deliveries = self.store.deliveries.updates()
+        if years := self.store.deliveries.read()["years"]:
+            rows = self.store.read(DELIVERED_HOLDINGS)
+            self.study = Study(
+                self.study.registers.with_holdings_of(years, rows), self.study.settings
+            )
+
     def version(self, name: str) -> str | None:
         """The version of the stored copy of a table of the study, if there is a finished one."""
         return self.store.version(stored_name(name))
@@ -62,6 +80,7 @@ class Run:
         """Let the study read tables that an earlier run has stored."""
         for name in names:
             self.study.use(name, self.store.read(stored_name(name)))
+        self.saved.extend(names)
 
     def audit(self, **reports: DataFrame) -> None:
         """Store small reports for a person to check, below audit/, and log their first rows."""
@@ -117,16 +136,16 @@ def load_holdings(run: Run) -> DataFrame:
 
 
 def direct_foreign_shift(run: Run) -> DataFrame:
-    """Store legal forms, flagged holdings, the direct model and the workplace side outputs."""
+    """Store legal forms, flagged and typed holdings, the direct model and the workplace tables."""
     run.save("legal_forms", "company_employment")
-    run.save("flagged_holdings", "reparented_establishments")
+    run.save("classified_holdings", "reparented_establishments")
     run.save("direct_foreign_shift")
     return run.study.direct_foreign_shift
 
 
 def basic_control_result(run: Run) -> DataFrame:
     """Store the listed ids, the typed holder rows, and the basic model's result and transitions."""
-    run.save("listed_ids", "classified_holdings")
+    run.save("listed_ids", *{"classified_holdings"}.difference(run.saved))
     run.save("basic_control_result")
     run.save("basic_control_transitions")
     return run.study.basic_control_result
@@ -149,8 +168,6 @@ def load_aid_awards(run: Run) -> DataFrame:
 
 def build_report_events(run: Run) -> DataFrame:
     """Publish the events, their current jobs and the denominators; report control totals."""
-    # Both the events and the populations start from the merged holders.
-    run.study.keep("merged_holders")
     run.save("events", "counties", "municipality_dimension", "population_counts")
     run.save("event_jobs_by_location", "population_pivot")
     run.audit(report_totals=run.study.report_totals)
@@ -158,9 +175,15 @@ def build_report_events(run: Run) -> DataFrame:
 
 
 def employment_history(run: Run) -> DataFrame:
-    """Add yearly employment to the stored report; report cohort and national headcount."""
+    """Add yearly employment to the stored report; report cohort and national headcount.
+
+    The cohort is that of the report's events. Where none are published yet, it is stored by itself.
+    """
     study = run.study
-    run.load("events")
+    if run.version("events"):
+        run.load("events")
+    else:
+        run.save("cohort")
     run.save("employment_history", "base_employment", "snapshot_dates")
     history, base = study.employment_history, study.base_employment
     run.audit(employment_totals=employment.employment_totals(history, base, study.settings))

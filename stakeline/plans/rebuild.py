@@ -7,60 +7,98 @@ import logging
 from pyspark.sql import DataFrame
 
 from stakeline.operators import events
-from stakeline.plans import jobs
+from stakeline.plans import incremental, jobs
 
 log = logging.getLogger(__name__)
 
-JOBS = (
-    jobs.build_tax_zones,
-    jobs.load_register_snapshots,
-    jobs.direct_foreign_shift,
-    jobs.basic_control_result,
-    jobs.control_change_causes,
-    jobs.load_aid_awards,
-    jobs.build_report_events,
-    jobs.employment_history,
-)
+# Each job, in the order they run, with the jobs whose output it reads.
+JOBS = {
+    jobs.build_tax_zones: (),
+    jobs.load_register_snapshots: (),
+    jobs.direct_foreign_shift: (jobs.load_register_snapshots,),
+    jobs.basic_control_result: (jobs.direct_foreign_shift,),
+    jobs.control_change_causes: (jobs.basic_control_result,),
+    jobs.load_aid_awards: (),
+    jobs.build_report_events: (
+        jobs.build_tax_zones,
+        jobs.control_change_causes,
+        jobs.load_aid_awards,
+    ),
+    jobs.employment_history: (jobs.build_report_events,),
+}
+# The one job that reads the shareholder register itself.
+HOLDINGS_JOB = jobs.direct_foreign_shift
+
+Finished = dict[str, dict[str, str]]
 
 
 def rebuild(run: jobs.Run, resume: bool = True) -> DataFrame:
-    """Run all jobs in order and return one row of control totals over the stored report.
+    """Run the jobs in order and return one row of control totals over the stored report.
 
-    With ``resume``, the work starts at the first job that is not finished; see
-    :func:`load_finished_jobs`. A job that fails stops the run and leaves earlier output as it is.
+    With ``resume``, finished jobs are skipped; see :func:`load_finished_jobs`. A job that fails
+    stops the run and leaves earlier output as it is.
     """
+    inputs = _open_inputs(run)
+    finished = _load_finished(run, inputs) if resume else {}
+    for job in JOBS:
+        if job.__name__ not in finished:
+            log.info("running %s", job.__name__)
+            saved_before = len(run.saved)
+            job(run)
+            finished[job.__name__] = {name: run.version(name) for name in run.saved[saved_before:]}
+            run.store.progress.update(inputs=inputs, deliveries=run.deliveries, finished=finished)
     study = run.study
-    inputs = _describe_inputs(run)
-    finished = load_finished_jobs(run) if resume else {}
-    for job in JOBS[len(finished) :]:
-        log.info("running %s", job.__name__)
-        saved_before = len(run.saved)
-        job(run)
-        finished[job.__name__] = {name: run.version(name) for name in run.saved[saved_before:]}
-        run.store.progress.update(inputs=inputs, finished=finished)
     return events.with_job_totals(
         study.report_totals, study.employment_history, study.base_employment, study.settings
     )
 
 
-def load_finished_jobs(run: jobs.Run) -> dict[str, dict[str, str]]:
+def revise_report(run: jobs.Run, year: int, delivery: DataFrame) -> DataFrame:
+    """Carry a new or corrected shareholder year through to a report that is already published.
+
+    Returns what became of each event, which is also stored as ``audit/event_revisions``.
+    """
+    # The store keeps replaced files, so this goes on reading the first edition.
+    first_edition = run.store.read(jobs.stored_name("events"))
+    incremental.keep_delivery(run.store, year, delivery)
+    rebuild(run)
+    study = run.study
+    run.audit(
+        event_revisions=events.revisions(first_edition, study.events_with_jobs, study.settings)
+    )
+    return run.store.read("audit/event_revisions")
+
+
+def load_finished_jobs(run: jobs.Run) -> Finished:
     """Let the run's study read what a rebuild has stored; return its tables' versions by job.
 
-    A job is finished if all jobs before it are, if it was recorded after writing all its output
-    from these very input files and settings, and if none of its tables has been touched since.
+    A job is finished if it was recorded after writing all its output from these very input files,
+    settings and delivered years, if none of its tables has been touched since, and if the jobs
+    whose output it reads are finished too.
     """
+    return _load_finished(run, _open_inputs(run))
+
+
+def _open_inputs(run: jobs.Run) -> str:
+    """Bring the run up to date with the delivered years, and describe its files and settings."""
+    incremental.require_whole_years(run.store)
+    run.take_up_deliveries()
+    return f"{run.study.registers.fingerprint()} {run.study.settings!r}"
+
+
+def _load_finished(run: jobs.Run, inputs: str) -> Finished:
     recorded = run.store.progress.read()
+    if recorded.get("inputs") != inputs:
+        return {}
+    if recorded.get("deliveries") != run.deliveries:
+        recorded["finished"].pop(HOLDINGS_JOB.__name__, None)
+
     finished = {}
-    if "inputs" in recorded and recorded["inputs"] == _describe_inputs(run):
-        for job in JOBS:
-            versions = recorded["finished"].get(job.__name__)
-            if not versions or versions != {name: run.version(name) for name in versions}:
-                break
+    for job, needs in JOBS.items():
+        versions = recorded["finished"].get(job.__name__)
+        is_intact = versions and versions == {name: run.version(name) for name in versions}
+        if is_intact and all(need.__name__ in finished for need in needs):
             log.info("%s is already finished", job.__name__)
             run.load(*versions)
             finished[job.__name__] = versions
     return finished
-
-
-def _describe_inputs(run: jobs.Run) -> str:
-    return f"{run.study.registers.fingerprint()} {run.study.settings!r}"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakeline.operators import (
     causes,
@@ -14,14 +16,17 @@ from stakeline.operators import (
     labels,
     population,
     regions,
+    selection,
     summaries,
 )
+from stakeline.operators.holdings import identity_keys
 from stakeline.operators.joins import COMPANY_YEAR
-from stakeline.operators.selection import EVERYTHING, Search, Selection
+from stakeline.operators.selection import EVERYTHING, Search, Selection, selected
 from stakeline.plans.control_tables import ControlTables
 from stakeline.plans.tables import table
 from stakeline.settings import DEFAULTS, Settings
 from stakeline.sources.registers import Registers
+from stakeline.sources.scratch import materialize
 
 UNFILTERED = (Selection(),)
 
@@ -39,16 +44,18 @@ class Study(ControlTables):
         return cls(Registers(spark, data_dir), settings)
 
     @table
-    def events(self) -> DataFrame:
-        """The publishable record of each passage into foreign control."""
-        self.keep("foreign_changes", "company_directory", "aid_by_recipient")
-        return events.event_records(
-            causes.passages(self.foreign_changes),
-            self.company_directory,
-            self.aid_by_recipient,
-            self.counties,
-            self.settings,
+    def bare_events(self) -> DataFrame:
+        """Each passage into foreign control with names, head office and owner label."""
+        self.keep("foreign_changes", "company_directory")
+        passed = causes.with_employment(
+            causes.passages(self.foreign_changes), self.company_employment
         )
+        return events.bare_events(passed, self.company_directory, self.settings)
+
+    @table
+    def events(self) -> DataFrame:
+        """The publishable record of each passage: the bare one with its county and aid."""
+        return events.event_records(self.bare_events, self.aid_by_recipient, self.counties)
 
     @table
     def cohort(self) -> DataFrame:
@@ -79,53 +86,74 @@ class Study(ControlTables):
         return employment.snapshot_dates(self.spark, self.settings)
 
     @table
-    def municipality_dimension(self) -> DataFrame:
-        """The report's municipalities with name, zone, jobs and aid."""
-        self.keep("aid_by_recipient")
-        return geography.municipality_dimension(
-            self.current_establishments,
-            self.aid_by_recipient,
-            self.current_entities,
-            self.tax_zones,
-            self.counties,
+    def municipality_totals(self) -> DataFrame:
+        """The report's municipalities with name, jobs and aid."""
+        if self.is_kept("municipality_dimension"):
+            return self.use("municipality_totals", self.municipality_dimension.drop("tax_zone"))
+        return geography.municipality_totals(
+            self.current_establishments, self.aid_by_recipient, self.current_entities, self.counties
         )
 
+    @table
+    def municipality_dimension(self) -> DataFrame:
+        """Those municipalities with their tax zones."""
+        return geography.municipality_dimension(self.municipality_totals, self.tax_zones)
+
     @table
     def report_regions(self) -> DataFrame:
         """The counties, tax zones and municipalities of the report, with their names."""
         self.keep("municipality_dimension")
         return regions.list_regions(self.municipality_dimension, self.counties)
 
+    @table
+    def eligible_companies(self) -> DataFrame:
+        """The located, unlisted companies, which make up the populations."""
+        return population.eligible_companies(self.company_directory, self.public_companies)
+
     @table
     def holder_universe(self) -> DataFrame:
-        """The holders of all located, unlisted companies."""
-        self.keep("merged_holders", "public_companies", "company_directory")
-        holders = self.merged_holders.select("income_year", "company_id", "holder_key")
-        return self._in_universe(holders)
+        """The holders of those companies in the reported years."""
+        return self._in_universe(self._keyed_holdings().distinct())
 
     @table
     def population_counts(self) -> DataFrame:
         """Companies and owners per year and region."""
-        self.keep("merged_holders", "company_directory", "tax_zones")
-        holders = self.holder_universe
-        companies = self._in_universe(self.merged_holders.select(COMPANY_YEAR).distinct())
-        return population.population_counts(companies, holders, self.tax_zones)
+        return self._count_population(self.tax_zones)
+
+    @table
+    def county_population(self) -> DataFrame:
+        """The same for the counties alone, which takes no tax zones."""
+        if self.is_kept("population_counts"):
+            counties = self.population_counts.where(F.col("region_level") == "county")
+            return self.use("county_population", counties)
+        return self._count_population(zones=None)
 
     @table
     def population_pivot(self) -> DataFrame:
         """Those counts under one lookup key per region."""
         return population.population_pivot(self.population_counts, self.counties, self.settings)
 
+    @table
+    def bare_events_with_jobs(self) -> DataFrame:
+        """The bare events with each company's headcount by year."""
+        return events.with_jobs(self.bare_events, self.employment_history, self.settings)
+
     @table
     def events_with_jobs(self) -> DataFrame:
         """The events with each company's headcount by year."""
-        self.keep("events", "employment_history")
+        self.keep("employment_history")
         return events.with_jobs(self.events, self.employment_history, self.settings)
 
+    @table
+    def searchable_events(self) -> DataFrame:
+        """The events with all that a search looks at, unless it asks for a tax zone."""
+        places = self.municipality_totals
+        return events.with_place_names(self.events_with_jobs, places, self.code_labels)
+
     @table
     def event_details(self) -> DataFrame:
         """The events with jobs and places: what readers search, sort and export."""
-        self.keep("events", "employment_history", "municipality_dimension")
+        self.keep("employment_history", "municipality_dimension")
         return events.with_places(
             self.events_with_jobs,
             self.employment_history,
@@ -137,7 +165,7 @@ class Study(ControlTables):
     def company_documents(self) -> DataFrame:
         """One nested document per company of the cohort."""
         return events.company_documents(
-            self.events, self.event_jobs_by_location, self.employment_history
+            self.bare_events, self.event_jobs_by_location, self.employment_history
         )
 
     @table
@@ -165,59 +193,116 @@ class Study(ControlTables):
 
     def region_denominators(self, selections: Sequence[Selection] = UNFILTERED) -> DataFrame:
         """All companies, owners, jobs and aid per selection and region."""
-        self.keep("population_counts", "base_employment", "municipality_dimension")
-        return regions.denominators(
-            self.population_counts,
-            self.base_employment,
-            self.municipality_dimension,
-            self.counties,
-            selections,
-            self.settings,
-        )
+        self.keep("population_counts", "municipality_dimension")
+        return self._denominators(self.population_counts, self.municipality_dimension, selections)
+
+    def county_denominators(self, selections: Sequence[Selection] = UNFILTERED) -> DataFrame:
+        """The same for the counties alone."""
+        self.keep("county_population", "municipality_totals")
+        return self._denominators(self.county_population, self.municipality_totals, selections)
 
     def region_metrics(self, selections: Sequence[Selection] = UNFILTERED) -> DataFrame:
         """The five metrics per selection and region, absolute and relative."""
-        self._keep_dashboard_tables()
+        self.keep("events_with_jobs", "population_counts", "municipality_dimension")
         return regions.region_metrics(
             self.region_numerators(selections), self.region_denominators(selections), self.settings
         )
 
     def national_kpis(self, selections: Sequence[Selection] = UNFILTERED) -> DataFrame:
         """The national headline figures per selection."""
-        self._keep_dashboard_tables()
-        bases = self.region_denominators(selections)
+        self.keep("events_with_jobs", "county_population", "municipality_totals")
+        bases = self.county_denominators(selections)
         return summaries.national_kpis(self.events_with_jobs, bases, selections, self.settings)
 
     def year_cause_matrix(self, level: str = "county", employers_only: bool = False) -> DataFrame:
-        """The five metrics per year and cause, nationally and for each region of a level."""
-        self._keep_dashboard_tables()
+        """The five metrics per year and cause, for the ``area`` 'all' and a level's regions."""
         selections = summaries.year_and_cause_selections(employers_only, self.settings)
-        all_events = self.events_with_jobs
-        return summaries.year_cause_matrix(
-            all_events,
-            regions.assign_regions(all_events, self.municipality_dimension, self.counties),
-            self.region_denominators(selections),
-            selections,
-            level,
-            self.settings,
+        return (
+            self._matrix(selections, counties_only=level == "county")
+            .where(F.col("region_level").isin(level, regions.NATIONAL))
+            .withColumnRenamed("region_code", "area")
+            .drop("region_level", "employers_only")
         )
 
+    def year_cause_matrix_by_region(self) -> DataFrame:
+        """The same for the nation and all regions, over all companies and over employers only."""
+        choose = partial(summaries.year_and_cause_selections, settings=self.settings)
+        return self._matrix([*choose(employers_only=False), *choose(employers_only=True)])
+
     def find_events(self, search: Search = EVERYTHING) -> DataFrame:
         """The event details that a search finds."""
         self.keep("event_details")
         return self.event_details.where(search.condition())
 
+    def browse_events(
+        self, searches: Sequence[Search], orders: Sequence[tuple[str, bool]] | None = None
+    ) -> DataFrame:
+        """The paged event table of each search, in each (column, descending), by default all."""
+        self.keep("event_details")
+        captions = labels.causes(self.code_labels).toDF("cause", "cause_label")
+        columns = selection.table_columns(self.settings)
+        orders = orders or [
+            (column, descending) for column in columns for descending in (False, True)
+        ]
+        table_rows = self.event_details.join(captions, "cause", "left")
+        return selection.browse(table_rows, searches, orders, columns)
+
     def country_breakdown(self, search: Search = EVERYTHING, top: int = 10) -> DataFrame:
         """The largest owner countries among the events that a search finds."""
         found = self.events_with_jobs if search == EVERYTHING else self.find_events(search)
         countries = labels.countries(self.code_labels)
         return summaries.country_breakdown(found, countries, top, self.settings)
 
-    def _in_universe(self, rows: DataFrame) -> DataFrame:
-        directory, public = self.company_directory, self.public_companies
-        return population.in_universe(rows, directory, public, self.settings)
+    def country_breakdown_by_region(
+        self, selections: Sequence[Selection] = UNFILTERED, top: int = 10
+    ) -> DataFrame:
+        """The largest owner countries per selection, in the nation and in every region."""
+        self.keep("events_with_jobs", "municipality_dimension")
+        countries, in_cells = labels.countries(self.code_labels), partial(
+            self._in_cells, selections
+        )
+        return summaries.country_breakdown(
+            self.events_with_jobs, countries, top, self.settings, regions.CELL, in_cells
+        )
 
-    def _keep_dashboard_tables(self) -> None:
-        # Both the events and the populations start from the merged holders.
-        self.keep("merged_holders", "base_employment", "municipality_dimension")
-        self.keep("events_with_jobs", "population_counts")
+    def _keyed_holdings(self) -> DataFrame:
+        """Year, company and stable key, at least once for each holder. No legal form is needed."""
+        if self.is_kept("merged_holders") or self.is_kept("stable_holders"):
+            return self.merged_holders.select("income_year", "company_id", "holder_key")
+        key = identity_keys(self.settings)["stable_key"]
+        return self.holdings.select("income_year", "company_id", key.alias("holder_key"))
+
+    def _in_universe(self, rows: DataFrame) -> DataFrame:
+        self.keep("eligible_companies")
+        return population.in_universe(rows, self.eligible_companies, self.settings)
+
+    def _count_population(self, zones: DataFrame | None) -> DataFrame:
+        rows = self._keyed_holdings()
+        companies = self._in_universe(rows.select(COMPANY_YEAR).distinct())
+        return population.population_counts(companies, self._in_universe(rows), zones)
+
+    def _denominators(
+        self, counts: DataFrame, places: DataFrame, selections: Sequence[Selection]
+    ) -> DataFrame:
+        base = self.base_employment
+        return regions.denominators(counts, base, places, self.counties, selections, self.settings)
+
+    def _in_cells(
+        self, selections: Sequence[Selection], rows: DataFrame, counties_only: bool = False
+    ) -> DataFrame:
+        """Each row in every selection that keeps it, in the nation and in its own regions."""
+        if counties_only:
+            located = regions.assign_regions(rows, None, self.counties)
+        else:
+            located = regions.assign_regions(rows, self.municipality_dimension, self.counties)
+            located = located.join(self.report_regions, regions.REGION, "left_semi")
+        return selected(regions.with_nation(located, rows), selections, self.settings)
+
+    def _matrix(self, selections: Sequence[Selection], counties_only: bool = False) -> DataFrame:
+        self.keep("events_with_jobs", "base_employment")
+        bases = (
+            self.county_denominators if counties_only else self.region_denominators
+        )(selections)
+        in_cells = partial(self._in_cells, selections, counties_only=counties_only)
+        bases = materialize(bases, "denominators")
+        return summaries.year_cause_matrix(self.events_with_jobs, bases, in_cells, self.settings)

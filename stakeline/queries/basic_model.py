@@ -17,7 +17,7 @@ def basic_control_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_control_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow corporate majorities to each unlisted company's group top and class its control."""
-    return Study.open(spark, data_dir).basic_control_chain.select(basic.CHAIN_COLUMNS)
+    return Study.open(spark, data_dir).basic_classes
 
 
 def link_foreign_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +39,14 @@ def basic_control_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count companies per year and direct status."""
-    return basic.status_distribution(Study.open(spark, data_dir).basic_nodes)
+    return basic.status_distribution(Study.open(spark, data_dir).basic_statuses)
 
 
 def ultimate_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count companies, employers and jobs per year and class of ultimate control."""
-    return basic.ultimate_distribution(Study.open(spark, data_dir).basic_control_result)
+    study = Study.open(spark, data_dir)
+    staffed = study.basic_classes.join(study.company_employment, "company_id", "left")
+    return basic.ultimate_distribution(staffed)
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from stakeline.operators import region_classes, selection
 from stakeline.operators.joins import stack
 from stakeline.operators.regions import REGION
 from stakeline.operators.selection import SELECTION_COLUMNS, Search, all_selections
+from stakeline.plans import follow_ups
+from stakeline.plans.jobs import Run
 from stakeline.plans.study import Study
 
 # The dashboard's saved searches: holding companies, a letter among one year's sales, employers
@@ -21,6 +23,14 @@ SAVED_SEARCHES = (
     Search(text="F. 19", employers_only=True),
     Search(region=("county", "02")),
 )
+# The views of the event table: everything, the saved searches, limited companies among the
+# employers that pay the full rate, and one year in the capital.
+TABLE_VIEWS = (
+    Search(),
+    *SAVED_SEARCHES,
+    Search(text="as", employers_only=True, region=("zone", "I/Ia")),
+    Search(income_year=2024, region=("municipality", "0201")),
+)
 # The orders in which the event table is prepared, as (column, descending).
 SORT_ORDERS = (("jobs_2026", True), ("change_pct", False), ("company_name", False))
 
@@ -88,17 +98,43 @@ def country_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.open(spark, data_dir).country_breakdown()
 
 
+def country_breakdown_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank those countries in every head-office region, for every combination of the filters."""
+    return Study.open(spark, data_dir).country_breakdown_by_region(all_selections())
+
+
 def year_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the years side by side for each cause and metric, nationally and per county."""
     return Study.open(spark, data_dir).year_cause_matrix()
 
 
+def year_cause_matrix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the years side by side in every region, for all companies and for employers only."""
+    return Study.open(spark, data_dir).year_cause_matrix_by_region()
+
+
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the dashboard's tables from the report; return each region's map class and rank."""
+    return follow_ups.publish_dashboard(Run.open(spark, data_dir, output_dir))
+
+
+def browse_events(
+    spark: SparkSession, data_dir: str, searches: Sequence[Search] = TABLE_VIEWS
+) -> DataFrame:
+    """Serve the event table filtered, searched and paged, by every column in both directions."""
+    return Study.open(spark, data_dir).browse_events(searches)
+
+
 def search_events(
     spark: SparkSession, data_dir: str, searches: Sequence[Search] = SAVED_SEARCHES
 ) -> DataFrame:
     """Find events by year, cause, employer status, head-office region and free text."""
-    found = selection.search_events(Study.open(spark, data_dir).event_details, searches)
-    return found.select(
+    study = Study.open(spark, data_dir)
+    by_zone = any(search.region and search.region[0] == "zone" for search in searches)
+    events = study.event_details if by_zone else study.searchable_events
+    return selection.search_events(events, searches).select(
         "search_no", "income_year", "company_id", "cause", "company_name", "owner_label"
     )
 
@@ -111,8 +147,10 @@ def page_events(
 ) -> DataFrame:
     """Serve the first pages of the event table in each order, with the total row count."""
     study = Study.open(spark, data_dir)
-    study.keep("events_with_jobs")
-    paged = [selection.first_pages(study.events_with_jobs, *order, pages) for order in orders]
+    is_bare = {column for column, _ in orders} <= set(study.bare_events_with_jobs.columns)
+    source = "bare_events_with_jobs" if is_bare else "event_details"
+    study.keep(source)
+    paged = [selection.first_pages(getattr(study, source), *order, pages) for order in orders]
     return stack(*paged).select(
         "sort_order",
         "row_no",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.operators import direct, fuzzy, holders, networks
+from stakeline.operators import beneficial, crossings, direct, fuzzy, holders, networks
 from stakeline.plans import jobs
 from stakeline.plans.jobs import Run
 from stakeline.plans.study import Study
@@ -71,8 +71,22 @@ def reconcile_foreign_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_only_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reported crossings of one half by holders who are foreign only by legal form."""
     study = Study.open(spark, data_dir)
-    crossings = study.registers.parquet("threshold_crossings")
-    return direct.form_only_crossings(crossings, study.model_holdings)
+    feed = study.registers.parquet("threshold_crossings")
+    return direct.form_only_crossings(feed, study.model_holdings)
+
+
+def derive_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every holder whose stake passed a threshold, and whether the outside feed has it."""
+    study = Study.open(spark, data_dir)
+    feed = study.registers.parquet("threshold_crossings")
+    return crossings.mark_reported(crossings.threshold_crossings(study.holdings), feed)
+
+
+def beneficial_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the owners of over a quarter of each unlisted company, through all holding companies."""
+    study = Study.open(spark, data_dir)
+    study.keep("merged_holders")
+    return beneficial.beneficial_owners(study.merged_holders, study.public_companies)
 
 
 def look_through_foreign_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def cause_by_locus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cause_by_owner_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count those companies, their jobs and groups, by year, cause and kind of owner."""
-    return causes.cause_by_owner_kind(Study.open(spark, data_dir).foreign_changes)
+    return causes.cause_by_owner_kind(Study.open(spark, data_dir).staffed_foreign_changes)
 
 
 def controlling_owner_forms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +86,14 @@ def controlling_owner_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twelve largest employers that turned foreign because an owner emigrated."""
-    return causes.top_moves(Study.open(spark, data_dir).foreign_changes)
+    return causes.top_moves(Study.open(spark, data_dir).staffed_foreign_changes)
 
 
 def top_move_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the countries to which emigrating owners took the most companies."""
-    return causes.top_move_destinations(Study.open(spark, data_dir).foreign_changes)
+    return causes.top_move_destinations(Study.open(spark, data_dir).staffed_foreign_changes)
+
+
+def foreign_control_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each owner country's stock of controlled companies from one year to the next."""
+    return Study.open(spark, data_dir).foreign_control_accounts

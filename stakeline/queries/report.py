@@ -27,11 +27,8 @@ def build_report_events(
 def employment_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add yearly employment to the report, whose events are published first if there are none."""
-    run = Run.open(spark, data_dir, output_dir)
-    if not run.version("events"):
-        run.save("events")
-    return jobs.employment_history(run)
+    """Add the yearly employment of the companies that turned foreign to the report."""
+    return jobs.employment_history(Run.open(spark, data_dir, output_dir))
 
 
 def report_json_documents(
@@ -57,7 +54,7 @@ def event_jobs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each event's headcount per year and its change since the event."""
-    with_jobs = Study.open(spark, data_dir).events_with_jobs
+    with_jobs = Study.open(spark, data_dir).bare_events_with_jobs
     return with_jobs.select("income_year", "company_id", *events.job_columns())
 
 

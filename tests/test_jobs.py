@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from stakeline import Registers, Run, Search, Settings, Study, TableStore, cli, rebuild
 from stakeline.plans import incremental, jobs
-from stakeline.plans.rebuild import load_finished_jobs
+from stakeline.plans.rebuild import load_finished_jobs, revise_report
 from stakeline.queries import sql
 from stakeline.sources.schemas import HOLDINGS
 from tests import small_country
 from tests.made_up import frame, holding, write_registers
-from tests.small_country import OLA, company
+from tests.small_country import ALFA, BETA, OLA, company
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_conf
 
 TOTALS = (11, 200, 1, 30, 2, 130, 1000, 39, 30.0, 130.0)
@@ -135,7 +135,12 @@ def test_jobs_are_not_finished_after_other_settings_or_damage(spark, country_dir
     next(iter(file_times(copied / "typed_awards"))).write_bytes(b"")
     assert finished_jobs() == 5
     jobs.build_tax_zones(Run.open(spark, country_dir, str(copied)))
-    assert finished_jobs() == 0
+    assert list(load_finished_jobs(Run.open(spark, country_dir, str(copied)))) == [
+        "load_register_snapshots",
+        "direct_foreign_shift",
+        "basic_control_result",
+        "control_change_causes",
+    ]
 
 
 def test_a_stopped_delivery_blocks_the_store_until_it_is_repeated(
@@ -154,6 +159,8 @@ def test_a_stopped_delivery_blocks_the_store_until_it_is_repeated(
         incremental.add_income_year(store, 2025, delivery, registers)
     with pytest.raises(RuntimeError, match="2025 was stopped"):
         incremental.add_income_year(store, 2026, delivery, registers)
+    with pytest.raises(RuntimeError, match="2025 was stopped"):
+        rebuild(Run.open(spark, country_dir, str(copied)))
     incremental.add_income_year(store, 2025, delivery, registers)
     assert rows_of(incremental.stored_control(store)) == before
 
@@ -187,6 +194,53 @@ def test_adding_and_correcting_years_equals_a_rebuild(spark, country_dir, rebuil
         assert_same_rows(store.read(name).collect(), complete.read(name).collect())
 
 
+def test_added_and_corrected_years_last_and_reach_the_report(spark, country_dir, copied, caplog):
+    caplog.set_level(logging.INFO, "stakeline.plans.rebuild")
+    run = Run.open(spark, country_dir, str(copied))
+    new_year = frame(spark, HOLDINGS, [holding(2026, company(0), ALFA, 1)])
+    incremental.add_income_year(run.store, 2026, new_year, run.study.registers)
+
+    # Company 10 was sold a year later, company 11 to someone else, and company 40 a year earlier.
+    owners = {company(10): OLA, company(11): BETA, company(40): ALFA}
+    rows = [row for row in small_country.HOLDINGS if row["income_year"] == 2024]
+    rows = [row for row in rows if row["company_id"] not in owners]
+    rows += [holding(2024, company_id, owner, 100) for company_id, owner in owners.items()]
+    revisions = revise_report(run, 2024, frame(spark, HOLDINGS, rows))
+    assert rows_of(revisions.where("revision <> 'unchanged'")) == [
+        (2024, company(10), "withdrawn", "sale", "Gamma Gmbh", 100.0, None, None, None, None),
+        (2024, company(11), "altered", "move", "Kari Nord-Lie", 100.0)
+        + ("sale", "Beta-Invest Ltd.", 100.0, 0.0),
+        (2024, company(40), "added", None, None, None, "sale", "Alfa Ab", 100.0, 0.0),
+        (2025, company(10), "added", None, None, None, "sale", "Gamma Gmbh", 100.0, 0.0),
+        (2025, company(40), "withdrawn", "sale", "Delta Nuf", 100.0, None, None, None, None),
+    ]
+    assert revisions.count() == 13
+    assert jobs_run(caplog) == [
+        "direct_foreign_shift",
+        "basic_control_result",
+        "control_change_causes",
+        "build_report_events",
+        "employment_history",
+    ]
+
+    later = Run.open(spark, country_dir, str(copied))
+    rebuild(later)
+    assert jobs_run(caplog) == []
+    for table in (later.study.holdings, later.store.read(incremental.CHAINS)):
+        assert rows_of(
+            table.select("income_year").distinct()
+        ) == [(2023,), (2024,), (2025,), (2026,)]
+
+
+def test_aid_is_the_same_after_the_load_when_a_scheme_has_no_label(spark, tmp_path):
+    labels = [row for row in small_country.TABLES["code_labels"] if row[0] != "7000000552"]
+    registers = write_registers(tmp_path, **{**small_country.TABLES, "code_labels": labels})
+    run = Run.open(spark, registers)
+    jobs.load_aid_awards(run)
+    for study in (run.study, Study.open(spark, registers)):
+        assert rows_of(study.aid_by_recipient) == [(company(0), 2, 200.5), (company(3), 1, 800.0)]
+
+
 def test_every_exported_file_opens_in_a_spreadsheet(spark, country, tmp_path):
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         lines = jobs.export_events_csv(Run(country, str(tmp_path)))
@@ -229,7 +283,15 @@ def test_follow_up_jobs_store_audits_and_dashboard_views(spark, country_dir, cop
     kinds = ("audit", "dashboard")
     stored = [f"{kind}/{name}" for kind in kinds for name in store.folder.names(kind)]
     stated = [name for name in stored if Path(name).name in sql.DEFINITIONS]
-    assert len(stated) == 24
+    assert len(stated) == 22
+    assert store.folder.names("dashboard") == [
+        "country_breakdown_by_region",
+        "events",
+        "map",
+        "national_kpis",
+        "regions",
+        "year_cause_matrix_by_region",
+    ]
     for name in stated:
         assert_matches_sql(store.read(name), country_dir, sql.statement(Path(name).name))
 

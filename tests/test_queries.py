@@ -1,16 +1,45 @@
 """Every ready-made question against its statement in SQL, on sample and on unruly registers."""
 
+import shutil
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stakeline import Study
 from stakeline.cli import QUERIES
 from stakeline.queries import sql
 from tests import unruly_country
 from tests.made_up import write_registers
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql, session_conf
 
 FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+CONTROL = ["holdings", "entity_snapshot", "entities_now", "listed_companies"]
+JOBS = ["establishment_snapshots", "establishments_now", *CONTROL]
+NEEDED_TABLES = [
+    (["cause_by_locus", "controlling_owner_forms"], CONTROL),
+    (["event_jobs_by_location"], ["establishments_now", *CONTROL]),
+    (["event_employment", "page_events", "report_json_documents", "employment_history"], JOBS),
+    (["search_events", "national_kpis", "year_cause_matrix"], ["aid_awards", "code_labels", *JOBS]),
+]
+
+
+def plan_of(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written while the test runs."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, table):
+        plans.append(plan_of(table))
+        open_writer(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
 
 @pytest.fixture(scope="module", params=["sample", "unruly"])
 def study(request, spark, data_root, tmp_path_factory):
@@ -21,14 +50,39 @@ def study(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.DEFINITIONS])
-def test_query_matches_its_sql(spark, study, name, monkeypatch):
+def test_query_matches_its_sql(spark, study, name, monkeypatch, written_plans):
     # All questions go to one study, so that what they share is computed once.
     monkeypatch.setattr(Study, "open", lambda *_: study)
     data_dir = study.registers.folder.path
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, sql.statement(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_IN_PLANS if operator in plan]
+    plans = "".join([*written_plans, plan_of(result)])
+    assert not [operator for operator in FORBIDDEN_IN_PLANS if operator in plans]
+
+
+@pytest.mark.parametrize("name", ["population_counts", "cause_by_locus"])
+def test_only_the_years_that_matter_are_scanned(spark, country_dir, written_plans, name):
+    with session_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = "\n".join([plan_of(QUERIES[name](spark, country_dir)), *written_plans])
+    scans = [line for line in plans.splitlines() if "FileScan" in line and "/holdings." in line]
+    assert scans and all("In(income_year" in scan.partition("PushedFilters")[2] for scan in scans)
+
+
+def test_the_basic_chain_merges_holders_without_names(spark, country_dir, written_plans):
+    QUERIES["basic_control_chain"](spark, country_dir)
+    assert "min(holder_name" not in "".join(written_plans)
+
+
+@pytest.mark.parametrize(("names", "tables"), NEEDED_TABLES, ids=lambda value: value[0])
+def test_a_question_needs_only_its_own_tables(
+    spark, country_dir, tmp_path, monkeypatch, names, tables
+):
+    for table in tables:
+        shutil.copy(f"{country_dir}/{table}.parquet", tmp_path)
+    study = Study.open(spark, str(tmp_path))
+    monkeypatch.setattr(Study, "open", lambda *_: study)
+    for name in names:
+        assert_matches_sql(QUERIES[name](spark, str(tmp_path)), country_dir, sql.statement(name))
 
 
 @pytest.mark.parametrize(
@@ -71,11 +125,15 @@ def test_stake_quantiles_lie_near_their_positions(spark, study):
         assert min(misses) <= 0.002 * holders + 1
 
 
-def test_only_estimates_models_and_networks_go_without_sql():
+def test_the_questions_without_sql_are_those_tested_in_other_ways():
     assert set(QUERIES) - set(sql.DEFINITIONS) == {
         "approx_owner_population",
         "approx_stake_quantiles",
+        "browse_events",
+        "country_breakdown_by_region",
         "learned_person_linkage",
         "ownership_networks",
+        "publish_dashboard",
         "takeover_risk_model",
+        "year_cause_matrix_by_region",
     }

@@ -138,10 +138,15 @@ def test_relative_metrics_use_the_selected_years(country):
 
 
 def test_aid_counts_once_for_a_company_with_two_events(spark):
-    schema = "area string, company_id string, owner_label string, owner_country string, aid bigint"
-    rows = [("x", "A", "Alfa", "SE", 5), ("x", "A", "Beta", "SE", 5), ("x", "B", "Beta", "SE", 5)]
-    _, recipients = regions.head_office_facts(frame(spark, schema, rows), ["area"])
-    assert rows_of(recipients) == [("x", 5), ("x", 5)]
+    schema = "year string, company_id string, owner_label string, owner_country string, aid bigint"
+    rows = [("2024", "A", "Alfa", "SE", 5), ("2026", "A", "Beta", "SE", 5)]
+    rows += [("2026", "B", "Beta", "SE", 5), ("2026", "C", "Beta", "SE", 5)]
+
+    def in_cells(events):
+        return events.selectExpr("*", "explode(array(year, 'all')) AS period")
+
+    _, aid = regions.head_office_facts(frame(spark, schema, rows), ["period"], in_cells, ["year"])
+    assert rows_of(aid.groupBy("period").sum()) == [("2024", 5), ("2026", 15), ("all", 15)]
 
 
 def test_national_figures_include_unlocated_events_and_empty_selections(country):

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stakeline.operators.joins import lookup
+from stakeline import Study
+from stakeline.operators.joins import hot_keys, lookup, salted_lookup
+from tests.made_up import holding, write_registers
 from tests.support import session_conf
 
 ROWS = 120_000
@@ -61,3 +63,26 @@ def test_a_lookup_matches_keys_of_different_integer_types_and_keeps_null_keys(sp
     table = spark.sql("SELECT * FROM VALUES (1L, 'one'), (NULL, 'none') AS names(key, word)")
     joined = lookup(rows, table, "key", scatter_by="name")
     assert {row.name: row.word for row in joined.collect()} == {"a": "one", "b": None}
+
+
+def test_salting_splits_the_hot_key_without_adaptive_execution(spark, hot_rows):
+    hot = hot_keys(hot_rows, "key", min_share=0.01)
+    assert hot == [7]
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(hot_rows, aggregated_table(spark), "key", F.lit(True), hot)
+        assert largest_task_share(joined) < 0.06
+        assert joined.where("count = 5").count() == joined.count() == ROWS
+
+
+def test_no_task_of_a_whole_question_gets_the_hot_company(spark, tmp_path):
+    ids = [f"{n % 5000 if n % 3 else 7:09}" for n in range(ROWS)]
+    holdings = [
+        holding(2024, company, (f"X{n}X", None, "SE"), 1) for n, company in enumerate(ids, 1000)
+    ]
+    entities = [{"company_id": company, "municipality": "0201"} for company in set(ids)]
+    registers = write_registers(tmp_path / "in", holdings=holdings, entity_snapshot=entities)
+    study = Study.open(spark, registers)
+    study.use("holdings", study.holdings.repartition(24))
+    with session_conf(spark, LARGE_DATA):
+        assert study.holder_universe.count() == ROWS
+        assert largest_task_share(study.holder_universe) < 0.06
