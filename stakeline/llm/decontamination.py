@@ -2,8 +2,8 @@
 
 This is a prefix-filtered set join, written wholly in Spark's own functions. A window is contained
 in a document only if all of its shingles are, so with the shingles ordered by their rarity in the
-corpus, the necessary prefix is the first one alone. Documents are joined with these prefixes, length
-and position rule out most matches, and the rest are compared word for word.
+corpus, the necessary prefix is the first one alone. Documents are joined with these prefixes,
+length and position rule out most matches, and the rest are compared word for word.
 
 The corpus is never shuffled. The windows go to the executors in blocks of a measured size, and each
 block costs two scans: one for the rarities, and one for the join.
@@ -40,8 +40,9 @@ def find_contamination(
 
     A-Z are lower-cased, and other ASCII characters but digits separate words. A window is
     ``window_words`` consecutive words of an item, or a whole shorter item. The columns are
-    ``doc_id``, ``n_words``, ``hit_words`` (the positions, from 0, of the words inside any occurrence
-    of a window), ``item_ids`` (the items with such a window, sorted as strings) and ``contaminated``.
+    ``doc_id``, ``n_words``, ``hit_words`` (the positions, from 0, of the words inside any
+    occurrence of a window), ``item_ids`` (the items with such a window, sorted as strings) and
+    ``contaminated``.
 
     A null or empty text, of a document or an item, has no words and matches nothing. Texts of any
     length are searched whole. An item without an id marks words but is not listed. Documents
@@ -82,7 +83,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`find_contamination` leaves alone."""
+    """The rows of ``docs``, with all their columns, that :func:`find_contamination` clears."""
     findings = find_contamination(docs, benchmark, window_words)
     # Once written, the list has a known size, and if that is small the corpus needs no shuffle.
     contaminated = materialize(findings.where("contaminated").select("doc_id"), "contaminated")

@@ -18,10 +18,10 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     """A ``metadata`` record for every response, and a ``conversion`` record if it has a page.
 
     Both come in the columns of ``read_warc``, ready for ``write_warc``. There is no shuffle. They
-    refer to the response by its id, and carry its target, date and digests. The metadata record also
-    names the conversion as concurrent, and its JSON keeps every WARC and HTTP header in order, with
-    the page's title and links. Ids and dates derive from the response, so a rerun gives the same
-    bytes, and so does a repeated row.
+    refer to the response by its id, and carry its target, date and digests. The metadata record
+    also names the conversion as concurrent, and its JSON keeps every WARC and HTTP header in order,
+    with the page's title and links. Ids and dates derive from the response, so a rerun gives the
+    same bytes, and so does a repeated row.
 
     A response with an error status or a body that is not text has no conversion. Nor has one with a
     ``problem``: a null or unreadable block, or a digest that does not match. An empty page has an
@@ -49,7 +49,8 @@ def _derive(header: str, block: bytes | None) -> Iterator[tuple]:
     ]
 
     def new_id(kind: str) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source_id} {target} {block_digest}').urn}>"
+        name = f"{kind} {source_id} {target} {block_digest}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
     text_id = new_id("conversion") if page and 200 <= response.status < 300 else None
     description = {
@@ -84,7 +85,9 @@ def _derive(header: str, block: bytes | None) -> Iterator[tuple]:
         )
 
 
-def _inspect(source: dict[str, str], block: bytes) -> tuple[Response | None, Page | None, str | None]:
+def _inspect(source: dict[str, str], block: bytes) -> tuple[
+    Response | None, Page | None, str | None
+]:
     """As much of a response as can be read and trusted, and what stood in the way of the rest."""
     response = None
     try:

@@ -1,8 +1,8 @@
 """Line deduplication by content-defined chunks.
 
 A text is cut between lines wherever a rolling hash of its line hashes has a local minimum. Such a
-cut depends only on the four lines around it, so a block that several texts share is cut alike in all
-of them, wherever it stands. Chunks with a common hash are then compared byte for byte.
+cut depends only on the four lines around it, so a block that several texts share is cut alike in
+all of them, wherever it stands. Chunks with a common hash are then compared byte for byte.
 """
 
 from __future__ import annotations

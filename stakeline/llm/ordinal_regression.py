@@ -86,7 +86,8 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float) -> Ordi
     """Maximise the likelihood of the ``ratings`` under an adaptive ridge penalty.
 
     A text has hundreds of words, of which a few may decide its grade. So each feature's penalty is
-    the lighter the more closely it goes with the grades by itself, and one that doesn't is left out.
+    the lighter the more closely it goes with the grades by itself, and one that doesn't is left
+    out.
     """
     grades, classes = np.unique(ratings, return_inverse=True)
     columns, scales = _relevance(features, classes)

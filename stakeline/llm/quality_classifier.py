@@ -62,9 +62,9 @@ def score_quality(
 
     The tail probability is that of ``min_grade`` or better, and a text is kept from
     ``min_probability`` upward. A null or empty text has neither figure and is not kept. A model
-    without grades gives no figures either, but keeps every text that has a word. Texts of any length
-    are scored whole. Every input row gives one output row, also if it is repeated or has no id.
-    Other columns are ignored, and an empty table gives an empty result.
+    without grades gives no figures either, but keeps every text that has a word. Texts of any
+    length are scored whole. Every input row gives one output row, also if it is repeated or has no
+    id. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = docs.select(F.col("doc_id").cast("long"), _readable_text().alias("text"))
     return _judge(rows, model, min_grade, min_probability)
@@ -93,7 +93,9 @@ def _example_features(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _judge(rows: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float) -> DataFrame:
+def _judge(
+    rows: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float
+) -> DataFrame:
     """The first column of ``rows``, unchanged, and the verdict on their ``text``."""
     carried = rows.schema[0]
 

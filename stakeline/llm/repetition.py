@@ -57,7 +57,9 @@ def apply_repetition_rules(docs: DataFrame, rules: RepetitionRules | None = None
 
     def measure_repetition(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"]
-        return {"doc_id": batch["doc_id"], **_measure_words(texts, lengths), **_measure_lines(texts)}
+        return {
+            "doc_id": batch["doc_id"], **_measure_words(texts, lengths), **_measure_lines(texts)
+        }
 
     columns = ", ".join(f"{name} long" for name in ["doc_id", *base, *others])
     measured = map_batches(corpus.texts(docs), measure_repetition, columns)

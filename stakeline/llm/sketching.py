@@ -8,7 +8,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from stakeline.llm.tokens import RollingHash, bounds_of, mix, split_words
+from stakeline.llm.tokens import RollingHash, mix, split_words
 
 UNFILLED = np.iinfo(np.uint64).max
 

@@ -46,7 +46,8 @@ WITH docs AS (
     FROM (SELECT item, n, {_ONE_ROW_PER_WORD} FROM items)
     QUALIFY start + n - 1 <= size
 ), doc_windows AS (
-    SELECT doc_id, n, start, string_agg(word, ' ') OVER (PARTITION BY doc_id, n {_NEXT_N_WORDS}) AS run
+    SELECT doc_id, n, start,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id, n {_NEXT_N_WORDS}) AS run
     FROM (SELECT doc_id, {_ONE_ROW_PER_WORD} FROM docs)
     JOIN (SELECT DISTINCT n FROM items) ON n <= size
     QUALIFY start + n - 1 <= size
@@ -63,10 +64,12 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 
 REPETITION_VERDICTS = rf"""
 WITH docs AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), grams AS (
-    SELECT doc_id, n, start, string_agg(word, ' ') OVER (PARTITION BY doc_id, n {_NEXT_N_WORDS}) AS gram
+    SELECT doc_id, n, start,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id, n {_NEXT_N_WORDS}) AS gram
     FROM (SELECT doc_id, {_ONE_ROW_PER_WORD} FROM docs)
     JOIN (SELECT unnest([3, 5, 6, 7, 8, 9, 10]) AS n) ON n <= size
     QUALIFY start + n - 1 <= size

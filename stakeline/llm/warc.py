@@ -1,7 +1,7 @@
 """WARC files (ISO 28500) as DataFrames with one row for each record.
 
-A row has the record's ``header`` and ``block`` as they are written, its most used fields as columns,
-and a ``problem`` that is null unless something is wrong with it.
+A row has the record's ``header`` and ``block`` as they are written, its most used fields as
+columns, and a ``problem`` that is null unless something is wrong with it.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ Fields = list[tuple[str, str]]
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the plain or gzipped WARC files at a path.
 
-    A file is read by one task, which holds its stored bytes and a few records at a time. What cannot
-    be read as a record becomes a row with only a ``problem``, and reading resumes at the next record,
-    unless the compression itself is broken.
+    A file is read by one task, which holds its stored bytes and a few records at a time. What
+    cannot be read as a record becomes a row with only a ``problem``, and reading resumes at the
+    next record, unless the compression itself is broken.
     """
     schema = arrow_schema(RECORD_COLUMNS)
 

@@ -26,8 +26,10 @@ TAG = re.compile(rf"<([/!?]?[A-Za-z][\w:-]*)(?![\w:-])({ATTRIBUTES}|[^<>]*)>")
 HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
 # The HTML elements that begin and end a line of text.
 LINE_ELEMENTS = frozenset(
-    """address article aside blockquote body br caption dd div dl dt figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th title tr ul""".split()
+    """
+    address article aside blockquote body br caption dd div dl dt figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th title tr ul
+    """.split()
 )
 
 

@@ -78,5 +78,5 @@ def identified(rows: list[tuple]) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    """Rows, or those of a DataFrame, as tuples in an order that does not depend on the given one."""
+    """Rows, or those of a DataFrame, as tuples in a canonical order."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)

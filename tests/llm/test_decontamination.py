@@ -45,7 +45,9 @@ def by_search(rows, items):
 @pytest.mark.parametrize("block_bytes", [MAX_BLOCK_BYTES, 20_000])
 def test_findings_equal_those_of_a_plain_search(spark, block_bytes):
     items = [(i, " ".join(prose(i, 4 + i, vocabulary=2))) for i in range(22)]
-    items += [(30, "ONE"), (31, "greatest, id!"), (32, None), (33, "?!"), (34, "σασ"), (35, "ΣΑΣ İ")]
+    items += [
+        (30, "ONE"), (31, "greatest, id!"), (32, None), (33, "?!"), (34, "σασ"), (35, "ΣΑΣ İ")
+    ]
     items += [(None, "the least id"), (100, LONG_TEXT[-200:]), (101, REPEATED_ROW[1]), items[5]]
     rows = [(i, "-".join(prose(500 + i, i, vocabulary=2)).upper()) for i in range(120)] + ODD_ROWS
     result = find_contamination(documents(spark, rows), benchmark(spark, items), 10, block_bytes)

@@ -17,11 +17,17 @@ def lines(name, count):
 
 def chunks_of(text):
     """The removable chunks of a text, each as its first line's number and its lines."""
-    batch = pa.record_batch({"doc_id": [0], "text_hash": [0], "text": pa.array([text], pa.string())})
+    batch = pa.record_batch(
+        {"doc_id": [0], "text_hash": [0], "text": pa.array([text], pa.string())}
+    )
     cut, data = line_chunks._cut_chunks(batch), (text or "").encode()
     line_starts = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
     return [
-        (int(np.searchsorted(line_starts, start)), tuple(data[start : end - 1].decode().split("\n")))
+        (
+            int(np.searchsorted(line_starts, start)), tuple(
+                data[start : end - 1].decode().split("\n")
+            )
+        )
         for start, end in zip(cut["start"], cut["end"])
     ]
 
@@ -83,7 +89,9 @@ def test_chunks_with_equal_hashes_stay_unless_their_bytes_are_equal(spark, monke
 
 
 def test_emptied_documents_go_and_all_columns_stay(spark):
-    rows = [(1, "a\nb"), (2, "a\nb"), (3, "a"), (4, "a"), (5, "a\nc"), (6, None), (7, ""), (2, "c\nd")]
+    rows = [
+        (1, "a\nb"), (2, "a\nb"), (3, "a"), (4, "a"), (5, "a\nc"), (6, None), (7, ""), (2, "c\nd")
+    ]
     docs = documents(spark, rows)
     kept = drop_repeated_chunks(docs)
     assert kept.columns == docs.columns

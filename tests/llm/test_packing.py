@@ -38,7 +38,9 @@ def allowed(contents, rules):
 
 
 def test_each_piece_goes_into_the_tightest_compatible_bin(spark):
-    rules = PackingRules(capacity=100, max_sources=2, keep_apart=(("a", "b"), ("c", "c"), ("a", "z")))
+    rules = PackingRules(
+        capacity=100, max_sources=2, keep_apart=(("a", "b"), ("c", "c"), ("a", "z"))
+    )
     rows, bins = random_items(500, 60), []
     for item in sorted(rows, key=lambda row: (-row[1], row[0])):
         fitting = [contents for contents in bins if allowed([*contents, item], rules)]

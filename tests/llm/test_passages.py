@@ -81,7 +81,9 @@ def test_every_exact_repeat_is_covered_and_every_passage_is_true(spark):
 
 def test_fragments_in_earlier_documents_do_not_hide_a_repeat(spark):
     passage = prose(1, 50)
-    fragments = [prose(2, 30) + passage[:40] + prose(3, 30), prose(4, 30) + passage[10:] + prose(5, 9)]
+    fragments = [
+        prose(2, 30) + passage[:40] + prose(3, 30), prose(4, 30) + passage[10:] + prose(5, 9)
+    ]
     texts = [*fragments, passage, passage, prose(6, 7) + passage + prose(7, 5)]
     assert in_order(find_repeated_passages(table(spark, texts))) == [
         (3, 0, 50, 2, 0, 50, 0),
@@ -100,7 +102,9 @@ def test_edited_copies_of_a_common_passage_each_point_to_the_original(spark):
 
 def test_odd_rows_and_the_cut(spark):
     passage = " ".join(prose(1, 60))
-    rows = [(1, passage), (2, f" Één\t {passage.upper()}\n end\n"), (3, "x " * 500), (4, "x " * 500)]
+    rows = [
+        (1, passage), (2, f" Één\t {passage.upper()}\n end\n"), (3, "x " * 500), (4, "x " * 500)
+    ]
     rows += [(5, " ".join(prose(1, 49))), *ODD_ROWS, (9100, LONG_TEXT)]
     docs = documents(spark, rows)
     passages = find_repeated_passages(docs)

@@ -30,14 +30,18 @@ TEXTS = {
 
 
 def documents(spark, rows):
-    rows = [(i, text, None, i and f"source {i % 3}", text and len(text) or None) for i, text in rows]
+    rows = [
+        (i, text, None, i and f"source {i % 3}", text and len(text) or None) for i, text in rows
+    ]
     return with_clashing_columns(spark.createDataFrame(rows, DOCUMENT_COLUMNS))
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    labels = [(i, int(i // 100 != 1), int(i // 100 == 2)) for i in TEXTS if i < 300 and i % 100 < 24]
+    labels = [
+        (i, int(i // 100 != 1), int(i // 100 == 2)) for i in TEXTS if i < 300 and i % 100 < 24
+    ]
     tables = {
         "documents": documents(spark, list(TEXTS.items())),
         "labels": spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),

@@ -26,7 +26,9 @@ def ratings(spark, rows):
 def graded_text(doc_id):
     """Junk, a text with an insult that is made up for the test, or a clean text, in turn."""
     words = prose(doc_id, 80, vocabulary=500)
-    return [" | ".join(words), " ".join([*words, "Grobnik!", "grobnik"]), " ".join(words)][doc_id % 3]
+    return [
+        " | ".join(words), " ".join([*words, "Grobnik!", "grobnik"]), " ".join(words)
+    ][doc_id % 3]
 
 
 def test_the_fit_recovers_the_weights_and_thresholds_behind_the_ratings():
@@ -51,9 +53,13 @@ def test_flags_become_grades(spark):
 
 
 def test_held_out_junk_and_toxic_texts_go_and_clean_ones_stay(spark, data_root):
-    docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels")
+    )
     grades, is_held_out = grade_labels(labels), F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    scores = score_quality(docs.where(is_held_out), fit_quality_model(docs.where(~is_held_out), grades))
+    scores = score_quality(
+        docs.where(is_held_out), fit_quality_model(docs.where(~is_held_out), grades)
+    )
     by_grade = scores.join(grades, "doc_id").groupBy("grade")
     means = by_grade.agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade"))
     (_, junk, low), (_, toxic, middle), (_, clean, high) = sorted(means.collect())
@@ -86,7 +92,9 @@ def test_odd_rows_are_judged_and_selected_with_all_their_columns(spark):
 )
 def test_fewer_than_two_grades(spark, rated, verdict):
     docs = documents(spark, [(1, "some words")])
-    assert score_quality(docs, fit_quality_model(docs, ratings(spark, rated))).first()[1:] == verdict
+    assert score_quality(
+        docs, fit_quality_model(docs, ratings(spark, rated))
+    ).first()[1:] == verdict
 
 
 def test_the_sample_is_bounded(spark, monkeypatch):
