@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the corpus folder, which also holds the ``labels`` and the ``benchmark``. All stages but
-the last return the columns that they were given. An empty table stays empty throughout.
+``sf_dir`` is the corpus folder, which also holds the ``labels`` and the ``benchmark``. All stages
+but the last return the columns that they were given. An empty table stays empty throughout.
 """
 
 from __future__ import annotations
