@@ -18,6 +18,10 @@ from stakeline.llm.tokens import hash_strings, mix, split_words
 
 FEATURE_BITS = 22
 STEM_LENGTHS = (4, 5)
+# A feature's value is this power of its share of the text. Shares are taken as if each text had
+# this many more words, so that a word in a very short one does not outweigh everything else.
+SHARE_EXPONENT = 0.6
+EXTRA_WORDS = 50
 EDGE_PUNCTUATION = ".,;:!?\"'()"
 # A word's shape has one character for each run of small letters, capitals and digits.
 SHAPE_RULES = ((r"\p{Ll}+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"\p{N}+", "0"))
@@ -58,7 +62,7 @@ class OrdinalModel(NamedTuple):
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """The square roots of the shares that words, stems and word shapes have in each text.
+    """The damped shares that words, stems and word shapes have in each text.
 
     Whether a word repeats the one before it counts as part of its shape.
     """
@@ -78,18 +82,23 @@ def hashed_features(texts: pa.Array) -> Features:
     cells = (words.owners << FEATURE_BITS) | np.stack(families)
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, 1 << FEATURE_BITS)
-    values = np.sqrt(counts / words.counts[rows]).astype(np.float32)
+    values = (counts / (words.counts[rows] + EXTRA_WORDS)).astype(np.float32) ** SHARE_EXPONENT
     return Features(len(texts), rows.astype(np.int32), columns.astype(np.int32), values)
 
 
-def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float) -> OrdinalModel:
+def fit_ordinal(
+    features: Features, ratings: np.ndarray, penalty: float, balanced: bool = False
+) -> OrdinalModel:
     """Maximise the likelihood of the ``ratings`` under an adaptive ridge penalty.
 
     A text has hundreds of words, of which a few may decide its grade. So each feature's penalty is
     the lighter the more closely it goes with the grades by itself, and one that doesn't is left
     out.
+
+    If ``balanced``, every grade weighs the same in the likelihood, however rare it is.
     """
-    grades, classes = np.unique(ratings, return_inverse=True)
+    grades, classes, sizes = np.unique(ratings, return_inverse=True, return_counts=True)
+    importance = len(classes) / (len(grades) * sizes[classes]) if balanced else 1.0
     columns, scales = _relevance(features, classes)
     places = np.full(1 << FEATURE_BITS, -1, np.int32)
     places[columns] = np.arange(len(columns))
@@ -108,12 +117,12 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float) -> Ordi
         at_most = _at_most(scaled.times(weights), np.cumsum(gaps))
         below, above = (at_most[np.arange(len(classes)), classes + side] for side in (0, 1))
         likelihood = np.maximum(above - below, 1e-300)
-        by_score = 1 - above - below
+        by_score, slope = importance * (1 - above - below), importance / likelihood
         by_weight = np.bincount(place, by_score[rows] * scaled.values, len(columns))
-        by_cut = np.bincount(classes, below * (1 - below) / likelihood, len(grades) + 1)
-        by_cut -= np.bincount(classes + 1, above * (1 - above) / likelihood, len(grades) + 1)
+        by_cut = np.bincount(classes, below * (1 - below) * slope, len(grades) + 1)
+        by_cut -= np.bincount(classes + 1, above * (1 - above) * slope, len(grades) + 1)
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, gaps[1:])
-        loss = penalty / 2 * weights @ weights - np.log(likelihood).sum()
+        loss = penalty / 2 * weights @ weights - (importance * np.log(likelihood)).sum()
         return loss, np.append(by_weight + penalty * weights, by_gap)
 
     start = np.zeros(len(columns) + max(len(grades) - 1, 0))

@@ -30,6 +30,9 @@ def fit_quality_model(
 ) -> OrdinalModel:
     """Fit the model to ``ratings``, which give a ``doc_id`` a whole-number ``grade``.
 
+    All grades weigh the same, so that a rare one is not given up for the sake of a common one. The
+    model's probabilities are thus those of a corpus in which they are equally frequent.
+
     The fit uses at most ``max_examples`` rated documents, chosen by a hash of their id. Only their
     features leave the executors. Ratings without an id, a grade or a document are ignored, and a
     document rated twice has its lower grade. With fewer than two grades there is nothing to learn,
@@ -52,7 +55,7 @@ def fit_quality_model(
     (columns, bounds), (values, _) = cell_bytes(table["columns"]), cell_bytes(table["values"])
     rows = np.repeat(np.arange(len(table), dtype=np.int32), np.diff(bounds) // 4)
     features = Features(len(table), rows, columns.view(np.int32), values.view(np.float32))
-    return fit_ordinal(features, table["grade"].to_numpy(), penalty)
+    return fit_ordinal(features, table["grade"].to_numpy(), penalty, balanced=True)
 
 
 def score_quality(

@@ -98,6 +98,6 @@ def test_fewer_than_two_grades(spark, rated, verdict):
 
 
 def test_the_sample_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "fit_ordinal", lambda features, *_: features.n_texts)
+    monkeypatch.setattr(quality_classifier, "fit_ordinal", lambda sample, *_, **__: sample.n_texts)
     docs = documents(spark, [(i, graded_text(i)) for i in range(50)] * 2)
     assert fit_quality_model(docs, ratings(spark, [(i, 1) for i in range(500)]), 20) == 20
