@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Ids and country codes arrive padded with spaces and no-break spaces.
 PADDING = " \N{NO-BREAK SPACE}"
-# The characters a name key keeps. Spelt out, Java matches them ten times faster than as ranges.
+# The characters a name key keeps. Spelt out, Java matches them faster than as ranges.
 NAME_KEY_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789ÆØÅÄÖÜ"
 
 
