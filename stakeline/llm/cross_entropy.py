@@ -33,8 +33,8 @@ TEXT_START, TEXT_END = 1, 2
 # Within its shard, an n-gram is known by this many further bytes of its hash.
 FINGERPRINT_BYTES = 5
 
-REQUEST_COLUMNS = "block long, shard long, fingerprints binary, counts binary"
-ANSWER_COLUMNS = "block long, shard long, totals binary"
+ANSWER_COLUMNS = "block long, shard long, small_counts binary, large_counts binary"
+REQUEST_COLUMNS = f"{ANSWER_COLUMNS}, fingerprints binary"
 SCORE_COLUMNS = (
     "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 )
@@ -118,15 +118,36 @@ def _answer(requests: pa.Table) -> Columns:
     padded = np.zeros((len(data) // FINGERPRINT_BYTES, 8), np.uint8)
     padded[:, :FINGERPRINT_BYTES] = data.reshape(-1, FINGERPRINT_BYTES)
     kinds = np.unique(padded.view(np.uint64).ravel(), return_inverse=True)[1]
-    counts = cell_bytes(requests["counts"])[0].view(np.uint32).reshape(-1, 2)
-    totals = np.stack([np.bincount(kinds, column) for column in counts.T], axis=1)
+    totals = np.stack([np.bincount(kinds, column) for column in _unpack_counts(requests).T], axis=1)
     return {
         "block": requests["block"],
         "shard": requests["shard"],
-        "totals": binary_cells(totals.astype(np.float32)[kinds], bounds // FINGERPRINT_BYTES),
+        **_pack_counts(totals[kinds], bounds // FINGERPRINT_BYTES),
     }
 
 
+def _pack_counts(pairs: np.ndarray, bounds: np.ndarray) -> Columns:
+    """Cells for runs of (target, background) counts.
+
+    Most n-grams are rare, and their two counts share a byte. A zero byte, which none of them has,
+    stands for the next pair among the large counts.
+    """
+    is_large = pairs[:, 1] >= 16
+    small = np.where(is_large, 0, 16 * pairs[:, 0] + pairs[:, 1]).astype(np.uint8)
+    large = pairs[is_large].astype(np.float32)
+    return {
+        "small_counts": binary_cells(small, bounds),
+        "large_counts": binary_cells(large, bounds_of(is_large)[bounds]),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    small, large = (cell_bytes(rows[name])[0] for name in ("small_counts", "large_counts"))
+    pairs = np.stack(np.divmod(small, 16), axis=1).astype(float)
+    pairs[small == 0] = large.view(np.float32).reshape(-1, 2)
+    return pairs
+
+
 class _Block:
     """The n-grams of a block of documents, for every n from 0 up to the order.
 
@@ -177,13 +198,12 @@ class _Block:
             "block": np.full(len(reached), self.number),
             "shard": reached,
             "fingerprints": binary_cells(low_bytes, bounds_of(sizes)),
-            "counts": binary_cells(counts.astype(np.uint32), bounds_of(sizes)),
+            **_pack_counts(counts, bounds_of(sizes)),
         }
 
     def scores(self, answers: pa.Table, vocabulary_size: int) -> Columns:
         """The mean losses of each document, given the shards' answers to :meth:`requests`."""
-        data = cell_bytes(answers.sort_by("shard")["totals"])[0]
-        target_totals, background_totals = data.view(np.float32).reshape(-1, 2).T.astype(float)
+        target_totals, background_totals = _unpack_counts(answers.sort_by("shard")).T
         predicted = np.flatnonzero(self.positions > 0)
         owners = self.owners[predicted]
         n_tokens = np.bincount(owners, minlength=len(self.doc_ids))
