@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm import corpus
-from stakeline.llm.batches import Columns, binary_cells, cell_bytes, map_batches
+from stakeline.llm.batches import Columns, arrow_schema, binary_cells, cell_bytes, map_batches
 from stakeline.llm.ordinal_regression import Features, OrdinalModel, fit_ordinal, hashed_features
 from stakeline.llm.tokens import bounds_of
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
+MODEL_COLUMNS = (
+    "grades array<long>, thresholds array<double>, columns array<long>, weights array<double>"
+)
+
 
 def grade_labels(labels: DataFrame) -> DataFrame:
     """Ratings from ``quality`` and ``toxic`` flags: junk, then well-formed but toxic, then clean.
@@ -33,10 +38,10 @@ def fit_quality_model(
     All grades weigh the same, so that a rare one is not given up for the sake of a common one. The
     model's probabilities are thus those of a corpus in which they are equally frequent.
 
-    The fit uses at most ``max_examples`` rated documents, chosen by a hash of their id. Only their
-    features leave the executors. Ratings without an id, a grade or a document are ignored, and a
-    document rated twice has its lower grade. With fewer than two grades there is nothing to learn,
-    and the model gives every text the one grade, or none.
+    The fit runs in one task, on at most ``max_examples`` rated documents, chosen by a hash of their
+    id. Ratings without an id, a grade or a document are ignored, and a document rated twice has its
+    lower grade. With fewer than two grades there is nothing to learn, and the model gives every
+    text the one grade, or none.
     """
     grades = ratings.select(F.col("doc_id").cast("long"), F.col("grade").cast("long")).dropna()
     texts = corpus.identified_texts(docs)
@@ -46,16 +51,24 @@ def fit_quality_model(
         .limit(max_examples)
     )
     examples = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "grade")
-    table = map_batches(
+    features = map_batches(
         examples.agg(F.min(_readable_text()).alias("text")),
         _example_features,
         "doc_id long, grade long, columns binary, values binary",
-    ).toArrow()
-    table = table.sort_by("doc_id")
-    (columns, bounds), (values, _) = cell_bytes(table["columns"]), cell_bytes(table["values"])
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), np.diff(bounds) // 4)
-    features = Features(len(table), rows, columns.view(np.int32), values.view(np.float32))
-    return fit_ordinal(features, table["grade"].to_numpy(), penalty, balanced=True)
+    )
+    schema = arrow_schema(MODEL_COLUMNS)
+
+    def fit_sample(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        (columns, bounds), (values, _) = cell_bytes(table["columns"]), cell_bytes(table["values"])
+        rows = np.repeat(np.arange(len(table), dtype=np.int32), np.diff(bounds) // 4)
+        matrix = Features(len(table), rows, columns.view(np.int32), values.view(np.float32))
+        model = fit_ordinal(matrix, table["grade"].to_numpy(), penalty, balanced=True)
+        return pa.table({name: [array] for name, array in model._asdict().items()}, schema=schema)
+
+    whole_sample = features.withColumn("sample", F.lit(0)).groupBy("sample")
+    fitted = whole_sample.applyInArrow(fit_sample, MODEL_COLUMNS).toArrow()
+    return OrdinalModel(*(pc.list_flatten(column).to_numpy() for column in fitted.columns))
 
 
 def score_quality(

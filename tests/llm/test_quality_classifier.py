@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stakeline.llm import quality_classifier
 from stakeline.llm.corpus import read_table
 from stakeline.llm.ordinal_regression import Features, fit_ordinal
 from stakeline.llm.quality_classifier import (
@@ -97,7 +96,7 @@ def test_fewer_than_two_grades(spark, rated, verdict):
     ).first()[1:] == verdict
 
 
-def test_the_sample_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "fit_ordinal", lambda sample, *_, **__: sample.n_texts)
+def test_the_sample_is_bounded(spark):
     docs = documents(spark, [(i, graded_text(i)) for i in range(50)] * 2)
-    assert fit_quality_model(docs, ratings(spark, [(i, 1) for i in range(500)]), 20) == 20
+    a_grade_each = ratings(spark, [(i, i) for i in range(500)])
+    assert len(fit_quality_model(docs, a_grade_each, max_examples=20).grades) == 20
