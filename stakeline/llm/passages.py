@@ -286,7 +286,7 @@ def _match_windows(windows: DataFrame, rules: PassageRules) -> DataFrame:
     position = F.col("position")
     matches = (
         _link_to_first(windows, "windows")
-        .where(~F.col("is_covered"))
+        .where(~F.col("is_covered") & (F.col("doc_id") != F.col("source_doc_id")))
         .withColumn("shift", F.col("source_position") - position)
     )
     diagonal = ["doc_id", "source_doc_id", "shift"]
