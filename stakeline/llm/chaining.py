@@ -146,8 +146,9 @@ def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def _matching_blocks(one: np.ndarray, other: np.ndarray, x: int, y: int) -> list[Block]:
+    """Stretches without three consecutive words in common are not worth a search."""
     one, other = one.tolist(), other.tolist()
-    if set(zip(one, one[1:])).isdisjoint(zip(other, other[1:])):
+    if set(zip(one, one[1:], one[2:])).isdisjoint(zip(other, other[1:], other[2:])):
         return []
     matches = SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()
     return [Block(x + i, y + j, length) for i, j, length in matches if length > 1]

@@ -5,8 +5,8 @@
    gives a million anchors for each of its seeds, not a million squared.
 3. The anchors from a document to each source are chained.
 4. The document is aligned with an excerpt of the source around each chain.
-5. Earlier documents that hold mere fragments of a passage can draw all its anchors to themselves. So
-   windows whose seeds are all old, but which no source has whole, are matched among themselves.
+5. Earlier documents that hold mere fragments of a passage can draw all its anchors to themselves.
+   So windows whose seeds are all old, but which no source has whole, are matched among themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from stakeline.llm import corpus
 from stakeline.llm.batches import Columns, binary_cells, map_batches, map_rows
 from stakeline.llm.chaining import align_chain, best_passages, chain_anchors
 from stakeline.llm.tokens import WORD_PATTERN, RollingHash, covered, mix, split_words
+from stakeline.operators.joins import stack
 from stakeline.sources.scratch import materialize
 
 # Texts are aligned as one hash of this type for each word, from which Spark can cut excerpts.
@@ -67,9 +68,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     Words are the runs between ASCII white space, with A-Z lower-cased, counted from 0. The words
     from ``start_word`` up to ``end_word`` of ``doc_id`` become those from ``source_start`` up to
     ``source_end`` of ``source_doc_id`` by at most ``edits`` insertions, deletions and replacements.
-    Passages of one document can overlap. They cover every exact repeat of ``min_words`` words, except
-    perhaps in text that repeats itself every few words; a near repeat is found if two of its seeds
-    survive far enough apart. Repeats within a single document are not reported.
+    Passages of one document can overlap. They cover every exact repeat of ``min_words`` words,
+    except perhaps in text that repeats itself every few words; a near repeat is found if two of its
+    seeds survive far enough apart. Repeats within a single document are not reported.
 
     Null, empty and short texts have no passages, and texts of any length are searched whole. Rows
     without an id are left out, and rows that repeat an id have their passages pooled. Other columns
@@ -112,9 +113,11 @@ def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
     def winnow(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], lower=True)
         remaining, positions = words.remaining(), words.positions()
-        kmers = RollingHash(words.hashes()).runs(np.arange(len(remaining)), np.minimum(remaining, k))
+        kmers = RollingHash(words.hashes()).runs(
+            np.arange(len(remaining)), np.minimum(remaining, k)
+        )
 
-        # A k-mer is the least of some window if it is the greatest of the windows' minima around it.
+        # A k-mer is the least of some window if it equals the greatest minimum around it.
         padding = np.zeros(spacing, np.uint64)
         minima = sliding_window_view(np.append(kmers, padding), len(kmers))[:spacing].min(axis=0)
         minima[(remaining < k + spacing - 1) | (remaining + positions < rules.min_words)] = 0
@@ -148,16 +151,18 @@ def _link_to_first(occurrences: DataFrame, label: str) -> DataFrame:
     )
     linked = occurrences.join(materialize(firsts, f"first_{label}"), "hash").drop("hash")
     return linked.where(
-        (F.col("doc_id") != F.col("source_doc_id")) | (F.col("position") != F.col("source_position"))
+        (F.col("doc_id") != F.col("source_doc_id")) | (
+            F.col("position") != F.col("source_position")
+        )
     )
 
 
 def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """For each document, the ``chains`` worth aligning and the first and last seed of its ``runs``.
 
-    All seeds of an exact repeat are old, so it lies around a run: anchors, to whichever source, that
-    follow each other as closely as seeds must. A chain is worth aligning if it is long enough by
-    itself, or touches a run that is.
+    All seeds of an exact repeat are old, so it lies around a run: anchors, to whichever source,
+    that follow each other as closely as seeds must. A chain is worth aligning if it is long enough
+    by itself, or touches a run that is.
     """
 
     def chain_document(
@@ -215,34 +220,47 @@ def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFra
         offset.alias("offset"),
         excerpt.alias("excerpt"),
     )
-    with_excerpts = (
-        chained.select("doc_id", F.inline("chains"))
-        .join(codes.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
+    # A document asks for its own codes as for a source's, so that the corpus is joined only once.
+    requests = stack(
+        chained.select("doc_id", F.inline("chains")),
+        chained.select("doc_id", F.col("doc_id").alias("source_doc_id"), "runs"),
+    )
+    is_own = F.isnotnull("runs")
+    documents = (
+        requests.join(codes.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(chain).alias("chains"))
+        .agg(
+            F.collect_list(F.when(is_own, F.struct("runs", "codes"))).alias("own"),
+            F.collect_list(F.when(~is_own, chain)).alias("chains"),
+        )
+        .select("doc_id", F.inline("own"), "chains")
     )
 
     def align_document(
-        doc_id: int, runs: list[list[int]], codes: bytes, chains: list[dict] | None
+        doc_id: int, runs: list[list[int]], codes: bytes, chains: list[dict]
     ) -> Iterator[tuple]:
         text = np.frombuffer(codes, CODE)
-        passages, explained = _passages_of(text, chains or [], rules)
+        passages, explained = _passages_of(text, chains, rules)
         yield doc_id, passages, _open_windows(text, runs, explained, passages, rules)
 
-    documents = chained.select("doc_id", "runs").join(codes, "doc_id")
     columns = (
         f"doc_id long, passages array<struct<{PASSAGE_COLUMNS}>>, "
         "windows array<struct<position int, hash long, is_covered boolean>>"
     )
-    return map_rows(documents.join(with_excerpts, "doc_id", "left"), align_document, columns)
+    return map_rows(documents, align_document, columns)
 
 
 def _passages_of(
     text: np.ndarray, chains: list[dict], rules: PassageRules
 ) -> tuple[list[tuple], np.ndarray]:
     """The passages that lie within no other, and the starts of the windows a source has whole."""
-    found, explained = [], np.zeros(len(text), bool)
-    for chain in chains:
+    found, explained, covered_to = [], np.zeros(len(text), bool), np.zeros(len(text), np.int64)
+    for chain in sorted(chains, key=_longest_first):
+        # The windows that hold any of the chain's seeds may all lie in a passage already.
+        first = max(chain["positions"][0] + rules.seed_words - rules.min_words, 0)
+        last = min(chain["positions"][-1] + rules.min_words, len(text))
+        if first >= last or covered_to[first] >= last:
+            continue
         offset, source = chain["offset"], chain["source_doc_id"]
         anchors = [(x, y - offset) for x, y in zip(chain["positions"], chain["source_positions"])]
         blocks = align_chain(text, np.frombuffer(chain["excerpt"], CODE), anchors, rules.reach)
@@ -251,6 +269,7 @@ def _passages_of(
         for start, end, *theirs, edits in best_passages(blocks, rules.edit_cost, rules.min_words):
             if end - start >= rules.min_words:
                 found.append((start, end, source, *(y + offset for y in theirs), edits))
+                covered_to[start:end] = np.maximum(covered_to[start:end], end)
 
     passages = []
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])):
@@ -259,6 +278,10 @@ def _passages_of(
     return passages, explained
 
 
+def _longest_first(chain: dict) -> tuple:
+    return -len(chain["positions"]), chain["positions"][0], chain["source_doc_id"]
+
+
 def _open_windows(
     text: np.ndarray,
     runs: list[list[int]],
