@@ -168,6 +168,8 @@ def load_aid_awards(run: Run) -> DataFrame:
 
 def build_report_events(run: Run) -> DataFrame:
     """Publish the events, their current jobs and the denominators; report control totals."""
+    # Both the events and the populations read the directory.
+    run.study.keep("company_directory")
     run.save("events", "counties", "municipality_dimension", "population_counts")
     run.save("event_jobs_by_location", "population_pivot")
     run.audit(report_totals=run.study.report_totals)

@@ -55,6 +55,7 @@ class Study(ControlTables):
     @table
     def events(self) -> DataFrame:
         """The publishable record of each passage: the bare one with its county and aid."""
+        self.keep("aid_by_recipient")
         return events.event_records(self.bare_events, self.aid_by_recipient, self.counties)
 
     @table
@@ -90,6 +91,7 @@ class Study(ControlTables):
         """The report's municipalities with name, jobs and aid."""
         if self.is_kept("municipality_dimension"):
             return self.use("municipality_totals", self.municipality_dimension.drop("tax_zone"))
+        self.keep("aid_by_recipient")
         return geography.municipality_totals(
             self.current_establishments, self.aid_by_recipient, self.current_entities, self.counties
         )
@@ -203,7 +205,8 @@ class Study(ControlTables):
 
     def region_metrics(self, selections: Sequence[Selection] = UNFILTERED) -> DataFrame:
         """The five metrics per selection and region, absolute and relative."""
-        self.keep("events_with_jobs", "population_counts", "municipality_dimension")
+        self.keep("company_directory", "public_companies", "municipality_dimension")
+        self.keep("events_with_jobs", "population_counts")
         return regions.region_metrics(
             self.region_numerators(selections), self.region_denominators(selections), self.settings
         )

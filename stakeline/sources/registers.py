@@ -50,6 +50,7 @@ class Registers:
         self.folder = Folder(spark, folder)
         self.field_names = field_names or {}
         self.single_line_holdings = single_line_holdings
+        self._opened: dict[str, DataFrame] = {}
         self._replaced_years: tuple[Sequence[int], DataFrame] | None = None
 
     def with_holdings_of(self, years: Sequence[int], rows: DataFrame) -> Registers:
@@ -59,9 +60,12 @@ class Registers:
         return registers
 
     def parquet(self, table: str) -> DataFrame:
-        """Any raw table from its Parquet file or folder."""
-        path, names = self._delivery(f"{table}.parquet")
-        return readers.read_parquet(self.spark, RAW_TABLES[table], path, names=names)
+        """Any raw table from its Parquet file or folder, which is listed and checked once."""
+        if table not in self._opened:
+            path, names = self._delivery(f"{table}.parquet")
+            rows = readers.read_parquet(self.spark, RAW_TABLES[table], path, names=names)
+            self._opened[table] = rows
+        return self._opened[table]
 
     def holdings(self) -> DataFrame:
         """The shareholder register of all years."""
