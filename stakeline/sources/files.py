@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# On an object store a rename is a copy, so they are not made one after the other.
+CONCURRENT_RENAMES = 32
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk, for markers and listings."""
@@ -59,6 +63,12 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def replace_suffix(self, suffix: str, new_suffix: str) -> None:
+        """Rename every entry that ends in ``suffix``."""
+        stems = [name.removesuffix(suffix) for name in self.names() if name.endswith(suffix)]
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            list(pool.map(lambda stem: self.rename(stem + suffix, stem + new_suffix), stems))
+
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

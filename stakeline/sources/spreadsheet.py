@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The low bits of monotonically_increasing_id count the rows of a partition from zero.
 ROWS_PER_PARTITION = 2**33
-CONCURRENT_RENAMES = 32
 
 
 def text_cell(text: Column | str) -> Column:
@@ -92,8 +89,4 @@ def write_event_lines(lines: DataFrame, path: str, settings: Settings = DEFAULTS
         prefix = F.when(starts_file, header + LINE_END).otherwise("")
         records = lines.orderBy("income_year", "company_id").select(F.concat(prefix, "csv_line"))
     records.toDF("record").write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
-    written = Folder(lines.sparkSession, path)
-    stems = [name.removesuffix(".txt") for name in written.names() if name.endswith(".txt")]
-    # On an object store a rename is a copy, so they are not made one after the other.
-    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
-        list(pool.map(lambda stem: written.rename(f"{stem}.txt", f"{stem}.csv"), stems))
+    Folder(lines.sparkSession, path).replace_suffix(".txt", ".csv")
