@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.llm.batches import SLICE_BYTES, arrow_schema
+from stakeline.llm.batches import SLICE_BYTES, arrow_schema, map_rows
+from stakeline.sources.files import Folder
 
 RECORD_COLUMNS = (
     "warc_type string, record_id string, refers_to string, target_uri string, header string, "
@@ -57,14 +58,22 @@ def write_warc(
 ) -> None:
     """Write the rows that have a ``header`` and a ``block`` as WARC files in a new folder.
 
-    Spark's own writer commits them, so a lost executor leaves no partial file. It also names them,
-    ``part-*.txt`` or ``part-*.txt.gz``, and compresses each as a whole rather than by record.
+    Spark's own writer commits them, so a lost executor leaves no partial file. They end in
+    ``.warc``, or in ``.warc.gz`` with a gzip member for each record, so that an index can point at
+    any record and a reader can unpack it alone.
     """
-    record = F.concat(F.col("header"), F.lit(BLANK_LINE), F.col("block").cast("string"))
-    writer = records.select(record.alias("record")).dropna().write
-    writer.option("maxRecordsPerFile", records_per_file).text(
-        path, compression="gzip" if compress else "none", lineSep=BLANK_LINE
-    )
+    blank_line = F.lit(BLANK_LINE.encode())
+    record = F.concat(F.col("header").cast("binary"), blank_line, "block", blank_line)
+    stored = records.select(record.alias("record")).dropna()
+    if compress:
+        stored = map_rows(stored, _compress_record, "record binary")
+    last_byte, suffix = ("\0", ".warc.gz") if compress else ("\n", ".warc")
+
+    # The text writer ends every row with a separator, so that supplies each record's last byte.
+    rows = stored.select(F.substring("record", 1, F.length("record") - 1).cast("string"))
+    writer = rows.write.option("maxRecordsPerFile", records_per_file)
+    writer.text(path, compression="none", lineSep=last_byte)
+    Folder(records.sparkSession, path).replace_suffix(".txt", suffix)
 
 
 def parse_fields(header: str) -> Fields:
@@ -114,6 +123,15 @@ def _row(named: dict[str, str], header: str, block: bytes, problem: str | None)
     return (*map(named.get, COLUMN_FIELDS), header, block, problem)
 
 
+def _compress_record(record: bytes) -> Iterator[tuple[bytes]]:
+    """The record as gzip that ends in a zero byte.
+
+    A member ends with the high byte of its length. From 16 MiB on, an empty member has to follow.
+    """
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    yield (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0),)
+
+
 def _parse_file(name: str, content: bytes) -> Iterator[tuple]:
     stream = io.BytesIO(content)
     try:
