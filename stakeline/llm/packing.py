@@ -12,11 +12,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.llm import corpus
 from stakeline.llm.batches import arrow_schema
 from stakeline.llm.tokens import WORD_PATTERN
+from stakeline.operators.joins import lookup
 from stakeline.sources.scratch import materialize
 
 PLACEMENT_COLUMNS = (
@@ -52,7 +54,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.regexp_count(text, F.lit(WORD_PATTERN)).alias("n_tokens"),
         "source",
-        F.when(text.rlike(WORD_PATTERN), F.xxhash64(text)).alias("cluster_id"),
+        _copy_cluster(text).alias("cluster_id"),
     )
 
 
@@ -97,6 +99,37 @@ def summarize_bins(placements: DataFrame) -> DataFrame:
     )
 
 
+def pack_texts(docs: DataFrame, rules: PackingRules | None = None) -> DataFrame:
+    """The training sequences themselves: each ``bin_id`` with its ``doc_ids`` and ``texts``.
+
+    The bins are those of :func:`pack` over :func:`measure_documents`, and both lists are in a bin's
+    order. A word keeps the white space after it, so a document's pieces add up to its text from the
+    first word on. Rows without an id or a word are in no sequence, and a repeated row is in one.
+    Other columns are ignored, and an empty table gives an empty result.
+    """
+    document = ["doc_id", "cluster_id"]
+    place = F.struct("bin_id", "bin_offset", "token_start", "n_tokens")
+    places = pack(measure_documents(docs), rules).groupBy(document)
+    texts = corpus.identified_texts(docs).withColumn("cluster_id", _copy_cluster(F.col("text")))
+    placed = lookup(texts, places.agg(F.collect_list(place).alias("places")), document, "inner")
+
+    # As the element of an array, a text is split once rather than once for each of its pieces.
+    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN + r"\s*"), 0)
+    piece = F.array_join(F.slice("words", F.col("token_start") + 1, F.col("n_tokens")), "")
+    in_order = F.sort_array(F.collect_set(F.struct("bin_offset", "doc_id", "text")))
+    return (
+        placed.select("doc_id", "places", F.explode(F.array(words)).alias("words"))
+        .select("doc_id", "words", F.inline("places"))
+        .select("bin_id", "bin_offset", "doc_id", piece.alias("text"))
+        .groupBy("bin_id")
+        .agg(in_order.getField("doc_id").alias("doc_ids"), in_order.getField("text").alias("texts"))
+    )
+
+
+def _copy_cluster(text: Column) -> Column:
+    return F.when(text.rlike(WORD_PATTERN), F.xxhash64(text))
+
+
 def _cut(items: DataFrame, capacity: int) -> DataFrame:
     documents = items.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"),

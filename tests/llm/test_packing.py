@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import pytest
 
-from stakeline.llm.packing import PackingRules, measure_documents, pack, summarize_bins
+from stakeline.llm.packing import PackingRules, measure_documents, pack, pack_texts, summarize_bins
 from tests.llm.made_up import ODD_ROWS, identified, in_order, with_clashing_columns, words_of
 
+DOCUMENT_COLUMNS = "doc_id long, text string, source string"
+
 
 def items(spark, rows):
     columns = "doc_id long, n_tokens long, source string, cluster_id long"
@@ -73,7 +75,7 @@ def test_the_result_does_not_depend_on_the_partitioning(spark):
 
 def test_odd_documents_are_each_packed_once(spark):
     rows = [(doc_id, text, None) for doc_id, text in [*ODD_ROWS, (1, "a copy"), (2, "a copy")]]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = spark.createDataFrame(rows, DOCUMENT_COLUMNS)
     packed = pack(measure_documents(with_clashing_columns(docs)))
     assert dict(packed.groupBy("doc_id").sum("n_tokens").collect()) == {
         doc_id: len(words_of(text)) for doc_id, text, _ in identified(rows)
@@ -81,6 +83,30 @@ def test_odd_documents_are_each_packed_once(spark):
     assert packed.where("doc_id IN (1, 2)").select("bin_id").distinct().count() == 2
 
 
+def test_sequences_hold_the_pieces_of_the_texts_in_order(spark):
+    texts = [(1, " a b\nc  d e\tf "), (2, "g h"), (3, "g h"), (4, "i"), (4, "j k l"), (5, None)]
+    docs = spark.createDataFrame([(*row, "web") for row in texts], DOCUMENT_COLUMNS)
+    assert in_order(pack_texts(with_clashing_columns(docs), PackingRules(capacity=4))) == [
+        (0, [1], ["a b\nc  d "]),
+        (1, [4, 4], ["j k l", "i"]),
+        (2, [1, 2], ["e\tf ", "g h"]),
+        (3, [3], ["g h"]),
+    ]
+    assert pack_texts(docs.limit(0)).collect() == []
+
+
+def test_sequences_hold_every_word_of_the_odd_documents_once(spark):
+    docs = spark.createDataFrame([(*row, None) for row in ODD_ROWS], DOCUMENT_COLUMNS)
+    words = defaultdict(list)
+    for row in pack_texts(docs).collect():
+        assert sum(len(words_of(text)) for text in row.texts) <= PackingRules().capacity
+        for doc_id, text in zip(row.doc_ids, row.texts, strict=True):
+            words[doc_id] += words_of(text)
+    assert {doc_id: sorted(held) for doc_id, held in words.items()} == {
+        doc_id: sorted(words_of(text)) for doc_id, text in identified(ODD_ROWS) if words_of(text)
+    }
+
+
 def test_senseless_rules_are_refused():
     with pytest.raises(ValueError, match="positive"):
         PackingRules(capacity=0)
