@@ -1,8 +1,13 @@
 """Line deduplication by content-defined chunks.
 
-A text is cut between lines wherever a rolling hash of its line hashes has a local minimum. Such a
-cut depends only on the four lines around it, so a block that several texts share is cut alike in
-all of them, wherever it stands. Chunks with a common hash are then compared byte for byte.
+A hash rolls over the line hashes of each text, two lines at a time, and decides whether the text is
+cut between those two:
+
+- where the hash is a local minimum, so that a long block is cut alike wherever it stands;
+- where the hash is too rare in the corpus for any repeated chunk to span both lines, so that even a
+  short block comes loose from the text around it (Lu, Jin and Du, frequency-based chunking, 2010).
+
+Neither depends on a position. The chunks of several lines are then compared byte for byte.
 """
 
 from __future__ import annotations
@@ -10,40 +15,40 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.llm.batches import Columns, map_batches
-from stakeline.llm.tokens import RollingHash, Tokens, bounds_of, has_word, split_lines
+from stakeline.llm.tokens import RollingHash, bounds_of, has_word, split_lines
 from stakeline.operators.joins import lookup
 from stakeline.sources.scratch import materialize
 
-# How many lines the rolling hash covers, and how many lines with a word make a chunk removable.
-HASHED_LINES = 2
-MIN_LINES = 2
-
 # With the hash of its text, a row stays apart from other texts that were given the same id.
 DOCUMENT = ["doc_id", "text_hash"]
 
+PAIR_COLUMNS = "doc_id long, text_hash long, hash long, start int, second_start int, end int"
+
 
 def remove_repeated_chunks(docs: DataFrame, min_copies: int = 2) -> DataFrame:
     """Every text without the multi-line chunks that the corpus has at least ``min_copies`` times.
 
     The first copy stays: that in the document with the least id, and there the earliest. A single
-    repeated line, such as a heading, is never removed by itself. The columns are ``doc_id``,
-    ``text`` (the other lines, unchanged and in order), ``n_removed_chunks`` and
-    ``n_removed_lines``.
+    repeated line, such as a heading, is never removed by itself, and a blank line only from between
+    two removed ones. The columns are ``doc_id``, ``text`` (the other lines, unchanged and in
+    order), ``n_removed_chunks`` and ``n_removed_lines``.
 
     A null or empty text stays as it is, and a text that loses all its lines becomes empty. Texts of
     any length are chunked whole. Rows without an id are left out. Repeated rows each count as a
     copy and are each returned, but remove nothing from one another. Other columns are ignored, and
     an empty table gives an empty result.
     """
+    lines_left = F.when(F.array_size("kept") > 0, _count_lines(_remaining_text())).otherwise(0)
+    lines_gone = F.when(F.isnull("removed"), 0).otherwise(_count_lines(F.col("text")) - lines_left)
     return _with_removals(docs, min_copies).select(
         "doc_id",
         _remaining_text().alias("text"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed_chunks"),
-        F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"),
+        lines_gone.cast("long").alias("n_removed_lines"),
     )
 
 
@@ -60,7 +65,7 @@ def drop_repeated_chunks(docs: DataFrame, min_copies: int = 2) -> DataFrame:
 
 
 def _with_removals(docs: DataFrame, min_copies: int) -> DataFrame:
-    """Each ``row``, its ``text`` apart, and the sorted byte ranges to be ``removed`` from that."""
+    """Each ``row`` and ``text``, with any byte ranges to be ``removed`` and the parts ``kept``."""
     text = F.col("text").cast("string")
     rows = docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"),
@@ -69,11 +74,9 @@ def _with_removals(docs: DataFrame, min_copies: int) -> DataFrame:
         F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
     )
     texts = rows.drop("row")
-    columns = "doc_id long, text_hash long, chunk long, start int, end int, n_lines int"
-    chunks = materialize(map_batches(texts, _cut_chunks, columns), "line_chunks")
-
-    common = chunks.groupBy("chunk").count().where(F.col("count") >= min_copies).drop("count")
-    suspects = _per_document(lookup(chunks, common, "chunk", "inner"))
+    pairs = materialize(map_batches(texts, _line_pairs, PAIR_COLUMNS), "line_pairs")
+    common = pairs.groupBy("hash").count().where(F.col("count") >= min_copies).drop("count")
+    suspects = _per_document(_cut_chunks(lookup(pairs, common, "hash", "inner")))
     contents = materialize(
         texts.join(suspects, DOCUMENT)
         .select(*DOCUMENT, F.col("text").cast("binary"), F.inline("removed"))
@@ -84,66 +87,80 @@ def _with_removals(docs: DataFrame, min_copies: int) -> DataFrame:
     place = F.struct(*DOCUMENT, "start")
     firsts = contents.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeats = lookup(contents, firsts.where(F.col("n") >= min_copies), "content", "inner")
-    return rows.join(_per_document(repeats.where(place != F.col("first"))), DOCUMENT, "left")
+    removals = _per_document(repeats.where(place != F.col("first")))
+    return rows.join(removals, DOCUMENT, "left").withColumn("kept", _kept_parts())
 
 
-def _cut_chunks(batch: pa.RecordBatch) -> Columns:
-    """The removable chunks. A byte range includes a line feed after the chunk, even at the end."""
-    lines = split_lines(batch["text"])
-    rolling = RollingHash(lines.hashes())
-    firsts = np.flatnonzero(_starts_chunk(lines, rolling))
-    sizes = np.diff(firsts, append=len(lines.ids))
+def _line_pairs(batch: pa.RecordBatch) -> Columns:
+    """Each line with a word, paired with the next such line of its text.
 
-    worded = bounds_of(lines.spread(has_word(lines.vocabulary)))
-    is_removable = worded[firsts + sizes] - worded[firsts] >= MIN_LINES
-    firsts, sizes = firsts[is_removable], sizes[is_removable]
+    A pair's byte range includes a line feed after it, even at the end of the text.
+    """
+    lines = split_lines(batch["text"])
+    worded = np.flatnonzero(lines.spread(has_word(lines.vocabulary)))
+    pairs = np.flatnonzero(np.diff(lines.owners[worded]) == 0)
+    firsts, lasts = worded[pairs], worded[pairs + 1]
 
     owners = lines.owners[firsts]
     offsets = bounds_of(lines.spread(pc.binary_length(lines.vocabulary)) + 1)
     text_starts = offsets[lines.bounds[owners]]
     return {
         **{name: batch[name].take(owners) for name in DOCUMENT},
-        "chunk": rolling.runs(firsts, sizes).view(np.int64),
+        "hash": RollingHash(lines.hashes()[worded]).runs(pairs, 2).view(np.int64),
         "start": offsets[firsts] - text_starts,
-        "end": offsets[firsts + sizes] - text_starts,
-        "n_lines": sizes,
+        "second_start": offsets[lasts] - text_starts,
+        "end": offsets[lasts + 1] - text_starts,
     }
 
 
-def _starts_chunk(lines: Tokens, rolling: RollingHash) -> np.ndarray:
-    """Whether each line opens a chunk. No chunk is a single line, unless the whole text is."""
-    positions, remaining = lines.positions(), lines.remaining()
-    hashes = rolling.runs(np.arange(len(positions)), np.minimum(remaining, HASHED_LINES))
-    is_minimum = (hashes < np.roll(hashes, 1)) & (hashes < np.roll(hashes, -1))
-    return (positions == 0) | (is_minimum & (positions >= MIN_LINES) & (remaining >= MIN_LINES))
-
-
-def _per_document(chunks: DataFrame) -> DataFrame:
-    ranges = F.sort_array(F.collect_list(F.struct("start", "end", "n_lines")))
+def _cut_chunks(common_pairs: DataFrame) -> DataFrame:
+    """The runs of overlapping pairs that remain once those with a locally least hash are parted."""
+    in_text = Window.partitionBy(DOCUMENT).orderBy("start")
+    continues = F.lag("second_start").over(in_text).eqNullSafe(F.col("start"))
+    goes_on = F.lead("start").over(in_text).eqNullSafe(F.col("second_start"))
+    is_least = F.col("hash") < F.least(F.lag("hash").over(in_text), F.lead("hash").over(in_text))
     return (
-        chunks.select(*DOCUMENT, "start", "end", "n_lines")
-        .repartition(*DOCUMENT)
+        common_pairs.repartition(*DOCUMENT)
         .distinct()
-        .groupBy(DOCUMENT)
-        .agg(ranges.alias("removed"), F.sum("n_lines").alias("n_removed_lines"))
+        .withColumn("is_cut", continues & goes_on & is_least)
+        .where(~F.col("is_cut"))
+        .withColumn("opens_chunk", ~continues)
+        .withColumn("chunk", F.count_if("opens_chunk").over(in_text))
+        .groupBy(*DOCUMENT, "chunk")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
 
 
+def _per_document(chunks: DataFrame) -> DataFrame:
+    ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return chunks.groupBy(DOCUMENT).agg(ranges.alias("removed"))
+
+
 def _between(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, start + 1, end - start)
 
 
-def _remaining_text() -> Column:
-    """``text`` without the ``removed`` ranges."""
+def _kept_parts() -> Column:
+    """The parts of ``text`` around the ``removed`` ranges, but for blank ones between two."""
+
+    def parts(data: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            content = _between(data, start, end - 1).cast("string")
+            is_outer = (start == 0) | (end > F.length(data))
+            return F.when((start < end) & (is_outer | content.rlike(r"\S")), content)
 
-    def splice(data: Column) -> Column:
         starts = F.array_prepend("removed.end", 0)
         ends = F.array_append("removed.start", F.length(data) + 1)
-        kept = F.zip_with(
-            starts, ends, lambda start, end: F.when(start < end, _between(data, start, end - 1))
-        )
-        return F.array_join(kept.cast("array<string>"), "\n")
+        return F.array_compact(F.zip_with(starts, ends, part))
 
     # As the element of an array, the binary copy is made once rather than once for each range.
-    spliced = F.transform(F.array(F.col("text").cast("binary")), splice)[0]
-    return F.when(F.isnull("removed"), F.col("text")).otherwise(spliced)
+    kept = F.transform(F.array(F.col("text").cast("binary")), parts)[0]
+    return F.when(F.isnotnull("removed"), kept)
+
+
+def _remaining_text() -> Column:
+    return F.coalesce(F.array_join("kept", "\n"), "text")
+
+
+def _count_lines(text: Column) -> Column:
+    return F.regexp_count(text, F.lit("\n")) + 1

@@ -1,47 +1,66 @@
 """Line deduplication: where chunks are cut, and which of them go."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from stakeline.llm import line_chunks
+from stakeline.llm.batches import map_batches
 from stakeline.llm.line_chunks import drop_repeated_chunks, remove_repeated_chunks
-from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, identified, in_order
+from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, identified, in_order, words_of
 
 
 def lines(name, count):
     return [f"{name} línea {number}" for number in range(count)]
 
 
-def chunks_of(text):
-    """The removable chunks of a text, each as its first line's number and its lines."""
-    batch = pa.record_batch(
-        {"doc_id": [0], "text_hash": [0], "text": pa.array([text], pa.string())}
-    )
-    cut, data = line_chunks._cut_chunks(batch), (text or "").encode()
-    line_starts = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
-    return [
-        (
-            int(np.searchsorted(line_starts, start)), tuple(
-                data[start : end - 1].decode().split("\n")
-            )
-        )
-        for start, end in zip(cut["start"], cut["end"])
-    ]
+def cut_by_spark(spark, texts):
+    """The lines of each chunk of each text, were all its pairs of lines common."""
+    rows = [(number, 0, text) for number, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text_hash long, text string")
+    pairs = map_batches(table, line_chunks._line_pairs, line_chunks.PAIR_COLUMNS)
+    chunks = defaultdict(list)
+    for row in line_chunks._cut_chunks(pairs).orderBy("start").collect():
+        content = texts[row.doc_id].encode()[row.start : row.end - 1]
+        chunks[row.doc_id].append(tuple(content.decode().split("\n")))
+    return [chunks[number] for number in range(len(texts))]
+
+
+def rolling_hashes(text):
+    batch = pa.record_batch({"doc_id": [0], "text_hash": [0], "text": [text]})
+    return line_chunks._line_pairs(batch)["hash"].tolist()
+
+
+def chunks_of(text, counts):
+    """The line numbers of each chunk, given how often the corpus has each pair of lines."""
+    worded = {number: line for number, line in enumerate(text.split("\n")) if words_of(line)}
+    common = {i for i, pair in enumerate(pairwise(worded.values())) if counts[pair] > 1}
+    hashes, chunks = rolling_hashes(text), []
+    for i, number in enumerate(worded, -1):
+        is_least = {i - 1, i + 1} <= common and hashes[i] < min(hashes[i - 1], hashes[i + 1])
+        if i not in common or is_least:
+            chunks.append([])
+        chunks[-1].append(number)
+    return [range(chunk[0], chunk[-1] + 1) for chunk in chunks if len(chunk) > 1]
 
 
 def one_by_one(rows):
-    first_places = {}
-    for doc_id, text in sorted(identified(rows), key=lambda row: row[0]):
-        repeats = [
-            range(first, first + len(chunk))
-            for first, chunk in chunks_of(text)
-            if first_places.setdefault(chunk, (doc_id, first)) != (doc_id, first)
-        ]
-        gone = {number for repeat in repeats for number in repeat}
-        kept = text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    rows, counts, first_places = sorted(identified(rows), key=lambda row: row[0]), Counter(), {}
+    for _, text in rows:
+        counts.update(pairwise(filter(words_of, (text or "").split("\n"))))
+    for doc_id, text in rows:
+        own, repeats = (text or "").split("\n"), []
+        for chunk in chunks_of(text or "", counts):
+            place = doc_id, chunk.start
+            if first_places.setdefault(tuple(own[chunk.start : chunk.stop]), place) != place:
+                repeats.append(chunk)
+        gaps = [range(one.stop, other.start) for one, other in pairwise(repeats)]
+        blank_gaps = [gap for gap in gaps if not any(words_of(own[number]) for number in gap)]
+        gone = {number for numbers in repeats + blank_gaps for number in numbers}
+        kept = text and "\n".join(line for number, line in enumerate(own) if number not in gone)
         yield doc_id, kept, len(repeats), len(gone)
 
 
@@ -53,20 +72,33 @@ def patchwork():
         yield doc_id, "\n".join(line for part in parts for line in part)
 
 
-@pytest.mark.parametrize("count", [2, 3, 4, 5, 200])
-def test_chunks_tile_a_text_and_have_two_lines_at_least(count):
-    chunks = [chunk for _, chunk in chunks_of("\n".join(lines("a", count)))]
-    assert [line for chunk in chunks for line in chunk] == lines("a", count)
-    assert min(map(len, chunks)) >= 2
+def test_chunks_tile_a_text_and_have_two_lines_at_least(spark):
+    texts = [lines("a", count) for count in (2, 3, 4, 5, 200)]
+    for text, chunks in zip(texts, cut_by_spark(spark, list(map("\n".join, texts)))):
+        assert [line for chunk in chunks for line in chunk] == text
+        assert min(map(len, chunks)) >= 2
 
 
-def test_a_block_is_cut_alike_wherever_it_stands():
+def test_a_block_is_cut_alike_wherever_it_stands(spark):
     block = lines("block", 60)
-    inner = {chunk for _, chunk in chunks_of("\n".join(block))[1:-2]}
+    texts = [lines(f"before {shift}", shift) + block + lines("after", shift) for shift in range(12)]
+    alone, *shifted = cut_by_spark(spark, list(map("\n".join, texts)))
+    inner = set(alone[1:-1])
     assert len(inner) > 10
-    for shift in range(12):
-        text = "\n".join(lines(f"before {shift}", shift) + block + lines("after", shift))
-        assert inner <= {chunk for _, chunk in chunks_of(text)}
+    assert all(inner <= set(chunks) for chunks in shifted)
+
+
+@pytest.mark.parametrize("separator", ["\n", "\n\n"], ids=["lines", "paragraphs"])
+def test_a_shared_block_of_any_length_goes_whole_and_the_text_around_it_stays(spark, separator):
+    rows, expected = [], []
+    for doc_id in range(100):
+        size, copy = divmod(doc_id, 10)
+        before, after = lines(f"before {doc_id}", copy % 4), lines(f"after {doc_id}", copy % 3)
+        text = "\n".join([*before, separator.join(lines(f"block {size}", size + 1)), *after])
+        rows.append((doc_id, text))
+        expected.append((doc_id, "\n".join(before + after) if size and copy else text))
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert in_order(result.select("doc_id", "text")) == in_order(expected)
 
 
 def test_removal_equals_reading_the_documents_one_by_one(spark):
@@ -77,15 +109,16 @@ def test_removal_equals_reading_the_documents_one_by_one(spark):
 
 
 def test_chunks_with_equal_hashes_stay_unless_their_bytes_are_equal(spark, monkeypatch):
-    rows, cut = list(patchwork()), line_chunks._cut_chunks
-    expected = in_order(one_by_one(rows))
+    line_pairs = line_chunks._line_pairs
 
     def colliding(batch):
-        chunks = cut(batch)
-        return {**chunks, "chunk": chunks["chunk"] * 0}
+        pairs = line_pairs(batch)
+        return {**pairs, "hash": pairs["hash"] * 0}
 
-    monkeypatch.setattr(line_chunks, "_cut_chunks", colliding)
-    assert in_order(remove_repeated_chunks(documents(spark, rows))) == expected
+    monkeypatch.setattr(line_chunks, "_line_pairs", colliding)
+    texts = ["a\nb", "a\nc", "A\nb", "a\n\nb", "a\nb ", "b\na"]
+    result = remove_repeated_chunks(documents(spark, list(enumerate([*texts, "a\nc"]))))
+    assert in_order(result) == [*[(i, text, 0, 0) for i, text in enumerate(texts)], (6, "", 1, 2)]
 
 
 def test_emptied_documents_go_and_all_columns_stay(spark):
