@@ -141,18 +141,22 @@ class ControlTables(RegisterTables):
         return causes.trace_foreign_owners(materialize(named, "named_holders"), self.settings)
 
     @table
-    def control_change_causes(self) -> DataFrame:
-        """All changes of control with their owners, causes and employment."""
+    def classified_changes(self) -> DataFrame:
+        """All changes of control with their owners and causes."""
         self.keep("control_changes")
-        return causes.with_employment(self._explain(self.control_changes), self.company_employment)
+        return self._explain(self.control_changes)
+
+    @table
+    def control_change_causes(self) -> DataFrame:
+        """Those changes with each company's employment."""
+        return causes.with_employment(self.classified_changes, self.company_employment)
 
     @table
     def foreign_changes(self) -> DataFrame:
         """The explained changes into foreign control, which no crowded listed top is among."""
         into_foreign = F.col("curr_kind") == holdings.FOREIGN
-        if self.is_kept("control_change_causes"):
-            stored = self.control_change_causes.drop("has_employees", "employees")
-            return self.use("foreign_changes", stored.where(into_foreign))
+        if self.is_kept("classified_changes"):
+            return self.use("foreign_changes", self.classified_changes.where(into_foreign))
         self.keep("control_changes")
         return self._explain(self.control_changes.where(into_foreign))
 

@@ -151,11 +151,17 @@ def basic_control_result(run: Run) -> DataFrame:
     return run.study.basic_control_result
 
 
-def control_change_causes(run: Run) -> DataFrame:
-    """Store the refined model's holders, chains and classified changes."""
+def store_refined_model(run: Run) -> None:
+    """Store the holders, chains and classified changes, which a yearly delivery keeps current."""
     run.save("stable_holders")
     run.save("refined_control_chain")
-    run.save("control_change_causes")
+    run.save("classified_changes")
+
+
+def control_change_causes(run: Run) -> DataFrame:
+    """Store the refined model and the companies' employment; return the changes with both."""
+    run.save(*{"company_employment"}.difference(run.saved))
+    store_refined_model(run)
     return run.study.control_change_causes
 
 

@@ -175,7 +175,11 @@ def test_an_unreadable_export_leaves_the_stored_awards(spark, rebuilt, tmp_path)
 
 
 def test_adding_and_correcting_years_equals_a_rebuild(spark, country_dir, rebuilt, tmp_path):
-    registers, store = Registers(spark, country_dir), TableStore(spark, str(tmp_path))
+    only_control = tmp_path / "registers"
+    only_control.mkdir()
+    for table in ("holdings", "entity_snapshot", "entities_now", "listed_companies"):
+        shutil.copy(f"{country_dir}/{table}.parquet", only_control)
+    registers, store = Registers(spark, str(only_control)), TableStore(spark, str(tmp_path))
 
     def deliver(year, rows=None):
         true_rows = registers.holdings().where(F.col("income_year") == year)
@@ -227,9 +231,8 @@ def test_added_and_corrected_years_last_and_reach_the_report(spark, country_dir,
     rebuild(later)
     assert jobs_run(caplog) == []
     for table in (later.study.holdings, later.store.read(incremental.CHAINS)):
-        assert rows_of(
-            table.select("income_year").distinct()
-        ) == [(2023,), (2024,), (2025,), (2026,)]
+        years = table.select("income_year").distinct()
+        assert rows_of(years) == [(2023,), (2024,), (2025,), (2026,)]
 
 
 def test_aid_is_the_same_after_the_load_when_a_scheme_has_no_label(spark, tmp_path):
