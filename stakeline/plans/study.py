@@ -23,7 +23,7 @@ from stakeline.operators.holdings import identity_keys
 from stakeline.operators.joins import COMPANY_YEAR
 from stakeline.operators.selection import EVERYTHING, Search, Selection, selected
 from stakeline.plans.control_tables import ControlTables
-from stakeline.plans.tables import table
+from stakeline.plans.tables import side_by_side, table
 from stakeline.settings import DEFAULTS, Settings
 from stakeline.sources.registers import Registers
 from stakeline.sources.scratch import materialize
@@ -205,11 +205,14 @@ class Study(ControlTables):
 
     def region_metrics(self, selections: Sequence[Selection] = UNFILTERED) -> DataFrame:
         """The five metrics per selection and region, absolute and relative."""
-        self.keep("company_directory", "public_companies", "municipality_dimension")
-        self.keep("events_with_jobs", "population_counts")
-        return regions.region_metrics(
-            self.region_numerators(selections), self.region_denominators(selections), self.settings
+        self.keep("company_directory", "public_companies")
+        # The events take many short steps in a row, which leave room for all of the denominators.
+        counted, bases = side_by_side(
+            self.spark,
+            lambda: self.region_numerators(selections),
+            lambda: materialize(self.region_denominators(selections), "denominators"),
         )
+        return regions.region_metrics(counted, bases, self.settings)
 
     def national_kpis(self, selections: Sequence[Selection] = UNFILTERED) -> DataFrame:
         """The national headline figures per selection."""
@@ -261,9 +264,8 @@ class Study(ControlTables):
     ) -> DataFrame:
         """The largest owner countries per selection, in the nation and in every region."""
         self.keep("events_with_jobs", "municipality_dimension")
-        countries, in_cells = labels.countries(self.code_labels), partial(
-            self._in_cells, selections
-        )
+        countries = labels.countries(self.code_labels)
+        in_cells = partial(self._in_cells, selections)
         return summaries.country_breakdown(
             self.events_with_jobs, countries, top, self.settings, regions.CELL, in_cells
         )
@@ -303,9 +305,7 @@ class Study(ControlTables):
 
     def _matrix(self, selections: Sequence[Selection], counties_only: bool = False) -> DataFrame:
         self.keep("events_with_jobs", "base_employment")
-        bases = (
-            self.county_denominators if counties_only else self.region_denominators
-        )(selections)
+        denominators = self.county_denominators if counties_only else self.region_denominators
+        bases = materialize(denominators(selections), "denominators")
         in_cells = partial(self._in_cells, selections, counties_only=counties_only)
-        bases = materialize(bases, "denominators")
         return summaries.year_cause_matrix(self.events_with_jobs, bases, in_cells, self.settings)
