@@ -85,9 +85,9 @@ def _derive(header: str, block: bytes | None) -> Iterator[tuple]:
         )
 
 
-def _inspect(source: dict[str, str], block: bytes) -> tuple[
-    Response | None, Page | None, str | None
-]:
+def _inspect(
+    source: dict[str, str], block: bytes
+) -> tuple[Response | None, Page | None, str | None]:
     """As much of a response as can be read and trusted, and what stood in the way of the rest."""
     response = None
     try:

@@ -150,11 +150,8 @@ def _link_to_first(occurrences: DataFrame, label: str) -> DataFrame:
         .toDF("hash", "source_doc_id", "source_position")
     )
     linked = occurrences.join(materialize(firsts, f"first_{label}"), "hash").drop("hash")
-    return linked.where(
-        (F.col("doc_id") != F.col("source_doc_id")) | (
-            F.col("position") != F.col("source_position")
-        )
-    )
+    in_other_document = F.col("doc_id") != F.col("source_doc_id")
+    return linked.where(in_other_document | (F.col("position") != F.col("source_position")))
 
 
 def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:

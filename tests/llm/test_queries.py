@@ -22,9 +22,8 @@ QUERIES = [
 
 def write_corpus(spark, folder, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text binary, source string")
-    docs.withColumn(
-        "text", F.col("text").cast("string")
-    ).write.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.sql("SELECT 1L doc_id, 1 quality, 0 toxic").write.parquet(f"{folder}/labels.parquet")
     spark.sql("SELECT 1L item_id, 'an item' text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
