@@ -14,6 +14,9 @@ Anchor = tuple[int, int]
 
 NO_CHAIN = (float("-inf"), -1)
 
+# Beyond a chain's ends, texts without so many consecutive words in common are not worth a search.
+MARGIN_WORDS = 3
+
 
 class Block(NamedTuple):
     """A run of words that a text and its source have exactly alike."""
@@ -55,6 +58,31 @@ class PrefixMaximum:
         return best
 
 
+def dense_stretches(runs: Sequence[tuple[int, int]], edit_cost: int) -> list[tuple[int, int]]:
+    """Join sorted runs of seeds, each a first and last position, into longest dense stretches.
+
+    A stretch is dense if, from either end up to any point, it has a seed for every ``edit_cost``
+    positions without one. That holds for the seeds that a passage shares with its source, if they
+    have at most ``edit_cost`` words. Further seeds do no harm, so every passage is in a stretch.
+    """
+    stretches, rising, seeds = [], [], 0
+    for first, last in runs:
+        low = (edit_cost + 1) * seeds - first
+        high = low + edit_cost * (last - first)
+        seeds += last - first + 1
+        while rising:
+            number, earlier_low, earlier_high = rising[-1]
+            if earlier_low <= low:
+                if earlier_high > high:
+                    break
+                first, low = stretches[number][0], earlier_low
+                del stretches[number:]
+            rising.pop()
+        rising.append((len(stretches), low, high))
+        stretches.append((first, last))
+    return stretches
+
+
 def chain_anchors(anchors: Sequence[Anchor], max_gap: int) -> list[list[Anchor]]:
     """Divide anchors, sorted by their distinct positions, into chains that rise in both texts.
 
@@ -101,10 +129,11 @@ def align_chain(
             continue
         before = _common_prefix(text[x:anchor_x][::-1], source[y:anchor_y][::-1])
         after = _common_prefix(text[anchor_x:x_limit], source[anchor_y:y_limit])
-        blocks += _matching_blocks(text[x : anchor_x - before], source[y : anchor_y - before], x, y)
+        between = text[x : anchor_x - before], source[y : anchor_y - before]
+        blocks += _matching_blocks(*between, x, y, 1 if blocks else MARGIN_WORDS)
         blocks.append(Block(anchor_x - before, anchor_y - before, before + after))
         x, y = anchor_x + after, anchor_y + after
-    blocks += _matching_blocks(text[x:x_limit], source[y:y_limit], x, y)
+    blocks += _matching_blocks(text[x:x_limit], source[y:y_limit], x, y, MARGIN_WORDS)
     return [block for block in blocks if block.length]
 
 
@@ -119,8 +148,7 @@ def best_passages(blocks: Sequence[Block], edit_cost: int, max_drop: int) -> Ite
         last, edits, edits_at_peak = first, 0, 0
         for number in range(first + 1, len(blocks)):
             previous, block = blocks[number - 1 : number + 1]
-            steps = block.start - previous.start, block.source_start - previous.source_start
-            gap = max(steps) - previous.length
+            gap = _edits(previous, block)
             score, edits = score - edit_cost * gap, edits + gap
             if score < 0 or score <= peak - max_drop:
                 break
@@ -145,10 +173,28 @@ def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
     return size
 
 
-def _matching_blocks(one: np.ndarray, other: np.ndarray, x: int, y: int) -> list[Block]:
-    """Stretches without three consecutive words in common are not worth a search."""
+def _matching_blocks(one: np.ndarray, other: np.ndarray, x: int, y: int, least: int) -> list[Block]:
+    """The blocks of two stretches, if they have ``least`` consecutive words in common.
+
+    A word or two can match by chance, and are left out if the way through them takes more edits.
+    """
     one, other = one.tolist(), other.tolist()
-    if set(zip(one, one[1:], one[2:])).isdisjoint(zip(other, other[1:], other[2:])):
+    own, theirs = (zip(*(words[i:] for i in range(least))) for words in (one, other))
+    if set(own).isdisjoint(theirs):
         return []
     matches = SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()
-    return [Block(x + i, y + j, length) for i, j, length in matches if length > 1]
+    blocks = [Block(x, y, 0)]
+    for i, j, length in matches:
+        block = Block(x + i, y + j, length)
+        while 0 < blocks[-1].length < MARGIN_WORDS:
+            previous, short = blocks[-2:]
+            if _edits(previous, short) + _edits(short, block) <= _edits(previous, block):
+                break
+            blocks.pop()
+        blocks.append(block)
+    return blocks[1:-1]
+
+
+def _edits(previous: Block, block: Block) -> int:
+    steps = block.start - previous.start, block.source_start - previous.source_start
+    return max(steps) - previous.length

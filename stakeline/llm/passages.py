@@ -1,9 +1,9 @@
 """Substring deduplication: passages that repeat, exactly or nearly, an earlier document.
 
-1. Winnowing picks seeds among the k-mers of every text.
+1. Every k-mer of every text is a seed, and so short that no passage's edits can spoil them all.
 2. Each seed is anchored to its first occurrence in the corpus. A passage in a million documents so
    gives a million anchors for each of its seeds, not a million squared.
-3. The anchors from a document to each source are chained.
+3. Where a document's anchors are dense enough for a passage, those to each source are chained.
 4. The document is aligned with an excerpt of the source around each chain.
 5. Earlier documents that hold mere fragments of a passage can draw all its anchors to themselves.
    So windows whose seeds are all old, but which no source has whole, are matched among themselves.
@@ -18,13 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.llm import corpus
-from stakeline.llm.batches import Columns, binary_cells, map_batches, map_rows
-from stakeline.llm.chaining import align_chain, best_passages, chain_anchors
+from stakeline.llm.batches import Columns, binary_cells, cell_bytes, map_batches, map_rows
+from stakeline.llm.chaining import align_chain, best_passages, chain_anchors, dense_stretches
+from stakeline.llm.first_occurrences import Occurrences, map_anchors
 from stakeline.llm.tokens import WORD_PATTERN, RollingHash, covered, mix, split_words
 from stakeline.operators.joins import stack
 from stakeline.sources.scratch import materialize
@@ -32,6 +32,10 @@ from stakeline.sources.scratch import materialize
 # Texts are aligned as one hash of this type for each word, from which Spark can cut excerpts.
 CODE = np.dtype("<u4")
 
+# The seeds of about so much text are held in memory at once.
+BLOCK_BYTES = 4 << 20
+
+CHAIN = "struct<source_doc_id long, positions array<int>, source_positions array<int>>"
 PASSAGE_COLUMNS = (
     "start_word int, end_word int, source_doc_id long, source_start int, source_end int, edits int"
 )
@@ -41,25 +45,34 @@ PASSAGE_COLUMNS = (
 class PassageRules:
     """What counts as a repeated passage, and how it is searched for.
 
-    A passage has at least ``min_words`` words, and ``edit_cost`` matching words for every edit. A
-    seed is the least k-mer of ``seed_words`` words among ``seed_spacing`` consecutive ones. A chain
+    A passage has at least ``min_words`` words, and ``edit_cost`` matching words for every edit,
+    counted from either end up to any point. A seed is any ``seed_words`` consecutive words. A chain
     steps at most ``reach`` words from seed to seed, and is aligned that far beyond its ends.
     """
 
     min_words: int = 50
     edit_cost: int = 4
-    seed_words: int = 6
-    seed_spacing: int = 18
+    seed_words: int = 4
     reach: int = 96
 
     def __post_init__(self) -> None:
-        if self.min_seed_span < 1 or self.reach < self.min_words:
-            raise ValueError("min_words must hold two seeds, and be within reach")
+        if self.min_seeds < 2 or self.reach < self.min_words:
+            raise ValueError("min_words must hold two seeds despite edits, and be within reach")
+
+    @property
+    def max_edits(self) -> int:
+        """How many words of the shortest passage can be replaced."""
+        return self.min_words // (self.edit_cost + 1)
 
     @property
     def min_seed_span(self) -> int:
-        """How far apart the first and the last seed of an exact repeat are, at the least."""
-        return self.min_words - self.seed_words - 2 * (self.seed_spacing - 1)
+        """How far apart the first and the last seed of a passage are, at the least."""
+        return self.min_words - self.seed_words
+
+    @property
+    def min_seeds(self) -> int:
+        """How many seeds of the shortest passage survive ``max_edits``, at the least."""
+        return self.min_seed_span + 1 - self.max_edits * self.seed_words
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> DataFrame:
@@ -69,8 +82,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     from ``start_word`` up to ``end_word`` of ``doc_id`` become those from ``source_start`` up to
     ``source_end`` of ``source_doc_id`` by at most ``edits`` insertions, deletions and replacements.
     Passages of one document can overlap. They cover every exact repeat of ``min_words`` words,
-    except perhaps in text that repeats itself every few words; a near repeat is found if two of its
-    seeds survive far enough apart. Repeats within a single document are not reported.
+    except perhaps in text that repeats itself every few words; a near repeat is aligned with the
+    first holder of each of its seeds. Repeats within a single document are not reported.
 
     Null, empty and short texts have no passages, and texts of any length are searched whole. Rows
     without an id are left out, and rows that repeat an id have their passages pooled. Other columns
@@ -78,8 +91,10 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     """
     rules = rules or PassageRules()
     texts = corpus.identified_texts(docs)
-    chained = _chain(_link_to_first(_seeds(texts, rules), "seeds"), rules)
-    aligned = materialize(_align(chained, _word_codes(texts), rules), "alignments")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    codes = _word_codes(texts)
+    chained = materialize(_chain(codes, size // BLOCK_BYTES + 1, rules), "chains")
+    aligned = materialize(_align(chained, codes, rules), "alignments")
     passages, windows = (aligned.select("doc_id", F.inline(name)) for name in aligned.columns[1:])
     return passages.unionByName(_match_windows(windows, rules)).distinct()
 
@@ -107,36 +122,6 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return result.withColumn("text", F.col("text").cast("string"))
 
 
-def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    k, spacing = rules.seed_words, rules.seed_spacing
-
-    def winnow(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"], lower=True)
-        remaining, positions = words.remaining(), words.positions()
-        kmers = RollingHash(words.hashes()).runs(
-            np.arange(len(remaining)), np.minimum(remaining, k)
-        )
-
-        # A k-mer is the least of some window if it equals the greatest minimum around it.
-        padding = np.zeros(spacing, np.uint64)
-        minima = sliding_window_view(np.append(kmers, padding), len(kmers))[:spacing].min(axis=0)
-        minima[(remaining < k + spacing - 1) | (remaining + positions < rules.min_words)] = 0
-        around = sliding_window_view(np.append(padding, minima), len(kmers))[1:].max(axis=0)
-        chosen = np.flatnonzero(kmers == around)
-
-        # In periodic text many k-mers tie. The outermost of each stretch of that length will do.
-        stretch = kmers[chosen] + (chosen - positions[chosen] % spacing).astype(np.uint64)
-        inner = (stretch[1:-1] == stretch[:-2]) & (stretch[1:-1] == stretch[2:])
-        chosen = np.delete(chosen, np.flatnonzero(inner) + 1)
-        return {
-            "doc_id": batch["doc_id"].take(words.owners[chosen]),
-            "position": positions[chosen],
-            "hash": kmers[chosen].view(np.int64),
-        }
-
-    return materialize(map_batches(texts, winnow, "doc_id long, position int, hash long"), "seeds")
-
-
 def _link_to_first(occurrences: DataFrame, label: str) -> DataFrame:
     """All but the first occurrence of each ``hash`` that two documents have, with that first one.
 
@@ -154,46 +139,55 @@ def _link_to_first(occurrences: DataFrame, label: str) -> DataFrame:
     return linked.where(in_other_document | (F.col("position") != F.col("source_position")))
 
 
-def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
+def _chain(codes: DataFrame, blocks: int, rules: PassageRules) -> DataFrame:
     """For each document, the ``chains`` worth aligning and the first and last seed of its ``runs``.
 
-    All seeds of an exact repeat are old, so it lies around a run: anchors, to whichever source,
-    that follow each other as closely as seeds must. A chain is worth aligning if it is long enough
-    by itself, or touches a run that is.
+    The seeds that a passage shares with its source are old, so it lies in a stretch that is dense
+    with anchors, to whichever source. Every chain there is worth aligning, even of one anchor. An
+    exact repeat lies in a run, where every seed is old.
     """
 
-    def chain_document(
-        doc_id: int, positions: list[int], sources: list[int], source_positions: list[int]
-    ) -> Iterator[tuple]:
-        by_source, runs = defaultdict(dict), []
-        for position, source, source_position in zip(positions, sources, source_positions):
-            if source != doc_id:
-                by_source[source].setdefault(position, source_position)
-            if not runs or position - runs[-1][-1] > rules.seed_spacing:
-                runs.append([])
-            runs[-1].append(position)
-        runs = [run for run in runs if run[-1] - run[0] >= rules.min_seed_span]
-        in_runs = {position for run in runs for position in run}
-
-        chains = []
-        for source, pairs in by_source.items():
-            for chain in chain_anchors(list(pairs.items()), rules.reach):
-                own, theirs = zip(*chain)
-                if own[-1] - own[0] >= rules.min_seed_span or not in_runs.isdisjoint(own):
-                    chains.append((source, own, theirs))
-        if chains or runs:
-            yield doc_id, chains, [(run[0], run[-1]) for run in runs]
-
-    anchor = F.struct("position", "source_doc_id", "source_position")
-    per_document = (
-        anchors.groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
-        .where(F.size("anchors") > 1)
-        .select("doc_id", "anchors.position", "anchors.source_doc_id", "anchors.source_position")
-    )
-    chain = "struct<source_doc_id long, positions array<int>, source_positions array<int>>"
-    columns = f"doc_id long, chains array<{chain}>, runs array<array<int>>"
-    return materialize(map_rows(per_document, chain_document, columns), "chains")
+    def seeds_of(block: pa.Table) -> Occurrences:
+        data, bounds = cell_bytes(block["codes"])
+        words, bounds = data.view(CODE), bounds // CODE.itemsize
+        rows = np.repeat(np.arange(len(block)), np.diff(bounds))
+        starts = np.flatnonzero(np.arange(len(words)) + rules.seed_words <= bounds[1:][rows])
+        rows, hashes = rows[starts], RollingHash(mix(words)).runs(starts, rules.seed_words)
+        return Occurrences(rows, starts - bounds[rows], hashes)
+
+    def chain_document(doc_id: int, anchors: np.ndarray) -> Iterator[tuple]:
+        positions, span = anchors[0], rules.min_seed_span
+        ends = np.flatnonzero(np.diff(positions) > 1)
+        firsts, lasts = positions[np.append(0, ends + 1)], positions[np.append(ends, -1)]
+        runs = list(zip(firsts.tolist(), lasts.tolist()))
+        dense = [(a, b + 1) for a, b in dense_stretches(runs, rules.edit_cost) if b - a >= span]
+        if dense:
+            is_dense = covered(*np.searchsorted(positions, dense).T, len(positions))
+            chains = _chains_of(doc_id, anchors[:, is_dense], rules)
+            yield doc_id, chains, [(first, last) for first, last in runs if last - first >= span]
+
+    columns = f"doc_id long, chains array<{CHAIN}>, runs array<array<int>>"
+    return map_anchors(codes, blocks, seeds_of, chain_document, columns)
+
+
+def _chains_of(doc_id: int, anchors: np.ndarray, rules: PassageRules) -> list[tuple]:
+    # An anchor grows into its whole exact block, so the block's ends and a few steps will do.
+    step = max(rules.reach // 4, 1)
+    follows = (np.diff(anchors).T == (1, 0, 1)).all(axis=1)
+    is_inner = np.append(False, follows) & np.append(follows, False) & (anchors[0] % step > 0)
+
+    by_source, seen = defaultdict(dict), set()
+    for position, source, source_position in anchors[:, ~is_inner].T.tolist():
+        # In periodic text many anchors lead to one place. The first of each step will do.
+        lead = position // step, source, source_position
+        if source != doc_id and lead not in seen:
+            seen.add(lead)
+            by_source[source].setdefault(position, source_position)
+    return [
+        (source, *zip(*chain))
+        for source, pairs in by_source.items()
+        for chain in chain_anchors(list(pairs.items()), rules.reach)
+    ]
 
 
 def _word_codes(texts: DataFrame) -> DataFrame:
@@ -286,11 +280,11 @@ def _open_windows(
     passages: list[tuple],
     rules: PassageRules,
 ) -> list[tuple]:
-    """The unexplained windows around the runs, and whether a passage covers each all the same."""
-    size, slack = rules.min_words, rules.seed_spacing - 1
+    """The unexplained windows within the runs, and whether a passage covers each all the same."""
+    size = rules.min_words
     is_open, is_covered = np.zeros((2, len(text)), bool)
     for first, last in runs:
-        is_open[max(first - slack, 0) : max(last + rules.seed_words + slack - size + 1, 0)] = True
+        is_open[first : max(last - rules.min_seed_span + 1, 0)] = True
     starts = np.flatnonzero(is_open & ~explained)
     starts = starts[starts + size <= len(text)]
     if not len(starts):

@@ -24,6 +24,11 @@ def table(spark, texts):
     return documents(spark, [(i, " ".join(words)) for i, words in enumerate(texts)])
 
 
+def replaced(words, places):
+    """The words with edits that are made up for the test."""
+    return [f"other{word}" if place in places else word for place, word in enumerate(words)]
+
+
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for i, word in enumerate(one, 1):
@@ -79,6 +84,35 @@ def test_every_exact_repeat_is_covered_and_every_passage_is_true(spark):
     assert len(repeated) > 3000 and repeated <= reported
 
 
+def test_near_repeats_are_found_whole_up_to_the_highest_edit_rate(spark):
+    rng, cases = random.Random(2), []
+    for size in range(50, 101, 10):
+        for percent in range(3, 11):
+            edits = round(size * percent / 100)
+            cases.append((size, [size * (i + 1) // (edits + 1) for i in range(edits)]))
+            cases.append((size, rng.sample(range(4, size - 4, 5), edits)))
+    cases += [(54, range(4, 50, 5)), (99, range(4, 95, 5)), (50, [8, 10, 20, 23, 39, 41])]
+
+    texts, expected = [], []
+    for seed, (size, places) in enumerate(cases):
+        passage = prose(seed, size)
+        texts.append(prose(seed + 1000, 20) + passage + prose(seed + 2000, 20))
+        texts.append(prose(seed + 3000, 30) + replaced(passage, places) + prose(seed + 4000, 9))
+        expected.append((2 * seed + 1, 30, 30 + size, 2 * seed, 20, 20 + size, len(places)))
+    assert in_order(find_repeated_passages(table(spark, texts))) == in_order(expected)
+
+
+def test_dense_insertions_and_deletions_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("stakeline.llm.passages.BLOCK_BYTES", 500)
+    texts, expected = [], []
+    for seed in range(20):
+        long = prose(seed, 64)
+        short = [word for place, word in enumerate(long) if place % 5 != 4]
+        texts += [long, short] if seed % 2 else [short, long]
+        expected.append((2 * seed + 1, 0, len(texts[-1]), 2 * seed, 0, len(texts[-2]), 12))
+    assert in_order(find_repeated_passages(table(spark, texts))) == in_order(expected)
+
+
 def test_fragments_in_earlier_documents_do_not_hide_a_repeat(spark):
     passage = prose(1, 50)
     fragments = [
