@@ -137,6 +137,29 @@ def align_chain(
     return [block for block in blocks if block.length]
 
 
+def best_local_chain(text: np.ndarray, source: np.ndarray, edit_cost: int) -> list[Anchor]:
+    """The matching words of the best local alignment of two short texts (Smith and Waterman)."""
+    gains = np.where(text[:, None] == source, 1, -edit_cost)
+    scores = np.zeros((len(text) + 1, len(source) + 1), np.int64)
+    slope = edit_cost * np.arange(len(source))
+    for gain, above, row in zip(gains, scores, scores[1:]):
+        best = np.maximum(np.maximum(above[:-1] + gain, above[1:] - edit_cost), 0)
+        row[1:] = np.maximum.accumulate(best + slope) - slope
+
+    chain = []
+    x, y = divmod(int(scores.argmax()), len(source) + 1)
+    while score := scores[x, y]:
+        if score == scores[x - 1, y - 1] + gains[x - 1, y - 1]:
+            x, y = x - 1, y - 1
+            if gains[x, y] > 0:
+                chain.append((x, y))
+        elif score == scores[x - 1, y] - edit_cost:
+            x -= 1
+        else:
+            y -= 1
+    return chain[::-1]
+
+
 def best_passages(blocks: Sequence[Block], edit_cost: int, max_drop: int) -> Iterator[Passage]:
     """The best-scoring stretches of an alignment, where a matching word earns 1.
 

@@ -4,9 +4,12 @@
 2. Each seed is anchored to its first occurrence in the corpus. A passage in a million documents so
    gives a million anchors for each of its seeds, not a million squared.
 3. Where a document's anchors are dense enough for a passage, those to each source are chained.
-4. The document is aligned with an excerpt of the source around each chain.
+4. The document is aligned with an excerpt of the source around each chain, and word by word
+   where they share seeds densely that the chain leaves uncovered.
 5. Earlier documents that hold mere fragments of a passage can draw all its anchors to themselves.
    So windows whose seeds are all old, but which no source has whole, are matched among themselves.
+6. For near repeats, old seeds that no one passage covers are paired a passage's length apart, which
+   no fragment spans. The pairs are anchored, chained and aligned as the seeds were.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +27,31 @@ from pyspark.sql import functions as F
 
 from stakeline.llm import corpus
 from stakeline.llm.batches import Columns, binary_cells, cell_bytes, map_batches, map_rows
-from stakeline.llm.chaining import align_chain, best_passages, chain_anchors, dense_stretches
+from stakeline.llm.chaining import (
+    Anchor,
+    align_chain,
+    best_local_chain,
+    best_passages,
+    chain_anchors,
+    dense_stretches,
+)
 from stakeline.llm.first_occurrences import Occurrences, map_anchors
-from stakeline.llm.tokens import WORD_PATTERN, RollingHash, covered, mix, split_words
+from stakeline.llm.tokens import WORD_PATTERN, RollingHash, bounds_of, covered, mix, split_words
 from stakeline.operators.joins import stack
 from stakeline.sources.scratch import materialize
 
 # Texts are aligned as one hash of this type for each word, from which Spark can cut excerpts.
 CODE = np.dtype("<u4")
 
-# The seeds of about so much text are held in memory at once.
+# A seed is paired with ``count`` of the seeds that follow it, from the ``skip``-th on.
+OPEN_SEED = np.dtype([("hash", "<u8"), ("position", "<i4"), ("skip", "<i4"), ("count", "<i4")])
+
+# The seeds of about so much text, or about so many pairs of seeds, are held in memory at once.
 BLOCK_BYTES = 4 << 20
+BLOCK_PAIRS = 1 << 19
 
 CHAIN = "struct<source_doc_id long, positions array<int>, source_positions array<int>>"
+CHAINED_COLUMNS = f"doc_id long, chains array<{CHAIN}>, runs array<array<int>>"
 PASSAGE_COLUMNS = (
     "start_word int, end_word int, source_doc_id long, source_start int, source_end int, edits int"
 )
@@ -83,7 +99,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     ``source_end`` of ``source_doc_id`` by at most ``edits`` insertions, deletions and replacements.
     Passages of one document can overlap. They cover every exact repeat of ``min_words`` words,
     except perhaps in text that repeats itself every few words; a near repeat is aligned with the
-    first holder of each of its seeds. Repeats within a single document are not reported.
+    first holder of each of its seeds and, where that gives no passage, of each distant pair of
+    them. Repeats within a single document are not reported.
 
     Null, empty and short texts have no passages, and texts of any length are searched whole. Rows
     without an id are left out, and rows that repeat an id have their passages pooled. Other columns
@@ -95,8 +112,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     codes = _word_codes(texts)
     chained = materialize(_chain(codes, size // BLOCK_BYTES + 1, rules), "chains")
     aligned = materialize(_align(chained, codes, rules), "alignments")
-    passages, windows = (aligned.select("doc_id", F.inline(name)) for name in aligned.columns[1:])
-    return passages.unionByName(_match_windows(windows, rules)).distinct()
+    passages, windows = (aligned.select("doc_id", F.inline(name)) for name in aligned.columns[1:3])
+    known = passages.unionByName(_match_windows(windows, rules))
+    return _add_passages(known, _match_pairs(aligned, rules)).distinct()
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -144,7 +162,8 @@ def _chain(codes: DataFrame, blocks: int, rules: PassageRules) -> DataFrame:
 
     The seeds that a passage shares with its source are old, so it lies in a stretch that is dense
     with anchors, to whichever source. Every chain there is worth aligning, even of one anchor. An
-    exact repeat lies in a run, where every seed is old.
+    exact repeat lies in a run, where every seed is old. Runs are kept in somewhat shorter stretches
+    too, since a source lacks the words that its repeat has inserted.
     """
 
     def seeds_of(block: pa.Table) -> Occurrences:
@@ -156,18 +175,32 @@ def _chain(codes: DataFrame, blocks: int, rules: PassageRules) -> DataFrame:
         return Occurrences(rows, starts - bounds[rows], hashes)
 
     def chain_document(doc_id: int, anchors: np.ndarray) -> Iterator[tuple]:
-        positions, span = anchors[0], rules.min_seed_span
-        ends = np.flatnonzero(np.diff(positions) > 1)
-        firsts, lasts = positions[np.append(0, ends + 1)], positions[np.append(ends, -1)]
-        runs = list(zip(firsts.tolist(), lasts.tolist()))
-        dense = [(a, b + 1) for a, b in dense_stretches(runs, rules.edit_cost) if b - a >= span]
-        if dense:
-            is_dense = covered(*np.searchsorted(positions, dense).T, len(positions))
-            chains = _chains_of(doc_id, anchors[:, is_dense], rules)
-            yield doc_id, chains, [(first, last) for first, last in runs if last - first >= span]
+        positions = anchors[0]
+        runs = _runs_of(positions)
+        dense = _long_stretches(runs, rules)
+        if len(dense):
+            is_long = dense[:, 1] - dense[:, 0] >= rules.min_seed_span
+            chains = _chains_of(doc_id, anchors[:, _within(positions, dense[is_long])], rules)
+            yield doc_id, chains, list(compress(runs, _within(np.array(runs)[:, 0], dense)))
+
+    return map_anchors(codes, blocks, seeds_of, chain_document, CHAINED_COLUMNS)
+
+
+def _runs_of(positions: np.ndarray) -> list[tuple[int, int]]:
+    """The first and the last of each run of consecutive positions."""
+    is_edge = np.ones(len(positions) + 1, bool)
+    is_edge[1:-1] = np.diff(positions) > 1
+    return list(zip(positions[is_edge[:-1]].tolist(), positions[is_edge[1:]].tolist()))
+
+
+def _long_stretches(runs: list, rules: PassageRules) -> np.ndarray:
+    """The first and last seed of each dense stretch that can hold a passage or its source."""
+    stretches = np.array(dense_stretches(runs, rules.edit_cost), np.int64).reshape(-1, 2)
+    return stretches[stretches[:, 1] - stretches[:, 0] >= rules.min_seed_span - rules.max_edits]
 
-    columns = f"doc_id long, chains array<{CHAIN}>, runs array<array<int>>"
-    return map_anchors(codes, blocks, seeds_of, chain_document, columns)
+
+def _within(positions: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    return covered(*np.searchsorted(positions, stretches + (0, 1)).T, len(positions))
 
 
 def _chains_of(doc_id: int, anchors: np.ndarray, rules: PassageRules) -> list[tuple]:
@@ -200,7 +233,10 @@ def _word_codes(texts: DataFrame) -> DataFrame:
 
 
 def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each document, its ``passages`` and the ``windows`` that are still to be matched."""
+    """For each document, its ``passages``, and the ``windows`` and ``seeds`` still to be matched.
+
+    A document with such seeds keeps its ``codes``, so that the corpus need not be read again.
+    """
     offset = F.greatest(F.array_min("source_positions") - rules.reach, F.lit(0))
     length = F.array_max("source_positions") + rules.reach - offset
     excerpt = F.substring("codes", offset * CODE.itemsize + 1, length * CODE.itemsize)
@@ -232,11 +268,15 @@ def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFra
     ) -> Iterator[tuple]:
         text = np.frombuffer(codes, CODE)
         passages, explained = _passages_of(text, chains, rules)
-        yield doc_id, passages, _open_windows(text, runs, explained, passages, rules)
+        windows = _open_windows(text, runs, explained, passages, rules)
+        seeds = _open_seeds(text, runs, passages, rules)
+        n_pairs = int(seeds["count"].sum())
+        yield doc_id, passages, windows, n_pairs, seeds.tobytes(), codes if n_pairs else None
 
     columns = (
         f"doc_id long, passages array<struct<{PASSAGE_COLUMNS}>>, "
-        "windows array<struct<position int, hash long, is_covered boolean>>"
+        "windows array<struct<position int, hash long, is_covered boolean>>, "
+        "n_pairs long, seeds binary, codes binary"
     )
     return map_rows(documents, align_document, columns)
 
@@ -254,13 +294,16 @@ def _passages_of(
             continue
         offset, source = chain["offset"], chain["source_doc_id"]
         anchors = [(x, y - offset) for x, y in zip(chain["positions"], chain["source_positions"])]
-        blocks = align_chain(text, np.frombuffer(chain["excerpt"], CODE), anchors, rules.reach)
-        for start, _, length in blocks:
-            explained[start : start + max(length - rules.min_words + 1, 0)] = True
-        for start, end, *theirs, edits in best_passages(blocks, rules.edit_cost, rules.min_words):
-            if end - start >= rules.min_words:
-                found.append((start, end, source, *(y + offset for y in theirs), edits))
-                covered_to[start:end] = np.maximum(covered_to[start:end], end)
+        excerpt = np.frombuffer(chain["excerpt"], CODE)
+        for path in _paths(text, excerpt, anchors, covered_to, rules):
+            blocks = align_chain(text, excerpt, path, rules.reach)
+            for start, _, length in blocks:
+                explained[start : start + max(length - rules.min_words + 1, 0)] = True
+            best = best_passages(blocks, rules.edit_cost, rules.min_words)
+            for start, end, *theirs, edits in best:
+                if end - start >= rules.min_words:
+                    found.append((start, end, source, *(y + offset for y in theirs), edits))
+                    covered_to[start:end] = np.maximum(covered_to[start:end], end)
 
     passages = []
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])):
@@ -269,6 +312,52 @@ def _passages_of(
     return passages, explained
 
 
+def _paths(
+    text: np.ndarray,
+    excerpt: np.ndarray,
+    chain: list[Anchor],
+    covered_to: np.ndarray,
+    rules: PassageRules,
+) -> Iterator[list[Anchor]]:
+    """The anchors to align through, if the excerpt has enough of the text's seeds for a passage.
+
+    The chain comes first. Where the source repeats a seed, it can lead to the wrong occurrence, so
+    what ``covered_to`` shows to be still uncovered by then is searched word by word, in pieces.
+    For such a source, that search precedes the chain if each stretch fits in one piece.
+    """
+    k, reach, slack = rules.seed_words, rules.reach, rules.min_words - 1
+    offset = max(chain[0][0] - reach, 0)
+    sides = text[offset : chain[-1][0] + reach].tolist(), excerpt.tolist()
+    own, theirs = (zip(*(words[i:] for i in range(k))) for words in sides)
+    seeds = set(theirs)
+    shared = offset + np.flatnonzero(np.fromiter(map(seeds.__contains__, own), bool))
+    dense = dense_stretches(_runs_of(shared), rules.edit_cost)
+    dense = [(first, last + k) for first, last in dense if last - first >= rules.min_seed_span]
+    if not dense:
+        return
+    is_repetitive = len(seeds) < len(excerpt) - k + 1
+    chain_first = not is_repetitive or any(end - start > reach for start, end in dense)
+    if chain_first:
+        yield chain
+
+    xs, ys = np.transpose(chain)
+    for start, end in dense:
+        for piece in range(start, end, reach):
+            left = piece + np.flatnonzero(covered_to[piece : min(piece + reach, end)] == 0)
+            while len(left):
+                x, x_end = max(int(left[0]) - slack, start), min(left[-1] + 1 + slack, end)
+                near = ys[slice(*np.searchsorted(xs, (x - reach, x_end + reach)))]
+                y = max(int(near[0]) - reach, 0)
+                pieces = text[x:x_end], excerpt[y : near[-1] + reach]
+                if path := best_local_chain(*pieces, rules.edit_cost):
+                    yield [(x + i, y + j) for i, j in path]
+                if not covered_to[left].any():
+                    break
+                left = left[covered_to[left] == 0]
+    if not chain_first and not all(covered_to[start:end].all() for start, end in dense):
+        yield chain
+
+
 def _longest_first(chain: dict) -> tuple:
     return -len(chain["positions"]), chain["positions"][0], chain["source_doc_id"]
 
@@ -318,3 +407,77 @@ def _match_windows(windows: DataFrame, rules: PassageRules) -> DataFrame:
         )
         .drop("shift", "stretch")
     )
+
+
+def _open_seeds(
+    text: np.ndarray, runs: list[list[int]], passages: list[tuple], rules: PassageRules
+) -> np.ndarray:
+    """The old seeds that make pairs within one dense stretch, but not within one passage.
+
+    Insertions and deletions change the distance of two seeds, so it may be off by ``max_edits``.
+    """
+    if not runs:
+        return np.zeros(0, OPEN_SEED)
+    positions = np.arange(len(text) - rules.seed_words + 1)
+    positions = positions[_within(positions, np.array(runs))]
+    nearest = positions + max(rules.min_seed_span - rules.max_edits, 1)
+    for start, end, *_ in passages:
+        inside = slice(*np.searchsorted(positions, (start, end)))
+        nearest[inside] = np.maximum(nearest[inside], end - rules.seed_words + 1)
+    lasts = _long_stretches(runs, rules)[:, 1]
+    farthest = np.minimum(
+        positions + rules.min_seed_span + rules.max_edits, lasts[np.searchsorted(lasts, positions)]
+    )
+    heads = np.flatnonzero(nearest <= farthest)
+    if not len(heads):
+        return np.zeros(0, OPEN_SEED)
+
+    starts, ends = np.searchsorted(positions, (nearest[heads], farthest[heads] + 1))
+    is_open = covered(starts, ends, len(positions))
+    is_open[heads] = True
+    numbers, seeds = bounds_of(is_open), np.zeros(is_open.sum(), OPEN_SEED)
+    seeds["position"] = positions[is_open]
+    seeds["hash"] = RollingHash(mix(text)).runs(seeds["position"], rules.seed_words)
+    seeds["skip"][numbers[heads]] = numbers[starts] - numbers[heads]
+    seeds["count"][numbers[heads]] = ends - starts
+    return seeds
+
+
+def _match_pairs(aligned: DataFrame, rules: PassageRules) -> DataFrame:
+    """Passages from aligning each document with the first holders of its pairs of open seeds."""
+
+    def pairs_of(block: pa.Table) -> Occurrences:
+        data, bounds = cell_bytes(block["seeds"])
+        seeds = data.view(OPEN_SEED)
+        rows = np.repeat(np.arange(len(block)), np.diff(bounds) // OPEN_SEED.itemsize)
+        heads = np.repeat(np.arange(len(seeds)), seeds["count"])
+        ranks = np.arange(len(heads)) - bounds_of(seeds["count"])[heads]
+        tails = heads + seeds["skip"][heads] + ranks
+        hashes = mix(seeds["hash"])[heads] ^ seeds["hash"][tails]
+        return Occurrences(rows[heads], seeds["position"][heads], hashes)
+
+    def chain_document(doc_id: int, anchors: np.ndarray) -> Iterator[tuple]:
+        is_new = np.append(True, np.diff(anchors).any(axis=0))
+        if chains := _chains_of(doc_id, anchors[:, is_new], rules):
+            yield doc_id, chains, []
+
+    paired = aligned.where(F.col("n_pairs") > 0)
+    blocks = (paired.agg(F.sum("n_pairs")).first()[0] or 0) // BLOCK_PAIRS + 1
+    seeds, codes = (paired.select("doc_id", name).distinct() for name in ("seeds", "codes"))
+    chained = map_anchors(seeds, blocks, pairs_of, chain_document, CHAINED_COLUMNS)
+    realigned = _align(materialize(chained, "pair_chains"), codes, rules)
+    return realigned.select("doc_id", F.inline("passages"))
+
+
+def _add_passages(known: DataFrame, added: DataFrame) -> DataFrame:
+    """Both sets of passages, less those that lie within one of the other set."""
+    is_added, end = F.col("is_added"), F.col("end_word")
+    before = Window.partitionBy("doc_id").orderBy("start_word", end.desc(), is_added)
+    known_end, added_end = (F.max(F.when(side, end)).over(before) for side in (~is_added, is_added))
+    return (
+        known.withColumn("is_added", F.lit(False))
+        .unionByName(added.withColumn("is_added", F.lit(True)))
+        .withColumn("other_end", F.when(is_added, known_end).otherwise(added_end))
+        .where(F.isnull("other_end") | (F.col("other_end") < end))
+        .drop("is_added", "other_end")
+    )

@@ -125,6 +125,42 @@ def test_fragments_in_earlier_documents_do_not_hide_a_repeat(spark):
     ]
 
 
+def test_fragments_in_earlier_documents_do_not_hide_a_near_repeat(spark):
+    a, b, c, d = prose(1, 50), prose(2, 54), prose(3, 47), prose(4, 400)
+    cases = [
+        (a, [a[:40], a[10:]], replaced(a, [25]), 1),
+        (b, [b[:49], b[5:]] * 20, replaced(b, range(4, 50, 5)), 10),
+        (c, [c[:40], c[7:]], [*c[:20], "three", "more", "words", *c[20:]], 3),
+        (d, [d[i : i + 20] for i in range(0, 400, 10)], replaced(d, range(9, 395, 12)), 33),
+    ]
+    texts, expected = [], []
+    for passage, fragments, copy, edits in cases:
+        for words in [*fragments, passage, copy]:
+            texts.append(prose(len(texts) + 100, 30) + words + prose(len(texts) + 1000, 30))
+        last = len(texts) - 1
+        expected.append((last, 30, 30 + len(copy), last - 1, 30, 30 + len(passage), edits))
+    assert in_order(find_repeated_passages(table(spark, texts))) == in_order(expected)
+
+
+def test_a_near_repeat_is_found_where_its_source_joins_two_passages(spark):
+    words = prose(1, 140)
+    texts = [words[:75], words[65:], words, replaced(words[40:100], [30])]
+    assert in_order(find_repeated_passages(table(spark, texts))) == [
+        (2, 0, 75, 0, 0, 75, 0),
+        (2, 65, 140, 1, 0, 75, 0),
+        (3, 0, 60, 2, 40, 100, 1),
+    ]
+
+
+def test_earlier_occurrences_within_the_source_do_not_hide_a_near_repeat(spark):
+    texts = []
+    for seed in range(20):
+        stutter = [word for word in prose(seed, 8) for _ in range(17)]
+        texts += [stutter, replaced(stutter[seed : seed + 50], [8, 16, 25, 33, 41])]
+    found = find_repeated_passages(table(spark, texts)).drop("source_start", "source_end")
+    assert in_order(found) == in_order((i + 1, 0, 50, i, 5) for i in range(0, 40, 2))
+
+
 def test_edited_copies_of_a_common_passage_each_point_to_the_original(spark):
     passage = prose(0, 200)
     texts = [passage]
