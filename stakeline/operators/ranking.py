@@ -37,18 +37,28 @@ def rank_and_total(
     side. ``order`` must have no ties, and ``rows`` may be read more than once. ``sized_by`` is a
     table that is cheaper to count, and has at least as many rows in each group.
     """
+    ordinary, crowded = split_crowded(rows, group, max_rows_per_window, sized_by)
+    ranked = rank_in_windows(ordinary, group, order, weight)
+    if crowded is None:
+        return ranked
+    return ranked.unionByName(rank_in_slices(crowded, group, order, weight))
+
+
+def split_crowded(
+    rows: DataFrame, group: Sequence[str], max_rows: int, sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``max_rows``, and those of the others, if any."""
     sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
-    crowded = materialize(sizes.where(F.col("count") > max_rows_per_window), "crowded_groups")
+    crowded = materialize(sizes.where(F.col("count") > max_rows), "crowded_groups")
     if crowded.isEmpty():
-        return _rank_in_windows(rows, group, order, weight)
-    ordinary = _rank_in_windows(lookup(rows, crowded, group, "left_anti"), group, order, weight)
-    sliced = _rank_in_slices(lookup(rows, crowded, group, "left_semi"), group, order, weight)
-    return ordinary.unionByName(sliced)
+        return rows, None
+    return lookup(rows, crowded, group, "left_anti"), lookup(rows, crowded, group, "left_semi")
 
 
-def _rank_in_windows(
+def rank_in_windows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], weight: str
 ) -> DataFrame:
+    """:func:`rank_and_total` for groups that are known to fit one task each."""
     ordered = Window.partitionBy(*group).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
@@ -56,12 +66,13 @@ def _rank_in_windows(
     )
 
 
-def _rank_in_slices(
+def rank_in_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], weight: str
 ) -> DataFrame:
-    """A rank is the position in a slice plus the sizes of the group's earlier slices.
+    """:func:`rank_and_total` for groups of any size, whose columns are not null.
 
-    The slices are written out because Spark samples new range bounds for every evaluation.
+    A rank is the position in a slice plus the sizes of the group's earlier slices. The slices are
+    written out because Spark samples new range bounds for every evaluation.
     """
     sliced = materialize(
         rows.repartitionByRange(*group, *order)
