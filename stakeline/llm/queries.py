@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.llm import url_filters
 from stakeline.llm.corpus import read_table
 from stakeline.llm.cross_entropy import cross_entropy_difference
 from stakeline.llm.decontamination import find_contamination
@@ -18,9 +19,20 @@ from stakeline.llm.passages import find_repeated_passages
 from stakeline.llm.quality_classifier import CLEAN, fit_quality_model, grade_labels, score_quality
 from stakeline.llm.repetition import apply_repetition_rules
 from stakeline.llm.token_counts import count_tokens, read_rank_vocabulary
+from stakeline.llm.url_filters import ALLOW, BLOCK
+from stakeline.operators.joins import lookup
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+SITE_VERDICTS = {
+    "net/": BLOCK,
+    "example.net/en/": ALLOW,
+    "example.com/de/": BLOCK,
+    "org/fr/": ALLOW,
+}
+# A page's path has the id of the document that it shows.
+DOC_ID_IN_PATH = r"/([0-9]+)"
+
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component among the texts that share 80 percent of their 4-word shingles."""
@@ -78,3 +90,19 @@ def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text without the multi-line chunks that occur earlier in the corpus."""
     return remove_repeated_chunks(read_table(spark, sf_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed: by a site rule, or else by rules mined from labelled pages.
+
+    A page is labelled by its site rule or, without one, by the grade of the document it shows.
+    """
+    pages = read_table(spark, sf_dir, "pages")
+    by_site = url_filters.site_rules(spark, SITE_VERDICTS)
+    shown = F.regexp_extract("path", DOC_ID_IN_PATH, 1).try_cast("long")
+    ruled = url_filters.apply_site_rules(pages, by_site).withColumn("doc_id", shown)
+    grades = grade_labels(read_table(spark, sf_dir, "labels"))
+    unwanted = F.coalesce(F.col("verdict") == BLOCK, F.col("grade") != CLEAN)
+    graded = lookup(ruled, grades, "doc_id", scatter_by="page_id")
+    learned = url_filters.learn_url_rules(graded.withColumn("unwanted", unwanted))
+    return url_filters.judge_urls(pages, by_site, learned).drop("url")

@@ -1,5 +1,7 @@
 """The ready-made queries against SQL, and on tables with nothing or next to nothing in them."""
 
+from urllib.parse import urlsplit
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +71,17 @@ def test_an_empty_table_gives_an_empty_result(spark, empty_corpus, query):
 def test_null_and_undecodable_texts_each_get_their_row(spark, broken_corpus, query):
     ids = sorted(row.doc_id for row in query(spark, broken_corpus).collect())
     assert ids == ([] if query is queries.repeated_passages else [1, 2, 3])
+
+
+def test_every_sample_page_gets_its_site_rule_or_a_learned_verdict(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    urls = dict(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect())
+    verdicts = queries.url_verdicts(spark, folder).collect()
+    assert sorted(row.page_id for row in verdicts) == sorted(urls)
+    for row in verdicts:
+        assert (row.host, row.path) == urlsplit(urls[row.page_id])[1:3]
+        fitting = [rule for rule in queries.SITE_VERDICTS if f".{rule}" in f".{row.host}{row.path}"]
+        assert row.rule == max(fitting, key=len, default=None)
+        learned = "block" if row.antecedent else "allow"
+        assert row.verdict == queries.SITE_VERDICTS.get(row.rule, learned)
+    assert ["host:com", "path:de"] in [row.antecedent for row in verdicts]
