@@ -2,7 +2,8 @@
 
 Each returns raw rows under a declared schema; typing and cleaning are left to the operators.
 A path may be a file or a folder of files. Gzip, JSON arrays and CSV with line breaks inside
-fields cannot be split, so Spark reads one such file per task: deliver large ones in parts.
+fields cannot be split, so Spark reads one such file per task: deliver large ones in parts. CSV
+records may end in LF or CRLF, differently in each part and even within one.
 
 ``names`` maps our column names to those in the files, for deliveries that use their own.
 """
@@ -15,9 +16,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from stakeline.sources import schemas
+from stakeline.sources.csv_files import Dialect, read_header, read_records
 
 FieldNames = Mapping[str, str] | None
 
@@ -48,8 +50,9 @@ def read_holdings_csv(
     ``line_breaks=False`` if no name spans lines: Spark can then split each file, and fails on a
     row that does span lines.
     """
+    dialect = Dialect(";", line_breaks=line_breaks)
     years = [
-        _read_csv(spark, path, schemas.HOLDINGS_DELIVERY, names, line_breaks, sep=";").select(
+        _read_csv(spark, path, schemas.HOLDINGS_DELIVERY, names, dialect).select(
             F.lit(year).alias("income_year"), "*"
         )
         for year, path in deliveries.items()
@@ -59,12 +62,12 @@ def read_holdings_csv(
 
 def read_establishment_dump(spark: SparkSession, path: str, names: FieldNames = None) -> DataFrame:
     """The comma-separated, usually gzipped establishment dump, all fields as text."""
-    return _read_csv(spark, path, schemas.ESTABLISHMENT_DUMP, names)
+    return _read_csv(spark, path, schemas.ESTABLISHMENT_DUMP, names, Dialect())
 
 
 def read_aid_export(spark: SparkSession, path: str, names: FieldNames = None) -> DataFrame:
     """The state-aid register's UTF-16 export, whose remarks hold quotes and line breaks."""
-    return _read_csv(spark, path, schemas.AID_AWARDS, names, sep=";", encoding="UTF-16")
+    return _read_csv(spark, path, schemas.AID_AWARDS, names, Dialect(";", "UTF-16"))
 
 
 def read_entities_json(spark: SparkSession, path: str, names: FieldNames = None) -> DataFrame:
@@ -91,26 +94,23 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(cores, *columns) if rows.rdd.getNumPartitions() < cores / 2 else rows
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Rows from anywhere under a declared schema, all of whose columns they must have."""
+    declared = StructType.fromDDL(schema)
+    _require_columns(declared.names, rows.columns, "the delivery")
+    return rows.to(declared)
+
+
 def _read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    names: FieldNames,
-    line_breaks: bool = True,
-    **options: str,
+    spark: SparkSession, path: str, schema: str, names: FieldNames, dialect: Dialect
 ) -> DataFrame:
     """Without ``names`` the header must match the schema. With them, it may hold anything else."""
-    # A parser that prunes columns does not notice when a row has too few.
-    reader = spark.read.options(
-        header=True, enforceSchema=False, escape='"', mode="FAILFAST", columnPruning=False, **options
-    )
-    if line_breaks:
-        line_end = _line_end(spark, path, options.get("encoding", "UTF-8"))
-        reader = reader.options(multiLine=True, lineSep=line_end)
     if not names:
-        return reader.schema(schema).csv(path)
-    text = reader.csv(path)
-    _require_columns(list(names.values()), text.columns, path)
+        return read_records(spark, path, StructType.fromDDL(schema), dialect)
+    header = read_header(spark, path, dialect)
+    _require_columns(list(names.values()), header, path)
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    text = read_records(spark, path, as_text, dialect)
 
     def located(field: StructField):
         source = names.get(field.name, field.name)
@@ -120,13 +120,6 @@ def _read_csv(
     return text.select([located(field) for field in StructType.fromDDL(schema)])
 
 
-def _line_end(spark: SparkSession, path: str, encoding: str) -> str:
-    """How a delivery's header ends. Left to find that out, Spark would also rewrite it in quotes."""
-    unsplit = {"sep": "\x01", "quote": "", "lineSep": "\n", "multiLine": True}
-    header = spark.read.csv(path, "line string", encoding=encoding, **unsplit).first()
-    return "\r\n" if header and (header.line or "").endswith("\r") else "\n"
-
-
 def _read_json_arrays(spark: SparkSession, path: str, schema: str, names: FieldNames) -> DataFrame:
     declared = StructType.fromDDL(schema)
     delivered = _rename_fields(declared, names or {})
