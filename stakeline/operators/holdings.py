@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import total
 from stakeline.functions.parsing import parse_number
 from stakeline.functions.text import clean_code, empty_as_null, first_name, name_key, null_as_empty
-from stakeline.operators.joins import lookup, salted_lookup, stack
+from stakeline.operators.joins import hot_keys, lookup, salted_lookup, stack
 from stakeline.settings import DEFAULTS, Settings
 
 # Holder types. The prefix is the home country's code.
@@ -43,10 +41,7 @@ def clean_holdings(raw: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def flag_foreign(
-    holdings: DataFrame,
-    forms: DataFrame,
-    settings: Settings = DEFAULTS,
-    hot_holders: Collection[str] = (),
+    holdings: DataFrame, forms: DataFrame, settings: Settings = DEFAULTS, salted: bool = False
 ) -> DataFrame:
     """Add the holder's legal form, and whether it is foreign ``by_country`` and ``by_form``.
 
@@ -55,8 +50,8 @@ def flag_foreign(
     keys: birth years, serial numbers and missing ids. Where only the flags matter, ``forms`` may be
     cut down to the foreign ones. It is read more than once.
 
-    A stream goes through one left join at either size, so it can resume after the forms have grown.
-    Its ``hot_holders`` are salted if that join shuffles.
+    Adaptive execution splits the hot holders of that shuffle. Where it cannot be relied on, as in
+    the batches of a stream, ask for them to be ``salted``: they are then counted in the holdings.
     """
     known = forms.select("company_id", "legal_form").toDF("holder_id", "holder_form")
     id_length = F.length("holder_id")
@@ -66,7 +61,8 @@ def flag_foreign(
     may_match = id_length.between(shortest, longest).eqNullSafe(True)
     if size <= MAX_BROADCAST_BYTES:
         with_form = holdings.join(F.broadcast(known), "holder_id", "left")
-    elif holdings.isStreaming:
+    elif salted:
+        hot_holders = hot_keys(holdings.where(may_match), "holder_id")
         with_form = salted_lookup(holdings, known, "holder_id", may_match, hot_holders)
     else:
         matched = lookup(holdings.where(may_match), known, "holder_id")

@@ -48,7 +48,7 @@ def salted_lookup(
     hot_keys: Collection[str],
     salts: int = 64,
 ) -> DataFrame:
-    """A left :func:`lookup` for stateful streams, whose joins adaptive execution does not balance.
+    """A left :func:`lookup` that stays balanced without adaptive execution.
 
     ``rows`` is scanned once. Those that cannot match are scattered over all tasks. Those with one
     of the ``hot_keys`` are dealt out over ``salts`` tasks, and only these keys' entries are copied.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,15 +28,26 @@ def arriving(
 
 def read_live_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the :class:`LiveTable` in a folder, as of its latest finished batch."""
-    return _latest(TableStore(spark, path).read(ROWS)).drop("_batch")
+    return _combine(TableStore(spark, path).read(ROWS)).drop("_batch")
 
 
-def _latest(versions: DataFrame) -> DataFrame:
+def _combine(versions: DataFrame) -> DataFrame:
+    """Each key's rows from its latest batch or, in a :class:`SummedTable`, its sums over all."""
     key = [field.name for field in versions.schema if field.metadata.get("key")]
+    if any("formula" in field.metadata for field in versions.schema):
+        return _add_up(versions, key)
     age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_batch")))
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def _add_up(versions: DataFrame, key: list[str]) -> DataFrame:
+    formulas = {field.name: field.metadata.get("formula") for field in versions.schema}
+    derived = {name: F.expr(formula) for name, formula in formulas.items() if formula}
+    sums = [F.sum(name).alias(name) for name in formulas if name not in (*key, *derived, "_batch")]
+    totals = versions.groupBy(key).agg(F.max("_batch").alias("_batch"), *sums)
+    return totals.withColumns(derived).to(versions.schema)
+
+
 class LiveTable:
     """The result of a streaming aggregation, upserted by ``key`` into a folder.
 
@@ -94,8 +105,37 @@ class LiveTable:
         while len(small) > 1 and sizes[small[-1]] > MERGE_RATIO * sum(map(sizes.get, small[:-1])):
             small.pop()
         if len(small) > 1:
-            store.write_part(ROWS, _latest(store.read(ROWS, small)), small[-1], replacing=small)
+            store.write_part(ROWS, _combine(store.read(ROWS, small)), small[-1], replacing=small)
 
     def _stamp(self, rows: DataFrame, batch: int) -> DataFrame:
-        columns = [F.col(n).alias(n, metadata={"key": n in self.key}) for n in rows.columns]
+        columns = [F.col(n).alias(n, metadata=self._describe(n)) for n in rows.columns]
         return rows.select(*columns, F.lit(batch).cast("bigint").alias("_batch"))
+
+    def _describe(self, column: str) -> dict:
+        """What a reader of the stored parts must know of a column to combine them."""
+        return {"key": column in self.key}
+
+
+class SummedTable(LiveTable):
+    """Sums per ``key`` over a stream of ``rows``, each batch of which is planned by itself.
+
+    ``summarize`` gets a batch as an ordinary DataFrame, so it can look at the rows before it joins
+    them, and returns that batch's sums. A key's sums are added up over the stored parts, as they
+    are read or merged. The stream itself has no state, and a batch that is run again replaces its
+    own part. ``formulas`` give further columns, as SQL over the sums.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        path: str,
+        summarize: Callable[[DataFrame], DataFrame],
+        formulas: Mapping[str, str],
+    ) -> None:
+        derived = {name: F.expr(formula) for name, formula in formulas.items()}
+        super().__init__(rows, key, path, lambda batch: summarize(batch).withColumns(derived))
+        self.formulas = formulas
+
+    def _describe(self, column: str) -> dict:
+        return {**super()._describe(column), "formula": self.formulas.get(column, "")}

@@ -6,16 +6,14 @@ being late. Every aggregate ignores order, so arrival order and batch boundaries
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.numbers import share_of, total, total_if
+from stakeline.functions.numbers import total, total_if
 from stakeline.operators import aid, establishments, holdings
 from stakeline.settings import DEFAULTS, Settings
 from stakeline.sources.scratch import materialize
-from stakeline.streaming.live_table import LiveTable
+from stakeline.streaming.live_table import LiveTable, SummedTable
 
 
 def aid_totals(awards: DataFrame, schemes: DataFrame, path: str) -> LiveTable:
@@ -81,30 +79,29 @@ def _changes_along(timelines: DataFrame) -> DataFrame:
 
 
 def foreign_shares(
-    filings: DataFrame,
-    forms: DataFrame,
-    path: str,
-    settings: Settings = DEFAULTS,
-    hot_holders: Collection[str] = (),
+    filings: DataFrame, forms: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> LiveTable:
     """The foreign-held share of every company-year, with the number of rows behind it.
 
-    ``hot_holders`` are the ids expected in very many filings; see ``joins.hot_keys``. They only
-    balance the work, and like the forms they may change from one start to the next.
+    If the forms are too many to broadcast, every batch finds its own hot holders and splits them,
+    so a holder may turn hot at any time. The forms may change from one start to the next.
     """
-    cleaned = holdings.clean_holdings(filings)
-    flagged = holdings.flag_foreign(cleaned, _foreign_only(forms, settings), settings, hot_holders)
-    key = ["income_year", "company_id"]
-    share = share_of("foreign_shares", "total_shares")
-    sums = flagged.groupBy(key).agg(
-        F.count("*").alias("holding_rows"),
-        F.count_if(F.isnull("shares")).alias("unreadable_rows"),
-        total("shares").alias("total_shares"),
-        total_if(F.col("by_country") | F.col("by_form"), "shares").alias("foreign_shares"),
-    )
-    is_majority = (share >= settings.control_threshold).eqNullSafe(True)
-    shares = sums.withColumns({"foreign_share": share, "is_majority": is_majority})
-    return LiveTable(shares, key, path)
+    foreign_forms, key = _foreign_only(forms, settings), ["income_year", "company_id"]
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        cleaned = holdings.clean_holdings(batch)
+        flagged = holdings.flag_foreign(cleaned, foreign_forms, settings, salted=True)
+        return flagged.groupBy(key).agg(
+            F.count("*").alias("holding_rows"),
+            F.count_if(F.isnull("shares")).alias("unreadable_rows"),
+            total("shares").alias("total_shares"),
+            total_if(F.col("by_country") | F.col("by_form"), "shares").alias("foreign_shares"),
+        )
+
+    share = "IF(total_shares > 0, foreign_shares / total_shares, NULL)"
+    is_majority = f"({share} >= {settings.control_threshold}D) IS TRUE"
+    formulas = {"foreign_share": share, "is_majority": is_majority}
+    return SummedTable(filings, key, path, summarize, formulas)
 
 
 def _foreign_only(forms: DataFrame, settings: Settings) -> DataFrame:

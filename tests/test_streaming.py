@@ -12,7 +12,8 @@ from stakeline.streaming import tables
 from stakeline.streaming.live_table import LiveTable, arriving
 from tests.made_up import archived, award, frame, holding, write_rows
 from tests.small_country import ALFA, BRANCH, OLA
-from tests.support import rows_of
+from tests.support import rows_of, session_conf
+from tests.test_skew import largest_task_share
 
 
 @pytest.fixture
@@ -23,7 +24,8 @@ def inbox(spark, tmp_path):
 
     def open_inbox(raw_table, files_per_batch=None):
         def deliver(*rows):
-            write_rows(tmp_path / "inbox" / f"{next(numbers)}.parquet", raw_table, rows)
+            write_rows(tmp_path / "unfinished.parquet", raw_table, rows)
+            (tmp_path / "unfinished.parquet").rename(tmp_path / f"inbox/{next(numbers)}.parquet")
 
         return arriving(spark, str(tmp_path / "inbox"), raw_table, files_per_batch), deliver
 
@@ -130,14 +132,61 @@ def test_one_checkpoint_resumes_as_the_forms_outgrow_a_broadcast_and_shrink(
 ):
     filings, deliver = inbox("holdings")
     totals = []
-    for broadcast_bytes, hot_holders in ((2**20, []), (0, []), (0, [BRANCH[0]]), (2**20, [])):
+    for broadcast_bytes in (2**20, 0, 0, 2**20):
         monkeypatch.setattr(holdings, "MAX_BROADCAST_BYTES", broadcast_bytes)
         deliver(holding(2024, "A", OLA, 4), *[holding(2024, "A", BRANCH, n) for n in (1, 2, 3)])
-        table = tables.foreign_shares(filings, forms, path, hot_holders=hot_holders)
+        table = tables.foreign_shares(filings, forms, path)
+        table.merge_every = 3
         totals += rows_of(table.catch_up(), "holding_rows", "total_shares", "foreign_shares")
     assert totals == [(4, 10, 6), (8, 20, 12), (12, 30, 18), (16, 40, 24)]
 
 
+def test_a_holder_that_turns_hot_in_a_running_stream_is_split(
+    spark, inbox, forms, path, monkeypatch
+):
+    salted_lookup, batches = holdings.salted_lookup, []
+
+    def watching(*arguments):
+        joined = salted_lookup(*arguments)
+        batches.append((arguments[-1], largest_task_share(joined)))
+        return joined
+
+    monkeypatch.setattr(holdings, "salted_lookup", watching)
+    monkeypatch.setattr(holdings, "MAX_BROADCAST_BYTES", 0)
+    filings, deliver = inbox("holdings")
+    ordinary = [holding(2024, "A", (f"{n:09}", None, "NO"), 1) for n in range(4000)]
+    unbalanced = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    with session_conf(spark, unbalanced):
+        stream = tables.foreign_shares(filings, forms, path).start()
+        for hot_rows in (0, 2000):
+            deliver(*ordinary, *[holding(2024, str(n), BRANCH, 1) for n in range(hot_rows)])
+            stream.processAllAvailable()
+        stream.stop()
+    assert [hot for hot, _ in batches] == [[], [BRANCH[0]]]
+    assert max(share for _, share in batches) < 0.1
+
+    deliver(holding(2024, "A", BRANCH, 8000))
+    resumed = tables.foreign_shares(filings, forms, path).catch_up()
+    assert resumed.where("is_majority").count() == 2001
+    assert rows_of(resumed.where("company_id = 'A'"), "holding_rows") == [(8001,)]
+
+
+def test_a_summed_batch_that_was_stopped_counts_once(inbox, forms, path, monkeypatch):
+    filings, deliver = inbox("holdings")
+    table, upsert = tables.foreign_shares(filings, forms, path), LiveTable._upsert
+    assert table.read().count() == 0
+
+    def stop(*batch):
+        upsert(*batch)
+        raise OSError("stopped")
+
+    deliver(holding(2024, "A", OLA, 3), holding(2024, "A", ALFA, 1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(LiveTable, "_upsert", stop)
+        table.catch_up()
+    assert rows_of(table.catch_up()) == [(2024, "A", 2, 0, 4.0, 1.0, 0.25, False)]
+
+
 def test_small_batches_are_merged_without_rewriting_the_large_one(inbox, schemes, path, spark):
     awards, deliver = inbox("aid_awards", files_per_batch=1)
     table, store = tables.aid_totals(awards, schemes, path), TableStore(spark, path)
