@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import round_half_up, share_of
 from stakeline.functions.text import first_name
+from stakeline.operators.bloom import semi_join
 from stakeline.operators.establishments import employer_counts
 from stakeline.operators.holders import ownership_profile
 from stakeline.operators.holdings import (
@@ -40,7 +41,7 @@ def with_year_before(rows: DataFrame, wanted: DataFrame, company: str) -> DataFr
     """The holdings or holders of each ``wanted`` row's ``company``, in its year and before it."""
     year = F.col("income_year")
     years = wanted.select(company, F.explode(F.array(year, year - 1))).toDF(*COMPANY_YEAR)
-    return lookup(rows, years.distinct(), COMPANY_YEAR, "left_semi")
+    return semi_join(rows, years, COMPANY_YEAR)
 
 
 def trace_foreign_owners(holders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import total, whole_units
-from stakeline.operators.joins import lookup, sum_onto_grid
+from stakeline.operators.bloom import semi_join
+from stakeline.operators.joins import sum_onto_grid
 from stakeline.settings import DEFAULTS, Settings
 
 
@@ -29,6 +30,12 @@ def employment_history(
     return _yearly_average(_employers_of(snapshots, cohort), groups, settings)
 
 
+def company_jobs(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every employer's average headcount per year."""
+    employers = snapshots.where(F.col("has_employees") & F.isnotnull("company_id"))
+    return _yearly_average(employers, ["company_id", "report_year"], settings)
+
+
 def base_employment(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All employers' average headcount per municipality and year."""
     located = snapshots.where(F.col("has_employees") & F.isnotnull("municipality"))
@@ -56,8 +63,7 @@ def snapshot_dates(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFr
 
 
 def _employers_of(workplaces: DataFrame, cohort: DataFrame) -> DataFrame:
-    companies = cohort.select("company_id")
-    return lookup(workplaces.where("has_employees"), companies, "company_id", "left_semi")
+    return semi_join(workplaces.where("has_employees"), cohort, "company_id")
 
 
 def _yearly_average(workplaces: DataFrame, groups: list[str], settings: Settings) -> DataFrame:

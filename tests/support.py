@@ -53,6 +53,31 @@ def by_key(result: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def executed_steps(result: DataFrame) -> list:
+    """Run a query, and list the steps of the plan as it was finally executed."""
+    result.collect()
+    steps, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        steps.append(step := pending.pop())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending += [step.children().apply(n) for n in range(step.children().size())]
+    return steps
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows a query sends through shuffles."""
+    return _summed_metric(result, "Exchange", "shuffleRecordsWritten")
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows a query decodes from Parquet files."""
+    return _summed_metric(result, "Scan parquet", "numOutputRows")
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
@@ -69,6 +94,11 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def _summed_metric(result: DataFrame, step_name: str, metric: str) -> int:
+    steps = [step for step in executed_steps(result) if step.nodeName().startswith(step_name)]
+    return sum(step.metrics().apply(metric).value() for step in steps)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
