@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ class Search(Selection):
         if self.region and self.region[0] not in LEVEL_COLUMNS:
             raise ValueError(f"region level must be one of {', '.join(LEVEL_COLUMNS)}")
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> Search:
+        """A search from parsed JSON, with a list for its region."""
+        region = fields.get("region")
+        return cls(**{**fields, "region": region and tuple(region)})
+
     def condition(self) -> Column:
         """Whether an event, with its jobs and places, is found. The text has no wildcards."""
         found = F.lit(True)
@@ -77,13 +84,18 @@ class Search(Selection):
             found &= (F.col("county") != "") & (F.col(LEVEL_COLUMNS[level]) == code)
         if self.text.strip():
             wanted = F.lower(F.lit(self.text.strip()))
-            found &= F.lower(F.concat_ws(" ", *SEARCHED_COLUMNS)).contains(wanted)
+            found &= searchable_text().contains(wanted)
         return found
 
 
 EVERYTHING = Search()
 
 
+def searchable_text() -> Column:
+    """What a search looks at in an event, in lower case."""
+    return F.lower(F.concat_ws(" ", *SEARCHED_COLUMNS))
+
+
 def all_selections(settings: Settings = DEFAULTS) -> list[Selection]:
     """Every combination of the year, cause and employer filters."""
     filters = product((None, *settings.income_years), (None, *EVENT_CAUSES), (False, True))
@@ -125,16 +137,21 @@ def search_events(details: DataFrame, searches: Sequence[Search], first_no: int
     return numbered.where(F.isnotnull("search_no"))
 
 
+def table_order(column: str, descending: bool = False) -> list[Column]:
+    """The order of the event table by a column: nulls last, and ties by year and company."""
+    leading = F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
+    return [leading, F.asc("income_year"), F.asc("company_id")]
+
+
 def first_pages(
     events: DataFrame, column: str, descending: bool = False, pages: int = 1
 ) -> DataFrame:
     """The first pages of the events in the order of any column, nulls last, with the row count."""
-    leading = F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
-    order = [leading, F.asc("income_year"), F.asc("company_id")]
+    order = table_order(column, descending)
     return top_rows(events, order, FIRST_PAGE_ROWS + (pages - 1) * NEXT_PAGE_ROWS).select(
         F.lit(column).alias("sort_order"),
         "row_no",
-        _page_of(F.col("row_no")),
+        page_of(F.col("row_no")),
         events.agg(F.count("*")).scalar().alias("total_rows"),
         *events.columns,
     )
@@ -179,13 +196,14 @@ def browse(
     return rank_and_total(listed, listing, order, "_one", max_rows_per_window).select(
         *listing,
         F.col("rank").cast("int").alias("row_no"),
-        _page_of(F.col("rank")),
+        page_of(F.col("rank")),
         F.col("group_total").alias("total_rows"),
         "company_id",
         *columns,
     )
 
 
-def _page_of(row_no: Column) -> Column:
+def page_of(row_no: Column) -> Column:
+    """The ``page_no`` of a row, both counted from 1."""
     later_pages = F.ceil((row_no - FIRST_PAGE_ROWS) / NEXT_PAGE_ROWS)
     return (later_pages + 1).cast("int").alias("page_no")
