@@ -43,7 +43,13 @@ def attach_group_top(
 
 
 def climb(links: DataFrame, max_depth: int) -> DataFrame:
-    """Replace each link's ``parent_id`` by the ``group_top`` it leads to and its ``depth``.
+    """Replace each link's ``parent_id`` by the ``group_top`` it leads to and its ``depth``."""
+    ends = {"group_top": F.element_at("walk", -1), "depth": F.size("walk") - 1}
+    return list_walks(links, max_depth).withColumns(ends).drop("walk")
+
+
+def list_walks(links: DataFrame, max_depth: int) -> DataFrame:
+    """Replace each link's ``parent_id`` by its ``walk``: the company and all above it, in order.
 
     A walk stops at an id without a parent, after ``max_depth`` steps, or before it would come to
     a company for the second time.
@@ -58,11 +64,8 @@ def climb(links: DataFrame, max_depth: int) -> DataFrame:
         length *= joins + 1
     # From its first repeat on a path only repeats itself, so the distinct ids are the walk.
     steps = F.slice("ancestors", 1, max_depth)
-    return (
-        paths.withColumn("walk", F.array_distinct(F.concat(F.array("company_id"), steps)))
-        .withColumns({"group_top": F.element_at("walk", -1), "depth": F.size("walk") - 1})
-        .drop("ancestors", "walk")
-    )
+    walk = F.array_distinct(F.concat(F.array("company_id"), steps))
+    return paths.withColumn("walk", walk).drop("ancestors")
 
 
 def _extend_paths(paths: DataFrame, length: int, joins: int) -> DataFrame:

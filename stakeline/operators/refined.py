@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stakeline.functions.numbers import total
 from stakeline.operators.chains import attach_group_top, explain_cut_chains
 from stakeline.operators.holdings import CORPORATE, FOREIGN, PERSON
-from stakeline.operators.joins import stack, with_previous_year
+from stakeline.operators.joins import COMPANY_YEAR, stack, with_previous_year
 from stakeline.settings import DEFAULTS, Settings
 
 WALK = "walk"
@@ -65,6 +65,12 @@ def control_nodes(
     return with_listing.withColumn("node_kind", node_kind).select(NODE_COLUMNS)
 
 
+def parent_links(nodes: DataFrame) -> DataFrame:
+    """The company-years that have a domestic parent, with its ``parent_id``."""
+    owned = nodes.where(F.col("node_kind") == WALK)
+    return owned.select(*COMPANY_YEAR, F.col("top_key").alias("parent_id"))
+
+
 def control_chain(nodes: DataFrame, public: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every company's group top and the kind of control there. A cut chain stays 'walk'."""
     climbed = attach_group_top(

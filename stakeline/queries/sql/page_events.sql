@@ -1,23 +1,5 @@
-WITH positioned AS (
-    SELECT
-        *,
-        count(*) OVER () AS total_rows,
-        [
-            row_number() OVER (ORDER BY jobs_2026 DESC NULLS LAST, income_year, company_id),
-            row_number() OVER (ORDER BY change_pct NULLS LAST, income_year, company_id),
-            row_number() OVER (ORDER BY company_name NULLS LAST, income_year, company_id)
-        ]::INTEGER[] AS positions
-    FROM event_details
-),
-listed AS (
-    SELECT
-        *,
-        unnest(['jobs_2026', 'change_pct', 'company_name']) AS sort_order,
-        unnest(positions) AS row_no
-    FROM positioned
-)
 SELECT
     sort_order, row_no, IF(row_no <= 60, 1, 2) AS page_no, total_rows,
     income_year, company_id, company_name, jobs_2026, change_pct
-FROM listed
+FROM ordered_events
 WHERE row_no <= 160

@@ -7,6 +7,7 @@ padded, quoted or not Latin.
 from __future__ import annotations
 
 import random
+from itertools import cycle
 
 from stakeline.settings import DEFAULTS
 from tests import small_country
@@ -23,6 +24,8 @@ SHARES = [None, "", "0", "1", "1", "2", "3", " 10 ", "1e2", "0.5", "-1", "1,5",
 FORMS = [None, "", "asa", "ASA", "NUF", "UTLA", *["AS"] * 14]
 PLACES = [None, "", "0", "02", "0201", "0201", "0202", "0299", "0601", "0602", "2100", "9901"]
 HEADCOUNTS = [None, "", "0", "5", " 12 ", "7.5", "1e2", "-6", "5-9", "3000000000"]
+INDUSTRIES = [None, "", "3", "35.200", "35.1", " 35", "47.110"]
+SHARE_CLASSES = [None, "B", "ord", *["ORD"] * 14]
 FLAGS = [None, "true", "true", "true", "True", " true", "false"]
 
 
@@ -48,6 +51,7 @@ def _entity_tables(chance: random.Random) -> dict[str, list]:
             "municipality": pick(PLACES),
             "foreign_law_country_code": pick([None, None, "", "SE"]),
             "foreign_registration_number": pick([None, None, "1"]),
+            "industry_code": INDUSTRIES[COMPANIES.index(company) % len(INDUSTRIES)],
         }
         for company in chance.sample(COMPANIES, 330)
     ]
@@ -108,7 +112,7 @@ def _shareholder_tables(chance: random.Random) -> dict[str, list]:
     estimates = [None, 0.0, 0.5, 1.0, float("nan"), float("inf")]
     sampled = [(row["company_id"], row["income_year"], row["holder_id"]) for row in rows[::2]]
     return {
-        "holdings": rows,
+        "holdings": [{**row, "share_class": kind} for row, kind in zip(rows, cycle(SHARE_CLASSES))],
         "comparison_panel": [(*key[:2], pick(estimates)) for key in sampled],
         "threshold_crossings": [
             (*key, pick([None, "t_0500", "t_0500"]), pick([None, "up", "down"])) for key in sampled
