@@ -1,8 +1,12 @@
 """Company ownership and control analytics on Apache Spark."""
 
+from stakeline.operators.paging import Cursor, read_page
 from stakeline.operators.selection import Search, Selection
-from stakeline.plans.jobs import Run
+from stakeline.plans.follow_ups import open_search_index
+from stakeline.plans.publication import refresh_publication
 from stakeline.plans.rebuild import load_finished_jobs, rebuild
+from stakeline.plans.refilings import apply_refilings
+from stakeline.plans.run import Run
 from stakeline.plans.study import Study
 from stakeline.session import build_session
 from stakeline.settings import Settings
@@ -10,6 +14,7 @@ from stakeline.sources.registers import Registers
 from stakeline.sources.store import TableStore
 
 __all__ = [
+    "Cursor",
     "Registers",
     "Run",
     "Search",
@@ -17,7 +22,11 @@ __all__ = [
     "Settings",
     "Study",
     "TableStore",
+    "apply_refilings",
     "build_session",
     "load_finished_jobs",
+    "open_search_index",
+    "read_page",
     "rebuild",
+    "refresh_publication",
 ]

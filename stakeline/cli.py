@@ -11,15 +11,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.learning import jobs as learning_jobs
 from stakeline.operators import labels
 from stakeline.operators.causes import EVENT_CAUSES
-from stakeline.operators.holdings import clean_holdings
-from stakeline.operators.joins import hot_keys
-from stakeline.operators.selection import Search
+from stakeline.operators.paging import Cursor, read_page
+from stakeline.operators.selection import NEXT_PAGE_ROWS, Search
 from stakeline.plans import follow_ups, incremental, jobs
-from stakeline.plans.jobs import Run
-from stakeline.plans.rebuild import JOBS, load_finished_jobs, rebuild, revise_report
+from stakeline.plans.publication import refresh_publication, revise_report
+from stakeline.plans.rebuild import FOLLOW_UPS, JOBS, load_finished_jobs, rebuild
+from stakeline.plans.refilings import apply_refilings
+from stakeline.plans.run import Run
 from stakeline.plans.study import Study
 from stakeline.queries import (
     basic_model,
@@ -44,13 +44,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__
 }
-FOLLOW_UPS = (
-    follow_ups.audit_models,
-    follow_ups.publish_dashboard,
-    learning_jobs.takeover_risk_model,
-    learning_jobs.learned_person_linkage,
-)
-SINGLE_JOBS = {job.__name__: job for job in (*JOBS, jobs.load_holdings, *FOLLOW_UPS)}
+SINGLE_JOBS = {job.__name__: job for job in (*JOBS, *FOLLOW_UPS)}
 # The raw table whose files each live table reads.
 STREAM_INPUTS = {
     "aid_totals": "aid_awards",
@@ -102,13 +96,26 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("year", type=int)
         options.add_argument("delivery", help="that year's shareholder CSV file or folder")
 
-    options = command("export", _export)
-    options.add_argument("--name", default="events", help="the folder to write below export/")
-    options.add_argument("--year", type=int)
-    options.add_argument("--cause", choices=EVENT_CAUSES)
-    options.add_argument("--employers-only", action="store_true")
-    options.add_argument("--region", nargs=2, metavar=("LEVEL", "CODE"), help="as in: county 02")
-    options.add_argument("--text", default="")
+    options = command("refile", _refile)
+    options.add_argument("year", type=int)
+    options.add_argument("delivery", help="CSV file or folder with whole filings for that year")
+
+    options = command("publish", _publish)
+    options.add_argument("--delivery", help="folder with new register data, laid out as the input")
+
+    export = command("export", _export)
+    export.add_argument("--name", default=jobs.ALL_EVENTS, help="the folder to write below export/")
+    search = command("search", _search, stores=False)
+    search.add_argument("--output", required=True, help="folder for tables and report")
+    search.add_argument("--sort", default="company_name", help="any column of the event table")
+    search.add_argument("--descending", action="store_true")
+    search.add_argument("--after", type=Cursor.from_token, help="the cursor below the last page")
+    for options in (export, search):
+        options.add_argument("--year", type=int)
+        options.add_argument("--cause", choices=EVENT_CAUSES)
+        options.add_argument("--employers-only", action="store_true")
+        options.add_argument("--region", nargs=2, metavar=("LEVEL", "CODE"), help="say, county 02")
+        options.add_argument("--text", default="")
 
     options = command("stream", _stream)
     options.add_argument("name", choices=STREAM_INPUTS)
@@ -123,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("locate", _locate, stores=False)
     options.add_argument("name", help="as in: report/events")
+    options.add_argument("--edition", type=int, help="as it was in that edition")
     options.add_argument("--output", required=True, help="folder for tables and report")
 
     command("list", _list, stores=False)
@@ -157,13 +165,35 @@ def _revise(args: argparse.Namespace) -> None:
     revise_report(run, args.year, delivery).groupBy("income_year", "revision").count().show()
 
 
+def _refile(args: argparse.Namespace) -> None:
+    """Apply corrected filings to the stored refined model, and show whose control they change."""
+    run = _open_run(args)
+    apply_refilings(run, run.study.registers.holdings_from({args.year: args.delivery})).show()
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Release report, documents, dashboard and export as one edition, with any new delivery."""
+    delivered = _open_registers(args, args.delivery).tables() if args.delivery else {}
+    edition = refresh_publication(_open_run(args), **delivered)
+    print(f"edition {edition} is current")
+
+
 def _export(args: argparse.Namespace) -> None:
     """Export all events, or a selection, as CSV for a spreadsheet."""
-    region = tuple(args.region) if args.region else None
-    search = Search(args.year, args.cause, args.employers_only, region, args.text)
     run = _open_run(args)
     load_finished_jobs(run)
-    jobs.export_events_csv(run, search, args.name)
+    jobs.export_events_csv(run, _chosen_search(args), args.name)
+
+
+def _search(args: argparse.Namespace) -> None:
+    """Show one page of the events that a search finds in the stored index."""
+    index = follow_ups.open_search_index(TableStore(_session(), args.output))
+    cursor = args.after or Cursor(args.sort, args.descending)
+    rows, following = read_page(index.find(_chosen_search(args)), cursor)
+    shown = ["row_no", "income_year", "company_id", "company_name", "owner_label", cursor.column]
+    rows.select(*dict.fromkeys(shown)).orderBy("row_no").show(NEXT_PAGE_ROWS, truncate=False)
+    if following:
+        print(f"next page: --after {following.token()}")
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -185,6 +215,8 @@ def _query(args: argparse.Namespace) -> None:
 def _locate(args: argparse.Namespace) -> None:
     """Print the folders that hold the current files of a stored table, export or model."""
     store = TableStore(_session(), args.output)
+    if args.edition:
+        store = store.edition(args.edition)
     if not store.version(args.name):
         raise SystemExit(f"{args.output} holds no finished {args.name}")
     print(*store.paths(args.name), sep="\n")
@@ -204,9 +236,17 @@ def _open_run(args: argparse.Namespace) -> Run:
     settings = DEFAULTS
     if args.settings:
         settings = Settings.from_json(json.loads(args.settings.read_text(encoding="utf-8")))
+    return Run(Study(_open_registers(args, args.input), settings), args.output)
+
+
+def _open_registers(args: argparse.Namespace, folder: str) -> Registers:
     names = NORWEGIAN_FIELD_NAMES if args.norwegian_names else None
-    inputs = Registers(_session(), args.input, names, args.single_line_holdings)
-    return Run(Study(inputs, settings), args.output)
+    return Registers(_session(), folder, names, args.single_line_holdings)
+
+
+def _chosen_search(args: argparse.Namespace) -> Search:
+    region = tuple(args.region) if args.region else None
+    return Search(args.year, args.cause, args.employers_only, region, args.text)
 
 
 def _live_table(run: Run, name: str, inbox: str) -> LiveTable:
@@ -217,7 +257,5 @@ def _live_table(run: Run, name: str, inbox: str) -> LiveTable:
     if name == "parent_changes":
         return tables.parent_changes(rows, study.legal_forms, path, study.settings)
     if name == "foreign_shares":
-        arrived = study.spark.read.schema(rows.schema).parquet(inbox)
-        hot_holders = hot_keys(clean_holdings(arrived), "holder_id")
-        return tables.foreign_shares(rows, study.legal_forms, path, study.settings, hot_holders)
+        return tables.foreign_shares(rows, study.legal_forms, path, study.settings)
     return tables.latest_establishments(rows, path)

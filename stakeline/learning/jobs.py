@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stakeline.learning import person_linkage, takeover_risk
 from stakeline.operators.holdings import clean_holdings
-from stakeline.plans.jobs import Run
+from stakeline.plans.run import Run, job
 from stakeline.sources.scratch import materialize
 
 
+@job
 def takeover_risk_model(run: Run) -> DataFrame:
     """Learn from the year before the last, score the last, and report how well that went."""
     study, year = run.study, F.col("income_year")
@@ -38,6 +39,7 @@ def takeover_risk_model(run: Run) -> DataFrame:
     return scored
 
 
+@job
 def learned_person_linkage(run: Run) -> DataFrame:
     """Link the personal holdings of all years into persons."""
     holdings = clean_holdings(run.study.registers.holdings(), "postal_place")

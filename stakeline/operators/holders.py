@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import share_of, total_if
+from stakeline.operators import ranking
 from stakeline.operators.holdings import CORPORATE, FOREIGN, OTHER, PERSON
 from stakeline.operators.joins import COMPANY_YEAR, lookup
-from stakeline.operators.ranking import MAX_ROWS_PER_WINDOW, rank_and_total
+from stakeline.operators.ranking import MAX_ROWS_PER_WINDOW
+from stakeline.sources.buckets import Bucketed
 
 # A holder whose rows differ in type gets the first of them in this order.
 TYPE_PRECEDENCE = (FOREIGN, CORPORATE, OTHER, PERSON)
@@ -63,9 +66,26 @@ def rank_holders(
 
     Given the ``holdings`` behind the holders, crowded companies are found without merging twice.
     """
+    sizing = {"max_rows_per_window": max_rows_per_window, "sized_by": holdings}
+    return _with_rank(holders, partial(ranking.rank_and_total, **sizing))
+
+
+def in_buckets(rows: DataFrame, sized_by: DataFrame | None = None) -> Bucketed:
+    """Holdings or holders dealt into buckets by company, but for those of crowded company-years."""
+    return Bucketed.deal(*ranking.split_crowded(rows, COMPANY_YEAR, MAX_ROWS_PER_WINDOW, sized_by))
+
+
+def ranked_stable_holders(classified: Bucketed) -> Bucketed:
+    """:func:`merge_stable` and :func:`rank_holders` within the buckets, with no further shuffle."""
+    ordinary, crowded, buckets = classified
+    if crowded is not None:
+        crowded = _with_rank(merge_stable(crowded), ranking.rank_in_slices)
+    return Bucketed(_with_rank(merge_stable(ordinary), ranking.rank_in_windows), crowded, buckets)
+
+
+def _with_rank(holders: DataFrame, rank: Callable[..., DataFrame]) -> DataFrame:
     order = [F.desc_nulls_last("shares"), F.asc_nulls_last("holder_key")]
-    ranked = rank_and_total(holders, COMPANY_YEAR, order, "shares", max_rows_per_window, holdings)
-    return ranked.select(
+    return rank(holders, COMPANY_YEAR, order, "shares").select(
         "income_year",
         *[name for name in holders.columns if name != "income_year"],
         share_of("shares", "group_total").alias("stake"),

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.operators import accounts, basic, causes, direct, holders, holdings, refined
+from stakeline.operators import accounts, basic, causes, direct, filings, holders, holdings, refined
+from stakeline.operators.joins import stack
 from stakeline.plans.register_tables import RegisterTables
 from stakeline.plans.tables import table
+from stakeline.sources.buckets import Bucketed
 from stakeline.sources.scratch import materialize
 
 
@@ -88,18 +90,31 @@ class ControlTables(RegisterTables):
     @table
     def strict_holders(self) -> DataFrame:
         """Ranked holders by strict identity, with stakes and legal forms."""
-        return self._rank(holders.merge_strict(self.classified_holdings))
+        merged = holders.merge_strict(self.classified_holdings)
+        return holders.rank_holders(merged, holdings=self._cheapest_holdings())
+
+    @table
+    def bucketed_holders(self) -> Bucketed:
+        """The stable holders as they are stored: one shuffle serves merge, ranks and buckets."""
+        dealt = holders.in_buckets(self.classified_holdings, sized_by=self._cheapest_holdings())
+        return holders.ranked_stable_holders(dealt)
 
     @table
     def stable_holders(self) -> DataFrame:
         """Ranked holders by stable identity, with stakes and legal forms."""
-        return self._rank(holders.merge_stable(self.classified_holdings))
+        return self.bucketed_holders.whole()
+
+    @table
+    def stable_profiles(self) -> DataFrame:
+        """Each company-year's largest holders and blocks. Stored buckets need no shuffle for it."""
+        source = "stable_holders" if self.is_kept("stable_holders") else "merged_holders"
+        pieces = [piece.select(holders.CONTROL_COLUMNS) for piece in self.pieces(source)]
+        return stack(*map(holders.ownership_profile, pieces))
 
     @table
     def refined_nodes(self) -> DataFrame:
         """Top holder, blocks and kind of direct control per company-year, by stable identity."""
-        profile = holders.ownership_profile(self.merged_holders)
-        return refined.control_nodes(profile, self.public_companies, self.settings)
+        return refined.control_nodes(self.stable_profiles, self.public_companies, self.settings)
 
     @table
     def refined_control_chain(self) -> DataFrame:
@@ -112,7 +127,7 @@ class ControlTables(RegisterTables):
         """That chain in the years that are compared. Unless it is stored, no other year is read."""
         if self.is_kept("refined_control_chain") or self.is_kept("refined_nodes"):
             return self._in_compared_years(self.refined_control_chain)
-        return self._compared_chain_of(self.merged_holders)
+        return self._compared_chain_of(self.stable_profiles)
 
     @table
     def control_changes(self) -> DataFrame:
@@ -122,7 +137,7 @@ class ControlTables(RegisterTables):
     @table
     def strict_key_changes(self) -> DataFrame:
         """The changes that the refined model would find with strict identities."""
-        chain = self._compared_chain_of(self._nameless_strict_holders())
+        chain = self._compared_chain_of(holders.ownership_profile(self._nameless_strict_holders()))
         return refined.control_changes(chain, self.settings)
 
     @table
@@ -174,6 +189,29 @@ class ControlTables(RegisterTables):
         profile = holders.ownership_profile(self._named_holders_of(tops))
         return accounts.control_accounts(chain, profile, self.company_employment, self.settings)
 
+    @table
+    def inspected_rows(self) -> DataFrame:
+        """The distinct raw rows of the shareholder register, with their copies and faults."""
+        return filings.inspect_rows(self.registers.holdings(), self.settings)
+
+    @table
+    def rows_to_review(self) -> DataFrame:
+        """The faulty rows as they were filed, with the reasons."""
+        self.keep("inspected_rows")
+        return filings.rows_to_review(self.inspected_rows)
+
+    @table
+    def filing_faults(self) -> DataFrame:
+        """Each filing's own faults, those on its control chain, and any event resting on them."""
+        self.keep("inspected_rows", "refined_nodes")
+        checked = materialize(filings.check_filings(self.inspected_rows), "checked_filings")
+        passed = causes.passages(self.foreign_changes)
+        return filings.trace_faults(checked, self.refined_nodes, passed, self.settings)
+
+    def as_stored(self, name: str) -> DataFrame | Bucketed:
+        """A table in the form in which it is written to a store."""
+        return self.bucketed_holders if name == "stable_holders" else getattr(self, name)
+
     def _classify(self, rows: DataFrame) -> DataFrame:
         self.keep("decisive_forms")
         flagged = holdings.flag_foreign(rows, self.decisive_forms, self.settings)
@@ -185,13 +223,12 @@ class ControlTables(RegisterTables):
     def _nameless_strict_holders(self) -> DataFrame:
         return holders.merge_strict(self.model_holdings).select(holders.CONTROL_COLUMNS)
 
-    def _rank(self, merged: DataFrame) -> DataFrame:
-        rows = self.classified_holdings if self.is_kept("classified_holdings") else self.holdings
-        return holders.rank_holders(merged, holdings=rows)
+    def _cheapest_holdings(self) -> DataFrame:
+        return self.classified_holdings if self.is_kept("classified_holdings") else self.holdings
 
-    def _compared_chain_of(self, merged: DataFrame) -> DataFrame:
-        profile = holders.ownership_profile(self._in_compared_years(merged))
-        nodes = refined.control_nodes(profile, self.public_companies, self.settings)
+    def _compared_chain_of(self, profile: DataFrame) -> DataFrame:
+        compared = self._in_compared_years(profile)
+        nodes = refined.control_nodes(compared, self.public_companies, self.settings)
         nodes = materialize(nodes, "compared_nodes")
         return refined.control_chain(nodes, self.public_companies, self.settings)
 

@@ -6,12 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stakeline.operators import basic, causes, direct, entities, establishments, region_classes
+from stakeline.operators import (
+    basic,
+    causes,
+    direct,
+    entities,
+    establishments,
+    filings,
+    region_classes,
+)
+from stakeline.operators.search_index import SearchIndex, write_search_index
 from stakeline.operators.selection import all_selections
 from stakeline.plans import jobs
-from stakeline.plans.jobs import Run
+from stakeline.plans.run import Run, job
 from stakeline.plans.tables import side_by_side
+from stakeline.sources.store import TableStore
 
+SEARCH_INDEX = "search_index"
 # The stored tables that the dashboard is made from.
 DASHBOARD_SOURCES = (
     "events",
@@ -23,6 +34,7 @@ DASHBOARD_SOURCES = (
 )
 
 
+@job
 def audit_models(run: Run) -> None:
     """Store the distributions, reconciliations and largest cases that check the three models."""
     study, settings = run.study, run.study.settings
@@ -54,6 +66,7 @@ def audit_models(run: Run) -> None:
     )
 
 
+@job
 def publish_dashboard(run: Run) -> DataFrame:
     """Store what a dashboard shows, for all selections, as JSON Lines below dashboard/.
 
@@ -77,3 +90,31 @@ def publish_dashboard(run: Run) -> DataFrame:
     write = partial(run.store.write, file_format="json")
     writes = [partial(write, f"dashboard/{name}", view) for name, view in views.items()]
     return side_by_side(study.spark, *writes)[0]
+
+
+@job
+def publish_documents(run: Run) -> DataFrame:
+    """Add one nested document per company with an event to the report, and return them."""
+    run.save("company_documents")
+    return run.study.company_documents
+
+
+@job
+def index_events(run: Run) -> None:
+    """Store the event table with a trigram index, for :func:`open_search_index`."""
+    run.store.publish(SEARCH_INDEX, partial(write_search_index, run.study.event_table))
+
+
+def open_search_index(store: TableStore) -> SearchIndex:
+    """The stored index, which answers searches without the registers."""
+    if not (paths := store.paths(SEARCH_INDEX)):
+        raise FileNotFoundError(f"no search index in {store.folder.path}; run index_events first")
+    return SearchIndex(store.spark, *paths)
+
+
+@job
+def audit_filings(run: Run) -> DataFrame:
+    """Store the faulty shareholder rows for review, and each filing's faults; count them."""
+    run.save("rows_to_review", "filing_faults")
+    run.audit(faulty_filings=filings.fault_summary(run.study.filing_faults))
+    return run.study.filing_faults

@@ -7,107 +7,23 @@ same run has stored, which it reads.
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stakeline.operators import aid, employment, entities, geography, labels
 from stakeline.operators.selection import EVERYTHING, Search
-from stakeline.plans.study import Study
-from stakeline.plans.tables import side_by_side
+from stakeline.plans.run import Run, job
 from stakeline.sources import spreadsheet
-from stakeline.sources.scratch import scratch_path
-from stakeline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# The tables that are published, as JSON Lines below report/. All others are internal Parquet.
-REPORT_SECTIONS = (
-    "events",
-    "event_jobs_by_location",
-    "counties",
-    "municipality_dimension",
-    "population_pivot",
-    "employment_history",
-    "base_employment",
-    "snapshot_dates",
-    "company_documents",
-)
-# The raw rows of the shareholder years that were added or corrected after the input was laid down.
-DELIVERED_HOLDINGS = "delivered_holdings"
-LOGGED_AUDIT_ROWS = 20
-
-
-class Run:
-    """A study and the store that its jobs write to.
-
-    Shareholder years that were delivered to the store take the place of the input's.
-    """
-
-    def __init__(self, study: Study, output_dir: str) -> None:
-        self.study = study
-        self.store = TableStore(study.spark, output_dir)
-        self.saved: list[str] = []
-        self.deliveries = 0
-        self.take_up_deliveries()
-
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Run:
-        """A run with the default settings. Without an output folder, its output is temporary."""
-        return cls(Study.open(spark, data_dir), output_dir or scratch_path(spark, "output"))
-
-    def take_up_deliveries(self) -> None:
-        """Begin the study anew if years were delivered that it does not know of."""
-        if self.store.deliveries.updates() == self.deliveries:
-            return
-        self.deliveries = self.store.deliveries.updates()
-        if years := self.store.deliveries.read()["years"]:
-            rows = self.store.read(DELIVERED_HOLDINGS)
-            self.study = Study(
-                self.study.registers.with_holdings_of(years, rows), self.study.settings
-            )
-
-    def version(self, name: str) -> str | None:
-        """The version of the stored copy of a table of the study, if there is a finished one."""
-        return self.store.version(stored_name(name))
-
-    def save(self, *names: str) -> None:
-        """Store tables that do not depend on each other; the study reads them from there."""
-        side_by_side(self.study.spark, *[partial(self._save, name) for name in names])
-        self.saved.extend(names)
-
-    def load(self, *names: str) -> None:
-        """Let the study read tables that an earlier run has stored."""
-        for name in names:
-            self.study.use(name, self.store.read(stored_name(name)))
-        self.saved.extend(names)
-
-    def audit(self, **reports: DataFrame) -> None:
-        """Store small reports for a person to check, below audit/, and log their first rows."""
-        side_by_side(self.study.spark, *[partial(self._audit, *pair) for pair in reports.items()])
-
-    def _save(self, name: str) -> DataFrame:
-        table = getattr(self.study, name)
-        if name in REPORT_SECTIONS:
-            stored = self.store.write(stored_name(name), table, "json")
-        else:
-            stored = self.store.write(name, table, by_year="income_year" in table.columns)
-        log.info("stored %s", stored_name(name))
-        return self.study.use(name, stored)
-
-    def _audit(self, name: str, report: DataFrame) -> DataFrame:
-        stored = self.store.write(f"audit/{name}", report, "json")
-        if log.isEnabledFor(logging.INFO):
-            rows = "".join(f"\n  {row.asDict()}" for row in stored.take(LOGGED_AUDIT_ROWS))
-            log.info("audit %s:%s", name, rows or " no rows")
-        return stored
-
-
-def stored_name(name: str) -> str:
-    """Where in the store a table of the study belongs."""
-    return f"report/{name}" if name in REPORT_SECTIONS else name
+EXPORTS = "export/"
+ALL_EVENTS = "events"
 
 
+@job
 def build_tax_zones(run: Run) -> DataFrame:
     """Store each municipality's zone; report idle rules and the size of the zones."""
     study = run.study
@@ -119,6 +35,7 @@ def build_tax_zones(run: Run) -> DataFrame:
     return study.tax_zones
 
 
+@job
 def load_register_snapshots(run: Run) -> DataFrame:
     """Store the year-end entities and establishments; report their sizes and a few branches."""
     study = run.study
@@ -129,12 +46,14 @@ def load_register_snapshots(run: Run) -> DataFrame:
     return records
 
 
+@job
 def load_holdings(run: Run) -> DataFrame:
     """Store all years of the shareholder register as one clean, typed table."""
     run.save("holdings")
     return run.study.holdings
 
 
+@job
 def direct_foreign_shift(run: Run) -> DataFrame:
     """Store legal forms, flagged and typed holdings, the direct model and the workplace tables."""
     run.save("legal_forms", "company_employment")
@@ -143,9 +62,10 @@ def direct_foreign_shift(run: Run) -> DataFrame:
     return run.study.direct_foreign_shift
 
 
+@job
 def basic_control_result(run: Run) -> DataFrame:
     """Store the listed ids, the typed holder rows, and the basic model's result and transitions."""
-    run.save("listed_ids", *{"classified_holdings"}.difference(run.saved))
+    run.save("listed_ids", "classified_holdings")
     run.save("basic_control_result")
     run.save("basic_control_transitions")
     return run.study.basic_control_result
@@ -158,13 +78,15 @@ def store_refined_model(run: Run) -> None:
     run.save("classified_changes")
 
 
+@job
 def control_change_causes(run: Run) -> DataFrame:
     """Store the refined model and the companies' employment; return the changes with both."""
-    run.save(*{"company_employment"}.difference(run.saved))
+    run.save("company_employment")
     store_refined_model(run)
     return run.study.control_change_causes
 
 
+@job
 def load_aid_awards(run: Run) -> DataFrame:
     """Store the typed payroll-tax awards; report the stored awards per scheme."""
     run.save("typed_awards")
@@ -172,6 +94,7 @@ def load_aid_awards(run: Run) -> DataFrame:
     return run.study.typed_awards
 
 
+@job
 def build_report_events(run: Run) -> DataFrame:
     """Publish the events, their current jobs and the denominators; report control totals."""
     # Both the events and the populations read the directory.
@@ -182,28 +105,41 @@ def build_report_events(run: Run) -> DataFrame:
     return run.study.events
 
 
+@job
 def employment_history(run: Run) -> DataFrame:
     """Add yearly employment to the stored report; report cohort and national headcount.
 
-    The cohort is that of the report's events. Where none are published yet, it is stored by itself.
+    The cohort is that of the report's events. Where there is no report yet, it is published first.
     """
     study = run.study
-    if run.version("events"):
-        run.load("events")
-    else:
-        run.save("cohort")
+    if not run.version("events"):
+        build_report_events(run)
+    run.load("events")
     run.save("employment_history", "base_employment", "snapshot_dates")
     history, base = study.employment_history, study.base_employment
     run.audit(employment_totals=employment.employment_totals(history, base, study.settings))
     return history
 
 
-def export_events_csv(run: Run, search: Search = EVERYTHING, name: str = "events") -> DataFrame:
-    """Export the events that a search finds to export/<name>, and return the records."""
+def export_events_csv(run: Run, search: Search = EVERYTHING, name: str = ALL_EVENTS) -> DataFrame:
+    """Export the events that a search finds to export/<name>, and return the records.
+
+    The search is recorded with the export, so that a rebuild can renew it.
+    """
     study = run.study
-    found = study.find_events(search)
-    lines = spreadsheet.event_lines(found, labels.causes(study.code_labels), study.settings)
-    save = partial(spreadsheet.write_event_lines, lines, settings=study.settings)
-    path = run.store.publish(f"export/{name}", save)
+    with run.recording(EXPORTS + name, search=asdict(search)):
+        found = study.find_events(search)
+        lines = spreadsheet.event_lines(found, labels.causes(study.code_labels), study.settings)
+        save = partial(spreadsheet.write_event_lines, lines, settings=study.settings)
+        path = run.store.publish(EXPORTS + name, save)
     log.info("exported to %s", path)
     return lines
+
+
+def exported_searches(run: Run) -> dict[str, Search]:
+    """The search behind each stored export, by the export's name."""
+    return {
+        name.removeprefix(EXPORTS): Search.from_json(record["search"])
+        for name, record in run.ledger.jobs.items()
+        if name.startswith(EXPORTS)
+    }

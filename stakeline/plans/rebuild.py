@@ -3,102 +3,86 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stakeline.learning import jobs as learning_jobs
 from stakeline.operators import events
-from stakeline.plans import incremental, jobs
+from stakeline.plans import deliveries, follow_ups, jobs
+from stakeline.plans.run import Run
 
 log = logging.getLogger(__name__)
 
-# Each job, in the order they run, with the jobs whose output it reads.
-JOBS = {
-    jobs.build_tax_zones: (),
-    jobs.load_register_snapshots: (),
-    jobs.direct_foreign_shift: (jobs.load_register_snapshots,),
-    jobs.basic_control_result: (jobs.direct_foreign_shift,),
-    jobs.control_change_causes: (jobs.basic_control_result,),
-    jobs.load_aid_awards: (),
-    jobs.build_report_events: (
-        jobs.build_tax_zones,
-        jobs.control_change_causes,
-        jobs.load_aid_awards,
-    ),
-    jobs.employment_history: (jobs.build_report_events,),
-}
-# The one job that reads the shareholder register itself.
-HOLDINGS_JOB = jobs.direct_foreign_shift
-
-Finished = dict[str, dict[str, str]]
-
-
-def rebuild(run: jobs.Run, resume: bool = True) -> DataFrame:
-    """Run the jobs in order and return one row of control totals over the stored report.
-
-    With ``resume``, finished jobs are skipped; see :func:`load_finished_jobs`. A job that fails
-    stops the run and leaves earlier output as it is.
+# The jobs of a rebuild. Each comes after those whose tables it reads.
+JOBS = (
+    jobs.build_tax_zones,
+    jobs.load_register_snapshots,
+    jobs.direct_foreign_shift,
+    jobs.basic_control_result,
+    jobs.control_change_causes,
+    jobs.load_aid_awards,
+    jobs.build_report_events,
+    jobs.employment_history,
+)
+# The jobs that run on request. From then on, every rebuild keeps their output current.
+FOLLOW_UPS = (
+    jobs.load_holdings,
+    follow_ups.publish_documents,
+    follow_ups.publish_dashboard,
+    follow_ups.index_events,
+    follow_ups.audit_models,
+    follow_ups.audit_filings,
+    learning_jobs.takeover_risk_model,
+    learning_jobs.learned_person_linkage,
+)
+
+
+def rebuild(run: Run, resume: bool = True) -> DataFrame:
+    """Bring the store up to date, and return one row of control totals over the stored report.
+
+    The jobs run in order. Then every other output that the store holds is renewed if it is out of
+    date, exports included. With ``resume``, finished jobs are skipped, and the others write only
+    the tables and years whose inputs have changed. A job that fails stops the run and leaves
+    earlier output as it is.
     """
-    inputs = _open_inputs(run)
-    finished = _load_finished(run, inputs) if resume else {}
-    for job in JOBS:
-        if job.__name__ not in finished:
-            log.info("running %s", job.__name__)
-            saved_before = len(run.saved)
-            job(run)
-            finished[job.__name__] = {name: run.version(name) for name in run.saved[saved_before:]}
-            run.store.progress.update(inputs=inputs, deliveries=run.deliveries, finished=finished)
+    _take_up_inputs(run)
+    if resume:
+        run.resume()
+    for job in (*JOBS, *[job for job in FOLLOW_UPS if job.__name__ in run.ledger.jobs]):
+        finish(run, job, again=not resume)
+    for name, search in jobs.exported_searches(run).items():
+        export = partial(jobs.export_events_csv, search=search, name=name)
+        finish(run, export, jobs.EXPORTS + name, again=not resume)
+    for name in run.stored_tables():
+        run.save(name)
+
     study = run.study
     return events.with_job_totals(
         study.report_totals, study.employment_history, study.base_employment, study.settings
     )
 
 
-def revise_report(run: jobs.Run, year: int, delivery: DataFrame) -> DataFrame:
-    """Carry a new or corrected shareholder year through to a report that is already published.
+def finish(run: Run, job: Callable, name: str | None = None, again: bool = False) -> None:
+    """Run a job unless it is finished: recorded under its ``name``, with all its output fresh."""
+    name = name or job.__name__
+    if again or not run.ledger.is_finished(name):
+        log.info("running %s", name)
+        job(run)
 
-    Returns what became of each event, which is also stored as ``audit/event_revisions``.
-    """
-    # The store keeps replaced files, so this goes on reading the first edition.
-    first_edition = run.store.read(jobs.stored_name("events"))
-    incremental.keep_delivery(run.store, year, delivery)
-    rebuild(run)
-    study = run.study
-    run.audit(
-        event_revisions=events.revisions(first_edition, study.events_with_jobs, study.settings)
-    )
-    return run.store.read("audit/event_revisions")
 
+def load_finished_jobs(run: Run) -> list[str]:
+    """Let the run's study read the stored tables that are fresh; return the finished jobs.
 
-def load_finished_jobs(run: jobs.Run) -> Finished:
-    """Let the run's study read what a rebuild has stored; return its tables' versions by job.
-
-    A job is finished if it was recorded after writing all its output from these very input files,
-    settings and delivered years, if none of its tables has been touched since, and if the jobs
-    whose output it reads are finished too.
+    A table is fresh if it was recorded after being written from these very input files, settings
+    and deliveries, as far as it depends on them, and has not been touched since.
     """
-    return _load_finished(run, _open_inputs(run))
-
-
-def _open_inputs(run: jobs.Run) -> str:
-    """Bring the run up to date with the delivered years, and describe its files and settings."""
-    incremental.require_whole_years(run.store)
-    run.take_up_deliveries()
-    return f"{run.study.registers.fingerprint()} {run.study.settings!r}"
-
-
-def _load_finished(run: jobs.Run, inputs: str) -> Finished:
-    recorded = run.store.progress.read()
-    if recorded.get("inputs") != inputs:
-        return {}
-    if recorded.get("deliveries") != run.deliveries:
-        recorded["finished"].pop(HOLDINGS_JOB.__name__, None)
-
-    finished = {}
-    for job, needs in JOBS.items():
-        versions = recorded["finished"].get(job.__name__)
-        is_intact = versions and versions == {name: run.version(name) for name in versions}
-        if is_intact and all(need.__name__ in finished for need in needs):
-            log.info("%s is already finished", job.__name__)
-            run.load(*versions)
-            finished[job.__name__] = versions
-    return finished
+    _take_up_inputs(run)
+    run.resume()
+    return [job.__name__ for job in JOBS if run.ledger.is_finished(job.__name__)]
+
+
+def _take_up_inputs(run: Run) -> None:
+    deliveries.require_whole_years(run.store)
+    run.take_up_inputs()

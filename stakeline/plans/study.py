@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from stakeline.operators import (
     employment,
     events,
     geography,
+    job_changes,
     labels,
     population,
     regions,
@@ -25,6 +26,7 @@ from stakeline.operators.selection import EVERYTHING, Search, Selection, selecte
 from stakeline.plans.control_tables import ControlTables
 from stakeline.plans.tables import side_by_side, table
 from stakeline.settings import DEFAULTS, Settings
+from stakeline.sources import lineage
 from stakeline.sources.registers import Registers
 from stakeline.sources.scratch import materialize
 
@@ -43,6 +45,18 @@ class Study(ControlTables):
         """A study of the registers in a folder."""
         return cls(Registers(spark, data_dir), settings)
 
+    def in_years(self, years: Collection[int]) -> Study:
+        """A study of only some shareholder years, which reads whatever this one has computed."""
+        is_wanted = F.col("income_year").isin(*years)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows.where(is_wanted) if "income_year" in rows.columns else rows
+
+        study = Study(self.registers.amended("holdings", narrowed), self.settings)
+        for name, pieces in list(self._on_disk.items()):
+            study.use(name, *map(narrowed, pieces), sources=self.sources(name))
+        return study
+
     @table
     def bare_events(self) -> DataFrame:
         """Each passage into foreign control with names, head office and owner label."""
@@ -62,7 +76,9 @@ class Study(ControlTables):
     def cohort(self) -> DataFrame:
         """The companies with an event, taken from the report if it exists already."""
         if self.is_kept("events"):
-            return self.events.select("company_id")
+            # Aid and labels describe the events, but do not decide which there are.
+            with lineage.tracing(ignoring=("aid_awards", "code_labels")):
+                return self.events.select("company_id")
         self.keep("foreign_changes")
         return causes.passages(self.foreign_changes).select("company_id")
 
@@ -163,6 +179,30 @@ class Study(ControlTables):
             self.code_labels,
         )
 
+    @table
+    def event_table(self) -> DataFrame:
+        """The event details with the caption of their cause, as the event table shows them."""
+        self.keep("event_details")
+        captions = labels.causes(self.code_labels).toDF("cause", "cause_label")
+        return self.event_details.join(captions, "cause", "left")
+
+    @table
+    def event_job_flows(self) -> DataFrame:
+        """Each event's change in jobs, split by what happened to the company's workplaces."""
+        self.keep("bare_events_with_jobs")
+        snapshots = self.employment_snapshots
+        return job_changes.job_flows(self.bare_events_with_jobs, snapshots, self.settings)
+
+    @table
+    def peer_job_growth(self) -> DataFrame:
+        """Each acquired employer's jobs beside those it would have with its peers' growth."""
+        self.keep("refined_control_chain")
+        self.keep("bare_events_with_jobs")
+        jobs = employment.company_jobs(self.employment_snapshots, self.settings)
+        peers = job_changes.domestic_peers(self.refined_control_chain, jobs, self.settings)
+        acquired = self.bare_events_with_jobs
+        return job_changes.peer_growth(acquired, peers, self.entity_snapshot, self.settings)
+
     @table
     def company_documents(self) -> DataFrame:
         """One nested document per company of the cohort."""
@@ -244,14 +284,11 @@ class Study(ControlTables):
         self, searches: Sequence[Search], orders: Sequence[tuple[str, bool]] | None = None
     ) -> DataFrame:
         """The paged event table of each search, in each (column, descending), by default all."""
-        self.keep("event_details")
-        captions = labels.causes(self.code_labels).toDF("cause", "cause_label")
         columns = selection.table_columns(self.settings)
         orders = orders or [
             (column, descending) for column in columns for descending in (False, True)
         ]
-        table_rows = self.event_details.join(captions, "cause", "left")
-        return selection.browse(table_rows, searches, orders, columns)
+        return selection.browse(self.event_table, searches, orders, columns)
 
     def country_breakdown(self, search: Search = EVERYTHING, top: int = 10) -> DataFrame:
         """The largest owner countries among the events that a search finds."""

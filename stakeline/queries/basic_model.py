@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.operators import basic
 from stakeline.plans import jobs
-from stakeline.plans.jobs import Run
+from stakeline.plans.run import Run
 from stakeline.plans.study import Study
 
 

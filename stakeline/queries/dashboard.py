@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.operators import region_classes, selection
 from stakeline.operators.joins import stack
+from stakeline.operators.paging import Cursor, read_page
 from stakeline.operators.regions import REGION
 from stakeline.operators.selection import SELECTION_COLUMNS, Search, all_selections
 from stakeline.plans import follow_ups
-from stakeline.plans.jobs import Run
+from stakeline.plans.run import Run
 from stakeline.plans.study import Study
+from stakeline.plans.tables import side_by_side
 
 # The dashboard's saved searches: holding companies, a letter among one year's sales, employers
 # owned by persons born in the 1900s, and the capital's county.
@@ -31,6 +34,13 @@ TABLE_VIEWS = (
     Search(text="as", employers_only=True, region=("zone", "I/Ia")),
     Search(income_year=2024, region=("municipality", "0201")),
 )
+# Searches as readers type them: the saved ones, a rare letter, two letters, a country, part of an
+# id, and a text that no event has.
+TYPED_SEARCHES = (
+    *SAVED_SEARCHES,
+    *(Search(text=text) for text in ("Å", "lt", "Sveits", "0025", "100% _")),
+)
+FOUND_COLUMNS = ["search_no", "income_year", "company_id", "cause", "company_name", "owner_label"]
 # The orders in which the event table is prepared, as (column, descending).
 SORT_ORDERS = (("jobs_2026", True), ("change_pct", False), ("company_name", False))
 
@@ -134,9 +144,22 @@ def search_events(
     study = Study.open(spark, data_dir)
     by_zone = any(search.region and search.region[0] == "zone" for search in searches)
     events = study.event_details if by_zone else study.searchable_events
-    return selection.search_events(events, searches).select(
-        "search_no", "income_year", "company_id", "cause", "company_name", "owner_label"
-    )
+    return selection.search_events(events, searches).select(FOUND_COLUMNS)
+
+
+def search_event_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    searches: Sequence[Search] = TYPED_SEARCHES,
+) -> DataFrame:
+    """Store a trigram index of the events, and answer searches from it."""
+    run = Run.open(spark, data_dir, output_dir)
+    follow_ups.index_events(run)
+    index = follow_ups.open_search_index(run.store)
+    found = side_by_side(spark, *[partial(index.find, search) for search in searches])
+    numbered = [rows.withColumn("search_no", F.lit(no)) for no, rows in enumerate(found, 1)]
+    return stack(*numbered).select(FOUND_COLUMNS)
 
 
 def page_events(
@@ -162,3 +185,23 @@ def page_events(
         f"jobs_{study.settings.horizon_year}",
         "change_pct",
     )
+
+
+def turn_event_pages(
+    spark: SparkSession,
+    data_dir: str,
+    orders: Sequence[tuple[str, bool]] = SORT_ORDERS,
+    pages: int = 3,
+) -> DataFrame:
+    """Turn the first pages of the event table in each order, each from the last one's cursor."""
+    events = Study.open(spark, data_dir).event_table
+
+    def turn(cursor: Cursor) -> DataFrame:
+        turned = [read_page(events, cursor)]
+        while turned[-1].following and len(turned) < pages:
+            turned.append(read_page(events, turned[-1].following))
+        rows = stack(*[page.rows for page in turned])
+        order = F.lit(cursor.column).alias("sort_order")
+        return rows.select(order, "row_no", "page_no", "income_year", "company_id", "company_name")
+
+    return stack(*side_by_side(spark, *[partial(turn, Cursor(*order)) for order in orders]))

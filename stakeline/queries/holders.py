@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.operators import beneficial, crossings, direct, fuzzy, holders, networks
-from stakeline.plans import jobs
-from stakeline.plans.jobs import Run
+from stakeline.plans import follow_ups, jobs
+from stakeline.plans.run import Run
 from stakeline.plans.study import Study
 
 
@@ -15,6 +15,13 @@ def classify_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.open(spark, data_dir).classified_holdings
 
 
+def audit_shareholder_filings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check every filing, set faulty rows aside, and show which results and events rest on one."""
+    return follow_ups.audit_filings(Run.open(spark, data_dir, output_dir))
+
+
 def strict_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each company's holders, telling persons apart by whole name and birth year."""
     return Study.open(spark, data_dir).strict_holders

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.learning import jobs
-from stakeline.plans.jobs import Run
+from stakeline.plans.run import Run
 
 
 def takeover_risk_model(

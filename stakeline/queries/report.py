@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.operators import employment, events, population
 from stakeline.operators.selection import EVERYTHING, Search
-from stakeline.plans import jobs
-from stakeline.plans.jobs import Run
+from stakeline.plans import follow_ups, jobs
 from stakeline.plans.rebuild import rebuild
+from stakeline.plans.run import Run
 from stakeline.plans.study import Study
 
 
@@ -35,9 +35,7 @@ def report_json_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one nested JSON document per company that turned foreign, and read them back."""
-    run = Run.open(spark, data_dir, output_dir)
-    run.save("company_documents")
-    return run.study.company_documents
+    return follow_ups.publish_documents(Run.open(spark, data_dir, output_dir))
 
 
 def export_events_csv(
@@ -58,6 +56,16 @@ def event_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_jobs.select("income_year", "company_id", *events.job_columns())
 
 
+def event_job_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each event's change in jobs into growth, cuts, openings, closures and transfers."""
+    return Study.open(spark, data_dir).event_job_flows
+
+
+def peer_job_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each acquired employer's jobs with the growth of similar domestic companies."""
+    return Study.open(spark, data_dir).peer_job_growth
+
+
 def event_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each event's head-office region and owner country, and its other zones with staff."""
     details = Study.open(spark, data_dir).event_details

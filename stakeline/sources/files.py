@@ -25,6 +25,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The same with its file system, so that it means one place wherever it is resolved."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._fs.exists(self._locate(name))

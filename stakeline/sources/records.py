@@ -23,14 +23,18 @@ class Record:
             bound *= 2
         return bisect_left(range(1, bound), True, key=lambda number: not self._exists(number))
 
-    def read(self) -> dict[str, Any]:
-        """The latest state, which is empty before the first update."""
-        latest = self.updates()
-        return json.loads(self._parent.read_text(self._file(latest))) if latest else {}
+    def read(self, update: int | None = None) -> dict[str, Any]:
+        """The state after an update, by default the latest. It is empty before the first."""
+        update = self.updates() if update is None else update
+        return json.loads(self._parent.read_text(self._file(update))) if update else {}
 
     def update(self, **state: Any) -> None:
         """Make this the latest state."""
-        self._parent.create_text(self._file(self.updates() + 1), json.dumps(state, indent=1))
+        self._parent.create_text(self.next_file(), json.dumps(state, indent=1))
+
+    def next_file(self) -> str:
+        """The file, relative to the parent folder, that the next update will create."""
+        return self._file(self.updates() + 1)
 
     def _exists(self, number: int) -> bool:
         return self._parent.has(self._file(number))

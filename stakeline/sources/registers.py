@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.sources import readers
+from stakeline.sources import lineage, readers
 from stakeline.sources.files import Folder
 from stakeline.sources.schemas import RAW_TABLES
 
@@ -19,7 +20,15 @@ DUMP_CSV = "establishment_dump.csv"
 AWARDS_CSV = "aid_awards.csv"
 ENTITIES_JSON = "entities_now.json"
 ESTABLISHMENTS_JSON = "establishments_now.json"
-DELIVERIES = (HOLDINGS_CSV, DUMP_CSV, AWARDS_CSV, ENTITIES_JSON, ESTABLISHMENTS_JSON)
+# The register that each entry of an input folder belongs to.
+REGISTER_OF = {
+    HOLDINGS_CSV: "holdings",
+    DUMP_CSV: "establishment_snapshots",
+    AWARDS_CSV: "aid_awards",
+    ENTITIES_JSON: "entities_now",
+    ESTABLISHMENTS_JSON: "establishments_now",
+    **{f"{table}.parquet": table for table in RAW_TABLES},
+}
 
 YEAR_OR_DATE = re.compile(r"\d{4}(-\d\d-\d\d)?")
 
@@ -51,33 +60,49 @@ class Registers:
         self.field_names = field_names or {}
         self.single_line_holdings = single_line_holdings
         self._opened: dict[str, DataFrame] = {}
-        self._replaced_years: tuple[Sequence[int], DataFrame] | None = None
+        self._replacements: dict[str, DataFrame] = {}
+        self._amendments: list[tuple[str, Callable[[DataFrame], DataFrame]]] = []
 
-    def with_holdings_of(self, years: Sequence[int], rows: DataFrame) -> Registers:
-        """The same registers, with these raw rows in place of the folder's for those years."""
+    def reopened(self) -> Registers:
+        """The same registers, with their files listed anew."""
+        registers = copy(self)
+        registers._opened = {}
+        return registers
+
+    def with_rows(self, table: str, rows: DataFrame) -> Registers:
+        """The same registers with other raw rows for one table, which the folder need not have."""
+        registers = copy(self)
+        registers._replacements = {**self._replacements, table: rows}
+        registers._amendments = [pair for pair in self._amendments if pair[0] != table]
+        return registers
+
+    def amended(self, table: str, amend: Callable[[DataFrame], DataFrame]) -> Registers:
+        """The same registers, with one table's raw rows passed through a function."""
         registers = copy(self)
-        registers._replaced_years = years, rows
+        registers._amendments = [*self._amendments, (table, amend)]
         return registers
 
+    def with_slices(self, table: str, column: str, values: Sequence, rows: DataFrame) -> Registers:
+        """The same registers, with these raw rows in place of a table's for some years or dates."""
+        is_replaced = F.col(column).isin(*values)
+        return self.amended(table, lambda old: old.where(~is_replaced).unionByName(rows))
+
+    def with_holdings_of(self, years: Sequence[int], rows: DataFrame) -> Registers:
+        """The same registers, with these raw rows in place of the folder's for those years."""
+        return self.with_slices("holdings", "income_year", years, rows)
+
     def parquet(self, table: str) -> DataFrame:
         """Any raw table from its Parquet file or folder, which is listed and checked once."""
-        if table not in self._opened:
-            path, names = self._delivery(f"{table}.parquet")
-            rows = readers.read_parquet(self.spark, RAW_TABLES[table], path, names=names)
-            self._opened[table] = rows
-        return self._opened[table]
+        return self._table(table)
 
     def holdings(self) -> DataFrame:
         """The shareholder register of all years."""
-        if self.folder.has(HOLDINGS_CSV):
+
+        def read_files() -> DataFrame:
             parts = self._parts(HOLDINGS_CSV)
-            rows = self.holdings_from({int(year): path for year, path in parts.items()})
-        else:
-            rows = self.parquet("holdings")
-        if not self._replaced_years:
-            return rows
-        years, replacement = self._replaced_years
-        return rows.where(~F.col("income_year").isin(*years)).unionByName(replacement)
+            return self.holdings_from({int(year): path for year, path in parts.items()})
+
+        return self._table("holdings", HOLDINGS_CSV, read_files)
 
     def holdings_from(self, paths: Mapping[int, str]) -> DataFrame:
         """Shareholder files that lie anywhere, by year, read as the folder's own would be."""
@@ -93,40 +118,72 @@ class Registers:
         """The establishment dump, or else the archived snapshot of its date."""
         if not self.folder.has(DUMP_CSV):
             return self.establishments_on(day)
+        lineage.note(REGISTER_OF[DUMP_CSV])
         return readers.read_establishment_dump(self.spark, *self._delivery(DUMP_CSV))
 
     def aid_awards(self) -> DataFrame:
         """Every award in the aid register."""
-        if not self.folder.has(AWARDS_CSV):
-            return self.parquet("aid_awards")
-        return readers.read_aid_export(self.spark, *self._delivery(AWARDS_CSV))
+        read_files = partial(readers.read_aid_export, self.spark, *self._delivery(AWARDS_CSV))
+        return self._table("aid_awards", AWARDS_CSV, read_files)
 
     def entities_now(self) -> DataFrame:
         """The current entity register, still nested."""
-        if not self.folder.has(ENTITIES_JSON):
-            return self.parquet("entities_now")
-        return readers.read_entities_json(self.spark, *self._delivery(ENTITIES_JSON))
+        read_files = partial(readers.read_entities_json, self.spark, *self._delivery(ENTITIES_JSON))
+        return self._table("entities_now", ENTITIES_JSON, read_files)
 
     def establishments_now(self) -> DataFrame:
         """The recent establishment snapshots, still nested."""
-        if not self.folder.has(ESTABLISHMENTS_JSON):
-            return self.parquet("establishments_now")
-        parts = self._parts(ESTABLISHMENTS_JSON)
-        dated = {date.fromisoformat(day): path for day, path in parts.items()}
-        names = self.field_names.get(ESTABLISHMENTS_JSON)
-        return readers.read_establishments_json(self.spark, dated, names)
-
-    def fingerprint(self) -> str:
-        """A digest that changes when any input file is added, removed or rewritten."""
-        inputs = {*DELIVERIES, *(f"{table}.parquet" for table in RAW_TABLES)}
-        paths = [self.folder.child(name) for name in self.folder.names() if name in inputs]
-        if not paths:
-            raise FileNotFoundError(f"no registers in {self.folder.path}")
+
+        def read_files() -> DataFrame:
+            parts = self._parts(ESTABLISHMENTS_JSON)
+            dated = {date.fromisoformat(day): path for day, path in parts.items()}
+            names = self.field_names.get(ESTABLISHMENTS_JSON)
+            return readers.read_establishments_json(self.spark, dated, names)
+
+        return self._table("establishments_now", ESTABLISHMENTS_JSON, read_files)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every raw table that the folder holds, for a folder that is a delivery of some."""
+        entries = [name for name in self.folder.names() if name in REGISTER_OF]
+        if not entries or DUMP_CSV in entries:
+            raise ValueError(f"{self.folder.path} must hold registers, and no undated dump")
+        in_any_format = (self.holdings, self.aid_awards, self.entities_now, self.establishments_now)
+        read = {table: partial(self.parquet, table) for table in RAW_TABLES}
+        read |= {method.__name__: method for method in in_any_format}
+        return {REGISTER_OF[entry]: read[REGISTER_OF[entry]]() for entry in entries}
+
+    def fingerprints(self) -> dict[str, str]:
+        """For each register, a digest that changes when a file is added, removed or rewritten."""
+        paths = [self.folder.child(name) for name in self.folder.names() if name in REGISTER_OF]
         # Only the listing is used; Spark does not open a file whose content is not selected.
         files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         names = F.lit(repr(self.field_names))
         digest = F.bit_xor(F.xxhash64(names, "path", "length", "modificationTime"))
-        return files.agg(F.hex(digest)).first()[0]
+        depth = self.folder.qualified("entry").count("/") + 1
+        entries = files.groupBy(F.split_part("path", F.lit("/"), F.lit(depth))).agg(F.hex(digest))
+        digests: dict[str, str] = {}
+        for entry, text in sorted(entries.collect()):
+            digests[REGISTER_OF[entry]] = digests.get(REGISTER_OF[entry], "") + text
+        return digests
+
+    def _table(
+        self, table: str, delivery: str = "", read_files: Callable[[], DataFrame] | None = None
+    ) -> DataFrame:
+        """A raw table, from its original ``delivery`` if the folder has that, as amended."""
+        lineage.note(table)
+        if table in self._replacements:
+            rows = self._replacements[table]
+        else:
+            rows = read_files() if delivery and self.folder.has(delivery) else self._parquet(table)
+        amendments = [amend for name, amend in self._amendments if name == table]
+        return reduce(lambda amended, amend: amend(amended), amendments, rows)
+
+    def _parquet(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            path, names = self._delivery(f"{table}.parquet")
+            rows = readers.read_parquet(self.spark, RAW_TABLES[table], path, names=names)
+            self._opened[table] = rows
+        return self._opened[table]
 
     def _delivery(self, name: str) -> tuple[str, readers.FieldNames]:
         return self.folder.child(name), self.field_names.get(name)

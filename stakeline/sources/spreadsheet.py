@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stakeline.functions.parsing import is_finite
 from stakeline.functions.text import null_as_empty
 from stakeline.settings import DEFAULTS, Settings
+from stakeline.sources.csv_files import Dialect, read_records
 from stakeline.sources.files import Folder
 
 SEPARATOR = ";"
@@ -90,3 +92,13 @@ def write_event_lines(lines: DataFrame, path: str, settings: Settings = DEFAULTS
         records = lines.orderBy("income_year", "company_id").select(F.concat(prefix, "csv_line"))
     records.toDF("record").write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
     Folder(lines.sparkSession, path).replace_suffix(".txt", ".csv")
+
+
+def read_event_lines(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The records of a written export, as :func:`event_lines` gave them."""
+    schema = StructType([StructField(name, StringType()) for name in event_cells(settings)])
+    return read_records(spark, path, schema, Dialect(SEPARATOR)).select(
+        F.col("income_year").cast("int"),
+        null_as_empty("company_id").alias("company_id"),
+        F.concat_ws(SEPARATOR, *map(text_cell, schema.names)).alias("csv_line"),
+    )

@@ -3,91 +3,184 @@
 Every write goes to a new folder below the table's own. When it has finished, the table's
 ``_current`` record is pointed at it. Readers therefore see the old table or the new one, never a
 part, and a job that fails changes nothing. Nothing is ever deleted.
+
+Several tables change together if they are written through a :meth:`TableStore.draft`: their records
+all await the same file, and count only once it exists.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from copy import copy
 from datetime import datetime, timezone
 from functools import reduce
 from itertools import groupby
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stakeline.sources.buckets import Bucketed, read_buckets, write_buckets
 from stakeline.sources.files import Folder
 from stakeline.sources.records import Record
 
 # Names of parts: the only one of a table in one piece, and the start of a year's.
 WHOLE = "whole"
 YEAR_PREFIX = "income_year="
+# What may stand before a year's name: a number of buckets, or that the part is a patch, or that it
+# lists the company-years which the patch replaces.
+BUCKETS = " buckets of "
+PATCH = "patch of "
+PATCHED = "patched in "
+PATCH_KEY = ["company_id", "income_year"]
+
+Parts = dict[str, str]
 
 
 class TableStore:
-    """Named tables below one folder, with records of the finished jobs and delivered years."""
+    """Named tables below one folder, with records of finished work, deliveries and editions."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.progress = Record(self.folder, "_progress")
         self.deliveries = Record(self.folder, "_deliveries")
+        self.editions = Record(self.folder, "_editions")
+        self.written: list[str] = []
+        self._awaited: str | None = None
+        self._edition: dict[str, dict] | None = None
+
+    def draft(self, marker: str) -> TableStore:
+        """A view whose writes no other view sees until the file ``marker`` is in the folder."""
+        view = copy(self)
+        view._awaited = marker
+        return view
+
+    def edition(self, number: int) -> TableStore:
+        """A view for reading the tables as they were in an edition, counted from 1."""
+        if not 1 <= number <= self.editions.updates():
+            raise FileNotFoundError(f"no edition {number} in {self.folder.path}")
+        view = copy(self)
+        view._edition = self.editions.read(number)["outputs"]
+        return view
 
     def write(
         self, name: str, table: DataFrame, file_format: str = "parquet", by_year: bool = False
     ) -> DataFrame:
         """Replace the table and return the stored copy. JSON keeps its nulls explicit."""
-        folder = self._write_files(name, table, file_format, by_year)
-        parts = self._years_in(folder) if by_year else {WHOLE: folder}
-        self._point_at(name, parts, table, file_format)
+        if by_year:
+            self.write_years(name, table)
+        else:
+            parts = {WHOLE: self._write_files(name, table, file_format)}
+            self._point_at(name, parts, format=file_format, schema=table.schema.jsonValue())
         return self.read(name)
 
+    def write_years(
+        self, name: str, table: DataFrame | Bucketed, years: Collection[int] | None = None
+    ) -> None:
+        """Replace or empty some years, by default all, of a Parquet table stored year by year."""
+        is_new = F.lit(True) if years is None else F.col("income_year").isin(*years)
+        earlier = {} if years is None else self.parts(name)
+        parts = {part: folder for part, folder in earlier.items() if _year_of(part) not in years}
+        plain = rows = table
+        if isinstance(table, Bucketed):
+            plain, rows, folder = table.crowded, table.ordinary, self._new_folder(name)
+            write_buckets(rows.where(is_new), table.buckets, self.folder.qualified(folder))
+            parts |= self._years_in(folder, f"{table.buckets}{BUCKETS}")
+        if plain is not None:
+            parts |= self._write_by_year(name, plain.where(is_new))
+        self._point_at(name, parts, format="parquet", schema=rows.schema.jsonValue())
+
     def write_year(self, name: str, table: DataFrame, year: int) -> DataFrame:
         """Replace or empty one year of a table stored ``by_year``, and return the whole table."""
-        rows = table.where(F.col("income_year") == year)
-        folder = self._write_files(name, rows, "parquet", by_year=True)
-        parts = self.parts(name)
-        parts.pop(f"{YEAR_PREFIX}{year}", None)
-        self._point_at(name, parts | self._years_in(folder), table, "parquet")
+        self.write_years(name, table, [year])
         return self.read(name)
 
     def write_part(
         self, name: str, rows: DataFrame, part: str, replacing: Collection[str] = ()
     ) -> None:
         """Add a part to a Parquet table, in place of any of that name or named in ``replacing``."""
-        folder = self._write_files(name, rows, "parquet", by_year=False)
-        others = {other: at for other, at in self.parts(name).items() if other not in replacing}
-        self._point_at(name, others | {part: folder}, rows, "parquet")
+        parts = {other: at for other, at in self.parts(name).items() if other not in replacing}
+        parts[part] = self._write_files(name, rows, "parquet")
+        self._point_at(name, parts, format="parquet", schema=rows.schema.jsonValue())
+
+    def patch(self, name: str, replaced: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the ``replaced`` company-years of a table stored ``by_year``.
+
+        The table's files stay as they are. Only its patch is written anew, which readers lay over
+        them until the year is next written whole.
+        """
+        current = self._require(name)
+        schema, earlier = StructType.fromJson(current["schema"]), self._scan_patch(current)
+        keys, rows = replaced.select(PATCH_KEY), rows.select(schema.names)
+        if PATCH in earlier:
+            rows = rows.unionByName(earlier[PATCH].join(keys, PATCH_KEY, "left_anti"))
+        if PATCHED in earlier:
+            keys = keys.unionByName(earlier[PATCHED]).distinct()
+        parts = {part: at for part, at in current["parts"].items() if not _is_patch(part)}
+        parts |= self._write_by_year(name, rows, PATCH) | self._write_by_year(name, keys, PATCHED)
+        self._point_at(name, parts, format="parquet", schema=current["schema"])
 
     def publish(self, name: str, save: Callable[[str], None]) -> str:
         """Replace a model or an export with what ``save`` puts at a path, and return that path."""
         folder = self._new_folder(name)
         save(self.folder.child(folder))
-        self._current(name).update(parts={WHOLE: folder})
+        self._point_at(name, {WHOLE: folder})
         return self.folder.child(folder)
 
     def read(self, name: str, parts: Collection[str] = ()) -> DataFrame:
         """The table, or some ``parts`` of it, under the schema it was written with."""
-        current = self._current(name).read()
-        if not current:
-            raise FileNotFoundError(f"no finished table at {self.folder.child(name)}")
-        schema, folders = StructType.fromJson(current["schema"]), current["parts"]
+        return _union(self.read_pieces(name, parts))
+
+    def read_pieces(self, name: str, parts: Collection[str] = ()) -> list[DataFrame]:
+        """The table in pieces of distinct company-years: each year's buckets, the rest, the patch.
+
+        Grouping each piece by itself lets Spark make use of the buckets.
+        """
+        current = self._require(name)
+        schema = StructType.fromJson(current["schema"])
+        folders = {part: current["parts"][part] for part in parts or current["parts"]}
         reader = self.spark.read.format(current["format"]).schema(schema).option("mode", "FAILFAST")
-        paths = sorted(self.folder.child(folders[part]) for part in parts or folders)
-        if not any(part.startswith(YEAR_PREFIX) for part in folders):
-            return reader.load(paths)
-        writes = groupby(paths, key=lambda path: path.rpartition("/")[0])
-        scans = [reader.load(list(years), basePath=base) for base, years in writes]
-        return reduce(lambda a, b: a.unionByName(b), scans).select(schema.names)
-
-    def parts(self, name: str) -> dict[str, str]:
+        if not any(YEAR_PREFIX in part for part in folders):
+            return [reader.load(sorted(map(self.folder.child, folders.values())))]
+        unpatched = {part: folder for part, folder in folders.items() if not _is_patch(part)}
+        pieces = [scan for scans in self._scans(schema, unpatched).values() for scan in scans]
+        patch = self._scan_patch(current)
+        if PATCHED in patch:
+            pieces = [piece.join(patch[PATCHED], PATCH_KEY, "left_anti") for piece in pieces]
+            pieces.append(patch[PATCH] if PATCH in patch else reader.load([]))
+        return [piece.select(schema.names) for piece in pieces]
+
+    def current(self, name: str) -> dict[str, Any]:
+        """The table's record as this view sees it, if any, with the number of its ``update``."""
+        record = self._record(name)
+        if self._edition is None:
+            candidates = range(record.updates(), 0, -1)
+        else:
+            candidates = [self._edition[name]["update"]] if name in self._edition else []
+        for update in candidates:
+            state = record.read(update)
+            if state.get("awaits") in (None, self._awaited) or self.folder.has(state["awaits"]):
+                return {**state, "update": update}
+        return {}
+
+    def parts(self, name: str) -> Parts:
         """The folder, relative to the store, of each part that is current."""
-        return self._current(name).read().get("parts", {})
+        return self.current(name).get("parts", {})
+
+    def years(self, name: str) -> set[int]:
+        """The years for which a table stored ``by_year`` has files."""
+        return set(map(_year_of, self.parts(name)))
 
-    def has_year(self, name: str, year: int) -> bool:
-        """Whether a table stored ``by_year`` has rows of that year."""
-        return f"{YEAR_PREFIX}{year}" in self.parts(name)
+    def patch_sizes(self, name: str) -> dict[int, list[int]]:
+        """For each year, the bytes of the table's own files and those of its patch."""
+        sizes = defaultdict(lambda: [0, 0])
+        for part, folder in self.parts(name).items():
+            sizes[_year_of(part)][_is_patch(part)] += self.folder.size(folder)
+        return dict(sizes)
 
     def paths(self, name: str) -> list[str]:
         """The folders with the current files. Keep ``_current`` too; earlier writes may go."""
@@ -95,29 +188,75 @@ class TableStore:
 
     def version(self, name: str) -> str | None:
         """Text that changes when the table is replaced or loses files; none without a table."""
-        updates = self._current(name).updates()
-        size = sum(map(self.folder.size, filter(self.folder.has, self.parts(name).values())))
-        return f"{updates}-{size}" if updates else None
+        if not (current := self.current(name)):
+            return None
+        size = sum(map(self.folder.size, filter(self.folder.has, current["parts"].values())))
+        return f"{current['update']}-{size}"
 
-    def _write_files(self, name: str, rows: DataFrame, file_format: str, by_year: bool) -> str:
+    def _require(self, name: str) -> dict[str, Any]:
+        if not (current := self.current(name)):
+            raise FileNotFoundError(f"no finished table at {self.folder.child(name)}")
+        return current
+
+    def _scan_patch(self, current: dict[str, Any]) -> dict[str, DataFrame]:
+        parts = {part: folder for part, folder in current["parts"].items() if _is_patch(part)}
+        by_kind = self._scans(StructType.fromJson(current["schema"]), parts)
+        return {kind: _union(scans) for kind, scans in by_kind.items()}
+
+    def _scans(self, schema: StructType, parts: Parts) -> dict[str, list[DataFrame]]:
+        """The scans of yearly parts, by what stands before the year in their names."""
+        folders = defaultdict(list)
+        for part, folder in parts.items():
+            folders[part.partition(YEAR_PREFIX)[0]].append(folder)
+        return {kind: [*self._scan_kind(schema, kind, sorted(at))] for kind, at in folders.items()}
+
+    def _scan_kind(self, schema: StructType, kind: str, folders: list[str]) -> Iterable[DataFrame]:
+        if kind.endswith(BUCKETS):
+            buckets = int(kind.removesuffix(BUCKETS))
+            for path in map(self.folder.qualified, folders):
+                yield read_buckets(self.spark, schema, buckets, path, _year_of(path))
+            return
+        paths = map(self.folder.child, folders)
+        for base, years in groupby(paths, key=lambda path: path.rpartition("/")[0]):
+            rows = self.spark.read.schema(schema).load(list(years), "parquet", basePath=base)
+            yield rows.select(PATCH_KEY if kind == PATCHED else schema.names)
+
+    def _write_files(self, name: str, rows: DataFrame, file_format: str) -> str:
         folder = self._new_folder(name)
-        writer = rows.write.partitionBy("income_year") if by_year else rows.write
-        writer.save(self.folder.child(folder), file_format, ignoreNullFields=False)
+        rows.write.save(self.folder.child(folder), file_format, ignoreNullFields=False)
         return folder
 
-    def _years_in(self, folder: str) -> dict[str, str]:
+    def _write_by_year(self, name: str, rows: DataFrame, kind: str = "") -> Parts:
+        folder = self._new_folder(name)
+        rows.write.partitionBy("income_year").parquet(self.folder.child(folder))
+        return self._years_in(folder, kind)
+
+    def _years_in(self, folder: str, kind: str) -> Parts:
         years = [part for part in self.folder.names(folder) if part.startswith(YEAR_PREFIX)]
-        return {part: f"{folder}/{part}" for part in years}
+        return {kind + year: f"{folder}/{year}" for year in years}
 
-    def _point_at(
-        self, name: str, parts: dict[str, str], rows: DataFrame, file_format: str
-    ) -> None:
-        self._current(name).update(parts=parts, format=file_format, schema=rows.schema.jsonValue())
+    def _point_at(self, name: str, parts: Parts, **description: Any) -> None:
+        self._record(name).update(parts=parts, awaits=self._awaited, **description)
+        self.written.append(name)
 
-    def _current(self, name: str) -> Record:
+    def _record(self, name: str) -> Record:
         return Record(self.folder, f"{name}/_current")
 
     def _new_folder(self, name: str) -> str:
+        if self._edition is not None:
+            raise PermissionError("an edition cannot be changed")
         if not all(word.isidentifier() for word in name.split("/")):
             raise ValueError(f"not a table name: {name!r}")
         return f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
+def _year_of(part: str) -> int:
+    return int(part.rpartition(YEAR_PREFIX)[2])
+
+
+def _is_patch(part: str) -> bool:
+    return part.startswith((PATCH, PATCHED))
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)

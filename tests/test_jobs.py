@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from stakeline import Registers, Run, Search, Settings, Study, TableStore, cli, rebuild
 from stakeline.plans import incremental, jobs
-from stakeline.plans.rebuild import load_finished_jobs, revise_report
+from stakeline.plans.publication import revise_report
+from stakeline.plans.rebuild import load_finished_jobs
+from stakeline.plans.run import REPORT_SECTIONS
 from stakeline.queries import sql
 from stakeline.sources.schemas import HOLDINGS
 from tests import small_country
@@ -60,7 +62,7 @@ def copied(rebuilt, tmp_path):
 
 def test_report_has_all_sections_with_nulls_and_plain_letters(rebuilt):
     sections = {path.name for path in (rebuilt / "report").iterdir()}
-    assert sections == set(jobs.REPORT_SECTIONS) - {"company_documents"}
+    assert sections == set(REPORT_SECTIONS) - {"company_documents"}
     events = {event["company_id"]: event for event in json_lines(rebuilt / "report/events")}
     assert events[company(2)]["aid"] is None
     assert "Øst-Fisk" in "".join(path.read_text("utf-8") for path in file_times(rebuilt / "report"))
@@ -133,14 +135,18 @@ def test_jobs_are_not_finished_after_other_settings_or_damage(spark, country_dir
     assert finished_jobs() == 8
     assert finished_jobs(max_chain_depth=3) == 0
     next(iter(file_times(copied / "typed_awards"))).write_bytes(b"")
-    assert finished_jobs() == 5
-    jobs.build_tax_zones(Run.open(spark, country_dir, str(copied)))
-    assert list(load_finished_jobs(Run.open(spark, country_dir, str(copied)))) == [
+    assert finished_jobs() == 7
+    TableStore(spark, str(copied)).write("tax_zones", spark.range(1))
+    assert load_finished_jobs(Run.open(spark, country_dir, str(copied))) == [
         "load_register_snapshots",
         "direct_foreign_shift",
         "basic_control_result",
         "control_change_causes",
+        "build_report_events",
+        "employment_history",
     ]
+    assert rows_of(rebuild(Run.open(spark, country_dir, str(copied)))) == [TOTALS]
+    assert finished_jobs() == 8
 
 
 def test_a_stopped_delivery_blocks_the_store_until_it_is_repeated(

@@ -17,9 +17,10 @@ FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython
 CONTROL = ["holdings", "entity_snapshot", "entities_now", "listed_companies"]
 JOBS = ["establishment_snapshots", "establishments_now", *CONTROL]
 NEEDED_TABLES = [
-    (["cause_by_locus", "controlling_owner_forms"], CONTROL),
+    (["cause_by_locus", "controlling_owner_forms", "audit_shareholder_filings"], CONTROL),
     (["event_jobs_by_location"], ["establishments_now", *CONTROL]),
-    (["event_employment", "page_events", "report_json_documents", "employment_history"], JOBS),
+    (["event_employment", "page_events", "report_json_documents"], JOBS),
+    (["event_job_flows", "peer_job_growth"], JOBS),
     (["search_events", "national_kpis", "year_cause_matrix"], ["aid_awards", "code_labels", *JOBS]),
 ]
 

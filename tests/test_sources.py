@@ -138,13 +138,42 @@ def test_parquet_with_other_names_and_the_year_in_its_folders(spark, tmp_path):
     assert rows_of(registers.parquet("comparison_panel")) == [("007", 2024, 0.5)]
 
 
-def test_fingerprint_follows_the_inputs_only(spark, tmp_path):
-    registers = Registers(spark, write_registers(tmp_path))
-    before = registers.fingerprint()
-    (tmp_path / "notes.txt").write_text("not an input")
-    assert registers.fingerprint() == before
-    write_rows(tmp_path / "listed_companies.parquet", "listed_companies", [("A",)])
-    assert registers.fingerprint() != before
+def test_each_fingerprint_follows_its_own_register_only(spark, tmp_path):
+    folder = tmp_path / "my registers"
+    registers = Registers(spark, write_registers(folder))
+    before = registers.fingerprints()
+    (folder / "notes.txt").write_text("not an input")
+    assert registers.fingerprints() == before and before.keys() == schemas.RAW_TABLES.keys()
+    write_rows(folder / "listed_companies.parquet", "listed_companies", [("A",)])
+    write_csv(folder / "holdings.csv" / "2024" / "part.csv", ["company_id"], [])
+    changed = dict(registers.fingerprints().items() - before.items())
+    assert changed.keys() == {"listed_companies", "holdings"}
+
+
+def test_a_draft_changes_several_tables_at_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write("old", spark.range(1))
+    store.draft("abandoned").write("old", spark.range(9))
+    draft = store.draft("released")
+    assert draft.read("old").count() == 1
+    assert [draft.write(name, spark.range(2)).count() for name in ("old", "new")] == [2, 2]
+    assert store.read("old").count() == 1 and not store.version("new")
+    store.folder.create_text("released")
+    assert [store.read(name).count() for name in ("old", "new")] == [2, 2]
+
+
+def test_patches_replace_add_and_remove_until_their_year_is_written(spark, tmp_path):
+    def panel(*rows):
+        return frame(spark, "income_year int, company_id string, shares int", rows)
+
+    store, kept = TableStore(spark, str(tmp_path)), (2023, "A", 1)
+    store.write("panel", panel(kept, (2024, "A", 1), (2024, "A", 2), (2024, "B", 1)), by_year=True)
+    first = panel((2024, "A", 3), (2025, "C", 3), (2025, "D", 3))
+    store.patch("panel", first, first)
+    store.patch("panel", panel((2024, "B", 0), (2025, "D", 0)), panel())
+    assert rows_of(store.read("panel")) == [kept, (2024, "A", 3), (2025, "C", 3)]
+    rewritten = store.write_year("panel", panel((2024, "B", 4)), 2024)
+    assert rows_of(rewritten) == [kept, (2024, "B", 4), (2025, "C", 3)]
 
 
 def test_store_replaces_a_table_or_one_year_of_it(spark, tmp_path):
