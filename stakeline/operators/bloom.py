@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.joins import lookup, stack
-from stakeline.sources.scratch import materialize
+from stakeline.sources.scratch import estimated_bytes, materialize
 
 # With these, about one in two hundred of the unwanted keys gets through. Beyond the largest filter,
 # of 32 MiB for 16 million keys, more of them do.
@@ -61,4 +61,4 @@ def may_be_among(keys: DataFrame) -> Column:
 def _is_broadcast(keys: DataFrame) -> bool:
     """Whether Spark broadcasts the keys from the start, and so leaves the other side in place."""
     limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(keys) <= limit

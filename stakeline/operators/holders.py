@@ -14,6 +14,7 @@ from stakeline.operators.holdings import CORPORATE, FOREIGN, OTHER, PERSON
 from stakeline.operators.joins import COMPANY_YEAR, lookup
 from stakeline.operators.ranking import MAX_ROWS_PER_WINDOW
 from stakeline.sources.buckets import Bucketed
+from stakeline.sources.scratch import estimated_bytes
 
 # A holder whose rows differ in type gets the first of them in this order.
 TYPE_PRECEDENCE = (FOREIGN, CORPORATE, OTHER, PERSON)
@@ -72,7 +73,8 @@ def rank_holders(
 
 def in_buckets(rows: DataFrame, sized_by: DataFrame | None = None) -> Bucketed:
     """Holdings or holders dealt into buckets by company, but for those of crowded company-years."""
-    return Bucketed.deal(*ranking.split_crowded(rows, COMPANY_YEAR, MAX_ROWS_PER_WINDOW, sized_by))
+    ordinary, crowded = ranking.split_crowded(rows, COMPANY_YEAR, MAX_ROWS_PER_WINDOW, sized_by)
+    return Bucketed.deal(ordinary, crowded, estimated_bytes(rows if sized_by is None else sized_by))
 
 
 def ranked_stable_holders(classified: Bucketed) -> Bucketed:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MIN_BUCKET_BYTES = 16 * 2**20
+
 
 class Bucketed(NamedTuple):
     """A table's ``ordinary`` company-years, in one partition for each of so many ``buckets``.
@@ -28,9 +30,11 @@ class Bucketed(NamedTuple):
     buckets: int
 
     @classmethod
-    def deal(cls, ordinary: DataFrame, crowded: DataFrame | None) -> Bucketed:
-        """Deal the ordinary rows into as many buckets as the session has shuffle partitions."""
-        buckets = int(ordinary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def deal(cls, ordinary: DataFrame, crowded: DataFrame | None, size: int) -> Bucketed:
+        """Deal rows of about ``size`` bytes into buckets, at most one per shuffle partition."""
+        spark = ordinary.sparkSession
+        needed = max(size // MIN_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+        buckets = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
         return cls(ordinary.repartition(buckets, "company_id"), crowded, buckets)
 
     def whole(self) -> DataFrame:

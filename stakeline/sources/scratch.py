@@ -47,6 +47,11 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size. It is close for scans, but too high for joins."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession, root: str) -> str:
     return Folder(spark, root).create_temporary("stakeline")

@@ -103,7 +103,7 @@ def test_a_stopped_run_resumes_at_its_unfinished_job(
     spark, country_dir, tmp_path, monkeypatch, caplog
 ):
     caplog.set_level(logging.INFO, "stakeline.plans.rebuild")
-    write = TableStore.write
+    write = TableStore.write_years
 
     def write_half_of_the_chains(store, name, table, *args, **kwargs):
         if name != "refined_control_chain":
@@ -112,7 +112,7 @@ def test_a_stopped_run_resumes_at_its_unfinished_job(
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(TableStore, "write", write_half_of_the_chains)
+        patch.setattr(TableStore, "write_years", write_half_of_the_chains)
         rebuild(Run.open(spark, country_dir, str(tmp_path)))
     assert jobs_run(caplog)[-1] == "control_change_causes"
     finished = file_times(tmp_path / "basic_control_result")

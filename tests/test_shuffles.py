@@ -63,6 +63,7 @@ def test_a_semi_join_keeps_repeats_and_matches_no_null(spark):
 @pytest.mark.parametrize("crowd", [0, 3000], ids=["no crowd", "a third in one company"])
 def test_a_later_job_does_not_shuffle_the_stored_holders(spark, tmp_path, monkeypatch, crowd):
     monkeypatch.setattr(holders, "MAX_ROWS_PER_WINDOW", 1000)
+    monkeypatch.setattr("stakeline.sources.buckets.MIN_BUCKET_BYTES", 1)
     places = [(2023 + n % 3, f"{n % 500:09}") for n in range(6000)] + [(2024, "hot")] * crowd
     rows = [holding(*place, (f"X{n:06}", None, "SE"), n % 7) for n, place in enumerate(places)]
     folders = write_registers(tmp_path / "in", holdings=rows), str(tmp_path / "it's out")
