@@ -14,7 +14,9 @@ from stakeline.llm.batches import map_rows
 from stakeline.llm.web_pages import Page, Response, parse_response, read_page
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(
+    records: DataFrame, max_unpacked_bytes: int = warc.MAX_BLOCK_BYTES
+) -> DataFrame:
     """A ``metadata`` record for every response, and a ``conversion`` record if it has a page.
 
     Both come in the columns of ``read_warc``, ready for ``write_warc``. There is no shuffle. They
@@ -24,18 +26,25 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     same bytes, and so does a repeated row.
 
     A response with an error status or a body that is not text has no conversion. Nor has one with a
-    ``problem``: a null or unreadable block, or a digest that does not match. An empty page has an
-    empty conversion, and pages of any length are converted whole. Rows of other types, or without a
-    header, give nothing. Other columns are ignored, and an empty table gives an empty result.
+    null or unreadable block, a digest that does not match, or a body that unpacks to more than
+    ``max_unpacked_bytes``, by default the 2 GiB that Spark can hold in one value. Its metadata then
+    names the ``problem``. A page that is cut short or damaged is converted as far as it goes, and
+    both records name the problem. Any other page is converted whole, an empty one to empty text.
+    Rows of other types, or without a header, give nothing. Other columns are ignored, and an empty
+    table gives an empty result.
     """
+
+    def derive_records(header: str, block: bytes | None) -> Iterator[tuple]:
+        return _derive(header, block, max_unpacked_bytes)
+
     responses = records.where((F.lower("warc_type") == "response") & F.isnotnull("header"))
-    return map_rows(responses.select("header", "block"), _derive, warc.RECORD_COLUMNS)
+    return map_rows(responses.select("header", "block"), derive_records, warc.RECORD_COLUMNS)
 
 
-def _derive(header: str, block: bytes | None) -> Iterator[tuple]:
+def _derive(header: str, block: bytes | None, max_unpacked_bytes: int) -> Iterator[tuple]:
     fields, block = warc.parse_fields(header), block or b""
     source = warc.by_name(fields)
-    response, page, problem = _inspect(source, block)
+    response, page, problem = _inspect(source, block, max_unpacked_bytes)
 
     source_id, target = source.get("warc-record-id"), source.get("warc-target-uri")
     block_digest = source.get("warc-block-digest") or warc.digest(block)
@@ -78,15 +87,16 @@ def _derive(header: str, block: bytes | None) -> Iterator[tuple]:
                 ("WARC-Type", "conversion"),
                 ("WARC-Record-ID", text_id),
                 *inherited,
-                ("WARC-Truncated", source.get("warc-truncated")),
+                ("WARC-Truncated", source.get("warc-truncated") or problem and "unspecified"),
                 ("Content-Type", "text/plain; charset=utf-8"),
             ],
             page.text.encode(),
+            problem,
         )
 
 
 def _inspect(
-    source: dict[str, str], block: bytes
+    source: dict[str, str], block: bytes, max_unpacked_bytes: int
 ) -> tuple[Response | None, Page | None, str | None]:
     """As much of a response as can be read and trusted, and what stood in the way of the rest."""
     response = None
@@ -99,6 +109,7 @@ def _inspect(
         if is_plain and "warc-truncated" not in source:
             if warc.contradicts(source.get("warc-payload-digest"), response.payload):
                 raise ValueError("the payload does not match its digest")
-        return response, read_page(response), None
+        page = read_page(response, max_unpacked_bytes)
+        return response, page, "; ".join(page.flaws) if page and page.flaws else None
     except ValueError as error:
         return response, None, str(error)

@@ -4,25 +4,35 @@ from __future__ import annotations
 
 import re
 import zlib
+from codecs import BOM_UTF8, BOM_UTF16_BE, BOM_UTF16_LE
+from contextlib import suppress
 from html import unescape
 from typing import NamedTuple
 
-from stakeline.llm.warc import Fields, by_name, parse_fields
+from stakeline.llm.warc import GZIP_MAGIC, MAX_BLOCK_BYTES, Fields, by_name, parse_fields
 
-# A compressed body that would unpack to more is taken for an attack on the reader.
-MAX_UNPACKED_BYTES = 256 << 20
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 HEADER_END = re.compile(rb"\r?\n\r?\n")
 STATUS_LINE = re.compile(r"HTTP/\S+ +(\d{3})")
-CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,8})[^\n]*\n")
+CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]{1,8})[ \t]*(?:;[^\n]*)?\r?\n")
+TRAILERS = re.compile(rb"(?:[\w-]+:[^\n]*\n)*\s*")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
+PAGE_CHARSET = re.compile(
+    rb"""<(?:meta\s[^<>]*charset|\?xml\s[^<>]*encoding)\s*=\s*["']?([\w-]+)""", re.I
+)
 
-# The inside of a tag. No pattern looks past the next "<", so broken markup takes linear time too.
-ATTRIBUTES = r"""(?:"[^"<]*"|'[^'<]*'|[^<>"'])*"""
-HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z))", re.I | re.S
+# A comment, a tag, or a whole element that readers do not see. Each may also end with the page, so
+# no match is ever taken back, and broken markup takes linear time too.
+MARKUP = re.compile(
+    r"""<(?:
+        !--(?:-?>|.*?(?:-->|(\Z)))
+      | ((script|style|template|noscript)(?=[\s/>])|[/!?]?[a-z][^\s/>]*)
+        ([^>=]*(?:=(?:\s*"[^"]*"|\s*'[^']*')?[^>=]*)*)(?:>|(\Z))
+        (?(3)(?:(?<=/>)|.*?(?:</\3(?=[\s/>])[^>]*>?|(\Z))))
+    )""",
+    re.I | re.S | re.X | re.A,
 )
-TAG = re.compile(rf"<([/!?]?[A-Za-z][\w:-]*)(?![\w:-])({ATTRIBUTES}|[^<>]*)>")
 HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
 # The HTML elements that begin and end a line of text.
 LINE_ELEMENTS = frozenset(
@@ -43,11 +53,12 @@ class Response(NamedTuple):
 
 
 class Page(NamedTuple):
-    """What a reader sees of a page, and where its links point, as written."""
+    """What a reader sees of a page, where its links point, and why any of that may be missing."""
 
     title: str | None
     text: str
     links: list[str]
+    flaws: list[str]
 
 
 def parse_response(block: bytes) -> Response:
@@ -60,26 +71,31 @@ def parse_response(block: bytes) -> Response:
     return Response(status_line, int(status[1]), parse_fields(head), b"".join(payload))
 
 
-def read_page(response: Response) -> Page | None:
+def read_page(response: Response, max_unpacked_bytes: int = MAX_BLOCK_BYTES) -> Page | None:
     """The page of an HTML or plain-text response. Raises ``ValueError`` if it won't unpack."""
     headers = by_name(response.headers)
     content_type = headers.get("content-type", "text/html")
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         return None
-    body = response.payload
+    body, flaws = response.payload, []
     if "chunked" in headers.get("transfer-encoding", "").lower():
-        body = _join_chunks(body)
-    text = _decode(_unpack(body, headers.get("content-encoding", "").lower()), content_type)
-    return Page(None, text, []) if media_type == "text/plain" else parse_html(text)
+        body = _join_chunks(body, flaws)
+    body = _unpack(body, headers.get("content-encoding", "").lower(), max_unpacked_bytes, flaws)
+    text = _decode(body, content_type, flaws)
+    page = Page(None, text, [], []) if media_type == "text/plain" else parse_html(text)
+    return page._replace(flaws=flaws + page.flaws)
 
 
 def parse_html(html: str) -> Page:
     """A line of text for each block element, without scripts, styles and comments."""
-    pieces = TAG.split(HIDDEN.sub("", html))
-    lines, links, title = [[pieces[0]]], [], None
-    for name, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
-        name = name.lower()
+    first_text, *pieces = MARKUP.split(html)
+    lines, links, title, flaws = [[first_text]], [], None, []
+    matches = zip(*[iter(pieces)] * (MARKUP.groups + 1))
+    for open_comment, name, _, attributes, open_tag, open_element, text in matches:
+        if "" in (open_comment, open_tag, open_element):
+            flaws.append("the page ends inside markup")
+        name = (name or "").lower()
         if name == "a" and (href := HREF.search(attributes)):
             links.append(unescape(href[href.lastindex]))
         elif name == "title" and title is None:
@@ -88,45 +104,70 @@ def parse_html(html: str) -> Page:
             lines.append([])
         if text:
             lines[-1].append(text)
-    return Page(title, "\n".join(filter(None, (_tidy("".join(line)) for line in lines))), links)
+    text = "\n".join(filter(None, (_tidy("".join(line)) for line in lines)))
+    return Page(title, text, links, flaws)
 
 
 def _tidy(text: str) -> str:
     return " ".join(unescape(text).split())
 
 
-def _join_chunks(body: bytes) -> bytes:
+def _join_chunks(body: bytes, flaws: list[str]) -> bytes:
     """The data of a chunked body. Some crawlers join the chunks but keep the header."""
     chunks, position = [], 0
     while (line := CHUNK_SIZE.match(body, position)) and (size := int(line[1], 16)):
         position = line.end() + size
         chunks.append(body[line.end() : position])
-    return b"".join(chunks) if chunks or line else body
+    if line and TRAILERS.fullmatch(body, line.end()):
+        return b"".join(chunks)
+    if chunks and not line and not body[position:].strip():
+        flaws.append("the chunks are cut short")
+        return b"".join(chunks)
+    if chunks:
+        flaws.append("the chunks are malformed and were not joined")
+    return body
 
 
-def _unpack(body: bytes, encoding: str) -> bytes:
+def _unpack(body: bytes, encoding: str, max_bytes: int, flaws: list[str]) -> bytes:
     if encoding in ("", "identity") or not body:
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
     # With a gzip or zlib header, and then bare, which some servers send for deflate.
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        unpacker = zlib.decompressobj(window_bits)
-        try:
-            unpacked = unpacker.decompress(body, MAX_UNPACKED_BYTES)
-        except zlib.error:
-            continue
-        if not unpacker.unconsumed_tail:
-            return unpacked
+        with suppress(zlib.error):
+            return _inflate(body, window_bits, max_bytes, flaws)
     raise ValueError("the body does not unpack")
 
 
-def _decode(body: bytes, content_type: str) -> str:
-    """By the charset of the header, else of the page's first kilobyte, else as UTF-8."""
-    declared = CHARSET.search(content_type) or CHARSET.search(body[:1024].decode("latin-1"))
+def _inflate(body: bytes, window_bits: int, max_bytes: int, flaws: list[str]) -> bytes:
+    members, room = [], max_bytes
+    while not members or body.startswith(GZIP_MAGIC):
+        unpacker = zlib.decompressobj(window_bits)
+        members.append(unpacker.decompress(body, room + 1))
+        body, room = unpacker.unused_data, room - len(members[-1])
+        if room < 0:
+            raise ValueError(f"the body unpacks to more than {max_bytes} bytes")
+    if not unpacker.eof:
+        flaws.append("the compressed body is cut short")
+    elif body.strip(b"\0\r\n"):
+        flaws.append("other bytes follow the compressed body")
+    return b"".join(members)
+
+
+def _decode(body: bytes, content_type: str, flaws: list[str]) -> str:
+    """By a byte order mark, else the charset of the header, else that of the page, else UTF-8."""
+    charset = "utf-16" if body.startswith((BOM_UTF16_LE, BOM_UTF16_BE)) else "utf-8-sig"
+    if not body.startswith((BOM_UTF8, BOM_UTF16_LE, BOM_UTF16_BE)):
+        if declared := CHARSET.search(content_type):
+            charset = declared[1]
+        elif declared := PAGE_CHARSET.search(body):
+            charset = declared[1].decode()
     try:
-        text = body.decode(declared[1] if declared else "utf-8-sig", errors="replace")
+        text = body.decode(charset, errors="replace")
         text.encode()
     except (LookupError, UnicodeError):
-        text = body.decode("utf-8-sig", errors="replace")
+        text = body.decode("utf-8", errors="replace")
+    if REPLACEMENT in text and text.count(REPLACEMENT) > body.count(REPLACEMENT.encode()):
+        flaws.append("some bytes are not in the page's charset")
     return text
