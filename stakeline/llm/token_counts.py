@@ -14,16 +14,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stakeline.llm import corpus
-from stakeline.llm.batches import Columns, map_batches
-from stakeline.llm.tokens import as_bytes, split_words
+from stakeline.llm.batches import Columns, cell_bytes, map_batches
+from stakeline.llm.tokens import bounds_of, split_words
 
 # The automaton goes to every executor, at some hundred bytes for each byte of its pieces.
 MAX_VOCABULARY_BYTES = 4 << 20
 
 WORD_ROOT, CONTINUATION_ROOT, NOWHERE = 0, 1, -1
 UNKNOWN = 0
+# Fewer words than this are counted faster one by one than side by side.
+MIN_WORDS_IN_STEP = 64
 
 
 class Vocabulary(NamedTuple):
@@ -85,6 +87,14 @@ class PieceCounter:
                 self.failure[node], popped = self._step(self.failure[parent], byte)
                 self.pops[node] = self.pops[parent] + popped
 
+        # The edges again, as one bit for each key. A child is found by counting the bits before it.
+        keys = np.array(sorted(self.edges), np.uint64)
+        self._children = np.array([*map(self.edges.get, keys.tolist()), NOWHERE], np.int32)
+        self._edge_bits = np.zeros(4 * len(depths), np.uint64)
+        np.bitwise_or.at(self._edge_bits, keys >> 6, 1 << (keys & 63))
+        self._bits_before = bounds_of(np.bitwise_count(self._edge_bits)).astype(np.int32)
+        self._links = np.array([self.failure, self.pops], np.int32)
+
     def count(self, word: bytes) -> int:
         """The number of pieces in a word, or ``UNKNOWN`` if greedy matching gets stuck."""
         node, pieces = WORD_ROOT, 0
@@ -98,6 +108,29 @@ class PieceCounter:
             node, pieces = self.failure[node], pieces + self.pops[node]
         return UNKNOWN if node == NOWHERE else pieces
 
+    def count_all(self, words: pa.Array) -> np.ndarray:
+        """:meth:`count` for many words, each of which takes an edge or a failure link per step."""
+        data, bounds = cell_bytes(pa.chunked_array([words]))
+        counts, (failure, pops) = np.zeros(len(words), np.int64), self._links
+        numbers, at, end = np.arange(len(words)), bounds[:-1], bounds[1:]
+        nodes, pieces = np.full(len(words), WORD_ROOT, np.int32), np.zeros(len(words), np.int32)
+        while len(numbers) >= MIN_WORDS_IN_STEP:
+            byte = data.take(at, mode="clip")
+            cell = nodes << 2 | byte >> 6
+            up_to_own = self._edge_bits.take(cell) << (63 - (byte & 63))
+            has_edge = (up_to_own.view(np.int64) < 0) & (at < end)
+            edge = self._bits_before.take(cell) + np.bitwise_count(up_to_own) - 1
+            pieces, at = pieces + pops.take(nodes) * ~has_edge, at + has_edge
+            nodes = np.where(has_edge, self._children.take(edge), failure.take(nodes))
+
+            is_counted = (nodes == CONTINUATION_ROOT) & (at == end)
+            counts[numbers[is_counted]] = pieces[is_counted]
+            going_on = np.flatnonzero(~is_counted & (nodes != NOWHERE))
+            state = numbers, at, end, nodes, pieces
+            numbers, at, end, nodes, pieces = (values.take(going_on) for values in state)
+        counts[numbers] = [self.count(data[bounds[n] : bounds[n + 1]].tobytes()) for n in numbers]
+        return counts
+
     def _step(self, node: int, byte: int) -> tuple[int, int]:
         """The node after a byte, and the pieces popped along the failure links on the way."""
         popped = 0
@@ -106,7 +139,7 @@ class PieceCounter:
         return self.edges.get(node << 8 | byte, NOWHERE), popped
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *carried: str) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown`` of every text. There is no shuffle.
 
     Words are the runs between ASCII white space. Each is cut by taking the longest piece again and
@@ -114,21 +147,22 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     word, so words and texts of any length are counted whole.
 
     Every input row gives one output row, also if it is repeated or has no id. A null or empty text
-    has zeros. Other columns are ignored, and an empty table gives an empty result.
+    has zeros. Other columns are ignored unless they are ``carried`` along, and an empty table
+    gives an empty result.
     """
     counter = PieceCounter(vocabulary)
+    rows = docs.select(F.col("doc_id").cast("long"), *carried, F.col("text").cast("string"))
 
     def count_pieces(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"])
-        distinct = as_bytes(words.vocabulary)
-        pieces = words.spread(np.fromiter(map(counter.count, distinct), np.int64, len(distinct)))
+        pieces = words.spread(counter.count_all(words.vocabulary))
         unknown = words.total(pieces == UNKNOWN)
         return {
-            "doc_id": batch["doc_id"],
+            **{name: batch[name] for name in ("doc_id", *carried)},
             "n_words": words.counts,
             "n_tokens": words.total(pieces) + unknown,
             "n_unknown": unknown,
         }
 
-    columns = "doc_id long, n_words long, n_tokens long, n_unknown long"
-    return map_batches(corpus.texts(docs), count_pieces, columns)
+    columns = f"{rows.drop('text').schema.toDDL()}, n_words long, n_tokens long, n_unknown long"
+    return map_batches(rows, count_pieces, columns)

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from tokenizers.models import WordPiece
 from stakeline.llm.queries import VOCABULARY_FILE
 from stakeline.llm.token_counts import (
     MAX_VOCABULARY_BYTES,
+    MIN_WORDS_IN_STEP,
     UNKNOWN,
     PieceCounter,
     Vocabulary,
@@ -39,8 +41,11 @@ def greedy_count(word: bytes, vocabulary: Vocabulary) -> int:
 def test_the_automaton_counts_as_greedy_matching_does(initial, continuing, words):
     vocabulary = Vocabulary(initial | {b"a"}, continuing | {b"b"})
     counter = PieceCounter(vocabulary)
-    for word in map(str.encode, words):
-        assert counter.count(word) == greedy_count(word, vocabulary)
+    expected = [greedy_count(word.encode(), vocabulary) for word in words]
+    assert [counter.count(word.encode()) for word in words] == expected
+    for copies in (1, 8, MIN_WORDS_IN_STEP):
+        side_by_side = counter.count_all(pa.array(words * copies, pa.string()))
+        assert side_by_side.tolist() == expected * copies
 
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark):
