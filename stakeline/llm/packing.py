@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stakeline.llm import corpus
 from stakeline.llm.batches import arrow_schema
+from stakeline.llm.token_counts import Vocabulary, count_tokens
 from stakeline.llm.tokens import WORD_PATTERN
 from stakeline.operators.joins import lookup
 from stakeline.sources.scratch import materialize
@@ -47,15 +48,25 @@ class PackingRules:
             raise ValueError("capacity, max_sources and shard_pieces must be positive")
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
-    """The input of :func:`pack` where tokens are words and a cluster is the copies of one text."""
+def measure_documents(
+    docs: DataFrame, vocabulary: Vocabulary | None = None, components: DataFrame | None = None
+) -> DataFrame:
+    """The input of :func:`pack`, from documents that have a ``source``.
+
+    Tokens are the word pieces of the ``vocabulary``, or else words. Clusters are the ``components``
+    of near duplicates, or else the copies of one text.
+    """
     text = F.col("text").cast("string")
-    return docs.select(
-        "doc_id",
-        F.regexp_count(text, F.lit(WORD_PATTERN)).alias("n_tokens"),
-        "source",
-        _copy_cluster(text).alias("cluster_id"),
-    )
+    copies = _copy_cluster(text) if components is None else F.lit(None).cast("long")
+    rows = docs.select("doc_id", "source", copies.alias("cluster_id"), text)
+    if vocabulary:
+        rows = count_tokens(rows, vocabulary, "source", "cluster_id")
+    else:
+        rows = rows.withColumn("n_tokens", F.regexp_count("text", F.lit(WORD_PATTERN)))
+    if components is not None:
+        clusters = components.groupBy("doc_id").agg(F.min("component_id").alias("cluster_id"))
+        rows = lookup(rows.drop("cluster_id"), clusters, "doc_id")
+    return rows.select("doc_id", "n_tokens", "source", "cluster_id")
 
 
 def pack(items: DataFrame, rules: PackingRules | None = None) -> DataFrame:

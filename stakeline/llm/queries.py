@@ -12,14 +12,16 @@ from stakeline.llm import url_filters
 from stakeline.llm.corpus import read_table
 from stakeline.llm.cross_entropy import cross_entropy_difference
 from stakeline.llm.decontamination import find_contamination
+from stakeline.llm.derivatives import build_derivatives
 from stakeline.llm.line_chunks import remove_repeated_chunks
 from stakeline.llm.near_duplicates import Similarity, near_duplicate_components
 from stakeline.llm.packing import measure_documents, pack
 from stakeline.llm.passages import find_repeated_passages
 from stakeline.llm.quality_classifier import CLEAN, fit_quality_model, grade_labels, score_quality
 from stakeline.llm.repetition import apply_repetition_rules
-from stakeline.llm.token_counts import count_tokens, read_rank_vocabulary
+from stakeline.llm.token_counts import Vocabulary, count_tokens, read_rank_vocabulary
 from stakeline.llm.url_filters import ALLOW, BLOCK
+from stakeline.llm.warc import read_warc
 from stakeline.operators.joins import lookup
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -34,6 +36,13 @@ SITE_VERDICTS = {
 DOC_ID_IN_PATH = r"/([0-9]+)"
 
 
+def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The word pieces that lengths are measured in, by default from ``TOKENIZER_DIR``."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
+    return read_rank_vocabulary(Path(folder, VOCABULARY_FILE))
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component among the texts that share 80 percent of their 4-word shingles."""
     docs = read_table(spark, sf_dir, "documents")
@@ -41,8 +50,9 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document lies among sequences of 2,048 words, none with two copies of a text."""
-    return pack(measure_documents(read_table(spark, sf_dir, "documents")))
+    """Where each document lies among sequences of 2,048 tokens, none with two near duplicates."""
+    docs = read_table(spark, sf_dir, "documents")
+    return pack(measure_documents(docs, production_vocabulary(), near_duplicates(spark, sf_dir)))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,8 +75,13 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of word pieces. The vocabulary is in ``TOKENIZER_DIR`` by default."""
-    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return count_tokens(read_table(spark, sf_dir, "documents"), read_rank_vocabulary(path))
+    vocabulary = production_vocabulary(tokenizer_dir)
+    return count_tokens(read_table(spark, sf_dir, "documents"), vocabulary)
+
+
+def warc_derivatives(spark: SparkSession, crawl_dir: str) -> DataFrame:
+    """The metadata and plain-text records of all responses in a folder of WARC files."""
+    return build_derivatives(read_warc(spark, crawl_dir))
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:

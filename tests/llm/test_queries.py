@@ -85,3 +85,15 @@ def test_every_sample_page_gets_its_site_rule_or_a_learned_verdict(spark, data_r
         learned = "block" if row.antecedent else "allow"
         assert row.verdict == queries.SITE_VERDICTS.get(row.rule, learned)
     assert ["host:com", "path:de"] in [row.antecedent for row in verdicts]
+
+
+def test_no_sequence_exceeds_its_tokens_or_holds_two_near_duplicates(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    pieces = queries.packed_sequences(spark, folder).cache()
+    per_document = pieces.groupBy("doc_id", "cluster_id").sum("n_tokens")
+    components = queries.near_duplicates(spark, folder)
+    expected = queries.token_counts(spark, folder).join(components, "doc_id")
+    assert in_order(per_document) == in_order(expected.select("doc_id", "component_id", "n_tokens"))
+    shared = F.count("*") - F.count_distinct("cluster_id")
+    bins = pieces.groupBy("bin_id").agg(F.sum("n_tokens").alias("tokens"), shared.alias("shared"))
+    assert tuple(bins.agg(F.max("tokens"), F.max("shared")).first()) == (2048, 0)
