@@ -5,20 +5,21 @@ in a document only if all of its shingles are, so with the shingles ordered by t
 corpus, the necessary prefix is the first one alone. Documents are joined with these prefixes,
 length and position rule out most matches, and the rest are compared word for word.
 
-The corpus is never shuffled. The windows go to the executors in blocks of a measured size, and each
-block costs two scans: one for the rarities, and one for the join.
+The corpus is scanned twice, for the rarities and for the join, and its texts are never shuffled.
+Windows of a measured, small size are broadcast. Otherwise a Bloom filter of their shingles stands
+in for them, and only the positions that pass it are shuffled, with the few words around each.
 """
 
 from __future__ import annotations
 
-import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm import corpus
-from stakeline.operators.joins import lookup, stack
+from stakeline.operators.bloom import may_be_among
+from stakeline.operators.joins import lookup
 from stakeline.sources.scratch import materialize
 
 # A run of digits, lower-case ASCII letters and anything beyond ASCII.
@@ -48,20 +49,18 @@ def find_contamination(
     length are searched whole. An item without an id marks words but is not listed. Documents
     without an id are left out, and rows that repeat an id give one row, with their findings pooled.
     Other columns are ignored. No documents give no rows; with no items, all documents are clean.
+    ``max_block_bytes`` is the most that is broadcast; no result depends on it.
     """
     windows = materialize(_windows(benchmark, window_words), "benchmark_windows")
     size = F.octet_length(F.array_join("window", "")) + WORD_OVERHEAD_BYTES * F.size("window")
     total_bytes, widths = windows.agg(F.sum(size), F.collect_set(_shingle_width())).first()
-    blocks = math.ceil((total_bytes or 1) / max_block_bytes)
 
     shingles = _document_shingles(docs, sorted(widths) or [SHINGLE_WORDS])
-    block_number = F.pmod(F.xxhash64("window"), F.lit(blocks))
-    found = stack(
-        *[
-            materialize(_occurrences(shingles, windows.where(block_number == block)), "leaks")
-            for block in range(blocks)
-        ]
-    )
+    if (total_bytes or 0) <= max_block_bytes:
+        candidates = _join_by_broadcast(shingles, windows)
+    else:
+        candidates = _join_by_shuffle(shingles, windows, window_words)
+    found = materialize(_occurrences(candidates), "leaks")
 
     hit = F.explode_outer(F.sequence("start", F.col("start") + F.array_size("window") - 1))
     coverage = (
@@ -128,23 +127,24 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     return positions.select("doc_id", "words", "position", shingle.alias("shingle"))
 
 
-def _prefixes(shingles: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window with its rarest shingle and that one's ``offset``.
-
-    A window with a shingle that the corpus lacks cannot occur, and is left out.
-    """
+def _shingle_sets(windows: DataFrame) -> DataFrame:
     offset = F.explode(F.sequence(F.lit(0), F.size("window") - _shingle_width()))
-    sets = (
+    return (
         windows.select("window")
         .distinct()
         .withColumn("offset", offset)
         .withColumn("shingle", _shingle("window", F.col("offset"), _shingle_width()))
     )
-    wanted = F.broadcast(sets.select("shingle").distinct())
-    frequencies = shingles.join(wanted, "shingle").groupBy("shingle").count()
+
+
+def _prefixes(shingles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each window with its rarest shingle and that one's ``offset``.
+
+    A window with a shingle that the corpus lacks cannot occur, and is left out.
+    """
     frequency = F.coalesce("count", F.lit(0)).alias("frequency")
     return (
-        lookup(sets, frequencies, "shingle")
+        lookup(sets, shingles.groupBy("shingle").count(), "shingle")
         .groupBy("window")
         .agg(F.min(F.struct(frequency, "shingle", "offset")).alias("rarest"))
         .where(F.col("rarest.frequency") > 0)
@@ -152,15 +152,45 @@ def _prefixes(shingles: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
+def _join_by_broadcast(shingles: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every position with the windows that it is a prefix of, if any, and all its text's words."""
+    sets = _shingle_sets(windows)
+    wanted = shingles.join(F.broadcast(sets.select("shingle").distinct()), "shingle")
+    candidates = shingles.join(F.broadcast(_prefixes(wanted, sets)), "shingle", "left")
+    return candidates.withColumns({"n_words": F.size("words"), "first_word": F.lit(0)})
+
+
+def _join_by_shuffle(shingles: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """The same for the likely positions and each text's first, with the words within reach."""
+    sets = materialize(_shingle_sets(windows), "window_shingles")
+    wanted = shingles.where(may_be_among(sets.select("shingle").distinct()))
+    prefixes = materialize(_prefixes(wanted, sets), "prefixes")
+
+    first_word = F.greatest(F.col("position") - window_words + 1, F.lit(0))
+    excerpts = shingles.where(may_be_among(prefixes.select("shingle")) | _starts_text()).select(
+        "doc_id",
+        "position",
+        "shingle",
+        F.size("words").alias("n_words"),
+        first_word.alias("first_word"),
+        F.slice("words", first_word + 1, 2 * window_words).alias("words"),
+    )
+    return lookup(excerpts, prefixes, "shingle")
+
+
+def _starts_text() -> Column:
+    return F.coalesce("position", F.lit(0)) == 0
+
+
+def _occurrences(candidates: DataFrame) -> DataFrame:
     """The ``start`` of every occurrence of a ``window``, and at least one row for each document."""
-    candidates = shingles.join(F.broadcast(_prefixes(shingles, windows)), "shingle", "left")
     start, length = F.col("position") - F.col("offset"), F.array_size("window")
-    fits = (start >= 0) & (start + length <= F.size("words"))
-    occurs = F.when(fits, F.slice("words", start + 1, length) == F.col("window"))
-    return candidates.where(occurs | (F.coalesce("position", F.lit(0)) == 0)).select(
+    fits = (start >= 0) & (start + length <= F.col("n_words"))
+    in_text = F.slice("words", start - F.col("first_word") + 1, length)
+    occurs = F.when(fits, in_text == F.col("window"))
+    return candidates.where(occurs | _starts_text()).select(
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
+        F.col("n_words").cast("long"),
         F.when(occurs, start).alias("start"),
         F.when(occurs, F.col("window")).alias("window"),
     )

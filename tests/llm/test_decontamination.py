@@ -68,7 +68,8 @@ def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     assert in_order(result) == [(1, 2, [], [], False), (2, 0, [], [], False)]
 
 
-def test_no_step_runs_python_or_shuffles_the_words(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [MAX_BLOCK_BYTES, 1])
+def test_two_scans_and_no_python_at_any_size(spark, data_root, monkeypatch, block_bytes):
     plans, materialize = [], decontamination.materialize
 
     def recording(table, label):
@@ -80,6 +81,8 @@ def test_no_step_runs_python_or_shuffles_the_words(spark, data_root, monkeypatch
         spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
         for name in ("documents", "benchmark")
     )
-    recording(find_contamination(docs, items), "result")
+    recording(find_contamination(docs, items, 10, block_bytes), "result")
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
-    assert "".join(plans).count("BroadcastHashJoin [shingle") >= 2
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", "".join(plans))) == 2
+    if block_bytes == MAX_BLOCK_BYTES:
+        assert "".join(plans).count("BroadcastHashJoin [shingle") >= 2
