@@ -1,11 +1,14 @@
 """The ordinal model on ratings drawn from a known one, and the classifier on held-out labels."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stakeline.llm.corpus import read_table
-from stakeline.llm.ordinal_regression import Features, fit_ordinal
+from stakeline.llm.ordinal_regression import Features, fit_ordinal, hashed_features
 from stakeline.llm.quality_classifier import (
     CLEAN,
     JUNK,
@@ -43,6 +46,57 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_ratings():
     assert model.probabilities(features).sum(axis=1) == pytest.approx(np.ones(n))
 
 
+def test_features_are_the_damped_shares_of_words_stems_and_shapes():
+    shapes = {"Garden": "Aa", "garden,": "a,", "gardens": "a", "NATO": "AA", "1984": "0", "|": "|"}
+    texts = [np.random.default_rng(size).choice(list(shapes), size).tolist() for size in (0, 3, 90)]
+    features = hashed_features(pa.array([" ".join(words) for words in texts]))
+    plain = {}
+    for row, words in enumerate(texts):
+        seen = Counter()
+        for before, word in zip([None, *words], words):
+            bare = word.strip(",").lower()
+            seen.update([(shapes[word], word == before), bare, (4, bare[:4]), (5, bare[:5])])
+        for name, count in seen.items():
+            plain.setdefault(name, [0.0] * len(texts))[row] = (count / (len(words) + 50)) ** 0.6
+    dense = np.zeros((len(plain), len(texts)))
+    dense[np.unique(features.columns, return_inverse=True)[1], features.rows] = features.values
+    assert np.allclose(sorted(dense.tolist()), sorted(plain.values()))
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_the_fit_is_the_peak_of_a_plain_dense_likelihood(balanced):
+    rng, n = np.random.default_rng(1), 3000
+    dense = (rng.random((n, 3)) < 0.5) * rng.random((n, 3))
+    grades = np.digitize(dense @ [3.0, -3.0, 4.0] + rng.logistic(size=n), [-1.0, 0.0])
+    features = Features(n, *np.nonzero(dense), dense[dense > 0])
+    model = fit_ordinal(features, grades, penalty=0, balanced=balanced)
+
+    def probabilities(point):
+        above = 1 / (1 + np.exp(point[3:] - (dense @ point[:3])[:, None]))
+        return -np.diff(above, axis=1, prepend=1, append=0)
+
+    def log_likelihood(point):
+        weights = 1 / np.bincount(grades)[grades] if balanced else None
+        return np.average(np.log(probabilities(point)[np.arange(n), grades]), weights=weights)
+
+    fitted = np.append(model.weights, model.thresholds)
+    assert np.allclose(model.probabilities(features), probabilities(fitted), atol=1e-6)
+    for step in np.vstack([np.eye(5), -np.eye(5)]) / 50:
+        assert log_likelihood(fitted + step) < log_likelihood(fitted)
+
+
+def test_a_model_carries_over_to_a_corpus_that_had_no_part_in_tuning_it(spark, data_root):
+    (known, known_labels), (other, other_labels) = (
+        [read_table(spark, f"{data_root}/{scale}", name) for name in ("documents", "labels")]
+        for scale in ("sf0.1", "sf0.01")
+    )
+    model = fit_quality_model(known, grade_labels(known_labels))
+    scores = score_quality(other.join(known, "text", "left_anti"), model)
+    by_grade = scores.join(grade_labels(other_labels), "doc_id").groupBy("grade")
+    kept = dict(by_grade.agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[JUNK] < 0.05 and kept[TOXIC] < 0.05 and kept[CLEAN] > 0.98
+
+
 def test_flags_become_grades(spark):
     flags = [(0, 0), (0, 1), (0, None), (1, 1), (None, 1), (1, 0), (1, None), (None, 0)]
     rows = [(i, *pair) for i, pair in enumerate(flags)]
