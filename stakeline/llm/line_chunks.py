@@ -18,8 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakeline.llm import corpus
 from stakeline.llm.batches import Columns, map_batches
 from stakeline.llm.tokens import RollingHash, bounds_of, has_word, split_lines
+from stakeline.operators.bloom import semi_join
 from stakeline.operators.joins import lookup
 from stakeline.sources.scratch import materialize
 
@@ -64,6 +66,21 @@ def drop_repeated_chunks(docs: DataFrame, min_copies: int = 2) -> DataFrame:
     )
 
 
+def texts_before_cuts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of those ``originals`` that ``docs`` has with lines taken out.
+
+    The two are compared by hashes of their lines, so no text is shuffled for it.
+    """
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    cut, whole = (
+        corpus.identified_texts(table).select("doc_id", hashes.alias(name)).distinct()
+        for table, name in ((docs, "left"), (originals, "all"))
+    )
+    is_cut = (F.size("left") < F.size("all")) & (F.size(F.array_except("left", "all")) == 0)
+    shortened = lookup(cut, whole, "doc_id", "inner").where(is_cut)
+    return semi_join(corpus.texts(originals), shortened, "doc_id")
+
+
 def _with_removals(docs: DataFrame, min_copies: int) -> DataFrame:
     """Each ``row`` and ``text``, with any byte ranges to be ``removed`` and the parts ``kept``."""
     text = F.col("text").cast("string")

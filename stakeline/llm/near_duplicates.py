@@ -59,7 +59,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity | None = N
     text with fewer words than a shingle is one shingle; a null or empty text has none and is linked
     with nothing. Texts of any length are compared whole.
 
-    Rows without an id are left out. Rows that repeat an id are each returned, in one component.
+    Rows without an id are left out. Rows that repeat an id are each returned.
     Other columns are ignored, and an empty table gives an empty result.
     """
     similarity = similarity or Similarity()
@@ -90,9 +90,19 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity | None = N
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each of :func:`near_duplicate_components`."""
-    kept = near_duplicate_components(docs, similarity).where("kept")
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity | None = None, earlier_texts: DataFrame | None = None
+) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each of :func:`near_duplicate_components`.
+
+    ``earlier_texts`` are further versions of some of the documents, under the same ids. A document
+    then goes if any of its versions is linked with one of a lower id.
+    """
+    texts = corpus.texts(docs)
+    if earlier_texts is not None:
+        texts = texts.union(corpus.texts(earlier_texts))
+    versions = near_duplicate_components(texts, similarity).groupBy("doc_id")
+    kept = versions.agg(F.bool_and("kept").alias("kept")).where("kept")
     return corpus.only(docs, kept).dropDuplicates(["doc_id"])
 
 
