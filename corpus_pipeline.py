@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the corpus folder, which also holds the ``labels`` and the ``benchmark``. All stages
-but the last return the columns that they were given. An empty table stays empty throughout.
+``sf_dir`` is the corpus folder, which also holds the ``labels`` and the ``benchmark``. In every
+stage, texts of any length are processed whole and an empty table stays empty. All stages but the
+last return the columns that they were given, extra ones included, whatever their names.
 """
 
 from __future__ import annotations
@@ -12,21 +13,30 @@ from pyspark.sql import functions as F
 
 from stakeline.llm.corpus import read_table
 from stakeline.llm.decontamination import drop_contaminated
-from stakeline.llm.line_chunks import drop_repeated_chunks
+from stakeline.llm.line_chunks import drop_repeated_chunks, texts_before_cuts
 from stakeline.llm.near_duplicates import drop_near_duplicates
 from stakeline.llm.packing import measure_documents, pack
 from stakeline.llm.quality_classifier import fit_quality_model, grade_labels, select_by_quality
+from stakeline.llm.queries import production_vocabulary
 from stakeline.sources.scratch import materialize
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, toxic documents and those without a word, as learned from the labels."""
+    """Drop junk, toxic documents and those without a word, as learned from the labels.
+
+    Null and empty texts go. Every row is judged by itself, also if it is repeated or has no id, and
+    one that is as likely clean as not stays. If no label matches, all texts with a word stay.
+    """
     grades = grade_labels(read_table(spark, sf_dir, "labels"))
     return select_by_quality(docs, fit_quality_model(docs, grades))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated multi-line chunks, and drop the documents that had nothing else or no id."""
+    """Cut repeated multi-line chunks, and drop the documents that had nothing else or no id.
+
+    The copy in the least id stays. Null and empty texts pass unchanged, and so do repeated rows
+    with regard to each other. Any ``n_chars`` is brought up to date.
+    """
     remaining = drop_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
         return remaining
@@ -34,18 +44,32 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the least id."""
-    return drop_near_duplicates(docs)
+    """Keep one row of each group of near duplicates: that with the least id.
+
+    What the cut of repeated lines leaves of a near copy is just where it differs. So a document
+    that has lost lines is also compared as the corpus has it. Null and empty texts are near nothing
+    and stay. Of rows with one id, one stays; rows without an id go.
+    """
+    uncut = texts_before_cuts(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, earlier_texts=uncut)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain ten consecutive words of a benchmark item."""
+    """Drop the documents that contain ten consecutive words of a benchmark item.
+
+    Null and empty texts stay, as do rows without an id. Rows with one id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 words."""
-    return pack(measure_documents(docs))
+    """Place every document, by its ``source``, in sequences of 2,048 tokens.
+
+    A longer one is cut into pieces, and a null or empty text is a piece without tokens. Null is a
+    source like any other. Equal lengths go by id, repeated rows are placed once, and rows without
+    an id are left out.
+    """
+    return pack(measure_documents(docs, production_vocabulary()))
 
 
 STAGES = [
