@@ -3,6 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from stakeline.llm.queries import production_vocabulary
+from stakeline.llm.token_counts import PieceCounter
 from stakeline.sources.scratch import materialize
 from tests.llm.made_up import ODD_ROWS, edited, prose, with_clashing_columns, words_of
 
@@ -15,6 +17,10 @@ def clean(seed):
     return " ".join(prose(seed, 200))
 
 
+def in_lines(words):
+    return "\n".join(" ".join(words[start : start + 20]) for start in range(0, len(words), 20))
+
+
 # The insult is made up for the test.
 TEXTS = {
     **{i: clean(i) for i in range(30)},
@@ -25,6 +31,8 @@ TEXTS = {
     302: f"{clean(300)}\n{FOOTER}",
     400: " ".join(edited(prose(1, 200), 1, 2)),
     401: clean(2),
+    402: in_lines(prose(402, 200)),
+    403: in_lines([*prose(402, 200)[:-1], "another"]),
     500: f"{clean(500)} {ITEM}",
 }
 
@@ -65,7 +73,7 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
     assert [before - after for before, after in zip(ids, ids[1:])] == [
         {*range(100, 130), *range(200, 230)},
         {302},
-        {400, 401},
+        {400, 401, 403},
         {500},
     ]
     assert all(table.dtypes == docs.dtypes for table in filtered)
@@ -74,7 +82,8 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
     assert {i for i, row in final.items() if row.text != TEXTS[i]} == {301}
     assert final[301].text.startswith(clean(301))
     assert all(row.n_chars == len(row.text) for row in final.values())
-    lengths = {i: len(words_of(row.text)) for i, row in final.items()}
+    count = PieceCounter(production_vocabulary()).count
+    lengths = {i: sum(map(count, row.text.encode().split())) for i, row in final.items()}
     assert dict(packed.select("doc_id", "n_tokens").collect()) == lengths
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(packed.collect())
 
@@ -94,3 +103,8 @@ def test_every_stage_takes_odd_input(spark, folder, rows):
         assert sorted(kept, key=str) == sorted(wanted, key=str)
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert {row.doc_id for row in packed.collect()} == set(ids) - {None}
+
+
+def test_other_texts_under_the_ids_of_copies_are_not_taken_for_cut_ones(spark, folder):
+    docs = documents(spark, [(402, clean(7001)), (403, clean(7002))])
+    assert corpus_pipeline.deduplicate_documents(spark, docs, folder).count() == 2
