@@ -69,13 +69,13 @@ def drop_repeated_chunks(docs: DataFrame, min_copies: int = 2) -> DataFrame:
 def texts_before_cuts(docs: DataFrame, originals: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of those ``originals`` that ``docs`` has with lines taken out.
 
-    The two are compared by hashes of their lines, so no text is shuffled for it.
+    The two are compared by hashes of their lines, so no text is shuffled for it. Of originals that
+    share an id, one is compared for all.
     """
     hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    cut, whole = (
-        corpus.identified_texts(table).select("doc_id", hashes.alias(name)).distinct()
-        for table, name in ((docs, "left"), (originals, "all"))
-    )
+    cut = corpus.identified_texts(docs).select("doc_id", hashes.alias("left"))
+    whole = corpus.identified_texts(originals).select("doc_id", hashes.alias("all"))
+    whole = whole.groupBy("doc_id").agg(F.max("all").alias("all"))
     is_cut = (F.size("left") < F.size("all")) & (F.size(F.array_except("left", "all")) == 0)
     shortened = lookup(cut, whole, "doc_id", "inner").where(is_cut)
     return semi_join(corpus.texts(originals), shortened, "doc_id")
