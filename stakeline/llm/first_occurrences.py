@@ -3,11 +3,17 @@
 The documents are dealt into blocks, and the hashes into as many shards. A block sends each shard
 one packed row with its distinct hashes, so a hash in every document weighs no more on its shard
 than one in every block. The shard answers for the hashes that several blocks have.
+
+With very many shards, a row for each would hold next to nothing. The hashes then travel through
+levels of relays, as in a butterfly network: each hop replaces one digit of the sender's number by
+that of the shard. A relay merges what it is sent, and later hands the answers back. So no block,
+relay or shard exchanges rows with more than ``MAX_FAN_OUT`` others in either direction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +27,9 @@ from stakeline.llm.tokens import bounds_of
 # A hash is known by its shard and so many more bits.
 HASH_BITS = 32
 
-MESSAGE_COLUMNS = "block long, shard long, size long, packed binary"
+MAX_FAN_OUT = 512
+
+MESSAGE_COLUMNS = "asker long, answerer long, size long, packed binary"
 
 
 class Occurrences(NamedTuple):
@@ -46,44 +54,34 @@ def map_anchors(
     Two hashes can be taken for one, so an anchor is a lead that has to be confirmed.
     """
     messages, results = arrow_schema(MESSAGE_COLUMNS), arrow_schema(columns)
+    network = _Network.spanning(blocks)
 
     def ask(table: pa.Table) -> pa.Table:
-        block, requests = _Block(table, occurrences_of, blocks), []
-        for shard, numbers in block.by_shard.items():
-            firsts = block.firsts[numbers]
-            steps = (np.diff(own[firsts], prepend=0) for own in (block.doc_ids, block.positions))
-            requests.append((block.number, shard, *_pack(block.hashes[firsts], *steps)))
-        return _table(requests, messages)
+        return _table(_Block(table, occurrences_of, network.size).requests(network, 0), messages)
+
+    def pass_on(requests: DataFrame, level: int) -> DataFrame:
+        def relay(received: pa.Table) -> pa.Table:
+            return _table(_Relay(received).requests(network, level), messages)
+
+        return requests.groupBy("answerer").applyInArrow(relay, MESSAGE_COLUMNS)
 
     def answer(requests: pa.Table) -> pa.Table:
-        parts = _unpack(requests)
-        hashes = np.concatenate([part[0] for part in parts])
-        doc_ids, positions = np.hstack([part[1:].cumsum(axis=1) for part in parts])
-        numbers, firsts = _number(hashes)
-        least_ids = doc_ids[firsts]
-        np.minimum.at(least_ids, numbers, doc_ids)
-        least = np.flatnonzero(doc_ids == least_ids[numbers])
-        firsts[numbers[least]] = least
-        is_shared = np.bincount(numbers) > 1
+        return _table(_Relay(requests).answers(), messages)
 
-        shard, answers = requests["shard"][0].as_py(), []
-        by_block = np.split(numbers, bounds_of(requests["size"].to_numpy())[1:-1])
-        for block, asked in zip(requests["block"].to_pylist(), by_block):
-            places = np.flatnonzero(is_shared[asked])
-            if len(places):
-                found, steps = firsts[asked[places]], np.diff(places, prepend=0)
-                answers.append((block, shard, *_pack(steps, doc_ids[found], positions[found])))
-        return _table(answers, messages)
+    def hand_back(requests: DataFrame, answers: DataFrame, level: int) -> DataFrame:
+        def relay_answers(received: pa.Table, answered: pa.Table) -> pa.Table:
+            relay = _Relay(received)
+            relay.learn(answered, network, level)
+            return _table(relay.answers(), messages)
+
+        by_relay = requests.groupBy("answerer").cogroup(answers.groupBy("asker"))
+        return by_relay.applyInArrow(relay_answers, MESSAGE_COLUMNS)
 
     def link(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(table, occurrences_of, blocks)
-        sources, source_positions = block.doc_ids[block.firsts], block.positions[block.firsts]
-        is_shared = np.zeros(len(sources), bool)
+        block = _Block(table, occurrences_of, network.size)
+        block.learn(answers, network, 0)
+        sources, source_positions, is_shared = block.sources, block.source_positions, block.is_shared
         is_shared[block.numbers[block.doc_ids != sources[block.numbers]]] = True
-        for shard, (steps, *found) in zip(answers["shard"].to_pylist(), _unpack(answers)):
-            numbers = block.by_shard[shard][steps.cumsum()]
-            sources[numbers], source_positions[numbers] = found
-            is_shared[numbers] = True
 
         is_anchor = is_shared[block.numbers]
         is_anchor[block.firsts[sources == block.doc_ids[block.firsts]]] = False
@@ -93,29 +91,114 @@ def map_anchors(
         rows = zip(block.doc_ids[is_anchor][starts].tolist(), np.hsplit(anchors, starts[1:]))
         return _table([output for row in rows for output in function(*row)], results)
 
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-    requests = dealt.groupBy("block").applyInArrow(ask, MESSAGE_COLUMNS)
-    answers = requests.groupBy("shard").applyInArrow(answer, MESSAGE_COLUMNS)
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(link, columns)
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(network.size)))
+    requests = [dealt.groupBy("block").applyInArrow(ask, MESSAGE_COLUMNS)]
+    for level in range(1, network.levels):
+        requests.append(pass_on(requests[-1], level))
+    answers = requests.pop().groupBy("answerer").applyInArrow(answer, MESSAGE_COLUMNS)
+    for level in reversed(range(1, network.levels)):
+        answers = hand_back(requests.pop(), answers, level)
+    return dealt.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(link, columns)
+
+
+class _Network(NamedTuple):
+    """Blocks, relays and shards, each numbered with ``levels`` digits to the base ``fan_out``."""
+
+    fan_out: int
+    levels: int
 
+    @classmethod
+    def spanning(cls, blocks: int) -> _Network:
+        """The smallest network with the fewest levels that has room for so many blocks."""
+        levels = next(levels for levels in count(1) if MAX_FAN_OUT**levels >= blocks)
+        return cls(next(base for base in count(1) if base**levels >= blocks), levels)
 
-class _Block:
+    @property
+    def size(self) -> int:
+        """The number of blocks, of shards, and of relays on each level between them."""
+        return self.fan_out**self.levels
+
+    def routes(self, sender: int, level: int, hashes: np.ndarray) -> dict[int, np.ndarray]:
+        """For each receiver on the next level, the places of the hashes that go to it."""
+        unit = self.fan_out**level
+        digits = (hashes >> HASH_BITS) // unit % self.fan_out
+        order = np.argsort(digits.astype(np.min_scalar_type(self.fan_out)), kind="stable")
+        starts = np.flatnonzero(np.diff(digits[order], prepend=-1))
+        receivers = sender + (digits[order[starts]] - sender // unit % self.fan_out) * unit
+        return dict(zip(receivers.tolist(), np.split(order, starts[1:])))
+
+
+class _Node:
+    """Distinct hashes, the first known occurrence of each, and whether another block has it too."""
+
+    def __init__(
+        self, number: int, hashes: np.ndarray, sources: np.ndarray, source_positions: np.ndarray
+    ) -> None:
+        self.number, self.hashes = number, hashes
+        self.sources, self.source_positions = sources, source_positions
+        self.is_shared = np.zeros(len(hashes), bool)
+
+    def requests(self, network: _Network, level: int) -> list[tuple]:
+        """One message for each receiver on the next level."""
+        requests = []
+        for receiver, sent in network.routes(self.number, level, self.hashes).items():
+            steps = (np.diff(own[sent], prepend=0) for own in (self.sources, self.source_positions))
+            requests.append((self.number, receiver, *_pack(self.hashes[sent], *steps)))
+        return requests
+
+    def learn(self, answers: pa.Table, network: _Network, level: int) -> None:
+        """Take over the first occurrences from the answers to :meth:`requests`."""
+        routes = network.routes(self.number, level, self.hashes)
+        for receiver, (steps, *found) in zip(answers["answerer"].to_pylist(), _unpack(answers)):
+            numbers = routes[receiver][steps.cumsum()]
+            self.sources[numbers], self.source_positions[numbers] = found
+            self.is_shared[numbers] = True
+
+
+class _Block(_Node):
     """A block's occurrences, with its distinct hashes numbered alike in any order of its rows."""
 
     def __init__(
         self, table: pa.Table, occurrences_of: Callable[[pa.Table], Occurrences], shards: int
     ) -> None:
         table = table.sort_by([(name, "ascending") for name in table.column_names])
-        self.number = table["block"][0].as_py()
         self.rows, self.positions, hashes = occurrences_of(table)
         self.doc_ids = table["doc_id"].to_numpy()[self.rows]
-        self.hashes = (hashes % np.uint64(shards << HASH_BITS)).view(np.int64)
-        self.numbers, self.firsts = _number(self.hashes)
+        hashes = (hashes % np.uint64(shards << HASH_BITS)).view(np.int64)
+        self.numbers, self.firsts = _number(hashes)
+        distinct = (values[self.firsts] for values in (hashes, self.doc_ids, self.positions))
+        super().__init__(table["block"][0].as_py(), *distinct)
+
 
-        targets = (self.hashes[self.firsts] >> HASH_BITS).astype(np.min_scalar_type(shards))
-        order = np.argsort(targets, kind="stable")
-        starts = np.flatnonzero(np.diff(targets[order], prepend=-1))
-        self.by_shard = dict(zip(targets[order[starts]].tolist(), np.split(order, starts[1:])))
+class _Relay(_Node):
+    """The merged requests to one relay or shard, numbered alike in any order of their arrival."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        requests = requests.sort_by("asker")
+        parts = _unpack(requests)
+        hashes = np.concatenate([part[0] for part in parts])
+        doc_ids, positions = np.hstack([part[1:].cumsum(axis=1) for part in parts])
+        numbers, firsts = _number(hashes)
+        least_ids = doc_ids[firsts]
+        np.minimum.at(least_ids, numbers, doc_ids)
+        least = np.flatnonzero(doc_ids == least_ids[numbers])
+        firsts[numbers[least]] = least
+        number = requests["answerer"][0].as_py()
+        super().__init__(number, hashes[firsts], least_ids, positions[firsts])
+        self.is_shared = np.bincount(numbers) > 1
+        by_asker = np.split(numbers, bounds_of(requests["size"].to_numpy())[1:-1])
+        self.asked = dict(zip(requests["asker"].to_pylist(), by_asker))
+
+    def answers(self) -> list[tuple]:
+        """For each request, the first occurrences of its shared hashes, if it has any."""
+        answers = []
+        for asker, asked in self.asked.items():
+            places = np.flatnonzero(self.is_shared[asked])
+            if len(places):
+                found, steps = asked[places], np.diff(places, prepend=0)
+                packed = _pack(steps, self.sources[found], self.source_positions[found])
+                answers.append((asker, self.number, *packed))
+        return answers
 
 
 def _number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
