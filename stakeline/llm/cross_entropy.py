@@ -134,7 +134,7 @@ def _pack_counts(pairs: np.ndarray, bounds: np.ndarray) -> Columns:
     """
     is_large = pairs[:, 1] >= 16
     small = np.where(is_large, 0, 16 * pairs[:, 0] + pairs[:, 1]).astype(np.uint8)
-    large = pairs[is_large].astype(np.float32)
+    large = pairs[is_large].astype(np.int64)
     return {
         "small_counts": binary_cells(small, bounds),
         "large_counts": binary_cells(large, bounds_of(is_large)[bounds]),
@@ -144,7 +144,7 @@ def _pack_counts(pairs: np.ndarray, bounds: np.ndarray) -> Columns:
 def _unpack_counts(rows: pa.Table) -> np.ndarray:
     small, large = (cell_bytes(rows[name])[0] for name in ("small_counts", "large_counts"))
     pairs = np.stack(np.divmod(small, 16), axis=1).astype(float)
-    pairs[small == 0] = large.view(np.float32).reshape(-1, 2)
+    pairs[small == 0] = large.view(np.int64).reshape(-1, 2)
     return pairs
 
 

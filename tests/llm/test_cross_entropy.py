@@ -3,8 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from stakeline.llm import cross_entropy
 from stakeline.llm.cross_entropy import NgramModel, cross_entropy_difference
 from tests.llm.made_up import (
     ODD_ROWS,
@@ -84,3 +87,9 @@ def test_unlisted_documents_of_the_target_domain_score_lowest(spark):
     docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(400)])
     scores = cross_entropy_difference(docs, listing(spark, range(0, 200, 2))).where("doc_id >= 200")
     assert [row.doc_id % 2 for row in scores.orderBy("score").collect()] == [0] * 100 + [1] * 100
+
+
+def test_counts_of_any_size_travel_exactly():
+    counts = np.array([[0, 1], [15, 15], [0, 16], [2**24 + 1, 2**45 + 1]])
+    packed = pa.table(cross_entropy._pack_counts(counts, np.array([0, 1, 4])))
+    assert cross_entropy._unpack_counts(packed).tolist() == counts.tolist()
