@@ -139,21 +139,28 @@ def align_chain(
 
 def best_local_chain(text: np.ndarray, source: np.ndarray, edit_cost: int) -> list[Anchor]:
     """The matching words of the best local alignment of two short texts (Smith and Waterman)."""
-    gains = np.where(text[:, None] == source, 1, -edit_cost)
-    scores = np.zeros((len(text) + 1, len(source) + 1), np.int64)
-    slope = edit_cost * np.arange(len(source))
-    for gain, above, row in zip(gains, scores, scores[1:]):
-        best = np.maximum(np.maximum(above[:-1] + gain, above[1:] - edit_cost), 0)
-        row[1:] = np.maximum.accumulate(best + slope) - slope
+    gains = (text[:, None] == source) * np.int32(edit_cost + 1) - edit_cost
+    # Scores are raised by the cost of the gaps from the corner, which makes every gap free.
+    rows, columns = (edit_cost * np.arange(size + 1, dtype=np.int32) for size in gains.shape)
+    slope = rows[:, None] + columns
+    raised = slope.copy()
+    neighbours = raised[:-1, :-1], raised[:-1, 1:], raised[1:, 1:]
+    for best, diagonal, above, row in zip(gains + 2 * edit_cost, *neighbours):
+        best += diagonal
+        np.maximum(best, above, out=best)
+        np.maximum(best, row, out=best)
+        np.maximum.accumulate(best, out=row)
+    scores = raised - slope
 
     chain = []
     x, y = divmod(int(scores.argmax()), len(source) + 1)
-    while score := scores[x, y]:
-        if score == scores[x - 1, y - 1] + gains[x - 1, y - 1]:
+    while score := scores.item(x, y):
+        gain = gains.item(x - 1, y - 1)
+        if score == scores.item(x - 1, y - 1) + gain:
             x, y = x - 1, y - 1
-            if gains[x, y] > 0:
+            if gain > 0:
                 chain.append((x, y))
-        elif score == scores[x - 1, y] - edit_cost:
+        elif score == scores.item(x - 1, y) - edit_cost:
             x -= 1
         else:
             y -= 1

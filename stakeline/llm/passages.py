@@ -36,12 +36,22 @@ from stakeline.llm.chaining import (
     dense_stretches,
 )
 from stakeline.llm.first_occurrences import Occurrences, map_anchors
-from stakeline.llm.tokens import WORD_PATTERN, RollingHash, bounds_of, covered, mix, split_words
+from stakeline.llm.tokens import (
+    WORD_PATTERN,
+    RollingHash,
+    bounds_of,
+    covered,
+    mix,
+    split_words,
+    window_hashes,
+)
 from stakeline.operators.joins import stack
 from stakeline.sources.scratch import materialize
 
-# Texts are aligned as one hash of this type for each word, from which Spark can cut excerpts.
-CODE = np.dtype("<u4")
+# Texts travel as a few bytes of each word's hash, from which Spark can cut excerpts. Seeds are only
+# leads and take short codes. Alignments confirm them on codes that confuse one pair in 2 ** 48.
+SEED_CODE = np.dtype("<u4")
+CODE_BYTES = 6
 
 # A seed is paired with ``count`` of the seeds that follow it, from the ``skip``-th on.
 OPEN_SEED = np.dtype([("hash", "<u8"), ("position", "<i4"), ("skip", "<i4"), ("count", "<i4")])
@@ -100,7 +110,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     Passages of one document can overlap. They cover every exact repeat of ``min_words`` words,
     except perhaps in text that repeats itself every few words; a near repeat is aligned with the
     first holder of each of its seeds and, where that gives no passage, of each distant pair of
-    them. Repeats within a single document are not reported.
+    them. ``inner_repeats`` finds the repeats within a single document.
 
     Null, empty and short texts have no passages, and texts of any length are searched whole. Rows
     without an id are left out, and rows that repeat an id have their passages pooled. Other columns
@@ -109,9 +119,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     rules = rules or PassageRules()
     texts = corpus.identified_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    codes = _word_codes(texts)
-    chained = materialize(_chain(codes, size // BLOCK_BYTES + 1, rules), "chains")
-    aligned = materialize(_align(chained, codes, rules), "alignments")
+    seed_codes = _word_codes(texts, SEED_CODE.itemsize)
+    chained = materialize(_chain(seed_codes, size // BLOCK_BYTES + 1, rules), "chains")
+    aligned = materialize(_align(chained, _word_codes(texts, CODE_BYTES), rules), "alignments")
     passages, windows = (aligned.select("doc_id", F.inline(name)) for name in aligned.columns[1:3])
     known = passages.unionByName(_match_windows(windows, rules))
     return _add_passages(known, _match_pairs(aligned, rules)).distinct()
@@ -140,6 +150,11 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return result.withColumn("text", F.col("text").cast("string"))
 
 
+def in_dense_stretch(positions: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Which of a text's old seeds, given by their sorted positions, could be part of a passage."""
+    return _within(positions, _long_stretches(_runs_of(positions), rules))
+
+
 def _link_to_first(occurrences: DataFrame, label: str) -> DataFrame:
     """All but the first occurrence of each ``hash`` that two documents have, with that first one.
 
@@ -168,7 +183,7 @@ def _chain(codes: DataFrame, blocks: int, rules: PassageRules) -> DataFrame:
 
     def seeds_of(block: pa.Table) -> Occurrences:
         data, bounds = cell_bytes(block["codes"])
-        words, bounds = data.view(CODE), bounds // CODE.itemsize
+        words, bounds = data.view(SEED_CODE), bounds // SEED_CODE.itemsize
         rows = np.repeat(np.arange(len(block)), np.diff(bounds))
         starts = np.flatnonzero(np.arange(len(words)) + rules.seed_words <= bounds[1:][rows])
         rows, hashes = rows[starts], RollingHash(mix(words)).runs(starts, rules.seed_words)
@@ -223,15 +238,20 @@ def _chains_of(doc_id: int, anchors: np.ndarray, rules: PassageRules) -> list[tu
     ]
 
 
-def _word_codes(texts: DataFrame) -> DataFrame:
+def _word_codes(texts: DataFrame, width: int) -> DataFrame:
     def encode_words(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], lower=True)
-        codes = binary_cells(words.hashes().astype(CODE), words.bounds)
-        return {"doc_id": batch["doc_id"], "codes": codes}
+        codes = words.hashes().astype("<u8", copy=False).view(f"V{width},V{8 - width}")["f0"]
+        return {"doc_id": batch["doc_id"], "codes": binary_cells(codes.copy(), words.bounds)}
 
     return map_batches(texts, encode_words, "doc_id long, codes binary")
 
 
+def _decode(codes: bytes) -> np.ndarray:
+    overlapping = np.ndarray(len(codes) // CODE_BYTES, "<u8", codes + bytes(8), 0, (CODE_BYTES,))
+    return overlapping & np.uint64(256**CODE_BYTES - 1)
+
+
 def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFrame:
     """For each document, its ``passages``, and the ``windows`` and ``seeds`` still to be matched.
 
@@ -239,7 +259,7 @@ def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFra
     """
     offset = F.greatest(F.array_min("source_positions") - rules.reach, F.lit(0))
     length = F.array_max("source_positions") + rules.reach - offset
-    excerpt = F.substring("codes", offset * CODE.itemsize + 1, length * CODE.itemsize)
+    excerpt = F.substring("codes", offset * CODE_BYTES + 1, length * CODE_BYTES)
     chain = F.struct(
         "source_doc_id",
         "positions",
@@ -253,20 +273,22 @@ def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFra
         chained.select("doc_id", F.col("doc_id").alias("source_doc_id"), "runs"),
     )
     is_own = F.isnotnull("runs")
+    own, chain = F.when(is_own, F.struct("runs", "codes")), F.when(~is_own, chain)
+    # Few bytes can be much work, so adaptive execution must not merge these partitions by size.
+    partitions = int(chained.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = (
         requests.join(codes.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
+        .select("doc_id", own.alias("own"), chain.alias("chain"))
+        .repartition(partitions, "doc_id")
         .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(is_own, F.struct("runs", "codes"))).alias("own"),
-            F.collect_list(F.when(~is_own, chain)).alias("chains"),
-        )
+        .agg(F.collect_list("own").alias("own"), F.collect_list("chain").alias("chains"))
         .select("doc_id", F.inline("own"), "chains")
     )
 
     def align_document(
         doc_id: int, runs: list[list[int]], codes: bytes, chains: list[dict]
     ) -> Iterator[tuple]:
-        text = np.frombuffer(codes, CODE)
+        text = _decode(codes)
         passages, explained = _passages_of(text, chains, rules)
         windows = _open_windows(text, runs, explained, passages, rules)
         seeds = _open_seeds(text, runs, passages, rules)
@@ -294,7 +316,7 @@ def _passages_of(
             continue
         offset, source = chain["offset"], chain["source_doc_id"]
         anchors = [(x, y - offset) for x, y in zip(chain["positions"], chain["source_positions"])]
-        excerpt = np.frombuffer(chain["excerpt"], CODE)
+        excerpt = _decode(chain["excerpt"])
         for path in _paths(text, excerpt, anchors, covered_to, rules):
             blocks = align_chain(text, excerpt, path, rules.reach)
             for start, _, length in blocks:
@@ -327,15 +349,18 @@ def _paths(
     """
     k, reach, slack = rules.seed_words, rules.reach, rules.min_words - 1
     offset = max(chain[0][0] - reach, 0)
-    sides = text[offset : chain[-1][0] + reach].tolist(), excerpt.tolist()
-    own, theirs = (zip(*(words[i:] for i in range(k))) for words in sides)
-    seeds = set(theirs)
-    shared = offset + np.flatnonzero(np.fromiter(map(seeds.__contains__, own), bool))
+    own = window_hashes(text[offset : chain[-1][0] + reach], k)
+    seeds = np.sort(window_hashes(excerpt, k))
+    if not len(seeds):
+        return
+    shared = offset + np.flatnonzero(seeds.take(seeds.searchsorted(own), mode="clip") == own)
+    if len(shared) < 2 or shared[-1] - shared[0] < rules.min_seed_span:
+        return
     dense = dense_stretches(_runs_of(shared), rules.edit_cost)
     dense = [(first, last + k) for first, last in dense if last - first >= rules.min_seed_span]
     if not dense:
         return
-    is_repetitive = len(seeds) < len(excerpt) - k + 1
+    is_repetitive = (seeds[1:] == seeds[:-1]).any()
     chain_first = not is_repetitive or any(end - start > reach for start, end in dense)
     if chain_first:
         yield chain

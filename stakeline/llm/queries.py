@@ -13,6 +13,7 @@ from stakeline.llm.corpus import read_table
 from stakeline.llm.cross_entropy import cross_entropy_difference
 from stakeline.llm.decontamination import find_contamination
 from stakeline.llm.derivatives import build_derivatives
+from stakeline.llm.inner_repeats import find_inner_repeats
 from stakeline.llm.line_chunks import remove_repeated_chunks
 from stakeline.llm.near_duplicates import Similarity, near_duplicate_components
 from stakeline.llm.packing import measure_documents, pack
@@ -91,8 +92,9 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The passages of 50 words or more that repeat an earlier document, exactly or nearly."""
-    return find_repeated_passages(read_table(spark, sf_dir, "documents"))
+    """The passages of 50 words or more that repeat earlier text of any document, even nearly."""
+    docs = read_table(spark, sf_dir, "documents")
+    return find_repeated_passages(docs).unionByName(find_inner_repeats(docs))
 
 
 def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

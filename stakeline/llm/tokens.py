@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -103,6 +105,18 @@ class RollingHash:
         return mix((self._sums[starts + lengths] - self._sums[starts]) * self._shift_back[starts])
 
 
+def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive values. It suits short windows and short texts."""
+    if len(values) < size:
+        return np.zeros(0, np.uint64)
+    return np.correlate(values.astype(np.uint64, copy=False), _window_weights(size))
+
+
+@cache
+def _window_weights(size: int) -> np.ndarray:
+    return mix(np.arange(size)) | np.uint64(1)
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.append(0, np.cumsum(counts, dtype=np.int64))

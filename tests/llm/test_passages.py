@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stakeline.llm.chaining import chain_anchors
-from stakeline.llm.passages import PassageRules, cut_passages, find_repeated_passages
+from stakeline.llm.passages import SEED_CODE, PassageRules, cut_passages, find_repeated_passages
+from stakeline.llm.tokens import hash_strings
 from tests.llm.made_up import (
     LONG_TEXT,
     ODD_ROWS,
@@ -197,6 +199,13 @@ def test_different_texts_under_one_id_have_their_passages_pooled(spark):
     ]
 
 
+def test_words_with_the_same_seed_code_still_count_as_an_edit(spark):
+    words = "x32969", "x53783"
+    assert len(set(hash_strings(pa.array(words)).astype(SEED_CODE))) == 1
+    texts = [[*prose(1, 30), word, *prose(2, 30)] for word in words]
+    assert in_order(find_repeated_passages(table(spark, texts))) == [(1, 0, 61, 0, 0, 61, 1)]
+
+
 def test_seeds_too_sparse_for_the_passage_length_are_refused():
     with pytest.raises(ValueError, match="two seeds"):
         PassageRules(min_words=20)
