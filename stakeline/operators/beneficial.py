@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import share_of, total_if
 from stakeline.operators.holdings import CORPORATE, FOREIGN
 from stakeline.operators.joins import COMPANY_YEAR, lookup, stack
+from stakeline.operators.path_sums import OWNERSHIP, sum_paths_between
 from stakeline.sources.scratch import materialize
 
 # Just above a quarter, so that rounding cannot let exactly a quarter through.
 MIN_INTEREST = 0.250001
 
+# Until a company's paths have branched this widely, following them all is the cheaper way.
+NARROW_PATHS = 64
+
 VIA_YEAR = ["via", "income_year"]
-OWNERSHIP = ["income_year", "company_id", "owner_key"]
 
 
 def beneficial_owners(
@@ -27,14 +30,24 @@ def beneficial_owners(
 
     Pairing every company with all holders above it would multiply a large group by its top's many
     small holders. So a stake is called small if such stakes could not give anyone half the limit
-    even together. Only the few owners who get more than that from large stakes have their small
-    ones looked up. The result is exact.
+    even together. Only the few owners who could pass the limit with that much have their small
+    ones looked up.
+
+    In a web of minority stakes, every company reaches every other. So light paths are set aside, up
+    to a quarter of the limit for each company. They count in full while the candidates are chosen,
+    whose interests are then summed by a search from both ends. The result is exact.
     """
     stakes = materialize(_stakes_in_private_companies(holders, public), "private_stakes")
     ends = stakes.where(~F.col("passes")).withColumnRenamed("company_id", "via")
-    reach = materialize(_reach(stakes, max_depth), "reach")
+    paths = materialize(_reach(stakes, max_depth, min_interest / 4), "reach")
+    is_followed, weight = F.isnotnull("via"), F.col("weight")
+    reach = paths.where(is_followed)
 
-    weights = reach.groupBy(COMPANY_YEAR).agg(F.sum("weight").alias("all_weight"))
+    weights = paths.groupBy(COMPANY_YEAR).agg(
+        F.sum(F.when(is_followed, weight)).alias("all_weight"),
+        F.sum(F.when(~is_followed, weight)).alias("unexplored"),
+    )
+    at_most = F.col("interest") + F.coalesce("unexplored", F.lit(0.0))
     limits = (
         lookup(reach, weights, COMPANY_YEAR, "inner")
         .groupBy(VIA_YEAR)
@@ -44,17 +57,27 @@ def beneficial_owners(
     ends = lookup(ends, limits, VIA_YEAR, "inner")
 
     from_large = _sum_paths(lookup(reach, ends.where(is_large), VIA_YEAR, "inner"))
-    hopeful = materialize(from_large.where(F.col("interest") > min_interest / 2), "large_owners")
+    from_large = lookup(from_large, weights.drop("all_weight"), COMPANY_YEAR, "inner")
+    hopeful = materialize(from_large.where(at_most > min_interest / 2), "large_owners")
     routes = lookup(reach, hopeful.select(OWNERSHIP), COMPANY_YEAR, "inner")
     from_small = _sum_paths(
         lookup(routes, ends.where(~is_large), [*VIA_YEAR, "owner_key"], "inner")
     )
     sums = [F.sum(name).alias(name) for name in ("interest", "direct_stake", "foreign_interest")]
-    return (
+    candidates = (
         stack(hopeful, from_small)
         .groupBy(OWNERSHIP)
-        .agg(*sums, F.min("min_depth").alias("min_depth"))
-        .where(F.col("interest") > min_interest)
+        .agg(*sums, F.min("min_depth").alias("min_depth"), F.max("unexplored").alias("unexplored"))
+        .where(at_most > min_interest)
+    )
+    is_open = F.isnotnull("unexplored")
+    if hopeful.where(is_open).isEmpty():
+        return candidates.drop("unexplored")
+    candidates = materialize(candidates, "candidate_owners")
+    searched = sum_paths_between(candidates.where(is_open).select(OWNERSHIP), stakes, max_depth)
+    return stack(
+        candidates.where(~is_open).drop("unexplored"),
+        searched.where(F.col("interest") > min_interest),
     )
 
 
@@ -80,20 +103,51 @@ def _stakes_in_private_companies(holders: DataFrame, public: DataFrame) -> DataF
     )
 
 
-def _reach(stakes: DataFrame, max_depth: int) -> DataFrame:
-    """The summed ``weight`` and least ``depth`` of the paths from each company to each ``via``."""
-    links = stakes.where("passes").select(*COMPANY_YEAR, "owner_key", "stake")
-    onward = links.withColumnRenamed("company_id", "via")
-    paths = links.toDF(*COMPANY_YEAR, "via", "weight")
-    starts = stakes.select(COMPANY_YEAR).distinct()
-    layers = [starts.withColumns({"via": F.col("company_id"), "weight": F.lit(1.0)})]
-    while len(layers) <= max_depth and not (paths := materialize(paths, "paths")).isEmpty():
-        layers.append(paths)
-        paths = (
-            lookup(paths, onward, VIA_YEAR, "inner")
+def _reach(stakes: DataFrame, max_depth: int, allowance: float) -> DataFrame:
+    """The summed ``weight`` and least ``depth`` of the paths from each company to each ``via``.
+
+    A company's ``allowance`` is divided evenly wherever its paths branch. Branches that could not
+    give an owner more than their ``portion`` of it are not followed, and the row with a null
+    ``via`` has the most that they could give. That stays within the allowance.
+
+    Holders of about the same stake are judged as one bundle, so those set aside are never listed.
+    """
+    links = stakes.where("passes").select(
+        F.col("company_id").alias("via"),
+        "income_year",
+        "owner_key",
+        "stake",
+        F.floor(F.log2("stake")).alias("bundle"),
+    )
+    branches = F.sum(F.count("*")).over(Window.partitionBy(VIA_YEAR))
+    bundles = materialize(
+        links.groupBy(*VIA_YEAR, "bundle").agg(
+            (F.sum("stake") * _greatest_interest(stakes, links, max_depth)).alias("potential"),
+            F.count("*").alias("holders"),
+            branches.alias("branches"),
+        ),
+        "bundles",
+    )
+    weight, portion = F.col("weight"), F.col("portion") / F.col("branches")
+    is_heavy = weight * F.col("potential") > allowance * portion * F.col("holders")
+    followed_bundle = F.when(is_heavy | (portion >= 1 / NARROW_PATHS), F.col("bundle"))
+
+    own = {"via": F.col("company_id"), "weight": F.lit(1.0), "portion": F.lit(1.0)}
+    layers = [stakes.select(COMPANY_YEAR).distinct().withColumns(own)]
+    while len(layers) <= max_depth:
+        forks = lookup(layers[-1], bundles, VIA_YEAR, "inner").withColumn("bundle", followed_bundle)
+        paths = materialize(
+            lookup(forks, links, [*VIA_YEAR, "bundle"], scatter_by="company_id")
             .groupBy(*COMPANY_YEAR, F.col("owner_key").alias("via"))
-            .agg(F.sum(F.col("weight") * F.col("stake")).alias("weight"))
+            .agg(
+                F.sum(weight * F.coalesce("stake", "potential")).alias("weight"),
+                F.sum(portion).alias("portion"),
+            ),
+            "paths",
         )
+        if paths.isEmpty():
+            break
+        layers.append(paths)
     return (
         stack(*[layer.withColumn("depth", F.lit(depth)) for depth, layer in enumerate(layers)])
         .groupBy(*COMPANY_YEAR, "via")
@@ -101,6 +155,14 @@ def _reach(stakes: DataFrame, max_depth: int) -> DataFrame:
     )
 
 
+def _greatest_interest(stakes: DataFrame, links: DataFrame, max_depth: int) -> Column:
+    """A bound on anyone's interest in a holding company: 1, unless negative shares inflate it."""
+    parents = links.select(F.col("owner_key").alias("company_id"), "income_year").distinct()
+    held = stakes.groupBy(COMPANY_YEAR).agg(F.sum("stake").alias("held"))
+    most = held.join(parents, COMPANY_YEAR).agg(F.max("held")).first()[0]
+    return F.pow(F.lit(max(most or 0.0, 1.0)), max_depth)
+
+
 def _sum_paths(paths: DataFrame) -> DataFrame:
     return (
         paths.withColumn("interest", F.col("weight") * F.col("stake"))

@@ -1,11 +1,15 @@
 """Threshold crossings, beneficial owners and the accounts of foreign control, by hand."""
 
+import random
+
+import numpy as np
 import pytest
 
 from stakeline import Study
-from stakeline.operators import beneficial, crossings
+from stakeline.operators import beneficial, crossings, path_sums
 from stakeline.operators.holdings import clean_holdings
 from stakeline.sources.schemas import HOLDINGS, RAW_TABLES
+from stakeline.sources.scratch import materialize
 from tests.made_up import archived, frame, holding, write_registers
 from tests.small_country import ALFA, BETA, KARI, KARI_RENAMED, NAMELESS, OLA, company, parent
 from tests.support import assert_same_rows, rows_of
@@ -90,6 +94,91 @@ def test_paths_go_round_own_shares_and_end_after_ten_passes(spark):
     assert {row[0]: row[-1] for row in found[1:]} == {f"C{n}": n for n in range(11)}
 
 
+def by_matrix_powers(companies):
+    """The beneficial owners, from the dense matrices of all stakes."""
+    number = {name: i for i, name in enumerate(companies)}
+    keys = sorted({name.rstrip("*") for holders in companies.values() for name in holders})
+    column = {key: i for i, key in enumerate(keys)}
+    passing = np.zeros((len(number), len(number)))
+    ends = np.zeros((2, len(number), len(keys)))
+    for company_id, holders in companies.items():
+        for name, shares in holders.items():
+            stake = max(shares, 0) / sum(holders.values())
+            if name in number:
+                passing[number[company_id], number[name]] = stake
+            else:
+                ends[int(name.endswith("*")), number[company_id], column[name.rstrip("*")]] = stake
+    layers = np.array([np.linalg.matrix_power(passing, depth) @ ends for depth in range(11)])
+    by_depth, foreign, names = layers.sum(axis=1), layers[:, 1].sum(axis=0), list(companies)
+    owners = []
+    for i, j in np.argwhere(by_depth.sum(axis=0) > beneficial.MIN_INTEREST):
+        parts = by_depth[:, i, j].tolist()
+        min_depth = int(np.flatnonzero(parts)[0])
+        owners.append((names[i], keys[j], sum(parts), parts[0], float(foreign[i, j]), min_depth))
+    return owners
+
+
+def minority_web(size):
+    """Companies with one main owner and three corporate holders of 2 percent each."""
+    rng = random.Random(size)
+    return {
+        f"C{n}": {f"owner{n}": 94, **{f"C{other}": 2 for other in rng.sample(range(size), 3)}}
+        for n in range(size)
+    }
+
+
+@pytest.fixture
+def written_rows(monkeypatch):
+    """The number of rows in each intermediate table of the search for beneficial owners."""
+    counts = []
+
+    def counting(table, label):
+        written = materialize(table, label)
+        counts.append(written.count())
+        return written
+
+    for module in (beneficial, path_sums):
+        monkeypatch.setattr(module, "materialize", counting)
+    return counts
+
+
+def test_a_web_of_minority_stakes_is_summed_exactly_without_its_closure(spark, written_rows):
+    work = []
+    for companies in map(minority_web, (300, 600)):
+        assert_same_rows(owners_of(spark, companies).collect(), by_matrix_powers(companies))
+        work.append(sum(written_rows))
+        written_rows.clear()
+    assert work[1] < 2.5 * work[0]
+
+
+def test_light_paths_can_decide_and_a_group_is_not_paired_with_its_tops_holders(
+    spark, written_rows
+):
+    size = 400
+    companies = {
+        "TOP": {"ola": 2450, "kari": 2350, "per": 4800, **{f"H{n}": 1 for n in range(size)}},
+        **{f"H{n}": {f"owner{n}": 3, "ola*" if n % 3 else "kari": 1} for n in range(size)},
+        **{f"S{n}": {"TOP": 99, f"S{n}": 1} for n in range(3)},
+        "BIG": {"liv": 9600, **{f"H{n}": 1 for n in range(size)}},
+        **{f"B{n}": {"BIG": 1} for n in range(size)},
+    }
+    found = owners_of(spark, companies).collect()
+    assert_same_rows(found, by_matrix_powers(companies))
+    assert {row.owner_key for row in found if row.company_id == "S0"} == {"ola", "per"}
+    assert sum(written_rows) < size * size / 4
+
+
+def test_a_light_path_to_a_stake_that_negative_shares_inflate_is_followed(spark):
+    companies = {
+        "A": {"ola": 9900, **{f"H{n}": 1 for n in range(100)}},
+        **{f"H{n}": {"per": 1} for n in range(1, 100)},
+        "H0": {"kari": 5000, "per": -4999},
+    }
+    found = owners_of(spark, companies).collect()
+    assert_same_rows(found, by_matrix_powers(companies))
+    assert {row.owner_key for row in found if row.company_id == "A"} == {"ola", "kari"}
+
+
 def test_accounts_show_every_way_into_and_out_of_a_country(spark, tmp_path):
     other_swede = ("X00009", "OMEGA AB", "SE")
     companies = {
