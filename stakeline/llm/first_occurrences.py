@@ -80,13 +80,13 @@ def map_anchors(
     def link(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, occurrences_of, network.size)
         block.learn(answers, network, 0)
-        sources, source_positions, is_shared = block.sources, block.source_positions, block.is_shared
+        sources, is_shared = block.sources, block.is_shared
         is_shared[block.numbers[block.doc_ids != sources[block.numbers]]] = True
 
         is_anchor = is_shared[block.numbers]
         is_anchor[block.firsts[sources == block.doc_ids[block.firsts]]] = False
         numbers, positions = block.numbers[is_anchor], block.positions[is_anchor]
-        anchors = np.stack([positions, sources[numbers], source_positions[numbers]])
+        anchors = np.stack([positions, sources[numbers], block.source_positions[numbers]])
         starts = np.flatnonzero(np.diff(block.rows[is_anchor], prepend=-1))
         rows = zip(block.doc_ids[is_anchor][starts].tolist(), np.hsplit(anchors, starts[1:]))
         return _table([output for row in rows for output in function(*row)], results)
