@@ -6,8 +6,9 @@
    bucketed anew by their rarest shingles, which is certain to keep every similar pair together.
 4. Each member is compared with one pivot of its bucket. That connects a group of copies, however
    large, with as many comparisons as it has members.
-5. Members of a bucket that are still in different components are compared with each other, unless
-   their sizes rule a link out.
+5. Members outside a bucket's largest component seek partners in its other components, in waves of
+   more and more tiles, and stop once they have joined it. Sizes and parity bitmaps rule most pairs
+   out within the join, so that only likely links are shuffled and given their texts.
 
 Every link is confirmed on the two full sets of words.
 """
@@ -33,6 +34,10 @@ from stakeline.sources.scratch import materialize
 
 # How many members of a bucket one tile of the last comparison holds, on average.
 TILE_MEMBERS = 256
+# Each wave reaches so many times as many tiles as the one before.
+WAVE_GROWTH = 16
+# The length of a parity bitmap, in 64-bit words.
+PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -74,10 +79,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity | None = N
     members = materialize(_split_crowds(banded, candidates, similarity), "buckets")
 
     components = _components(_confirm(_pivot_pairs(members, similarity), candidates, similarity))
-    unsettled = _unsettled_pairs(members, components, similarity)
-    late_links = materialize(_confirm(unsettled, candidates, similarity), "links")
-    if not late_links.isEmpty():
-        components = _components(late_links.union(components))
+    components = _settle(members, components, candidates, similarity)
 
     representatives = worded.groupBy("digest").agg(least_id)
     of_sets = _with_component(representatives, components).drop("doc_id")
@@ -188,13 +190,41 @@ def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     return _feasible_pairs(lookup(members, pivots, "bucket", "inner"), similarity)
 
 
-def _unsettled_pairs(
+def _settle(
+    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components once no two members of a bucket could link two of them.
+
+    A pair belongs to the one wave that covers the distance of its two tiles. In a family of texts
+    from one template, a few links for each member connect nearly all, and later waves have few
+    seekers left.
+    """
+    distances, parities = range(1), None
+    while True:
+        hopeful = materialize(_unsettled_members(members, components, similarity), "unsettled")
+        most_tiles = hopeful.where("seeks").agg(F.max("tiles")).first()[0] or 0
+        if most_tiles <= distances.start:
+            return components
+        if parities is None:
+            unsettled_texts = corpus.only(texts, hopeful.select("doc_id").distinct())
+            parities = materialize(_parities(unsettled_texts, similarity).distinct(), "parities")
+        marked = lookup(hopeful, parities, ["doc_id", "size"], "inner")
+        pairs = _unsettled_pairs(marked, distances, similarity)
+        links = materialize(_confirm(pairs, texts, similarity), "links")
+        if not links.isEmpty():
+            components = _components(links.union(components))
+        if most_tiles <= distances.stop:
+            return components
+        distances = range(distances.stop, distances.stop * WAVE_GROWTH)
+
+
+def _unsettled_members(
     members: DataFrame, components: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that share a bucket and could link two components.
+    """The members of buckets with several components, each in one ``tile`` of its bucket.
 
-    Only members outside a bucket's largest component look for partners. The bucket is cut into
-    tiles for that, and a member too far from even its smallest member takes no part.
+    A member ``seeks`` partners if it is outside the bucket's largest component. One that is too far
+    from even the bucket's smallest member takes no part.
     """
     members = _with_component(members, components)
     parts = members.groupBy("bucket", "component_id").agg(
@@ -209,28 +239,70 @@ def _unsettled_pairs(
         F.min("least_size").alias("least_size"),
         F.min("pivot").getField("doc_id").alias("pivot_id"),
     )
-    size, component = F.col("size"), F.col("component_id")
-    hopeful = materialize(
+    size = F.col("size")
+    return (
         lookup(members, buckets.where(F.col("components") > 1), "bucket", "inner")
         .where(F.col("doc_id") != F.col("pivot_id"))
-        .where(_can_link(size - F.col("skipped"), size, F.col("least_size"), similarity)),
-        "unsettled",
+        .where(_can_link(size - F.col("skipped"), size, F.col("least_size"), similarity))
+        .select(
+            *members.columns,
+            "tiles",
+            F.pmod(F.xxhash64("doc_id", "bucket"), "tiles").alias("tile"),
+            (F.col("component_id") != F.col("largest")).alias("seeks"),
+        )
+    )
+
+
+def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each text, a bitmap in which every shingle has flipped the bit that its hash names.
+
+    Common shingles cancel out, so two sets differ in at least as many shingles as their bitmaps do
+    in bits (Sandes, Teodoro and Melo 2020).
+    """
+    width = similarity.shingle_words
+
+    def flip_bits(batch: pa.RecordBatch) -> Columns:
+        shingles, sizes = shingle_hashes(batch["text"], width)
+        starts = np.arange(len(sizes) + 1) * PARITY_WORDS
+        words, bits = np.divmod(shingles % np.uint64(64 * PARITY_WORDS), np.uint64(64))
+        bitmaps = np.zeros(starts[-1], np.uint64)
+        places = np.repeat(starts[:-1], sizes) + words.view(np.int64)
+        np.bitwise_xor.at(bitmaps, places, np.uint64(1) << bits)
+        parity = pa.ListArray.from_arrays(starts, bitmaps.view(np.int64))
+        return {"doc_id": batch["doc_id"], "size": sizes, "parity": parity}
+
+    return map_batches(texts, flip_bits, "doc_id long, size long, parity array<long>")
+
+
+def _unsettled_pairs(members: DataFrame, distances: range, similarity: Similarity) -> DataFrame:
+    """The pairs of a bucket, so many tiles apart, that could link two components."""
+    tile, component, reach = F.col("tile"), F.col("component_id"), distances.stop - 1
+    nearby = F.sequence(
+        F.greatest(tile - reach, F.lit(0)), F.least(tile + reach, F.col("tiles") - 1)
     )
-    seekers = hopeful.where(component != F.col("largest")).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    seekers = (
+        members.where("seeks")
+        .withColumn("visited", F.explode(nearby))
+        .where(F.abs(F.col("visited") - tile) >= distances.start)
     )
-    partners = hopeful.select(
+    partners = members.where(F.col("tiles") > distances.start).select(
         "bucket",
-        F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile"),
+        tile.alias("visited"),
         _member().alias("other"),
         component.alias("other_component"),
+        F.col("seeks").alias("other_seeks"),
+        F.col("parity").alias("other_parity"),
     )
     # Two seekers find each other; only the one in the lower component reports it.
-    other = F.col("other_component")
-    paired = seekers.join(partners, ["bucket", "tile"])
-    return _feasible_pairs(
-        paired.where((other == F.col("largest")) | (other > component)), similarity
+    reports = ~F.col("other_seeks") | (F.col("other_component") > component)
+    differing = sum(
+        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]))
+        for word in range(PARITY_WORDS)
     )
+    size, other_size = F.col("size"), F.col("other.size")
+    is_close = _can_link((size + other_size - differing) / 2, size, other_size, similarity)
+    paired = seekers.join(partners, ["bucket", "visited"])
+    return _feasible_pairs(paired.where(reports & is_close), similarity)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -87,14 +87,40 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3, 4, 5]
 
 
-def test_crowds_take_a_linear_number_of_comparisons(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirm
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each step confirms on their texts."""
+    counts, confirm = [], near_duplicates._confirm
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+def template_family(size):
+    """Made-up pages from one template of 300 words, with 16 slots of 6 values each."""
+    words, rows = prose(3, 300), []
+    for doc_id, values in enumerate(np.random.default_rng(size).integers(6, size=(size, 16))):
+        for slot, value in enumerate(values):
+            words[10 + 18 * slot] = f"slot{slot}value{value}"
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
+def test_a_template_family_loses_no_link_and_is_not_confirmed_pair_by_pair(spark, compared):
+    work = []
+    for rows in map(template_family, (300, 600)):
+        result = near_duplicate_components(documents(spark, rows), Similarity(shingle_words=4))
+        assert in_order(result) == in_order(by_all_pairs(rows, 4))
+        work.append(sum(compared))
+        compared.clear()
+    assert work[1] < min(3 * work[0], 20 * 600)
+
+
+def test_crowds_take_a_linear_number_of_comparisons(spark, compared):
     texts = [prose(1, 150)] * 1000
     texts += [edited(prose(1, 150), seed, 1 + seed % 3) for seed in range(1000)]
     texts += [prose(2, 80) + prose(seed, 30) for seed in range(1000, 2000)]
