@@ -6,6 +6,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 # On an object store a rename is a copy, so they are not made one after the other.
 CONCURRENT_RENAMES = 32
@@ -82,3 +83,23 @@ class Folder:
 
     def _locate(self, name: str):
         return self._path_type(self.child(name))
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of a Parquet file or folder: those in one file's footer, and the partitions.
+
+    Spark's own inference looks no further, but queues a job on the cluster to do so.
+    """
+    partitions = spark.read.schema(StructType()).parquet(path)
+    files = partitions._jdf.inputFiles()
+    if not len(files):
+        return partitions.columns
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    first = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
+    file = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(first, hadoop_conf))
+    try:
+        fields = file.getFileMetaData().getSchema().getFields()
+        return [fields[n].getName() for n in range(len(fields))] + partitions.columns
+    finally:
+        file.close()

@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from stakeline.sources import schemas
 from stakeline.sources.csv_files import Dialect, read_header, read_records
+from stakeline.sources.files import parquet_columns
 
 FieldNames = Mapping[str, str] | None
 
@@ -34,7 +35,7 @@ def read_parquet(
     declared = StructType.fromDDL(schema)
     delivered = _rename_fields(declared, names or {})
     for path in paths:
-        _require_columns(delivered.names, spark.read.parquet(path).columns, path)
+        _require_columns(delivered.names, parquet_columns(spark, path), path)
     return _under_our_names(spark.read.schema(delivered).parquet(*paths), declared, names)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stakeline import Registers, TableStore
+from stakeline import Registers, Study, TableStore
 from stakeline.sources import readers, schemas, scratch
 from tests.made_up import frame, write_registers, write_rows
 from tests.support import rows_of, session_conf
@@ -120,6 +120,23 @@ def test_deliveries_with_the_registers_own_field_names(spark, tmp_path):
     ]
 
 
+def test_a_column_may_be_a_folder_and_an_empty_folder_has_none(spark, tmp_path):
+    year = tmp_path / "ny leveranse" / "income_year=2024"
+    year.mkdir(parents=True)
+    with pytest.raises(ValueError, match="lacks the column"):
+        readers.read_parquet(spark, schemas.COMPARISON_PANEL, str(year.parent))
+    pq.write_table(pa.table({"company_id": ["A"], "share_foreign": [0.5]}), year / "100% [1].pq")
+    panel = readers.read_parquet(spark, schemas.COMPARISON_PANEL, str(year.parent))
+    assert rows_of(panel, "company_id", "income_year", "share_foreign") == [("A", 2024, 0.5)]
+
+
+def test_opening_and_checking_registers_queues_no_job(spark, country_dir):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before, study = scheduler.numTotalJobs(), Study.open(spark, country_dir)
+    assert study.holdings.columns and study.company_directory.columns and study.tax_zones.columns
+    assert scheduler.numTotalJobs() == before
+
+
 def test_parquet_files_are_read_as_one_table_and_must_have_every_column(spark, tmp_path):
     paths = [str(tmp_path / f"{year}.parquet") for year in (2024, 2025, 2026)]
     write_rows(Path(paths[0]), "comparison_panel", [("A", 2024, 0.5)])
