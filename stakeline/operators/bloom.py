@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.joins import lookup, stack
-from stakeline.sources.scratch import estimated_bytes, materialize
+from stakeline.sources.scratch import is_broadcast, materialize
 
 # With these, about one in two hundred of the unwanted keys gets through. Beyond the largest filter,
 # of 32 MiB for 16 million keys, more of them do.
@@ -29,10 +29,10 @@ def semi_join(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Da
     """Exactly the ``rows`` whose key is among the ``wanted``. Any key may be hot on either side."""
     names = [on] if isinstance(on, str) else list(on)
     typed_alike = [F.col(name).cast(rows.schema[name].dataType) for name in names]
-    keys = wanted.select(typed_alike).distinct()
-    if not _is_broadcast(keys):
-        keys = materialize(keys, "wanted_keys")
-        if not _is_broadcast(keys):
+    keys = wanted.select(typed_alike)
+    if not is_broadcast(keys):
+        keys = materialize(keys.distinct(), "wanted_keys")
+        if not is_broadcast(keys):
             rows = rows.where(may_be_among(keys))
     return lookup(rows, keys, names, "left_semi")
 
@@ -56,9 +56,3 @@ def may_be_among(keys: DataFrame) -> Column:
     pages = filled.groupBy(F.floor(F.col("place") / PAGE_WORDS)).agg(in_order).toDF("place", "bits")
     whole = materialize(pages.agg(F.flatten(in_order).alias("words")), "bloom_filter")
     return F.bitwise_not(F.get(whole.scalar(), word)).bitwiseAND(mask) == 0
-
-
-def _is_broadcast(keys: DataFrame) -> bool:
-    """Whether Spark broadcasts the keys from the start, and so leaves the other side in place."""
-    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(keys) <= limit

@@ -10,6 +10,7 @@ from stakeline.functions.parsing import parse_number
 from stakeline.functions.text import clean_code, empty_as_null, first_name, name_key, null_as_empty
 from stakeline.operators.joins import hot_keys, lookup, salted_lookup, stack
 from stakeline.settings import DEFAULTS, Settings
+from stakeline.sources.scratch import estimated_bytes, is_broadcast
 
 # Holder types. The prefix is the home country's code.
 FOREIGN = "foreign"
@@ -25,6 +26,8 @@ NAME_PREFIX = "F|"
 # The largest table of legal forms that is sent to every executor, and a row's cost beyond its text.
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 48
+# Files so many times smaller than that are left to Spark's own check, without measuring their rows.
+FILE_EXPANSION = 64
 
 
 def clean_holdings(raw: DataFrame, *extra_columns: str) -> DataFrame:
@@ -54,20 +57,7 @@ def flag_foreign(
     the batches of a stream, ask for them to be ``salted``: they are then counted in the holdings.
     """
     known = forms.select("company_id", "legal_form").toDF("holder_id", "holder_form")
-    id_length = F.length("holder_id")
-    row_bytes = F.octet_length(F.concat_ws("", *known.columns)) + ROW_OVERHEAD_BYTES
-    measured = known.agg(total(row_bytes), F.min(id_length), F.max(id_length))
-    size, shortest, longest = measured.first()
-    may_match = id_length.between(shortest, longest).eqNullSafe(True)
-    if size <= MAX_BROADCAST_BYTES:
-        with_form = holdings.join(F.broadcast(known), "holder_id", "left")
-    elif salted:
-        hot_holders = hot_keys(holdings.where(may_match), "holder_id")
-        with_form = salted_lookup(holdings, known, "holder_id", may_match, hot_holders)
-    else:
-        matched = lookup(holdings.where(may_match), known, "holder_id")
-        with_form = stack(matched, holdings.where(~may_match))
-    return with_form.select(
+    return _with_forms(holdings, known, salted).select(
         *holdings.columns,
         "holder_form",
         F.col("country").isin(*settings.home_countries).eqNullSafe(False).alias("by_country"),
@@ -118,3 +108,19 @@ def identity_keys(settings: Settings = DEFAULTS) -> dict[str, Column]:
 def birth_year_of(person_key: Column | str, settings: Settings = DEFAULTS) -> Column:
     """The birth year with which a person's key ends."""
     return F.right(person_key, F.lit(settings.birth_year_length))
+
+
+def _with_forms(holdings: DataFrame, known: DataFrame, salted: bool) -> DataFrame:
+    if is_broadcast(known) and estimated_bytes(known) * FILE_EXPANSION <= MAX_BROADCAST_BYTES:
+        return holdings.join(known, "holder_id", "left")
+    id_length = F.length("holder_id")
+    row_bytes = F.octet_length(F.concat_ws("", *known.columns)) + ROW_OVERHEAD_BYTES
+    measured = known.agg(total(row_bytes), F.min(id_length), F.max(id_length))
+    size, shortest, longest = measured.first()
+    if size <= MAX_BROADCAST_BYTES:
+        return holdings.join(F.broadcast(known), "holder_id", "left")
+    may_match = id_length.between(shortest, longest).eqNullSafe(True)
+    if salted:
+        hot_holders = hot_keys(holdings.where(may_match), "holder_id")
+        return salted_lookup(holdings, known, "holder_id", may_match, hot_holders)
+    return stack(lookup(holdings.where(may_match), known, "holder_id"), holdings.where(~may_match))

@@ -207,4 +207,7 @@ def _per_level(rows: DataFrame) -> DataFrame:
 def _grid(
     dimension: DataFrame, counties: DataFrame, selections: Sequence[Selection], settings: Settings
 ) -> DataFrame:
-    return per_selection(list_regions(dimension, counties), selections, settings).select(CELL)
+    """Every cell at least once. Unlike :func:`list_regions`, that takes no shuffle."""
+    places = stack(counties, dimension) if "tax_zone" in dimension.columns else counties
+    listed = _per_level(places).where(F.isnotnull("region_code"))
+    return per_selection(listed, selections, settings).select(CELL)

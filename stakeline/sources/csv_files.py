@@ -7,6 +7,7 @@ end, and the files of each kind are then parsed together.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 from typing import NamedTuple
 
@@ -81,9 +82,10 @@ def _files_by_record_ends(
     has_lf = occurs(~last_field.endswith("\r"))
     is_mixed = has_lf & occurs(last_field.endswith("\r"))
     header_keeps_cr = is_mixed & occurs(F.lower(last_field) == f"{last_column.lower()}\r")
-    files = lines.groupBy(FILE).agg(has_lf, is_mixed, header_keeps_cr)
-    kinds = files.toDF("file", *_RecordEnds._fields).groupBy(*_RecordEnds._fields)
-    return {_RecordEnds(*ends): paths for *ends, paths in kinds.agg(F.array_agg("file")).collect()}
+    kinds = defaultdict(list)
+    for file, *ends in lines.groupBy(FILE).agg(has_lf, is_mixed, header_keeps_cr).collect():
+        kinds[_RecordEnds(*ends)].append(file)
+    return kinds
 
 
 def _parse(

@@ -52,6 +52,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark broadcasts a table from the start, and so leaves the other side in place."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
 @lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession, root: str) -> str:
     return Folder(spark, root).create_temporary("stakeline")
