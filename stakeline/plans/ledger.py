@@ -8,6 +8,7 @@ registers that were opened to make it; see ``sources.lineage``. No list is kept
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from threading import Lock
 from typing import Any
 
 from stakeline.sources.store import TableStore
@@ -26,6 +27,7 @@ class Ledger:
     def __init__(self, store: TableStore, stamps: Stamps) -> None:
         self.store = store
         self.stamps = stamps
+        self._updating = Lock()
         self._read()
 
     def changed_inputs(self, name: str) -> set[str] | None:
@@ -56,15 +58,19 @@ class Ledger:
         self, outputs: Mapping[str, Collection[str]], jobs: Mapping[str, Any] | None = None
     ) -> None:
         """Note outputs that have just been written, each with its sources, and finished jobs."""
-        self._read()
-        for name, sources in outputs.items():
-            self.outputs[name] = {
+        entries = {
+            name: {
                 "version": self.store.version(name),
                 "sources": sorted(sources),
                 "built_from": self._stamps_of(sources),
             }
-        self.jobs.update(jobs or {})
-        self.store.progress.update(outputs=self.outputs, jobs=self.jobs)
+            for name, sources in outputs.items()
+        }
+        with self._updating:
+            self._read()
+            self.outputs.update(entries)
+            self.jobs.update(jobs or {})
+            self.store.progress.update(outputs=self.outputs, jobs=self.jobs)
 
     def _read(self) -> None:
         state = self.store.progress.read()

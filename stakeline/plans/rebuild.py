@@ -12,20 +12,20 @@ from stakeline.learning import jobs as learning_jobs
 from stakeline.operators import events
 from stakeline.plans import deliveries, follow_ups, jobs
 from stakeline.plans.run import Run
+from stakeline.plans.tables import side_by_side
 
 log = logging.getLogger(__name__)
 
-# The jobs of a rebuild. Each comes after those whose tables it reads.
-JOBS = (
-    jobs.build_tax_zones,
-    jobs.load_register_snapshots,
-    jobs.direct_foreign_shift,
-    jobs.basic_control_result,
-    jobs.control_change_causes,
-    jobs.load_aid_awards,
-    jobs.build_report_events,
-    jobs.employment_history,
+# The jobs of a rebuild. Those of one step run side by side, after all whose tables they need.
+STEPS = (
+    (jobs.build_tax_zones, jobs.load_register_snapshots),
+    (jobs.direct_foreign_shift,),
+    (jobs.basic_control_result, jobs.control_change_causes),
+    (jobs.load_aid_awards,),
+    (jobs.build_report_events,),
+    (jobs.employment_history,),
 )
+JOBS = tuple(job for step in STEPS for job in step)
 # The jobs that run on request. From then on, every rebuild keeps their output current.
 FOLLOW_UPS = (
     jobs.load_holdings,
@@ -42,15 +42,18 @@ FOLLOW_UPS = (
 def rebuild(run: Run, resume: bool = True) -> DataFrame:
     """Bring the store up to date, and return one row of control totals over the stored report.
 
-    The jobs run in order. Then every other output that the store holds is renewed if it is out of
+    The steps run in order. Then every other output that the store holds is renewed if it is out of
     date, exports included. With ``resume``, finished jobs are skipped, and the others write only
-    the tables and years whose inputs have changed. A job that fails stops the run and leaves
-    earlier output as it is.
+    the tables and years whose inputs have changed. A job that fails stops the run at the end of its
+    step, and leaves earlier output as it is.
     """
     _take_up_inputs(run)
     if resume:
         run.resume()
-    for job in (*JOBS, *[job for job in FOLLOW_UPS if job.__name__ in run.ledger.jobs]):
+    for step in STEPS:
+        due = [job for job in step if _announce(run, job.__name__, again=not resume)]
+        side_by_side(run.study.spark, *[partial(job, run) for job in due])
+    for job in [job for job in FOLLOW_UPS if job.__name__ in run.ledger.jobs]:
         finish(run, job, again=not resume)
     for name, search in jobs.exported_searches(run).items():
         export = partial(jobs.export_events_csv, search=search, name=name)
@@ -66,9 +69,7 @@ def rebuild(run: Run, resume: bool = True) -> DataFrame:
 
 def finish(run: Run, job: Callable, name: str | None = None, again: bool = False) -> None:
     """Run a job unless it is finished: recorded under its ``name``, with all its output fresh."""
-    name = name or job.__name__
-    if again or not run.ledger.is_finished(name):
-        log.info("running %s", name)
+    if _announce(run, name or job.__name__, again):
         job(run)
 
 
@@ -83,6 +84,14 @@ def load_finished_jobs(run: Run) -> list[str]:
     return [job.__name__ for job in JOBS if run.ledger.is_finished(job.__name__)]
 
 
+def _announce(run: Run, name: str, again: bool) -> bool:
+    """Whether a job has to run. If so, that is logged."""
+    is_due = again or not run.ledger.is_finished(name)
+    if is_due:
+        log.info("running %s", name)
+    return is_due
+
+
 def _take_up_inputs(run: Run) -> None:
     deliveries.require_whole_years(run.store)
     run.take_up_inputs()

@@ -61,7 +61,7 @@ class Run:
         self._input = study.registers
         self._delivered: Stamps = {}
         self._ledger: Ledger | None = None
-        self._saved: list[str] = []
+        self._saved = lineage.Journal()
         self.take_up_inputs()
 
     @classmethod
@@ -109,7 +109,7 @@ class Run:
         if missing:
             ledger.record({stored_name(name): self.study.sources(name) for name in missing})
         self._read_from_store.update(missing)
-        self._saved.extend(map(stored_name, names))
+        self._saved.note(*map(stored_name, names))
 
     def load(self, *names: str) -> None:
         """Let the study read tables that an earlier run has stored."""
@@ -127,12 +127,17 @@ class Run:
         """Record a job as finished after the block, with all that it stored and its ``details``.
 
         What it writes besides tables of the study counts as made from every register it touched.
+        Jobs that write no table in common may be recorded side by side.
         """
-        ledger, saved, written = self.ledger, len(self._saved), len(self.store.written)
-        with lineage.tracing() as sources:
+        ledger = self.ledger
+        with (
+            lineage.tracing() as sources,
+            self._saved.gathering() as saved,
+            self.store.written.gathering() as written,
+        ):
             yield
-        outputs = sorted({*self._saved[saved:], *self.store.written[written:]})
-        others = [name for name in self.store.written[written:] if not ledger.has_version(name)]
+        outputs = sorted(saved | written)
+        others = [name for name in sorted(written) if not ledger.has_version(name)]
         ledger.record(dict.fromkeys(others, sources), {job: {"outputs": outputs, **details}})
 
     @contextmanager

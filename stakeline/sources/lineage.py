@@ -1,4 +1,4 @@
-"""Finding out which registers a result is made from, by noting them as they are opened."""
+"""Finding out which registers a job opens and which tables it writes, by noting them."""
 
 from __future__ import annotations
 
@@ -25,3 +25,25 @@ def tracing(ignoring: Collection[str] = ()) -> Iterator[set[str]]:
     finally:
         _NOTED.reset(token)
     note(*noted.difference(ignoring))
+
+
+class Journal:
+    """Names, noted for the enclosing blocks alone and not for others that run at the same time."""
+
+    def __init__(self) -> None:
+        self._blocks: ContextVar[tuple[set[str], ...]] = ContextVar("journal", default=())
+
+    def note(self, *names: str) -> None:
+        """Add names to every block that the caller is in, or that started its thread."""
+        for gathered in self._blocks.get():
+            gathered.update(names)
+
+    @contextmanager
+    def gathering(self) -> Iterator[set[str]]:
+        """Gather the names noted within a block."""
+        gathered: set[str] = set()
+        token = self._blocks.set((*self._blocks.get(), gathered))
+        try:
+            yield gathered
+        finally:
+            self._blocks.reset(token)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from stakeline.sources.buckets import Bucketed, read_buckets, write_buckets
 from stakeline.sources.files import Folder
+from stakeline.sources.lineage import Journal
 from stakeline.sources.records import Record
 
 # Names of parts: the only one of a table in one piece, and the start of a year's.
@@ -49,7 +50,7 @@ class TableStore:
         self.progress = Record(self.folder, "_progress")
         self.deliveries = Record(self.folder, "_deliveries")
         self.editions = Record(self.folder, "_editions")
-        self.written: list[str] = []
+        self.written = Journal()
         self._awaited: str | None = None
         self._edition: dict[str, dict] | None = None
 
@@ -237,7 +238,7 @@ class TableStore:
 
     def _point_at(self, name: str, parts: Parts, **description: Any) -> None:
         self._record(name).update(parts=parts, awaits=self._awaited, **description)
-        self.written.append(name)
+        self.written.note(name)
 
     def _record(self, name: str) -> Record:
         return Record(self.folder, f"{name}/_current")

@@ -84,6 +84,20 @@ def test_jobs_leave_their_audit_reports(rebuilt):
     assert sorted(row["cohort_jobs"] for row in audit["employment_totals"]) == [5, 20, 30]
 
 
+def test_jobs_that_ran_side_by_side_have_only_their_own_outputs(spark, country_dir, rebuilt):
+    recorded = Run.open(spark, country_dir, str(rebuilt)).ledger.jobs
+    expected = {
+        "build_tax_zones": ["audit/unmatched_zone_rules", "audit/zone_counts", "tax_zones"],
+        "basic_control_result": [
+            "basic_control_result", "basic_control_transitions", "classified_holdings", "listed_ids"
+        ],
+        "control_change_causes": [
+            "classified_changes", "company_employment", "refined_control_chain", "stable_holders"
+        ],
+    }
+    assert {name: recorded[name]["outputs"] for name in expected} == expected
+
+
 def test_a_repeated_run_rewrites_nothing(spark, country_dir, rebuilt):
     before = file_times(rebuilt)
     assert rows_of(rebuild(Run.open(spark, country_dir, str(rebuilt)))) == [TOTALS]
