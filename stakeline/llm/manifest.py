@@ -156,6 +156,42 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose rows differ between two versions, by their manifests alone.
+
+    Unlike a check of the rows at hand, this also finds those that are gone. ``rows_removed`` and
+    ``rows_added`` count copies too, and ``change`` is 'removed', 'added' or, with both, 'altered'.
+    Rows without an id are reported together under null. Either manifest may be empty.
+
+    The leaves of subtrees that both versions have in one place are not compared. After edits and
+    appends that is nearly all; a row that joins or leaves a group's middle moves all later ones.
+    """
+    if old.layout != new.layout:
+        raise ValueError("only manifests of one layout can be compared")
+    gain = F.col("gain")
+    leaves = stack(
+        _unshared_leaves(old, new).withColumn("gain", F.lit(-1)),
+        _unshared_leaves(new, old).withColumn("gain", F.lit(1)),
+    )
+    balance = leaves.groupBy("doc_id", "digest").agg(F.sum(gain).alias("gain")).where(gain != 0)
+    removed, added = (F.sum(F.greatest(side, F.lit(0))) for side in (-gain, gain))
+    change = F.when(added == 0, "removed").when(removed == 0, "added").otherwise("altered")
+    return balance.groupBy("doc_id").agg(
+        change.alias("change"), removed.alias("rows_removed"), added.alias("rows_added")
+    )
+
+
+def _unshared_leaves(own: Manifest, other: Manifest) -> DataFrame:
+    """The leaves of one manifest, except below the stored nodes that the other has too."""
+    leaves = own.trees[0]
+    if min(len(own.trees), len(other.trees)) == 1:
+        return leaves
+    differing = own.trees[1].join(other.trees[1], ["tree", "position", "digest"], "left_anti")
+    subtrees = materialize(differing.select("tree", "position").toDF(*SUBTREE), "changed_subtrees")
+    below = lookup(_with_parent(leaves, own.layout.stride), subtrees, SUBTREE, "left_semi")
+    return stack(below, leaves.where(F.col("width") == 1))
+
+
 def _leaf(layout: Layout) -> Column:
     values = [F.col(name).cast("string") for name in layout.fields]
     framed = [F.concat(F.octet_length(value), F.lit(":"), value) for value in values]

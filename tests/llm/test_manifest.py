@@ -1,14 +1,16 @@
 """Manifests and proofs against trees that are built whole, level by level."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from stakeline.llm.manifest import (
     Layout,
+    _unshared_leaves,
     build_manifest,
+    compare_manifests,
     extract_proofs,
     fold_proof,
     read_manifest,
@@ -109,6 +111,26 @@ def test_any_change_to_a_row_fails_that_row_alone(spark, manifest):
     assert verdicts[123_456][1:] == (None, None, None, None, False)
 
 
+def test_two_manifests_tell_which_rows_came_and_went(spark, manifest):
+    edited, moved = (*ROWS[45][:4], None), (ROWS[4][0], "web", "de", *ROWS[4][3:])
+    new_rows = [edited, moved, ROWS[0], (5000, "web", "en", 1, ""), *[(None,) * 5] * 2]
+    rows = [row for number, row in enumerate(ROWS) if number not in (3, 4, 30, 45)] + new_rows
+    later = build_manifest(table(spark, rows), manifest.layout)
+
+    gone, come = (
+        Counter(row[0] for row in (Counter(one) - Counter(other)).elements())
+        for one, other in ((ROWS, rows), (rows, ROWS))
+    )
+    changes = {i: "added" if i not in gone else "altered" for i in come}
+    assert in_order(compare_manifests(manifest, later)) == in_order(
+        (i, changes.get(i, "removed"), gone[i], come[i]) for i in gone | come
+    )
+    assert _unshared_leaves(later, manifest).where("tree = '=fr'").count() == 4
+    assert compare_manifests(manifest, manifest).collect() == []
+    with pytest.raises(ValueError, match="layout"):
+        compare_manifests(manifest, later._replace(layout=Layout()))
+
+
 def test_odd_rows_are_all_leaves(spark):
     texts = [*ODD_ROWS, (9004, "another text under that id"), (None, None), *[(5, "copy")] * 300]
     rows = [(doc_id, None, None, None, text) for doc_id, text in texts]
@@ -128,3 +150,4 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     empty = build_manifest(nothing)
     assert empty.root is None and extract_proofs(empty).collect() == []
     assert verify_documents(lone, empty).first().verified is False
+    assert in_order(compare_manifests(manifest, empty)) == [(ROWS[0][0], "removed", 1, 0)]
