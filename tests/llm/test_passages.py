@@ -1,4 +1,4 @@
-"""Chaining against a quadratic search, and passages against all windows and edit distances."""
+"""Chaining against a quadratic search, and passages against all windows and all alignments."""
 
 import random
 
@@ -40,6 +40,23 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def aligned_stretches(words, source):
+    """The ranges of 50 words or more that the best local alignments with a source cover."""
+    # At four matching words an edit, no such range has fewer than 40 of them.
+    if sum(map(set(source).__contains__, words)) < 40:
+        return []
+    best, row = (0, 0, 0), [(0, 0)] * (len(source) + 1)
+    for end, word in enumerate(words, 1):
+        above, row = row, [(0, end)]
+        for j, other in enumerate(source):
+            steps = (above[j], 1 if word == other else -4), (above[j + 1], -4), (row[j], -4)
+            row.append(max((0, end), *[(score + gain, start) for (score, start), gain in steps]))
+        best = max(best, (*max(row), end), key=lambda found: found[0])
+    _, start, end = best
+    rest = aligned_stretches([*words[:start], *[None] * (end - start), *words[end:]], source)
+    return [range(start, end), *rest] if end - start >= 50 else rest
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.dictionaries(st.integers(0, 60), st.integers(0, 60), min_size=1), st.integers(5, 80))
 def test_chains_are_collinear_and_the_first_is_the_best(pairs, max_gap):
@@ -86,6 +103,33 @@ def test_every_exact_repeat_is_covered_and_every_passage_is_true(spark):
     assert len(repeated) > 3000 and repeated <= reported
 
 
+def test_near_repeats_cover_what_aligning_all_pairs_finds(spark):
+    rng, texts = random.Random(3), [prose(seed, 200) for seed in range(12)]
+    for seed in range(12, 80):
+        texts.append(prose(seed, rng.randrange(20)))
+        for part in range(rng.randrange(1, 3)):
+            source = rng.choice(texts[:-1])
+            start = rng.randrange(max(len(source) - 50, 1))
+            excerpt = source[start : start + rng.randrange(40, 110)]
+            edits = round(len(excerpt) * rng.uniform(0.03, 0.12))
+            texts[-1] += edited(excerpt, 10 * seed + part, edits) + prose(-9 * seed - part, 8)
+    rng.shuffle(texts)
+
+    stretches = [
+        {(doc_id, word) for word in stretch}
+        for doc_id, words in enumerate(texts)
+        for source in texts[:doc_id]
+        for stretch in aligned_stretches(words, source)
+    ]
+    reported = {
+        (row.doc_id, word)
+        for row in find_repeated_passages(table(spark, texts)).collect()
+        for word in range(row.start_word, row.end_word)
+    }
+    repeated = set().union(*stretches)
+    assert len(stretches) > 100 and repeated <= reported
+
+
 def test_near_repeats_are_found_whole_up_to_the_highest_edit_rate(spark):
     rng, cases = random.Random(2), []
     for size in range(50, 101, 10):
