@@ -8,21 +8,29 @@ With very many shards, a row for each would hold next to nothing. The hashes the
 levels of relays, as in a butterfly network: each hop replaces one digit of the sender's number by
 that of the shard. A relay merges what it is sent, and later hands the answers back. So no block,
 relay or shard exchanges rows with more than ``MAX_FAN_OUT`` others in either direction.
+
+Every hop puts the hashes on disk once more. So they cross such a network in waves, of which only
+the answers are kept, and the disk in use does not grow with the number of levels.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.batches import arrow_schema
 from stakeline.llm.tokens import bounds_of
+from stakeline.operators.joins import stack
+from stakeline.sources.buckets import bucketed_copy
+from stakeline.sources.scratch import freeing_shuffles, materialize
 
 # A hash is known by its shard and so many more bits.
 HASH_BITS = 32
@@ -46,18 +54,27 @@ def map_anchors(
     occurrences_of: Callable[[pa.Table], Occurrences],
     function: Callable[[int, np.ndarray], Iterable[tuple]],
     columns: str,
+    room: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to the id and the anchors of each row that has any. It yields rows.
 
     All but the first occurrence of each hash that two documents have are anchors. They come as
     three arrays: their positions, in order, and the document and position of the first occurrence.
     Two hashes can be taken for one, so an anchor is a lead that has to be confirmed.
+
+    The rows are computed at once, and only they stay on disk. A wave through relays takes about the
+    ``room`` of so many blocks' hashes sent directly, by default that of all ``blocks``.
     """
     messages, results = arrow_schema(MESSAGE_COLUMNS), arrow_schema(columns)
     network = _Network.spanning(blocks)
+    waves = network.waves(blocks / (room or blocks))
+
+    def send(dealt: DataFrame, wave: int) -> DataFrame:
+        def ask(table: pa.Table) -> pa.Table:
+            block = _Block(table, occurrences_of, network.size, wave, waves)
+            return _table(block.requests(network, 0), messages)
 
-    def ask(table: pa.Table) -> pa.Table:
-        return _table(_Block(table, occurrences_of, network.size).requests(network, 0), messages)
+        return dealt.groupBy("block").applyInArrow(ask, MESSAGE_COLUMNS)
 
     def pass_on(requests: DataFrame, level: int) -> DataFrame:
         def relay(received: pa.Table) -> pa.Table:
@@ -71,15 +88,27 @@ def map_anchors(
     def hand_back(requests: DataFrame, answers: DataFrame, level: int) -> DataFrame:
         def relay_answers(received: pa.Table, answered: pa.Table) -> pa.Table:
             relay = _Relay(received)
-            relay.learn(answered, network, level)
+            relay.learn(answered, network, level, np.arange(len(relay.hashes)))
             return _table(relay.answers(), messages)
 
         by_relay = requests.groupBy("answerer").cogroup(answers.groupBy("asker"))
         return by_relay.applyInArrow(relay_answers, MESSAGE_COLUMNS)
 
+    def exchange(dealt: DataFrame, wave: int) -> DataFrame:
+        requests = [send(dealt, wave)]
+        for level in range(1, network.levels):
+            requests.append(pass_on(requests[-1], level))
+        answers = requests.pop().groupBy("answerer").applyInArrow(answer, MESSAGE_COLUMNS)
+        for level in reversed(range(1, network.levels)):
+            answers = hand_back(requests.pop(), answers, level)
+        return answers.withColumn("wave", F.lit(wave))
+
     def link(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, occurrences_of, network.size)
-        block.learn(answers, network, 0)
+        wave_of = block.hashes % waves
+        for wave in range(waves):
+            answered = answers.filter(pc.equal(answers["wave"], wave))
+            block.learn(answered, network, 0, np.flatnonzero(wave_of == wave))
         sources, is_shared = block.sources, block.is_shared
         is_shared[block.numbers[block.doc_ids != sources[block.numbers]]] = True
 
@@ -91,14 +120,17 @@ def map_anchors(
         rows = zip(block.doc_ids[is_anchor][starts].tolist(), np.hsplit(anchors, starts[1:]))
         return _table([output for row in rows for output in function(*row)], results)
 
+    def link_all(dealt: DataFrame, answers: DataFrame) -> DataFrame:
+        by_block = dealt.groupBy("block").cogroup(answers.groupBy("asker"))
+        return materialize(by_block.applyInArrow(link, columns), "anchored")
+
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(network.size)))
-    requests = [dealt.groupBy("block").applyInArrow(ask, MESSAGE_COLUMNS)]
-    for level in range(1, network.levels):
-        requests.append(pass_on(requests[-1], level))
-    answers = requests.pop().groupBy("answerer").applyInArrow(answer, MESSAGE_COLUMNS)
-    for level in reversed(range(1, network.levels)):
-        answers = hand_back(requests.pop(), answers, level)
-    return dealt.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(link, columns)
+    with freeing_shuffles(docs.sparkSession):
+        if waves == 1:
+            return link_all(dealt, exchange(dealt, 0))
+        with bucketed_copy(dealt, "block") as stored:
+            answers = [materialize(exchange(stored, wave), "answers") for wave in range(waves)]
+            return link_all(stored, stack(*answers))
 
 
 class _Network(NamedTuple):
@@ -118,6 +150,10 @@ class _Network(NamedTuple):
         """The number of blocks, of shards, and of relays on each level between them."""
         return self.fan_out**self.levels
 
+    def waves(self, load: float) -> int:
+        """In how many waves hashes travel that would fill their room ``load`` times in one hop."""
+        return 1 if self.levels == 1 else math.ceil(load * (2 * self.levels - 1))
+
     def routes(self, sender: int, level: int, hashes: np.ndarray) -> dict[int, np.ndarray]:
         """For each receiver on the next level, the places of the hashes that go to it."""
         unit = self.fan_out**level
@@ -146,25 +182,36 @@ class _Node:
             requests.append((self.number, receiver, *_pack(self.hashes[sent], *steps)))
         return requests
 
-    def learn(self, answers: pa.Table, network: _Network, level: int) -> None:
-        """Take over the first occurrences from the answers to :meth:`requests`."""
-        routes = network.routes(self.number, level, self.hashes)
+    def learn(self, answers: pa.Table, network: _Network, level: int, sent: np.ndarray) -> None:
+        """Take over the first occurrences from the answers for the hashes numbered ``sent``."""
+        routes = network.routes(self.number, level, self.hashes[sent])
         for receiver, (steps, *found) in zip(answers["answerer"].to_pylist(), _unpack(answers)):
-            numbers = routes[receiver][steps.cumsum()]
+            numbers = sent[routes[receiver][steps.cumsum()]]
             self.sources[numbers], self.source_positions[numbers] = found
             self.is_shared[numbers] = True
 
 
 class _Block(_Node):
-    """A block's occurrences, with its distinct hashes numbered alike in any order of its rows."""
+    """A block's occurrences, with its distinct hashes numbered alike in any order of its rows.
+
+    Those of one ``wave`` alone come in the same order as they do among all.
+    """
 
     def __init__(
-        self, table: pa.Table, occurrences_of: Callable[[pa.Table], Occurrences], shards: int
+        self,
+        table: pa.Table,
+        occurrences_of: Callable[[pa.Table], Occurrences],
+        shards: int,
+        wave: int = 0,
+        waves: int = 1,
     ) -> None:
         table = table.sort_by([(name, "ascending") for name in table.column_names])
         self.rows, self.positions, hashes = occurrences_of(table)
-        self.doc_ids = table["doc_id"].to_numpy()[self.rows]
         hashes = (hashes % np.uint64(shards << HASH_BITS)).view(np.int64)
+        if waves > 1:
+            own = np.flatnonzero(hashes % waves == wave)
+            self.rows, self.positions, hashes = self.rows[own], self.positions[own], hashes[own]
+        self.doc_ids = table["doc_id"].to_numpy()[self.rows]
         self.numbers, self.firsts = _number(hashes)
         distinct = (values[self.firsts] for values in (hashes, self.doc_ids, self.positions))
         super().__init__(table["block"][0].as_py(), *distinct)

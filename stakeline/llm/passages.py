@@ -45,8 +45,9 @@ from stakeline.llm.tokens import (
     split_words,
     window_hashes,
 )
+from stakeline.operators.bloom import may_be_among
 from stakeline.operators.joins import stack
-from stakeline.sources.scratch import materialize
+from stakeline.sources.scratch import freeing_shuffles, materialize
 
 # Texts travel as a few bytes of each word's hash, from which Spark can cut excerpts. Seeds are only
 # leads and take short codes. Alignments confirm them on codes that confuse one pair in 2 ** 48.
@@ -60,6 +61,10 @@ OPEN_SEED = np.dtype([("hash", "<u8"), ("position", "<i4"), ("skip", "<i4"), ("c
 BLOCK_BYTES = 4 << 20
 BLOCK_PAIRS = 1 << 19
 
+# The excerpts on disk at once take at most about this share of the corpus's text, or so many bytes.
+WAVE_SHARE = 0.5
+MIN_WAVE_BYTES = 1 << 30
+
 CHAIN = "struct<source_doc_id long, positions array<int>, source_positions array<int>>"
 CHAINED_COLUMNS = f"doc_id long, chains array<{CHAIN}>, runs array<array<int>>"
 PASSAGE_COLUMNS = (
@@ -119,12 +124,15 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -
     rules = rules or PassageRules()
     texts = corpus.identified_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    seed_codes = _word_codes(texts, SEED_CODE.itemsize)
-    chained = materialize(_chain(seed_codes, size // BLOCK_BYTES + 1, rules), "chains")
-    aligned = materialize(_align(chained, _word_codes(texts, CODE_BYTES), rules), "alignments")
+    blocks, wave_bytes = size // BLOCK_BYTES + 1, max(int(size * WAVE_SHARE), MIN_WAVE_BYTES)
+    chained = _chain(_word_codes(texts, SEED_CODE.itemsize), blocks, rules)
+    aligned = _in_turn(
+        _align(wave, _word_codes(needed, CODE_BYTES), rules)
+        for wave, needed in _waves(chained, texts, wave_bytes, rules)
+    )
     passages, windows = (aligned.select("doc_id", F.inline(name)) for name in aligned.columns[1:3])
     known = passages.unionByName(_match_windows(windows, rules))
-    return _add_passages(known, _match_pairs(aligned, rules)).distinct()
+    return _add_passages(known, _match_pairs(aligned, blocks, wave_bytes, rules)).distinct()
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -252,6 +260,34 @@ def _decode(codes: bytes) -> np.ndarray:
     return overlapping & np.uint64(256**CODE_BYTES - 1)
 
 
+def _waves(
+    chained: DataFrame, texts: DataFrame, wave_bytes: int, rules: PassageRules
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The chained documents in parts whose excerpts fit a wave, each with the texts it needs.
+
+    The larger a corpus, the more of its seeds are old, so the excerpts grow faster than the text.
+    """
+    span = F.array_max("source_positions") - F.array_min("source_positions")
+    words = chained.select(F.inline("chains")).agg(F.sum(span + 2 * rules.reach)).first()[0] or 0
+    waves = words * CODE_BYTES // wave_bytes + 1
+    if waves == 1:
+        yield chained, texts
+        return
+    for number in range(waves):
+        wave = chained.where(F.pmod(F.xxhash64("doc_id", F.lit("wave")), F.lit(waves)) == number)
+        ids = F.explode(F.array_append("chains.source_doc_id", F.col("doc_id")))
+        yield wave, texts.where(may_be_among(wave.select(ids.alias("doc_id")).distinct()))
+
+
+def _in_turn(waves: Iterator[DataFrame]) -> DataFrame:
+    """The rows of all waves. Each is written, and its shuffles are freed, before the next."""
+    written = []
+    for wave in waves:
+        with freeing_shuffles(wave.sparkSession):
+            written.append(materialize(wave, "alignments"))
+    return stack(*written)
+
+
 def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFrame:
     """For each document, its ``passages``, and the ``windows`` and ``seeds`` still to be matched.
 
@@ -468,7 +504,7 @@ def _open_seeds(
     return seeds
 
 
-def _match_pairs(aligned: DataFrame, rules: PassageRules) -> DataFrame:
+def _match_pairs(aligned: DataFrame, room: int, wave_bytes: int, rules: PassageRules) -> DataFrame:
     """Passages from aligning each document with the first holders of its pairs of open seeds."""
 
     def pairs_of(block: pa.Table) -> Occurrences:
@@ -488,10 +524,12 @@ def _match_pairs(aligned: DataFrame, rules: PassageRules) -> DataFrame:
 
     paired = aligned.where(F.col("n_pairs") > 0)
     blocks = (paired.agg(F.sum("n_pairs")).first()[0] or 0) // BLOCK_PAIRS + 1
-    seeds, codes = (paired.select("doc_id", name).distinct() for name in ("seeds", "codes"))
-    chained = map_anchors(seeds, blocks, pairs_of, chain_document, CHAINED_COLUMNS)
-    realigned = _align(materialize(chained, "pair_chains"), codes, rules)
-    return realigned.select("doc_id", F.inline("passages"))
+    seeds, codes = (paired.select("doc_id", name) for name in ("seeds", "codes"))
+    chained = map_anchors(seeds.distinct(), blocks, pairs_of, chain_document, CHAINED_COLUMNS, room)
+    return _in_turn(
+        _align(wave, needed.distinct(), rules).select("doc_id", F.inline("passages"))
+        for wave, needed in _waves(chained, codes, wave_bytes, rules)
+    )
 
 
 def _add_passages(known: DataFrame, added: DataFrame) -> DataFrame:

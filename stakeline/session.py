@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,10 @@ PREFERRED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many open blocks of preferring() rely on each setting of each session.
+_preferred: Counter[tuple[SparkSession, str]] = Counter()
+_preferred_lock = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings above; ``conf`` adds to them or overrides them."""
@@ -35,3 +42,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Make a setting for the length of a block, unless the session has made its own choice.
+
+    Threads share the session, so the setting lasts until the last such block has ended.
+    """
+    with _preferred_lock:
+        is_ours = _preferred[spark, name] > 0 or spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, value)
+            _preferred[spark, name] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _preferred_lock:
+                _preferred[spark, name] -= 1
+                if not _preferred[spark, name]:
+                    del _preferred[spark, name]
+                    spark.conf.unset(name)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stakeline.sources.scratch import freeing_shuffles, temporary_folder
+
 MIN_BUCKET_BYTES = 16 * 2**20
 
 
@@ -64,6 +66,18 @@ def read_buckets(
         return spark.table(entry).withColumn("income_year", F.lit(year)).select(schema.names)
 
 
+@contextmanager
+def bucketed_copy(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """For the length of a block, a copy that is grouped by ``key`` without a further shuffle."""
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with temporary_folder(spark) as folder, _catalog_entry(spark) as entry:
+        with freeing_shuffles(spark):
+            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+            writer.saveAsTable(entry, "parquet", path=folder.qualified("buckets"))
+        yield spark.table(entry)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"spark_catalog.default.stakeline_{uuid.uuid4().hex}"

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -81,6 +83,16 @@ class Folder:
         self._fs.deleteOnExit(self._locate(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._locate(name))
+        try:
+            yield Folder(self.spark, self.child(name))
+        finally:
+            self._fs.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._path_type(self.child(name))
 

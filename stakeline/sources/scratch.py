@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import AbstractContextManager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakeline.session import preferring
 from stakeline.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,6 +49,16 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[Folder]:
+    """A new folder for files that are needed only for the length of a block."""
+    return Folder(spark, _application_folder(spark, checkpoint_root(spark))).temporary()
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a write's shuffle files go as it ends, not at some garbage collection."""
+    return preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's own estimate of a table's size. It is close for scans, but too high for joins."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,15 +1,19 @@
 """Chaining against a quadratic search, and passages against all windows and all alignments."""
 
 import random
+import time
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stakeline.llm import first_occurrences
 from stakeline.llm.chaining import chain_anchors
 from stakeline.llm.passages import SEED_CODE, PassageRules, cut_passages, find_repeated_passages
 from stakeline.llm.tokens import hash_strings
+from stakeline.sources.scratch import checkpoint_root, materialize
 from tests.llm.made_up import (
     LONG_TEXT,
     ODD_ROWS,
@@ -253,3 +257,34 @@ def test_words_with_the_same_seed_code_still_count_as_an_edit(spark):
 def test_seeds_too_sparse_for_the_passage_length_are_refused():
     with pytest.raises(ValueError, match="two seeds"):
         PassageRules(min_words=20)
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_waves_find_the_same_passages_and_free_their_disk(spark, monkeypatch):
+    texts = [prose(seed // 2, 80) for seed in range(12)]
+    before, labels = shuffle_files(spark), []
+
+    def watching(rows, label):
+        earlier = shuffle_files(spark)
+        written, deadline = materialize(rows, label), time.monotonic() + 5
+        while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files(spark) - earlier
+        if label == "anchored":
+            left = sum(file.stat().st_size for file in shuffle_files(spark) - before)
+            assert left < 6 * 80 * SEED_CODE.itemsize
+        labels.append(label)
+        return written
+
+    monkeypatch.setattr(first_occurrences, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(first_occurrences, "materialize", watching)
+    for name, value in {"BLOCK_BYTES": 1000, "MIN_WAVE_BYTES": 0, "materialize": watching}.items():
+        monkeypatch.setattr(f"stakeline.llm.passages.{name}", value)
+    expected = [(n + 1, 0, 80, n, 0, 80, 0) for n in range(0, 12, 2)]
+    assert in_order(find_repeated_passages(table(spark, texts))) == in_order(expected)
+    assert labels.count("answers") == 3 and labels.count("alignments") > 2
+    assert not list(Path(checkpoint_root(spark)).glob("*/temporary-*"))
