@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.functions.numbers import share_of, total_if
+from stakeline.functions.numbers import total_if
+from stakeline.operators.bloom import sieve
+from stakeline.operators.holders import with_stake
 from stakeline.operators.holdings import CORPORATE, FOREIGN
 from stakeline.operators.joins import COMPANY_YEAR, lookup, stack
 from stakeline.operators.path_sums import OWNERSHIP, sum_paths_between
@@ -18,6 +20,7 @@ MIN_INTEREST = 0.250001
 NARROW_PATHS = 64
 
 VIA_YEAR = ["via", "income_year"]
+SUMS = ["interest", "direct_stake", "foreign_interest"]
 
 
 def beneficial_owners(
@@ -26,7 +29,8 @@ def beneficial_owners(
     """The owners whose ``interest`` in a private company, summed over all paths, exceeds a limit.
 
     A path goes from company to holder, through at most ``max_depth`` private domestic companies,
-    which it may revisit, and ends at any other holder. ``holders`` is read more than once.
+    which it may revisit, and ends at any other holder. ``holders`` has one row per company, year
+    and key. It is read more than once, unless it has each one's ``stake`` already.
 
     Pairing every company with all holders above it would multiply a large group by its top's many
     small holders. So a stake is called small if such stakes could not give anyone half the limit
@@ -37,78 +41,57 @@ def beneficial_owners(
     to a quarter of the limit for each company. They count in full while the candidates are chosen,
     whose interests are then summed by a search from both ends. The result is exact.
     """
-    stakes = materialize(_stakes_in_private_companies(holders, public), "private_stakes")
-    ends = stakes.where(~F.col("passes")).withColumnRenamed("company_id", "via")
-    paths = materialize(_reach(stakes, max_depth, min_interest / 4), "reach")
-    is_followed, weight = F.isnotnull("via"), F.col("weight")
-    reach = paths.where(is_followed)
+    stakes = _stakes_in_private_companies(holders, public)
+    links, ends = stakes.where("passes"), stakes.where(~F.col("passes"))
+    parents = links.select("owner_key", "income_year").distinct().toDF(*VIA_YEAR)
+    parents = materialize(parents, "holding_companies")
+    # Beyond its first step, a path meets only holding companies.
+    is_parent = sieve(parents, stakes)
+    paths = _paths(stakes, parents, is_parent, max_depth, min_interest / 4)
+
+    has_links = sieve(links.select(COMPANY_YEAR), ends)
+    plain = _contributions(_as_paths(ends.where(~has_links)))
+    upper_ends = ends.withColumnRenamed("company_id", "via").where(is_parent)
+    direct = _as_paths(ends.where(has_links))
+    settled, candidates = _interests(paths, direct, upper_ends, min_interest, max_depth)
 
-    weights = paths.groupBy(COMPANY_YEAR).agg(
-        F.sum(F.when(is_followed, weight)).alias("all_weight"),
-        F.sum(F.when(~is_followed, weight)).alias("unexplored"),
-    )
-    at_most = F.col("interest") + F.coalesce("unexplored", F.lit(0.0))
-    limits = (
-        lookup(reach, weights, COMPANY_YEAR, "inner")
-        .groupBy(VIA_YEAR)
-        .agg((min_interest / 2 / F.max("all_weight")).alias("small_stake"))
-    )
-    is_large = F.col("stake") > F.col("small_stake")
-    ends = lookup(ends, limits, VIA_YEAR, "inner")
-
-    from_large = _sum_paths(lookup(reach, ends.where(is_large), VIA_YEAR, "inner"))
-    from_large = lookup(from_large, weights.drop("all_weight"), COMPANY_YEAR, "inner")
-    hopeful = materialize(from_large.where(at_most > min_interest / 2), "large_owners")
-    routes = lookup(reach, hopeful.select(OWNERSHIP), COMPANY_YEAR, "inner")
-    from_small = _sum_paths(
-        lookup(routes, ends.where(~is_large), [*VIA_YEAR, "owner_key"], "inner")
-    )
-    sums = [F.sum(name).alias(name) for name in ("interest", "direct_stake", "foreign_interest")]
-    candidates = (
-        stack(hopeful, from_small)
-        .groupBy(OWNERSHIP)
-        .agg(*sums, F.min("min_depth").alias("min_depth"), F.max("unexplored").alias("unexplored"))
-        .where(at_most > min_interest)
-    )
     is_open = F.isnotnull("unexplored")
-    if hopeful.where(is_open).isEmpty():
-        return candidates.drop("unexplored")
-    candidates = materialize(candidates, "candidate_owners")
-    searched = sum_paths_between(candidates.where(is_open).select(OWNERSHIP), stakes, max_depth)
-    return stack(
-        candidates.where(~is_open).drop("unexplored"),
-        searched.where(F.col("interest") > min_interest),
-    )
+    found = [plain, settled, candidates.where(~is_open).drop("unexplored")]
+    open_pairs = candidates.where(is_open).select(OWNERSHIP)
+    if not open_pairs.isEmpty():
+        found.append(sum_paths_between(open_pairs, stakes, max_depth))
+    return stack(*found).where(F.col("interest") > min_interest)
 
 
 def _stakes_in_private_companies(holders: DataFrame, public: DataFrame) -> DataFrame:
-    """The positive stakes, and whether a path ``passes`` through each one's holder."""
-    totals = holders.groupBy(COMPANY_YEAR).agg(F.sum("shares").alias("total_shares"))
-    private = totals.join(public, "company_id", "left_anti")
-    held = holders.where(F.isnotnull("holder_key") & (F.col("shares") > 0))
-    stakes = lookup(held, private.where(F.col("total_shares") > 0), COMPANY_YEAR, "inner")
-    parent = F.when(F.col("holder_type") == CORPORATE, F.col("holder_key"))
-    parents = private.select(*COMPANY_YEAR, F.lit(True)).toDF("parent", "income_year", "passes")
-    with_parents = lookup(
-        stakes.withColumn("parent", parent), parents, [
-            "parent", "income_year"
-        ], scatter_by="holder_key"
-    )
-    return with_parents.select(
+    """The positive stakes, stored, and whether a path ``passes`` through each one's holder."""
+    staked = holders if "stake" in holders.columns else with_stake(holders)
+    private = staked.join(public, "company_id", "left_anti").select(
         *COMPANY_YEAR,
         F.col("holder_key").alias("owner_key"),
         (F.col("holder_type") == FOREIGN).alias("is_foreign"),
-        share_of("shares", "total_shares").alias("stake"),
-        F.isnotnull("passes").alias("passes"),
+        "stake",
+        F.col("holder_type").eqNullSafe(CORPORATE).alias("is_corporate"),
+    )
+    private = materialize(private, "private_stakes")
+    held = private.where(F.isnotnull("owner_key") & (F.col("stake") > 0))
+    companies = private.select(COMPANY_YEAR).distinct().toDF("owner_key", "income_year")
+    corporate = lookup(
+        held.where("is_corporate"), companies.withColumn("passes", F.lit(True)), companies.columns
     )
+    stakes = stack(held.where(~F.col("is_corporate")), materialize(corporate, "corporate_stakes"))
+    return stakes.withColumn("passes", F.isnotnull("passes")).drop("is_corporate")
 
 
-def _reach(stakes: DataFrame, max_depth: int, allowance: float) -> DataFrame:
-    """The summed ``weight`` and least ``depth`` of the paths from each company to each ``via``.
+def _paths(
+    stakes: DataFrame, parents: DataFrame, is_parent: Column, max_depth: int, allowance: float
+) -> DataFrame:
+    """The summed ``weight`` of the paths of each ``depth``, from 1, from a company to a ``via``.
 
     A company's ``allowance`` is divided evenly wherever its paths branch. Branches that could not
-    give an owner more than their ``portion`` of it are not followed, and the row with a null
-    ``via`` has the most that they could give. That stays within the allowance.
+    give an owner more than their ``portion`` of it are followed only while a layer has no more rows
+    than there are links. The rows with a null ``via`` have the most that the others could give.
+    That stays within the allowance.
 
     Holders of about the same stake are judged as one bundle, so those set aside are never listed.
     """
@@ -119,58 +102,127 @@ def _reach(stakes: DataFrame, max_depth: int, allowance: float) -> DataFrame:
         "stake",
         F.floor(F.log2("stake")).alias("bundle"),
     )
-    branches = F.sum(F.count("*")).over(Window.partitionBy(VIA_YEAR))
+    bundle, size = [*VIA_YEAR, "bundle"], F.count("*")
     bundles = materialize(
-        links.groupBy(*VIA_YEAR, "bundle").agg(
-            (F.sum("stake") * _greatest_interest(stakes, links, max_depth)).alias("potential"),
-            F.count("*").alias("holders"),
-            branches.alias("branches"),
+        links.groupBy(bundle).agg(
+            F.sum("stake").alias("pooled"),
+            F.when(size == 1, F.min("owner_key")).alias("only_holder"),
+            size.alias("holders"),
+            F.sum(size).over(Window.partitionBy(VIA_YEAR)).alias("branches"),
         ),
         "bundles",
     )
+    is_shared = F.col("holders") > 1
+    members = materialize(lookup(links, bundles.where(is_shared), bundle, "left_semi"), "members")
     weight, portion = F.col("weight"), F.col("portion") / F.col("branches")
-    is_heavy = weight * F.col("potential") > allowance * portion * F.col("holders")
-    followed_bundle = F.when(is_heavy | (portion >= 1 / NARROW_PATHS), F.col("bundle"))
-
-    own = {"via": F.col("company_id"), "weight": F.lit(1.0), "portion": F.lit(1.0)}
-    layers = [stakes.select(COMPANY_YEAR).distinct().withColumns(own)]
-    while len(layers) <= max_depth:
-        forks = lookup(layers[-1], bundles, VIA_YEAR, "inner").withColumn("bundle", followed_bundle)
-        paths = materialize(
-            lookup(forks, links, [*VIA_YEAR, "bundle"], scatter_by="company_id")
-            .groupBy(*COMPANY_YEAR, F.col("owner_key").alias("via"))
-            .agg(
-                F.sum(weight * F.coalesce("stake", "potential")).alias("weight"),
-                F.sum(portion).alias("portion"),
-            ),
-            "paths",
-        )
-        if paths.isEmpty():
+    potential = F.col("pooled") * _greatest_interest(stakes, parents, max_depth)
+    is_heavy = weight * potential > allowance * portion * F.col("holders")
+
+    own = {"company_id": F.col("via"), "weight": F.lit(1.0), "portion": F.lit(1.0)}
+    forks, room = bundles.withColumns(own), links.count()
+    layers = [forks.select(*COMPANY_YEAR, "via", "weight", F.lit(0).alias("depth")).limit(0)]
+    for depth in range(1, max_depth + 1):
+        if depth > 1:
+            onward = lookup(layers[-1].drop("depth"), bundles.where(is_parent), VIA_YEAR, "inner")
+            forks = materialize(onward, "forks")
+        too_wide = _first_width_beyond(forks, room)
+        if too_wide is None:
             break
-        layers.append(paths)
-    return (
-        stack(*[layer.withColumn("depth", F.lit(depth)) for depth, layer in enumerate(layers)])
-        .groupBy(*COMPANY_YEAR, "via")
-        .agg(F.sum("weight").alias("weight"), F.min("depth").alias("depth"))
-    )
+        is_followed = is_heavy | (portion >= 1 / NARROW_PATHS) | (F.col("branches") < too_wide)
+        listed = members.where(is_parent) if depth > 1 else members
+        single = {
+            "owner_key": F.when(is_followed, F.col("only_holder")),
+            "stake": F.when(is_followed, F.col("pooled")).otherwise(potential),
+        }
+        steps = stack(
+            forks.where(~(is_followed & is_shared)).withColumns(single),
+            lookup(forks.where(is_followed & is_shared), listed, bundle, "inner"),
+        )
+        layer = steps.groupBy(*COMPANY_YEAR, F.col("owner_key").alias("via")).agg(
+            F.sum(weight * F.col("stake")).alias("weight"), F.sum(portion).alias("portion")
+        )
+        layers.append(materialize(layer, "paths").withColumn("depth", F.lit(depth)))
+    return stack(*layers).drop("portion")
+
 
+def _first_width_beyond(forks: DataFrame, room: int) -> int | None:
+    """The forks with fewer branches than this have room for all their holders. None without any."""
+    sizes = forks.groupBy(F.length(F.bin("branches"))).agg(F.sum("holders")).collect()
+    too_wide = None
+    for bits, holders in sorted(sizes):
+        room -= holders
+        if room < 0:
+            return 2 ** (bits - 1)
+        too_wide = 2**bits
+    return too_wide
 
-def _greatest_interest(stakes: DataFrame, links: DataFrame, max_depth: int) -> Column:
+
+def _greatest_interest(stakes: DataFrame, parents: DataFrame, max_depth: int) -> Column:
     """A bound on anyone's interest in a holding company: 1, unless negative shares inflate it."""
-    parents = links.select(F.col("owner_key").alias("company_id"), "income_year").distinct()
-    held = stakes.groupBy(COMPANY_YEAR).agg(F.sum("stake").alias("held"))
-    most = held.join(parents, COMPANY_YEAR).agg(F.max("held")).first()[0]
-    return F.pow(F.lit(max(most or 0.0, 1.0)), max_depth)
-
-
-def _sum_paths(paths: DataFrame) -> DataFrame:
-    return (
-        paths.withColumn("interest", F.col("weight") * F.col("stake"))
-        .groupBy(OWNERSHIP)
-        .agg(
-            F.sum("interest").alias("interest"),
-            total_if(F.col("via") == F.col("company_id"), "stake").alias("direct_stake"),
-            total_if(F.col("is_foreign"), "interest").alias("foreign_interest"),
-            F.min("depth").alias("min_depth"),
-        )
+    held = stakes.groupBy(COMPANY_YEAR).agg(F.sum("stake")).toDF(*VIA_YEAR, "held")
+    most = held.where(F.col("held") > 1).join(parents, VIA_YEAR).agg(F.max("held")).first()[0]
+    return F.pow(F.lit(most or 1.0), max_depth)
+
+
+def _interests(
+    paths: DataFrame, direct: DataFrame, ends: DataFrame, min_interest: float, max_depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The interests that direct and large stakes settle, and the other candidates for the limit.
+
+    A candidate's interest is exact too, unless some of its company's paths are ``unexplored``.
+    """
+    is_followed, weight = F.isnotnull("via"), F.col("weight")
+    reach = paths.where(is_followed)
+    # The paths of one depth weigh 1 at most. Where negative shares inflate them, no stake is small.
+    usual_weight = max_depth + 1
+    is_large = F.col("stake") > min_interest / 2 / usual_weight
+    weights = paths.groupBy(COMPANY_YEAR).agg(
+        (total_if(is_followed, "weight") > usual_weight).alias("is_inflated"),
+        F.sum(F.when(~is_followed, weight)).alias("unexplored"),
+    )
+    unusual = weights.where(F.col("is_inflated") | F.isnotnull("unexplored"))
+    unusual = materialize(unusual, "unusual_weights")
+
+    small = ends.where(~is_large)
+    counted = [direct, lookup(reach, ends.where(is_large), VIA_YEAR, "inner")]
+    reach = reach.where(sieve(small.select(VIA_YEAR).distinct(), reach))
+    inflated = unusual.where("is_inflated")
+    if not inflated.isEmpty():
+        heavy = lookup(reach, inflated, COMPANY_YEAR, "left_semi")
+        counted.append(lookup(heavy, small, VIA_YEAR, "inner"))
+        reach = lookup(reach, inflated, COMPANY_YEAR, "left_anti")
+    # Small stakes add half the limit at most, and unexplored paths a quarter.
+    hopeful = _add_up(_contributions(stack(*counted))).where(F.col("interest") > min_interest / 5)
+    hopeful = materialize(hopeful, "large_owners")
+
+    near_small = hopeful.where(sieve(reach.select(COMPANY_YEAR), hopeful)).select(OWNERSHIP)
+    routes = lookup(reach, near_small, COMPANY_YEAR, "inner")
+    from_small = _contributions(lookup(routes, small, [*VIA_YEAR, "owner_key"], "inner"))
+    from_small = materialize(from_small, "small_interests")
+
+    may_grow = sieve(stack(from_small, unusual).select(COMPANY_YEAR), hopeful)
+    summed = _add_up(stack(hopeful.where(may_grow), from_small))
+    candidates = lookup(summed, unusual.drop("is_inflated"), COMPANY_YEAR).where(
+        F.col("interest") + F.coalesce("unexplored", F.lit(0.0)) > min_interest
     )
+    return hopeful.where(~may_grow), materialize(candidates, "candidate_owners")
+
+
+def _as_paths(ends: DataFrame) -> DataFrame:
+    return ends.withColumns({"weight": F.lit(1.0), "depth": F.lit(0)})
+
+
+def _contributions(paths: DataFrame) -> DataFrame:
+    interest = F.col("weight") * F.col("stake")
+    return paths.select(
+        *OWNERSHIP,
+        interest.alias("interest"),
+        F.when(F.col("depth") == 0, interest).otherwise(0.0).alias("direct_stake"),
+        F.when(F.col("is_foreign"), interest).otherwise(0.0).alias("foreign_interest"),
+        F.col("depth").alias("min_depth"),
+    )
+
+
+def _add_up(contributions: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in SUMS]
+    return contributions.groupBy(OWNERSHIP).agg(*sums, F.min("min_depth").alias("min_depth"))

@@ -37,6 +37,11 @@ def semi_join(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Da
     return lookup(rows, keys, names, "left_semi")
 
 
+def sieve(keys: DataFrame, *tables: DataFrame) -> Column:
+    """:func:`may_be_among`, or no test at all if the ``tables`` it is for are small anyway."""
+    return F.lit(True) if all(map(is_broadcast, tables)) else may_be_among(keys)
+
+
 def may_be_among(keys: DataFrame) -> Column:
     """A test of a row's columns of the same names and types, which all ``keys`` pass."""
     words = min(keys.count() // KEYS_PER_WORD + 1, MAX_WORDS)

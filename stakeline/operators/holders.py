@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import share_of, total_if
@@ -85,6 +85,16 @@ def ranked_stable_holders(classified: Bucketed) -> Bucketed:
     return Bucketed(_with_rank(merge_stable(ordinary), ranking.rank_in_windows), crowded, buckets)
 
 
+def staked_stable_holders(classified: Bucketed) -> DataFrame:
+    """:func:`merge_stable` and :func:`with_stake` within the buckets, without names and ranks."""
+    ordinary, crowded, _ = classified.map(lambda rows: merge_stable(rows).select(CONTROL_COLUMNS))
+    all_shares = F.sum("shares").over(Window.partitionBy(COMPANY_YEAR))
+    staked = ordinary.withColumn("total_shares", all_shares).select(
+        *CONTROL_COLUMNS, share_of("shares", "total_shares").alias("stake")
+    )
+    return staked if crowded is None else staked.unionByName(with_stake(crowded))
+
+
 def _with_rank(holders: DataFrame, rank: Callable[..., DataFrame]) -> DataFrame:
     order = [F.desc_nulls_last("shares"), F.asc_nulls_last("holder_key")]
     return rank(holders, COMPANY_YEAR, order, "shares").select(

@@ -14,6 +14,9 @@ from stakeline.functions.numbers import total
 COMPANY_YEAR = ["company_id", "income_year"]
 GROUP_YEAR = ["group_top", "income_year"]
 
+# A hash does not compress, so a lookup shuffles only two bytes of it with each row.
+ROUTES = 2**16
+
 
 def lookup(
     rows: DataFrame,
@@ -36,8 +39,9 @@ def lookup(
     if scatter_by:
         for key in keys:
             row_route = F.when(F.isnull(key), F.xxhash64(scatter_by)).otherwise(row_route)
-    routed = rows.withColumn("_route", row_route)
-    return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
+    routed = rows.withColumn("_route", F.pmod(row_route, F.lit(ROUTES)))
+    entries = table.withColumn("_route", F.pmod(route, F.lit(ROUTES)))
+    return routed.join(entries, ["_route", *keys], how).drop("_route")
 
 
 def salted_lookup(

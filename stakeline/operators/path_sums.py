@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import total_if
+from stakeline.operators.bloom import sieve
 from stakeline.operators.joins import COMPANY_YEAR, lookup, stack
 from stakeline.sources.scratch import materialize
 
@@ -24,18 +25,20 @@ def sum_paths_between(pairs: DataFrame, stakes: DataFrame, max_depth: int) -> Da
 
     ``stakes`` has a ``stake`` for each year, company and owner, and says whether that owner
     ``is_foreign`` and whether a path ``passes`` through it. Paths pass at most ``max_depth`` times.
-    A pair without a path has no row.
+    A pair without a path has no row. Both tables are read more than once.
     """
-    steps = materialize(_steps(stakes), "steps")
+    is_sought = sieve(pairs.select("owner_key", "income_year"), stakes)
+    steps = materialize(_steps(stakes.where(F.col("passes") | is_sought)), "steps")
     companies = pairs.withColumns({"upward": F.lit(True), "node": _company_node()})
     owners = pairs.withColumns({"upward": F.lit(False), "node": _holder_node(F.lit(False))})
     searching = stack(companies, lookup(owners, _degrees(steps), POSITION)).withColumns(
         {"weight": F.lit(1.0), "foreign_weight": F.lit(1.0), "climbs": F.lit(True)}
     )
 
-    layers = []
+    layers, frontiers = [], companies
     for depth in range(max_depth + 1):
-        frontiers = materialize(_advance(searching, steps), "frontiers")
+        nearby = steps.where(sieve(frontiers.select(POSITION), steps))
+        frontiers = materialize(_advance(searching, nearby), "frontiers")
         layers.append(frontiers.withColumn("depth", F.lit(depth)))
         if frontiers.isEmpty():
             break

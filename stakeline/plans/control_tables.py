@@ -87,6 +87,12 @@ class ControlTables(RegisterTables):
             return self.use("merged_holders", self.stable_holders.select(holders.CONTROL_COLUMNS))
         return holders.merge_stable(self.model_holdings).select(holders.CONTROL_COLUMNS)
 
+    @table
+    def staked_holders(self) -> DataFrame:
+        """Those holders with their stakes: one shuffle serves the merge and the totals."""
+        dealt = holders.in_buckets(self.model_holdings, sized_by=self._cheapest_holdings())
+        return holders.staked_stable_holders(dealt)
+
     @table
     def strict_holders(self) -> DataFrame:
         """Ranked holders by strict identity, with stakes and legal forms."""

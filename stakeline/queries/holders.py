@@ -92,8 +92,8 @@ def derive_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def beneficial_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the owners of over a quarter of each unlisted company, through all holding companies."""
     study = Study.open(spark, data_dir)
-    study.keep("merged_holders")
-    return beneficial.beneficial_owners(study.merged_holders, study.public_companies)
+    study.keep("public_companies")
+    return beneficial.beneficial_owners(study.staked_holders, study.public_companies)
 
 
 def look_through_foreign_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ table for the moment it takes to write it or to plan its scan; dropping that ent
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -39,6 +39,11 @@ class Bucketed(NamedTuple):
         buckets = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
         return cls(ordinary.repartition(buckets, "company_id"), crowded, buckets)
 
+    def map(self, function: Callable[[DataFrame], DataFrame]) -> Bucketed:
+        """Apply to both kinds of rows a function that needs no more than one company-year's."""
+        crowded = None if self.crowded is None else function(self.crowded)
+        return Bucketed(function(self.ordinary), crowded, self.buckets)
+
     def whole(self) -> DataFrame:
         """All rows."""
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)

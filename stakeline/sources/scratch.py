@@ -19,6 +19,8 @@ from stakeline.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "STAKELINE_LOCAL_CHECKPOINT_DIR"
+# Names, ids and keys hardly repeat, so they shrink only under a codec with entropy coding.
+PARQUET_CODEC = "zstd"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,7 +47,7 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute the table now, into the checkpoint folder, and return the written copy."""
     spark = table.sparkSession
     path = scratch_path(spark, label)
-    table.write.parquet(path)
+    table.write.parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(table.schema).parquet(path)
 
 

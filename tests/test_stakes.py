@@ -12,7 +12,7 @@ from stakeline.sources.schemas import HOLDINGS, RAW_TABLES
 from stakeline.sources.scratch import materialize
 from tests.made_up import archived, frame, holding, write_registers
 from tests.small_country import ALFA, BETA, KARI, KARI_RENAMED, NAMELESS, OLA, company, parent
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_conf
 
 HOLDERS = "income_year int, company_id string, holder_key string, holder_type string, shares double"
 
@@ -179,6 +179,28 @@ def test_a_light_path_to_a_stake_that_negative_shares_inflate_is_followed(spark)
     assert {row.owner_key for row in found if row.company_id == "A"} == {"ola", "kari"}
 
 
+def test_light_paths_that_are_few_need_no_search_from_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(beneficial, "sum_paths_between", lambda *_: pytest.fail("searched"))
+    companies = {
+        "A": {"ola": 9900, **{f"H{n}": 1 for n in range(100)}},
+        **{f"H{n}": {"per": 999, "ola": 1} for n in range(100)},
+    }
+    assert_same_rows(owners_of(spark, companies).collect(), by_matrix_powers(companies))
+
+
+def test_owners_are_exact_where_every_table_is_sieved_and_shuffled(spark):
+    companies = {
+        "TOP": {"ola": 2450, "per": 7450, **{f"H{n}": 1 for n in range(100)}},
+        **{f"H{n}": {"ola*": 999, "per": 1} for n in range(100)},
+        **{f"S{n}": {"TOP": 1} for n in range(3)},
+        "ALONE": {"liv": 3, "kari": 1},
+        "INFLATED": {"WIDE": 100, "liv": -99},
+        "WIDE": {"liv": 995, "kari": 5},
+    }
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(owners_of(spark, companies).collect(), by_matrix_powers(companies))
+
+
 def test_accounts_show_every_way_into_and_out_of_a_country(spark, tmp_path):
     other_swede = ("X00009", "OMEGA AB", "SE")
     companies = {
