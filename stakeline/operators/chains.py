@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.operators.bloom import sieve
 from stakeline.operators.joins import COMPANY_YEAR, GROUP_YEAR, lookup, stack
 from stakeline.sources.scratch import materialize
 
@@ -37,7 +38,8 @@ def attach_group_top(
     as_top = [F.col("company_id").alias("group_top"), F.struct(*top_columns).alias("top")]
     independent = nodes.where(~has_parent).select(*own, *as_top, F.lit(0).alias("depth"))
     links = nodes.where(has_parent).select(*own, F.col("top_key").alias("parent_id"))
-    owned = lookup(climb(links, max_depth), nodes.select("income_year", *as_top), GROUP_YEAR)
+    tops = nodes.where(sieve(links.select("parent_id", "income_year").toDF(*COMPANY_YEAR), nodes))
+    owned = lookup(climb(links, max_depth), tops.select("income_year", *as_top), GROUP_YEAR)
     owned = lookup(owned, public.withColumnRenamed("company_id", "group_top"), "group_top")
     return stack(independent, owned)
 

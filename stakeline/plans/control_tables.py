@@ -27,6 +27,14 @@ class ControlTables(RegisterTables):
             return self.classified_holdings
         return self._classify(self.holdings)
 
+    @table
+    def bucketed_holdings(self) -> Bucketed:
+        """The classified holdings as they are stored. Their keys are made after the shuffle."""
+        derived = ["holder_type", *holdings.identity_keys(self.settings)]
+        flagged = self.classified_holdings.drop(*derived)
+        dealt = holders.in_buckets(flagged, sized_by=self._cheapest_holdings())
+        return dealt.map(lambda rows: holdings.classify_holdings(rows, self.settings))
+
     @table
     def direct_foreign_share(self) -> DataFrame:
         """The directly foreign-held share of each company-year."""
@@ -40,7 +48,9 @@ class ControlTables(RegisterTables):
     @table
     def basic_nodes(self) -> DataFrame:
         """Top holders, blocks and direct status per company-year, by strict identity."""
-        profile = holders.ownership_profile(holders.merge_strict(self.model_holdings))
+        source = "classified_holdings" if self.is_kept("classified_holdings") else "model_holdings"
+        merged = map(holders.merge_strict, self.pieces(source))
+        profile = stack(*map(holders.ownership_profile, merged))
         return basic.direct_status(profile, self.public_companies, self.settings)
 
     @table
@@ -101,9 +111,11 @@ class ControlTables(RegisterTables):
 
     @table
     def bucketed_holders(self) -> Bucketed:
-        """The stable holders as they are stored: one shuffle serves merge, ranks and buckets."""
-        dealt = holders.in_buckets(self.classified_holdings, sized_by=self._cheapest_holdings())
-        return holders.ranked_stable_holders(dealt)
+        """The stable holders as they are stored: merged and ranked in the holdings' buckets."""
+        is_stored = self.is_kept("classified_holdings")
+        stored = Bucketed.among(self.pieces("classified_holdings")) if is_stored else []
+        parts = stored or [self.bucketed_holdings]
+        return Bucketed.stack([holders.ranked_stable_holders(part) for part in parts])
 
     @table
     def stable_holders(self) -> DataFrame:
@@ -216,6 +228,8 @@ class ControlTables(RegisterTables):
 
     def as_stored(self, name: str) -> DataFrame | Bucketed:
         """A table in the form in which it is written to a store."""
+        if name == "classified_holdings":
+            return self.bucketed_holdings
         return self.bucketed_holders if name == "stable_holders" else getattr(self, name)
 
     def _classify(self, rows: DataFrame) -> DataFrame:

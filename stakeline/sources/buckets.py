@@ -7,15 +7,21 @@ table for the moment it takes to write it or to plan its scan; dropping that ent
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stakeline.sources.scratch import freeing_shuffles, temporary_folder
+from stakeline.sources.scratch import (
+    PARQUET_CODEC,
+    estimated_bytes,
+    freeing_shuffles,
+    temporary_folder,
+)
 
 MIN_BUCKET_BYTES = 16 * 2**20
 
@@ -39,6 +45,22 @@ class Bucketed(NamedTuple):
         buckets = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
         return cls(ordinary.repartition(buckets, "company_id"), crowded, buckets)
 
+    @classmethod
+    def among(cls, pieces: Sequence[DataFrame]) -> list[Bucketed]:
+        """The pieces of a stored table, year by year. None, unless all have as many buckets."""
+        counts = list(map(bucket_count, pieces))
+        if len(set(counts) - {0}) != 1:
+            return []
+        first, *others = [cls(piece, None, count) for piece, count in zip(pieces, counts) if count]
+        plain = [piece for piece, count in zip(pieces, counts) if not count]
+        return [first._replace(crowded=_union(list(filter(estimated_bytes, plain)))), *others]
+
+    @classmethod
+    def stack(cls, parts: Sequence[Bucketed]) -> Bucketed:
+        """One table from parts that have the same number of buckets."""
+        crowded = [part.crowded for part in parts if part.crowded is not None]
+        return cls(_union([part.ordinary for part in parts]), _union(crowded), parts[0].buckets)
+
     def map(self, function: Callable[[DataFrame], DataFrame]) -> Bucketed:
         """Apply to both kinds of rows a function that needs no more than one company-year's."""
         crowded = None if self.crowded is None else function(self.crowded)
@@ -53,7 +75,8 @@ def write_buckets(rows: DataFrame, buckets: int, path: str) -> None:
     """Write a new folder with a subfolder per year, and there a sorted file per bucket."""
     writer = rows.write.partitionBy("income_year").bucketBy(buckets, "company_id")
     with _catalog_entry(rows.sparkSession) as entry:
-        writer.sortBy("company_id").saveAsTable(entry, "parquet", path=path)
+        sorting = writer.sortBy("company_id")
+        sorting.saveAsTable(entry, "parquet", path=path, compression=PARQUET_CODEC)
 
 
 def read_buckets(
@@ -71,6 +94,11 @@ def read_buckets(
         return spark.table(entry).withColumn("income_year", F.lit(year)).select(schema.names)
 
 
+def bucket_count(piece: DataFrame) -> int:
+    """In how many buckets a piece of a stored table is scanned; 0 for plain files."""
+    return piece._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+
+
 @contextmanager
 def bucketed_copy(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """For the length of a block, a copy that is grouped by ``key`` without a further shuffle."""
@@ -83,6 +111,10 @@ def bucketed_copy(rows: DataFrame, key: str) -> Iterator[DataFrame]:
         yield spark.table(entry)
 
 
+def _union(frames: Sequence[DataFrame]) -> DataFrame | None:
+    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames) if frames else None
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"spark_catalog.default.stakeline_{uuid.uuid4().hex}"

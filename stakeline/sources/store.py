@@ -27,6 +27,7 @@ from stakeline.sources.buckets import Bucketed, read_buckets, write_buckets
 from stakeline.sources.files import Folder
 from stakeline.sources.lineage import Journal
 from stakeline.sources.records import Record
+from stakeline.sources.scratch import PARQUET_CODEC
 
 # Names of parts: the only one of a table in one piece, and the start of a year's.
 WHOLE = "whole"
@@ -229,7 +230,8 @@ class TableStore:
 
     def _write_by_year(self, name: str, rows: DataFrame, kind: str = "") -> Parts:
         folder = self._new_folder(name)
-        rows.write.partitionBy("income_year").parquet(self.folder.child(folder))
+        writer = rows.write.partitionBy("income_year")
+        writer.parquet(self.folder.child(folder), compression=PARQUET_CODEC)
         return self._years_in(folder, kind)
 
     def _years_in(self, folder: str, kind: str) -> Parts:

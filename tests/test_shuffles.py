@@ -85,3 +85,18 @@ def test_a_later_job_does_not_shuffle_the_stored_holders(spark, tmp_path, monkey
     files = [pq.read_table(file) for file in Path(folders[1], buckets).glob("part-*")]
     ids = [file["company_id"].to_pylist() for file in files]
     assert len(ids) == 8 and all(held == sorted(held) and "hot" not in held for held in ids)
+
+
+@pytest.mark.parametrize("crowd", [0, 1500], ids=["no crowd", "one crowded company"])
+def test_both_models_merge_the_stored_holdings_in_place(spark, tmp_path, monkeypatch, crowd):
+    monkeypatch.setattr(holders, "MAX_ROWS_PER_WINDOW", 1000)
+    places = [(2023 + n % 3, f"{n % 50:09}") for n in range(6000)] + [(2024, "hot")] * crowd
+    rows = [holding(*place, (f"X{n:06}", None, "SE"), n % 7) for n, place in enumerate(places)]
+    folder = write_registers(tmp_path / "in", holdings=rows)
+    run, fresh = Run.open(spark, folder, str(tmp_path / "out")), Study.open(spark, folder)
+    run.save("classified_holdings")
+    assert rows_shuffled(run.study.bucketed_holders.ordinary) == 0
+    assert rows_shuffled(run.study.basic_nodes) < crowd + 200
+    assert_same_rows(run.study.basic_nodes.collect(), fresh.basic_nodes.collect())
+    run.save("stable_holders")
+    assert_same_rows(run.study.stable_holders.collect(), fresh.stable_holders.collect())
