@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stakeline.functions.numbers import total
@@ -29,10 +29,18 @@ def eligible_companies(directory: DataFrame, public: DataFrame) -> DataFrame:
     )
 
 
-def in_universe(rows: DataFrame, eligible: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The reported years' rows of the :func:`eligible_companies`, with what is known of those."""
+def in_universe(
+    rows: DataFrame, eligible: DataFrame, settings: Settings = DEFAULTS, in_buckets: bool = False
+) -> DataFrame:
+    """The reported years' rows of the :func:`eligible_companies`, with what is known of those.
+
+    Rows that are stored ``in_buckets`` have no crowded company, and stay where they are.
+    """
     in_years = rows.where(F.col("income_year").isin(*settings.income_years))
-    described = lookup(in_years, eligible, "company_id", "inner")
+    if in_buckets:
+        described = in_years.join(eligible, "company_id")
+    else:
+        described = lookup(in_years, eligible, "company_id", "inner")
     return described.select(*rows.columns, *eligible.drop("company_id").columns)
 
 
@@ -52,10 +60,7 @@ def population_counts(
     company_counts = _by_region(companies, zones).agg(
         F.count("*").alias("companies"), F.count_if("has_employees").alias("employer_companies")
     )
-    # An owner is first reduced to one row per region. That shuffle spreads even the capital's rows.
-    owners = _by_region(holders.dropna(subset="holder_key"), zones, "holder_key").agg(
-        F.lit(1).alias("owners"), F.max(F.col("has_employees").cast("int")).alias("employer_owners")
-    )
+    owners = _owners_by_region(holders.dropna(subset="holder_key"), zones)
     return (
         stack(company_counts, owners)
         .groupBy(REGION_COLUMNS)
@@ -64,14 +69,50 @@ def population_counts(
     )
 
 
+def _owners_by_region(holders: DataFrame, zones: DataFrame | None) -> DataFrame:
+    """Rows that count each owner once in each of its regions.
+
+    An owner is shuffled once for each year and county, which spreads even the capital's rows.
+    """
+    if zones is None:
+        is_employer = F.max(F.col("has_employees").cast("int"))
+        by_county = _by_region(holders, None, "holder_key")
+        return by_county.agg(F.lit(1).alias("owners"), is_employer.alias("employer_owners"))
+
+    def regions_of(place: Column) -> Column:
+        zone, nowhere = place.tax_zone, F.lit(None).cast("string")
+        levels = (nowhere, nowhere), (zone, nowhere), (zone, place.municipality)
+        entries = [
+            F.struct(wide.alias("tax_zone"), narrow.alias("municipality"), role.alias("employs"))
+            for wide, narrow in levels
+            for role in (F.lit(False), place.has_employees.eqNullSafe(True))
+        ]
+        return F.array(*entries)
+
+    places = F.collect_set(F.struct("tax_zone", "municipality", "has_employees")).alias("places")
+    regions = F.array_distinct(F.flatten(F.transform("places", regions_of)))
+    employs = F.col("employs").cast("int")
+    return (
+        _with_zones(holders, zones)
+        .groupBy("holder_key", "income_year", "county")
+        .agg(places)
+        .select("income_year", "county", F.inline(regions))
+        .select(*REGION_COLUMNS, (1 - employs).alias("owners"), employs.alias("employer_owners"))
+    )
+
+
 def _by_region(rows: DataFrame, zones: DataFrame | None, *within: str) -> GroupedData:
     if zones is None:
         finer = dict.fromkeys(("tax_zone", "municipality"), F.lit(None).cast("string"))
         return rows.withColumns(finer).groupBy(*within, *REGION_COLUMNS)
-    zoned = rows.join(zones.select("municipality", "tax_zone"), "municipality", "left")
     county = [*within, "income_year", "county"]
     levels = [county, [*county, "tax_zone"], [*county, "tax_zone", "municipality"]]
-    return zoned.fillna({"tax_zone": FULL_RATE_ZONE}).groupingSets(levels, *within, *REGION_COLUMNS)
+    return _with_zones(rows, zones).groupingSets(levels, *within, *REGION_COLUMNS)
+
+
+def _with_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    zoned = rows.join(F.broadcast(zones.select("municipality", "tax_zone")), "municipality", "left")
+    return zoned.fillna({"tax_zone": FULL_RATE_ZONE})
 
 
 def population_pivot(

@@ -21,12 +21,13 @@ from stakeline.operators import (
     summaries,
 )
 from stakeline.operators.holdings import identity_keys
-from stakeline.operators.joins import COMPANY_YEAR
+from stakeline.operators.joins import COMPANY_YEAR, stack
 from stakeline.operators.selection import EVERYTHING, Search, Selection, selected
 from stakeline.plans.control_tables import ControlTables
 from stakeline.plans.tables import side_by_side, table
 from stakeline.settings import DEFAULTS, Settings
 from stakeline.sources import lineage
+from stakeline.sources.buckets import bucket_count
 from stakeline.sources.registers import Registers
 from stakeline.sources.scratch import materialize
 
@@ -314,14 +315,18 @@ class Study(ControlTables):
         key = identity_keys(self.settings)["stable_key"]
         return self.holdings.select("income_year", "company_id", key.alias("holder_key"))
 
-    def _in_universe(self, rows: DataFrame) -> DataFrame:
+    def _in_universe(self, rows: DataFrame, in_buckets: bool = False) -> DataFrame:
         self.keep("eligible_companies")
-        return population.in_universe(rows, self.eligible_companies, self.settings)
+        return population.in_universe(rows, self.eligible_companies, self.settings, in_buckets)
 
     def _count_population(self, zones: DataFrame | None) -> DataFrame:
-        rows = self._keyed_holdings()
-        companies = self._in_universe(rows.select(COMPANY_YEAR).distinct())
-        return population.population_counts(companies, self._in_universe(rows), zones)
+        is_stored = self.is_kept("stable_holders")
+        companies, owners = [], []
+        for piece in self.pieces("stable_holders") if is_stored else [self._keyed_holdings()]:
+            in_buckets = is_stored and bucket_count(piece) > 0
+            companies.append(self._in_universe(piece.select(COMPANY_YEAR).distinct(), in_buckets))
+            owners.append(self._in_universe(piece.select(*COMPANY_YEAR, "holder_key"), in_buckets))
+        return population.population_counts(stack(*companies), stack(*owners), zones)
 
     def _denominators(
         self, counts: DataFrame, places: DataFrame, selections: Sequence[Selection]

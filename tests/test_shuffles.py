@@ -100,3 +100,20 @@ def test_both_models_merge_the_stored_holdings_in_place(spark, tmp_path, monkeyp
     assert_same_rows(run.study.basic_nodes.collect(), fresh.basic_nodes.collect())
     run.save("stable_holders")
     assert_same_rows(run.study.stable_holders.collect(), fresh.stable_holders.collect())
+
+
+def test_a_stored_owner_is_shuffled_once_for_all_levels_of_regions(spark, tmp_path):
+    ids = [f"{n:09}" for n in range(10)]
+    rows = [holding(2024, ids[n % 10], (f"X{n // 2:06}", None, "SE"), 1) for n in range(3000)]
+    entities = [{"company_id": key, "municipality": f"020{int(key) % 2}"} for key in ids]
+    folder = write_registers(tmp_path / "in", holdings=rows, entity_snapshot=entities)
+    run = Run.open(spark, folder, str(tmp_path / "out"))
+    run.save("stable_holders")
+    counts = run.study.in_years([2024]).population_counts
+    assert rows_shuffled(counts) < 3200
+    assert rows_of(counts, "region_level", "companies", "owners") == [
+        ("county", 10, 1500),
+        ("county_zone", 10, 1500),
+        ("municipality", 5, 1500),
+        ("municipality", 5, 1500),
+    ]
