@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.text import empty_as_null
+from stakeline.operators.bloom import sieve
 from stakeline.operators.holdings import SERIAL_PREFIX
 from stakeline.operators.joins import lookup, stack
 from stakeline.operators.networks import connected_components
@@ -84,7 +85,8 @@ def link_persons(
     rows = materialize(_with_aliases(holdings, settings), "aliased_holdings")
     tenures = materialize(_tenures(rows), "tenures")
     aliases = materialize(_aliases(tenures), "aliases")
-    pairs = materialize(_describe(_candidates(tenures, aliases), aliases), "alias_pairs")
+    candidates = materialize(_candidates(tenures, aliases), "candidates")
+    pairs = materialize(_describe(candidates, aliases), "alias_pairs")
 
     if pairs.isEmpty():
         model, scored = None, pairs.withColumn("link_probability", F.lit(0.0))
@@ -92,9 +94,8 @@ def link_persons(
         model = fit_link_model(pairs)
         scored = score_pairs(model, pairs.where(~F.col("is_decoy")))
     links = _best_origins(scored.where(F.col("link_probability") >= min_probability))
-    persons = _persons(aliases, materialize(links, "alias_links"))
-    linked = lookup(rows.select(*holdings.columns, "alias_id"), persons, "alias_id", "inner")
-    return Linkage(linked.drop("alias_id"), model)
+    persons = materialize(_persons(aliases, materialize(links, "alias_links")), "persons")
+    return Linkage(_with_persons(rows, persons, holdings.columns), model)
 
 
 def fit_link_model(pairs: DataFrame) -> PipelineModel:
@@ -132,17 +133,21 @@ def _with_aliases(holdings: DataFrame, settings: Settings) -> DataFrame:
         "residence": F.coalesce(tidy("postal_place"), F.when(is_abroad, country)),
         "is_abroad": is_abroad,
     }
-    # Too little is known of an incomplete alias to assume that it is one person in all companies.
-    scope = F.when(~_is_complete() & F.isnull("serial"), F.col("company_id")).alias("scope")
-    alias_id = F.substring(F.sha2(F.to_json(F.struct(*ALIAS_COLUMNS, scope)), 256), 1, 24)
     return (
         holdings.where(~F.length(holder_id).eqNullSafe(settings.organisation_id_length))
         .withColumn("words", F.split(tidy("holder_name"), " ", 2))
         .withColumns(parts)
-        .select(*holdings.columns, *ALIAS_COLUMNS, alias_id.alias("alias_id"))
+        .select(*holdings.columns, *ALIAS_COLUMNS, _alias_id())
     )
 
 
+def _alias_id() -> Column:
+    # Too little is known of an incomplete alias to assume that it is one person in all companies.
+    scope = F.when(~_is_complete() & F.isnull("serial"), F.col("company_id")).alias("scope")
+    digest = F.sha2(F.to_json(F.struct(*ALIAS_COLUMNS, scope)), 256)
+    return F.substring(digest, 1, 24).alias("alias_id")
+
+
 def _is_complete() -> Column:
     return F.isnotnull("first_name") & F.isnotnull("birth_year") & F.isnotnull("residence")
 
@@ -150,12 +155,14 @@ def _is_complete() -> Column:
 def _tenures(rows: DataFrame) -> DataFrame:
     """When each alias came to and left each company, with its largest holding at either end."""
     year, shares = F.col("income_year"), F.col("shares")
-    return rows.groupBy("alias_id", "company_id", *ALIAS_COLUMNS).agg(
+    tenures = rows.groupBy("company_id", *ALIAS_COLUMNS).agg(
         F.min(year).alias("came"),
         F.max(year).alias("left"),
         F.max(F.struct(-year, shares)).getField("shares").alias("first_shares"),
         F.max(F.struct(year, shares)).getField("shares").alias("last_shares"),
     )
+    # A digest does not compress, so it is made anew after the shuffle.
+    return tenures.select(_alias_id(), "*")
 
 
 def _aliases(tenures: DataFrame) -> DataFrame:
@@ -174,26 +181,24 @@ def _candidates(tenures: DataFrame, aliases: DataFrame) -> DataFrame:
         completes=_is_complete(),
         hands_over=(F.col("left") < last_year) & F.coalesce("birth_year", "serial").isNotNull(),
     )
-    only_offers = (
-        offers.groupBy("clue")
-        .agg(F.min("alias_id").alias("origin_id"), F.max("alias_id").alias("rival_id"))
-        .where(F.col("origin_id") == F.col("rival_id"))
-    )
 
     is_new = F.col("first_year") > first_year
-    seekers = _with_decoys(aliases, alias_count).where(is_new | ~_is_complete())
-    own_tenures = tenures.select(
+    seeks = is_new | ~_is_complete()
+    seekers = _with_decoys(aliases, alias_count).where(seeks)
+    own_tenures = tenures.where(sieve(aliases.where(seeks).select("alias_id"), tenures)).select(
         "alias_id",
         "company_id",
         F.col("came").alias("turn_of_year"),
         F.col("first_shares").alias("shares"),
     )
     searches = _per_clue(
-        lookup(own_tenures, seekers, "alias_id", "inner"),
+        materialize(lookup(own_tenures, seekers, "alias_id", "inner"), "seeking_tenures"),
         completes=~_is_complete(),
         hands_over=is_new & (F.col("turn_of_year") == F.col("first_year")),
     )
 
+    only_offers = materialize(_only_offers(offers, searches), "only_offers")
+    searches = searches.where(sieve(only_offers.select("clue"), searches))
     sizes = tenures.groupBy("company_id").agg(_magnitude().alias("company_size"))
     found = lookup(lookup(searches, only_offers, "clue", "inner"), sizes, "company_id")
     return found.groupBy("alias_id", "draw", "origin_id").agg(
@@ -202,6 +207,19 @@ def _candidates(tenures: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def _only_offers(offers: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each ``clue`` that is searched for and that a single alias offers, as its ``origin_id``."""
+    origin = F.col("origin")
+    return (
+        stack(offers.select("clue", F.unhex("alias_id").alias("origin")), searches.select("clue"))
+        .groupBy("clue")
+        .agg(F.min(origin), F.max(origin), F.max(origin.isNull()))
+        .toDF("clue", "origin", "rival", "is_sought")
+        .where(F.col("is_sought") & (origin == F.col("rival")))
+        .select("clue", F.lower(F.hex(origin)).alias("origin_id"))
+    )
+
+
 def _with_decoys(aliases: DataFrame, alias_count: int) -> DataFrame:
     """Each named alias as ``draw`` 0, and again with first names drawn from other aliases.
 
@@ -216,6 +234,7 @@ def _with_decoys(aliases: DataFrame, alias_count: int) -> DataFrame:
         .select(*aliases.columns, F.posexplode("names").alias("draw", "drawn"))
         .where((F.col("draw") == 0) | (F.col("drawn") != F.col("first_name")))
         .withColumn("first_name", F.col("drawn"))
+        .drop("drawn")
     )
 
 
@@ -234,10 +253,12 @@ def _per_clue(tenures: DataFrame, completes: Column, hands_over: Column) -> Data
 
 def _describe(candidates: DataFrame, aliases: DataFrame) -> DataFrame:
     """The features of each pair. Two birth years rule it out, as do two homes in the same year."""
-    origins = aliases.select(F.col("alias_id").alias("origin_id"), F.struct("*").alias("origin"))
+    ids = candidates.select(F.explode(F.array("alias_id", "origin_id")).alias("alias_id"))
+    paired = aliases.where(sieve(ids, aliases))
+    origins = paired.select(F.col("alias_id").alias("origin_id"), F.struct("*").alias("origin"))
     frequencies = aliases.groupBy("first_name").agg(_magnitude().alias("name_frequency"))
     origin = F.col("origin")
-    pairs = lookup(lookup(candidates, aliases, "alias_id"), origins, "origin_id")
+    pairs = lookup(lookup(candidates, paired, "alias_id"), origins, "origin_id")
     pairs = lookup(pairs.withColumn("first_name", origin.first_name), frequencies, "first_name")
 
     def agreement(name: str) -> Column:
@@ -282,19 +303,30 @@ def _best_origins(probable: DataFrame) -> DataFrame:
 
 
 def _persons(aliases: DataFrame, links: DataFrame) -> DataFrame:
-    """The person and birth year of each alias that has one. A serial number is a certain link."""
+    """The person of each alias with a link, and when it was ``born``. A serial is a sure link."""
     serials = aliases.select("alias_id", F.concat(F.lit(SERIAL_PREFIX), "serial")).dropna()
     ties = stack(*[t.toDF("node", "other") for t in (links.drop("link_probability"), serials)])
     components = connected_components(ties).withColumnRenamed("node", "alias_id")
-    members = aliases.select("alias_id", "birth_year").join(components, "alias_id", "left")
-    known = components.join(aliases, "alias_id").groupBy("component")
-    persons = known.agg(F.min("alias_id").alias("first_alias"), F.min("birth_year").alias("born"))
+    tied = ties.select(F.explode(F.array("node", "other")).alias("alias_id"))
+    members = components.join(aliases.where(sieve(tied, aliases)), "alias_id")
+    persons = members.groupBy("component").agg(
+        F.min("alias_id").alias("person_id"), F.min("birth_year").alias("born")
+    )
     return (
-        lookup(members, persons, "component", scatter_by="alias_id")
+        lookup(members, persons, "component")
         .join(links, "alias_id", "left")
+        .select("alias_id", "person_id", "born", "link_probability")
+    )
+
+
+def _with_persons(rows: DataFrame, persons: DataFrame, columns: list[str]) -> DataFrame:
+    """The holdings that have a birth year. Most aliases are a person alone, and enter no join."""
+    is_linked = sieve(persons.select("alias_id"), persons)
+    return (
+        stack(lookup(rows.where(is_linked), persons, "alias_id"), rows.where(~is_linked))
         .select(
-            "alias_id",
-            F.coalesce("first_alias", "alias_id").alias("person_id"),
+            *columns,
+            F.coalesce("person_id", "alias_id").alias("person_id"),
             F.coalesce("birth_year", "born").alias("birth_year"),
             "link_probability",
         )

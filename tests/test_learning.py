@@ -8,10 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from stakeline import Run
-from stakeline.learning import jobs, takeover_risk
+from stakeline.learning import jobs, person_linkage, takeover_risk
+from stakeline.operators.holdings import clean_holdings
 from stakeline.queries import learned, sql
+from stakeline.sources.schemas import HOLDINGS
 from tests.made_up import frame, holding, write_registers
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, rows_shuffled, run_sql, session_conf
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +134,16 @@ def test_linkage_keeps_every_personal_holding_and_no_firm(spark, tmp_path):
     rows = [holding(2024, "A", holder, "n/a") for holder in (person, person, nameless, *others)]
     linked = learned.learned_person_linkage(spark, write_registers(tmp_path, holdings=rows))
     assert sorted(Counter(rows_of(linked, "person_id")).values()) == [1, 2]
+
+
+def test_holdings_of_aliases_without_a_link_get_their_person_in_place(spark):
+    rows = [
+        holding(year, "A", ("1970", f"GIVEN{n} FAMILY{n}", "NO"), 1, postal_place="1 NORTH")
+        for n in range(500)
+        for year in (2023, 2024)
+    ]
+    holdings = clean_holdings(frame(spark, HOLDINGS, rows), "postal_place")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        linked = person_linkage.link_persons(holdings).holdings
+        assert rows_shuffled(linked) < 50
+        assert list(Counter(rows_of(linked, "person_id")).values()) == [2] * 500
