@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
+from contextlib import AbstractContextManager
 from copy import copy
 from datetime import datetime, timezone
 from functools import reduce
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stakeline.session import preferring
 from stakeline.sources.buckets import Bucketed, read_buckets, write_buckets
 from stakeline.sources.files import Folder
 from stakeline.sources.lineage import Journal
@@ -39,9 +41,17 @@ PATCH = "patch of "
 PATCHED = "patched in "
 PATCH_KEY = ["company_id", "income_year"]
 
+# A task that meets more years than this sorts the rest of its rows by year.
+MAX_OPEN_YEARS = 8
+
 Parts = dict[str, str]
 
 
+def streaming_years(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task keeps a file open for each year instead of sorting all its rows."""
+    return preferring(spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_YEARS))
+
+
 class TableStore:
     """Named tables below one folder, with records of finished work, deliveries and editions."""
 
@@ -231,7 +241,8 @@ class TableStore:
     def _write_by_year(self, name: str, rows: DataFrame, kind: str = "") -> Parts:
         folder = self._new_folder(name)
         writer = rows.write.partitionBy("income_year")
-        writer.parquet(self.folder.child(folder), compression=PARQUET_CODEC)
+        with streaming_years(self.spark):
+            writer.parquet(self.folder.child(folder), compression=PARQUET_CODEC)
         return self._years_in(folder, kind)
 
     def _years_in(self, folder: str, kind: str) -> Parts:

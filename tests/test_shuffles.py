@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stakeline import Run, Study
 from stakeline.operators import bloom, causes, employment, holders
+from stakeline.sources.store import TableStore
 from tests.made_up import frame, holding, write_registers
 from tests.support import assert_same_rows, rows_of, rows_scanned, rows_shuffled, session_conf
 
@@ -117,3 +118,15 @@ def test_a_stored_owner_is_shuffled_once_for_all_levels_of_regions(spark, tmp_pa
         ("municipality", 5, 1500),
         ("municipality", 5, 1500),
     ]
+
+
+def test_years_are_written_without_sorting_the_rows_of_a_task(spark, tmp_path):
+    rows = spark.range(3000).withColumn("income_year", (2023 + F.col("id") % 3).cast("int"))
+    store = TableStore(spark, str(tmp_path))
+    store.write_years("numbers", rows)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows_of(store.read("numbers")) == rows_of(rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
