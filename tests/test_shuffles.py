@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeline import Run, Study
-from stakeline.operators import bloom, causes, employment, holders
+from stakeline.operators import bloom, causes, employment, holders, ranking
 from stakeline.sources.store import TableStore
 from tests.made_up import frame, holding, write_registers
 from tests.support import assert_same_rows, rows_of, rows_scanned, rows_shuffled, session_conf
@@ -130,3 +130,13 @@ def test_years_are_written_without_sorting_the_rows_of_a_task(spark, tmp_path):
     assert "WriteFiles" in plan and "Sort" not in plan
     assert rows_of(store.read("numbers")) == rows_of(rows)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_the_rows_of_a_crowded_company_are_picked_out_in_the_scan(spark, tmp_path):
+    crowd = companies(spark, 500).withColumn("company_id", F.lit("hot"))
+    register = companies(spark, COMPANIES).union(crowd).withColumn("income_year", F.lit(2024))
+    register.write.parquet(str(tmp_path / "register"))
+    rows = spark.read.parquet(str(tmp_path / "register"))
+    ordinary, crowded = ranking.split_crowded(rows, rows.columns, max_rows=100)
+    assert rows_scanned(crowded) < 1000
+    assert (ordinary.count(), crowded.count()) == (COMPANIES, 500)
