@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -43,11 +44,22 @@ def map_batches(
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
     """Apply ``function`` to the values of each row. It yields any number of output rows."""
+
+    def apply(values: list[tuple]) -> list[tuple]:
+        return [output for row in values for output in function(*row)]
+
+    apply.__name__ = function.__name__
+    return map_row_lists(rows, apply, columns)
+
+
+def map_row_lists(
+    rows: DataFrame, function: Callable[[list[tuple]], list[tuple]], columns: str
+) -> DataFrame:
+    """Apply ``function`` to the values of all rows of a slice. It returns the output rows."""
     names = arrow_schema(columns).names
 
     def apply(batch: pa.RecordBatch) -> Columns:
-        values = [column.to_pylist() for column in batch.columns]
-        made = [output for row in zip(*values) for output in function(*row)]
+        made = function(list(zip(*map(_python_values, batch.columns))))
         return {name: [output[i] for output in made] for i, name in enumerate(names)}
 
     apply.__name__ = function.__name__
@@ -70,6 +82,19 @@ def cell_bytes(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def _python_values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but nested numbers are converted together, which is far cheaper."""
+    if column.null_count or not len(column):
+        return column.to_pylist()
+    if pa.types.is_list(column.type):
+        values, offsets = _python_values(column.flatten()), column.offsets.to_numpy()
+        return [values[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    if pa.types.is_struct(column.type) and column.type.num_fields:
+        names = [field.name for field in column.type]
+        return [dict(zip(names, row)) for row in zip(*map(_python_values, column.flatten()))]
+    return column.to_numpy().tolist() if pa.types.is_integer(column.type) else column.to_pylist()
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(batch.num_rows)
     for column in batch.columns:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from stakeline.llm.tokens import window_hashes
+
 # A word's position in a text, and that of the same word in the source it is compared with.
 Anchor = tuple[int, int]
 
@@ -44,16 +47,17 @@ class PrefixMaximum:
 
     def offer(self, index: int, value: tuple[float, int]) -> None:
         """Store a value at an index, unless it holds a better one."""
-        index += 1
-        while index < len(self._tree):
-            self._tree[index] = max(self._tree[index], value)
+        tree, index = self._tree, index + 1
+        while index < len(tree) and tree[index] < value:
+            tree[index] = value
             index += index & -index
 
     def below(self, index: int) -> tuple[float, int]:
         """The best value at any lower index."""
-        best = NO_CHAIN
+        tree, best = self._tree, NO_CHAIN
         while index:
-            best = max(best, self._tree[index])
+            if tree[index] > best:
+                best = tree[index]
             index -= index & -index
         return best
 
@@ -91,6 +95,8 @@ def chain_anchors(anchors: Sequence[Anchor], max_gap: int) -> list[list[Anchor]]
     prefix maximum over source positions. Chains are taken best first, and cut at every step longer
     than ``max_gap``. Every anchor ends up in exactly one chain.
     """
+    if all(u - x < max_gap and 0 < v - y < max_gap for (x, y), (u, v) in pairwise(anchors)):
+        return [list(anchors)] if anchors else []
     source_positions = sorted({y for _, y in anchors})
     tree = PrefixMaximum(len(source_positions))
     scores, predecessors = [], []
@@ -137,36 +143,6 @@ def align_chain(
     return [block for block in blocks if block.length]
 
 
-def best_local_chain(text: np.ndarray, source: np.ndarray, edit_cost: int) -> list[Anchor]:
-    """The matching words of the best local alignment of two short texts (Smith and Waterman)."""
-    gains = (text[:, None] == source) * np.int32(edit_cost + 1) - edit_cost
-    # Scores are raised by the cost of the gaps from the corner, which makes every gap free.
-    rows, columns = (edit_cost * np.arange(size + 1, dtype=np.int32) for size in gains.shape)
-    slope = rows[:, None] + columns
-    raised = slope.copy()
-    neighbours = raised[:-1, :-1], raised[:-1, 1:], raised[1:, 1:]
-    for best, diagonal, above, row in zip(gains + 2 * edit_cost, *neighbours):
-        best += diagonal
-        np.maximum(best, above, out=best)
-        np.maximum(best, row, out=best)
-        np.maximum.accumulate(best, out=row)
-    scores = raised - slope
-
-    chain = []
-    x, y = divmod(int(scores.argmax()), len(source) + 1)
-    while score := scores.item(x, y):
-        gain = gains.item(x - 1, y - 1)
-        if score == scores.item(x - 1, y - 1) + gain:
-            x, y = x - 1, y - 1
-            if gain > 0:
-                chain.append((x, y))
-        elif score == scores.item(x - 1, y) - edit_cost:
-            x -= 1
-        else:
-            y -= 1
-    return chain[::-1]
-
-
 def best_passages(blocks: Sequence[Block], edit_cost: int, max_drop: int) -> Iterator[Passage]:
     """The best-scoring stretches of an alignment, where a matching word earns 1.
 
@@ -194,13 +170,12 @@ def best_passages(blocks: Sequence[Block], edit_cost: int, max_drop: int) -> Ite
 def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
     """Compared in growing steps, so that the time follows the result and not the lengths."""
     size, equal = min(len(one), len(other)), 0
-    while equal < size:
+    while equal < size and one.item(equal) == other.item(equal):
         end = min(size, 4 * equal + 256)
-        differs = one[equal:end] != other[equal:end]
-        if differs.any():
-            return equal + int(differs.argmax())
+        if first_difference := int((one[equal:end] != other[equal:end]).argmax()):
+            return equal + first_difference
         equal = end
-    return size
+    return equal
 
 
 def _matching_blocks(one: np.ndarray, other: np.ndarray, x: int, y: int, least: int) -> list[Block]:
@@ -208,13 +183,14 @@ def _matching_blocks(one: np.ndarray, other: np.ndarray, x: int, y: int, least:
 
     A word or two can match by chance, and are left out if the way through them takes more edits.
     """
-    one, other = one.tolist(), other.tolist()
-    own, theirs = (zip(*(words[i:] for i in range(least))) for words in (one, other))
-    if set(own).isdisjoint(theirs):
+    if len(one) < least or len(other) < least:
+        return []
+    own, theirs = (one, other) if least == 1 else (window_hashes(w, least) for w in (one, other))
+    if set(own.tolist()).isdisjoint(theirs.tolist()):
         return []
-    matches = SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()
+    matcher = SequenceMatcher(None, one.tolist(), other.tolist(), autojunk=False)
     blocks = [Block(x, y, 0)]
-    for i, j, length in matches:
+    for i, j, length in matcher.get_matching_blocks():
         block = Block(x + i, y + j, length)
         while 0 < blocks[-1].length < MARGIN_WORDS:
             previous, short = blocks[-2:]

@@ -105,7 +105,7 @@ def map_anchors(
 
     def link(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, occurrences_of, network.size)
-        wave_of = block.hashes % waves
+        wave_of = _remainders(block.hashes, waves)
         for wave in range(waves):
             answered = answers.filter(pc.equal(answers["wave"], wave))
             block.learn(answered, network, 0, np.flatnonzero(wave_of == wave))
@@ -114,10 +114,11 @@ def map_anchors(
 
         is_anchor = is_shared[block.numbers]
         is_anchor[block.firsts[sources == block.doc_ids[block.firsts]]] = False
-        numbers, positions = block.numbers[is_anchor], block.positions[is_anchor]
+        places = np.flatnonzero(is_anchor)
+        numbers, positions = block.numbers[places], block.positions[places]
         anchors = np.stack([positions, sources[numbers], block.source_positions[numbers]])
-        starts = np.flatnonzero(np.diff(block.rows[is_anchor], prepend=-1))
-        rows = zip(block.doc_ids[is_anchor][starts].tolist(), np.hsplit(anchors, starts[1:]))
+        starts = np.flatnonzero(np.diff(block.rows[places], prepend=-1))
+        rows = zip(block.doc_ids[places[starts]].tolist(), np.hsplit(anchors, starts[1:]))
         return _table([output for row in rows for output in function(*row)], results)
 
     def link_all(dealt: DataFrame, answers: DataFrame) -> DataFrame:
@@ -157,11 +158,13 @@ class _Network(NamedTuple):
     def routes(self, sender: int, level: int, hashes: np.ndarray) -> dict[int, np.ndarray]:
         """For each receiver on the next level, the places of the hashes that go to it."""
         unit = self.fan_out**level
-        digits = (hashes >> HASH_BITS) // unit % self.fan_out
-        order = np.argsort(digits.astype(np.min_scalar_type(self.fan_out)), kind="stable")
-        starts = np.flatnonzero(np.diff(digits[order], prepend=-1))
-        receivers = sender + (digits[order[starts]] - sender // unit % self.fan_out) * unit
-        return dict(zip(receivers.tolist(), np.split(order, starts[1:])))
+        digit_of = np.arange(self.size) // unit % self.fan_out
+        digits = digit_of.astype(np.min_scalar_type(self.fan_out))[hashes >> HASH_BITS]
+        counts = np.bincount(digits)
+        used = np.flatnonzero(counts)
+        receivers = sender + (used - digit_of[sender]) * unit
+        places = np.split(digits.argsort(kind="stable"), counts[used].cumsum()[:-1])
+        return dict(zip(receivers.tolist(), places))
 
 
 class _Node:
@@ -178,7 +181,7 @@ class _Node:
         """One message for each receiver on the next level."""
         requests = []
         for receiver, sent in network.routes(self.number, level, self.hashes).items():
-            steps = (np.diff(own[sent], prepend=0) for own in (self.sources, self.source_positions))
+            steps = (_steps(own[sent]) for own in (self.sources, self.source_positions))
             requests.append((self.number, receiver, *_pack(self.hashes[sent], *steps)))
         return requests
 
@@ -207,9 +210,9 @@ class _Block(_Node):
     ) -> None:
         table = table.sort_by([(name, "ascending") for name in table.column_names])
         self.rows, self.positions, hashes = occurrences_of(table)
-        hashes = (hashes % np.uint64(shards << HASH_BITS)).view(np.int64)
+        hashes = _remainders(hashes, shards << HASH_BITS).view(np.int64)
         if waves > 1:
-            own = np.flatnonzero(hashes % waves == wave)
+            own = np.flatnonzero(_remainders(hashes, waves) == wave)
             self.rows, self.positions, hashes = self.rows[own], self.positions[own], hashes[own]
         self.doc_ids = table["doc_id"].to_numpy()[self.rows]
         self.numbers, self.firsts = _number(hashes)
@@ -242,16 +245,48 @@ class _Relay(_Node):
         for asker, asked in self.asked.items():
             places = np.flatnonzero(self.is_shared[asked])
             if len(places):
-                found, steps = asked[places], np.diff(places, prepend=0)
+                found, steps = asked[places], _steps(places)
                 packed = _pack(steps, self.sources[found], self.source_positions[found])
                 answers.append((asker, self.number, *packed))
         return answers
 
 
 def _number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values numbered in order of appearance, and where each number appears first."""
-    numbers = pa.array(values).dictionary_encode().indices.to_numpy()
-    return numbers, np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    """Non-negative values numbered in order of appearance, and where each number appears first.
+
+    Nearly all values are distinct, so a hash table of them would miss the caches at every step.
+    """
+    places, bits = np.arange(len(values)), len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits < 64:
+        # With its place in the low bits of each value, a plain sort is a stable one.
+        ordered = values << bits
+        ordered |= places
+        ordered.sort()
+        order = ordered & ((1 << bits) - 1)
+        ordered >>= bits
+    else:
+        order = values.argsort(kind="stable")
+        ordered = values[order]
+    followed = np.flatnonzero(ordered[1:] == ordered[:-1])
+    heads = np.maximum.accumulate(followed * (np.diff(followed, prepend=-2) > 1))
+    repeats, is_first = order[followed + 1], np.ones(len(values), bool)
+    is_first[repeats] = False
+    numbers = is_first.cumsum(out=places)
+    numbers -= 1
+    numbers[repeats] = numbers[order[heads]]
+    return numbers, np.flatnonzero(is_first)
+
+
+def _remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. NumPy vectorises the division by one number, but not its remainder."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Each value less the one before it; the first stays as it is."""
+    return np.concatenate([values[:1], values[1:] - values[:-1]])
 
 
 def _pack(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> tuple[int, bytes]:

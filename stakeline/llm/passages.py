@@ -15,10 +15,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.llm import corpus
-from stakeline.llm.batches import Columns, binary_cells, cell_bytes, map_batches, map_rows
+from stakeline.llm.batches import (
+    Columns,
+    binary_cells,
+    cell_bytes,
+    map_batches,
+    map_row_lists,
+    map_rows,
+)
 from stakeline.llm.chaining import (
     Anchor,
     align_chain,
-    best_local_chain,
     best_passages,
     chain_anchors,
     dense_stretches,
 )
 from stakeline.llm.first_occurrences import Occurrences, map_anchors
+from stakeline.llm.local_alignment import Search, run_together
 from stakeline.llm.tokens import (
     WORD_PATTERN,
     RollingHash,
@@ -106,6 +115,13 @@ class PassageRules:
         return self.min_seed_span + 1 - self.max_edits * self.seed_words
 
 
+class _Pieces(NamedTuple):
+    """Words of a text and of an excerpt, whose anchors have yet to be found word by word."""
+
+    own: slice
+    theirs: slice
+
+
 def find_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> DataFrame:
     """One row for each passage of a document that repeats one of a document with a lower id.
 
@@ -211,19 +227,23 @@ def _chain(codes: DataFrame, blocks: int, rules: PassageRules) -> DataFrame:
 
 def _runs_of(positions: np.ndarray) -> list[tuple[int, int]]:
     """The first and the last of each run of consecutive positions."""
-    is_edge = np.ones(len(positions) + 1, bool)
-    is_edge[1:-1] = np.diff(positions) > 1
-    return list(zip(positions[is_edge[:-1]].tolist(), positions[is_edge[1:]].tolist()))
+    if not len(positions):
+        return []
+    breaks = (positions[1:] - positions[:-1] > 1).nonzero()[0]
+    firsts, lasts = positions[1:][breaks].tolist(), positions[breaks].tolist()
+    return list(zip([positions.item(0), *firsts], [*lasts, positions.item(-1)]))
 
 
 def _long_stretches(runs: list, rules: PassageRules) -> np.ndarray:
     """The first and last seed of each dense stretch that can hold a passage or its source."""
-    stretches = np.array(dense_stretches(runs, rules.edit_cost), np.int64).reshape(-1, 2)
-    return stretches[stretches[:, 1] - stretches[:, 0] >= rules.min_seed_span - rules.max_edits]
+    span, stretches = rules.min_seed_span - rules.max_edits, dense_stretches(runs, rules.edit_cost)
+    long = [(first, last) for first, last in stretches if last - first >= span]
+    return np.array(long, np.int64).reshape(-1, 2)
 
 
 def _within(positions: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    return covered(*np.searchsorted(positions, stretches + (0, 1)).T, len(positions))
+    """Which positions lie in any of the sorted, disjoint stretches, both ends included."""
+    return (stretches + (0, 1)).ravel().searchsorted(positions, "right") % 2 == 1
 
 
 def _chains_of(doc_id: int, anchors: np.ndarray, rules: PassageRules) -> list[tuple]:
@@ -270,9 +290,6 @@ def _waves(
     span = F.array_max("source_positions") - F.array_min("source_positions")
     words = chained.select(F.inline("chains")).agg(F.sum(span + 2 * rules.reach)).first()[0] or 0
     waves = words * CODE_BYTES // wave_bytes + 1
-    if waves == 1:
-        yield chained, texts
-        return
     for number in range(waves):
         wave = chained.where(F.pmod(F.xxhash64("doc_id", F.lit("wave")), F.lit(waves)) == number)
         ids = F.explode(F.array_append("chains.source_doc_id", F.col("doc_id")))
@@ -323,25 +340,28 @@ def _align(chained: DataFrame, codes: DataFrame, rules: PassageRules) -> DataFra
 
     def align_document(
         doc_id: int, runs: list[list[int]], codes: bytes, chains: list[dict]
-    ) -> Iterator[tuple]:
+    ) -> Search[tuple]:
         text = _decode(codes)
-        passages, explained = _passages_of(text, chains, rules)
+        passages, explained = yield from _passages_of(text, chains, rules)
         windows = _open_windows(text, runs, explained, passages, rules)
         seeds = _open_seeds(text, runs, passages, rules)
         n_pairs = int(seeds["count"].sum())
-        yield doc_id, passages, windows, n_pairs, seeds.tobytes(), codes if n_pairs else None
+        return doc_id, passages, windows, n_pairs, seeds.tobytes(), codes if n_pairs else None
+
+    def align_documents(rows: list[tuple]) -> list[tuple]:
+        return run_together([align_document(*row) for row in rows], rules.edit_cost)
 
     columns = (
         f"doc_id long, passages array<struct<{PASSAGE_COLUMNS}>>, "
         "windows array<struct<position int, hash long, is_covered boolean>>, "
         "n_pairs long, seeds binary, codes binary"
     )
-    return map_rows(documents, align_document, columns)
+    return map_row_lists(documents, align_documents, columns)
 
 
 def _passages_of(
     text: np.ndarray, chains: list[dict], rules: PassageRules
-) -> tuple[list[tuple], np.ndarray]:
+) -> Search[tuple[list[tuple], np.ndarray]]:
     """The passages that lie within no other, and the starts of the windows a source has whole."""
     found, explained, covered_to = [], np.zeros(len(text), bool), np.zeros(len(text), np.int64)
     for chain in sorted(chains, key=_longest_first):
@@ -354,9 +374,16 @@ def _passages_of(
         anchors = [(x, y - offset) for x, y in zip(chain["positions"], chain["source_positions"])]
         excerpt = _decode(chain["excerpt"])
         for path in _paths(text, excerpt, anchors, covered_to, rules):
+            if isinstance(path, _Pieces):
+                local = yield text[path.own], excerpt[path.theirs]
+                if not local:
+                    continue
+                x, y = path.own.start, path.theirs.start
+                path = [(x + i, y + j) for i, j in local]
             blocks = align_chain(text, excerpt, path, rules.reach)
             for start, _, length in blocks:
-                explained[start : start + max(length - rules.min_words + 1, 0)] = True
+                if length >= rules.min_words:
+                    explained[start : start + length - rules.min_words + 1] = True
             best = best_passages(blocks, rules.edit_cost, rules.min_words)
             for start, end, *theirs, edits in best:
                 if end - start >= rules.min_words:
@@ -376,7 +403,7 @@ def _paths(
     chain: list[Anchor],
     covered_to: np.ndarray,
     rules: PassageRules,
-) -> Iterator[list[Anchor]]:
+) -> Iterator[list[Anchor] | _Pieces]:
     """The anchors to align through, if the excerpt has enough of the text's seeds for a passage.
 
     The chain comes first. Where the source repeats a seed, it can lead to the wrong occurrence, so
@@ -389,10 +416,10 @@ def _paths(
     seeds = np.sort(window_hashes(excerpt, k))
     if not len(seeds):
         return
-    shared = offset + np.flatnonzero(seeds.take(seeds.searchsorted(own), mode="clip") == own)
+    shared = (seeds.take(seeds.searchsorted(own), mode="clip") == own).nonzero()[0]
     if len(shared) < 2 or shared[-1] - shared[0] < rules.min_seed_span:
         return
-    dense = dense_stretches(_runs_of(shared), rules.edit_cost)
+    dense = dense_stretches(_runs_of(offset + shared), rules.edit_cost)
     dense = [(first, last + k) for first, last in dense if last - first >= rules.min_seed_span]
     if not dense:
         return
@@ -401,17 +428,15 @@ def _paths(
     if chain_first:
         yield chain
 
-    xs, ys = np.transpose(chain)
+    xs, ys = zip(*chain)
     for start, end in dense:
         for piece in range(start, end, reach):
-            left = piece + np.flatnonzero(covered_to[piece : min(piece + reach, end)] == 0)
+            left = piece + (covered_to[piece : min(piece + reach, end)] == 0).nonzero()[0]
             while len(left):
-                x, x_end = max(int(left[0]) - slack, start), min(left[-1] + 1 + slack, end)
-                near = ys[slice(*np.searchsorted(xs, (x - reach, x_end + reach)))]
-                y = max(int(near[0]) - reach, 0)
-                pieces = text[x:x_end], excerpt[y : near[-1] + reach]
-                if path := best_local_chain(*pieces, rules.edit_cost):
-                    yield [(x + i, y + j) for i, j in path]
+                x, x_end = max(int(left[0]) - slack, start), min(int(left[-1]) + 1 + slack, end)
+                near = ys[bisect_left(xs, x - reach) : bisect_left(xs, x_end + reach)]
+                y = max(near[0] - reach, 0)
+                yield _Pieces(slice(x, x_end), slice(y, near[-1] + reach))
                 if not covered_to[left].any():
                     break
                 left = left[covered_to[left] == 0]
@@ -477,15 +502,16 @@ def _open_seeds(
 
     Insertions and deletions change the distance of two seeds, so it may be off by ``max_edits``.
     """
-    if not runs:
+    stretches = _long_stretches(runs, rules)
+    if all(_is_in_passage(first, last + rules.seed_words, passages) for first, last in stretches):
         return np.zeros(0, OPEN_SEED)
-    positions = np.arange(len(text) - rules.seed_words + 1)
+    positions = np.arange(runs[0][0], min(runs[-1][1], len(text) - rules.seed_words) + 1)
     positions = positions[_within(positions, np.array(runs))]
     nearest = positions + max(rules.min_seed_span - rules.max_edits, 1)
     for start, end, *_ in passages:
         inside = slice(*np.searchsorted(positions, (start, end)))
         nearest[inside] = np.maximum(nearest[inside], end - rules.seed_words + 1)
-    lasts = _long_stretches(runs, rules)[:, 1]
+    lasts = stretches[:, 1]
     farthest = np.minimum(
         positions + rules.min_seed_span + rules.max_edits, lasts[np.searchsorted(lasts, positions)]
     )
@@ -504,6 +530,12 @@ def _open_seeds(
     return seeds
 
 
+def _is_in_passage(start: int, end: int, passages: list[tuple]) -> bool:
+    """Whether one of the passages, which are sorted and none within another, has all the words."""
+    begun = bisect_left(passages, (start + 1,))
+    return begun > 0 and passages[begun - 1][1] >= end
+
+
 def _match_pairs(aligned: DataFrame, room: int, wave_bytes: int, rules: PassageRules) -> DataFrame:
     """Passages from aligning each document with the first holders of its pairs of open seeds."""
 

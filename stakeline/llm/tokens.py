@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,17 @@ class Tokens:
         encoded = pc.list_flatten(pieces).dictionary_encode()
         self.vocabulary = encoded.dictionary
         self.ids = encoded.indices.to_numpy()
-        self.owners = pc.list_parent_indices(pieces).to_numpy()
+        self.bounds = bounds_of(pc.list_value_length(pieces).fill_null(0).to_numpy())
         if not keep_empty:
-            is_token = self.spread(pc.binary_length(self.vocabulary)) > 0
-            self.ids, self.owners = self.ids[is_token], self.owners[is_token]
-        self.counts = np.bincount(self.owners, minlength=len(pieces))
-        self.bounds = bounds_of(self.counts)
+            is_empty = self.ids == pc.index(pc.binary_length(self.vocabulary), 0).as_py()
+            self.bounds -= np.flatnonzero(is_empty).searchsorted(self.bounds)
+            self.ids = self.ids[~is_empty]
+        self.counts = np.diff(self.bounds)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The text of every token."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def spread(self, per_entry: pa.Array | np.ndarray) -> np.ndarray:
         """For every token, the value that was worked out once for its vocabulary entry."""
