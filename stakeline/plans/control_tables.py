@@ -38,7 +38,7 @@ class ControlTables(RegisterTables):
     @table
     def direct_foreign_share(self) -> DataFrame:
         """The directly foreign-held share of each company-year."""
-        return direct.foreign_share(self.model_holdings, self.settings)
+        return stack(*[direct.foreign_share(rows, self.settings) for rows in self._model_pieces()])
 
     @table
     def direct_foreign_shift(self) -> DataFrame:
@@ -48,8 +48,7 @@ class ControlTables(RegisterTables):
     @table
     def basic_nodes(self) -> DataFrame:
         """Top holders, blocks and direct status per company-year, by strict identity."""
-        source = "classified_holdings" if self.is_kept("classified_holdings") else "model_holdings"
-        merged = map(holders.merge_strict, self.pieces(source))
+        merged = map(holders.merge_strict, self._model_pieces())
         profile = stack(*map(holders.ownership_profile, merged))
         return basic.direct_status(profile, self.public_companies, self.settings)
 
@@ -237,6 +236,10 @@ class ControlTables(RegisterTables):
         flagged = holdings.flag_foreign(rows, self.decisive_forms, self.settings)
         return holdings.classify_holdings(flagged, self.settings)
 
+    def _model_pieces(self) -> tuple[DataFrame, ...]:
+        is_stored = self.is_kept("classified_holdings")
+        return self.pieces("classified_holdings" if is_stored else "model_holdings")
+
     def _in_compared_years(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("income_year").isin(*self.settings.compared_years))
 

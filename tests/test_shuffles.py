@@ -140,3 +140,15 @@ def test_the_rows_of_a_crowded_company_are_picked_out_in_the_scan(spark, tmp_pat
     ordinary, crowded = ranking.split_crowded(rows, rows.columns, max_rows=100)
     assert rows_scanned(crowded) < 1000
     assert (ordinary.count(), crowded.count()) == (COMPANIES, 500)
+
+
+def test_the_foreign_share_is_summed_within_the_stored_buckets(spark, tmp_path):
+    rows = [
+        holding(2023 + n % 3, f"{n % 50:09}", (f"X{n:06}", None, "SE" if n % 7 else "NO"), n % 11)
+        for n in range(600)
+    ]
+    folder = write_registers(tmp_path / "in", holdings=rows)
+    run, fresh = Run.open(spark, folder, str(tmp_path / "out")), Study.open(spark, folder)
+    run.save("classified_holdings")
+    assert rows_shuffled(run.study.direct_foreign_share) == 0
+    assert_same_rows(run.study.direct_foreign_share.collect(), fresh.direct_foreign_share.collect())
