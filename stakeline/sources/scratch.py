@@ -21,6 +21,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "STAKELINE_LOCAL_CHECKPOINT_DIR"
 # Names, ids and keys hardly repeat, so they shrink only under a codec with entropy coding.
 PARQUET_CODEC = "zstd"
+# A scan is split only between row groups. At Parquet's own size, one holds millions of holdings,
+# and a table is then read by no more tasks than wrote it.
+ROW_GROUP_BYTES = 4 * 2**20
+PARQUET_OPTIONS = {"compression": PARQUET_CODEC, "parquet.block.size": ROW_GROUP_BYTES}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,7 +51,7 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute the table now, into the checkpoint folder, and return the written copy."""
     spark = table.sparkSession
     path = scratch_path(spark, label)
-    table.write.parquet(path, compression=PARQUET_CODEC)
+    table.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

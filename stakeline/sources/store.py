@@ -29,7 +29,7 @@ from stakeline.sources.buckets import Bucketed, read_buckets, write_buckets
 from stakeline.sources.files import Folder
 from stakeline.sources.lineage import Journal
 from stakeline.sources.records import Record
-from stakeline.sources.scratch import PARQUET_CODEC
+from stakeline.sources.scratch import PARQUET_OPTIONS
 
 # Names of parts: the only one of a table in one piece, and the start of a year's.
 WHOLE = "whole"
@@ -242,7 +242,7 @@ class TableStore:
         folder = self._new_folder(name)
         writer = rows.write.partitionBy("income_year")
         with streaming_years(self.spark):
-            writer.parquet(self.folder.child(folder), compression=PARQUET_CODEC)
+            writer.options(**PARQUET_OPTIONS).parquet(self.folder.child(folder))
         return self._years_in(folder, kind)
 
     def _years_in(self, folder: str, kind: str) -> Parts:
